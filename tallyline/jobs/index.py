@@ -35,7 +35,7 @@ def advance_index(ledger: Ledger, store: Store, run_no: int | None = None) -> Pe
     """
     settings = ledger.settings
     with store.transaction():
-        since = store.cursor.get("indexed_until", settings.start)
+        since, last_run = _resume_point(store, settings.start)
         (hours, prices), *_ = concurrently(
             ledger.spark,
             lambda: ledger.priced(completed_hours(ledger.txns, since, settings.clock())),
@@ -43,13 +43,16 @@ def advance_index(ledger: Ledger, store: Store, run_no: int | None = None) -> Pe
             lambda: store.seed(tables.EXCLUDED_ADDRESSES, ledger.excluded),
         )
         if hours:
-            run_no = run_no or store.cursor.get("run_no", 0) + 1
-            _write_hours(ledger, store, hours, prices, run_no)
-            store.cursor.update(indexed_until=hours.until, run_no=run_no)
+            _write_hours(ledger, store, hours, prices, run_no or last_run + 1)
     logger.info("indexed %d hours, up to %d", len(hours), hours.until)
     return hours
 
 
+def indexed_hours(store: Store, start: int) -> Periods:
+    """The stored hours from ``start`` on."""
+    return Periods(start, max(start, _resume_point(store, start)[0]))
+
+
 def index_summary(store: Store) -> DataFrame:
     """The main figures of the four metric tables side by side, for every stored hour."""
     native_volume = F.max(F.when(F.col("asset_id") == NATIVE_ASSET_ID, F.col("volume")))
@@ -78,6 +81,13 @@ def index_summary(store: Store) -> DataFrame:
     )
 
 
+def _resume_point(store: Store, start: int) -> tuple[int, int]:
+    """The end of the last stored hour, or else ``start``, and the number of the last run."""
+    if not store.exists(tables.ECONOMICS_BY_RUN):
+        return start, 0
+    return tuple(store.read(tables.ECONOMICS_BY_RUN).agg(F.max("ts"), F.max("run_no")).first())
+
+
 def _write_hours(
     ledger: Ledger, store: Store, hours: Periods, prices: DataFrame, run_no: int
 ) -> None:

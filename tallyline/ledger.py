@@ -13,6 +13,8 @@ from tallyline.operators.periods import Periods, completed_hours
 from tallyline.operators.skew import semi_join
 from tallyline.scratch import materialize_measuring
 from tallyline.settings import DEFAULTS, Settings
+from tallyline.sinks.store import Store
+from tallyline.sinks.tables import CANDLES
 from tallyline.sources.files import read_table
 
 
@@ -24,7 +26,7 @@ class Ledger:
     """The tables in ``data_dir``, each read when it is first needed.
 
     A DataFrame passed under a table's name, such as ``ledger_txns``, stands in for its files.
-    Loaded ``candles`` may be passed too, so that the raw pages need not be parsed again.
+    With a ``candle_store``, the folder that the price loader keeps, raw pages are not parsed again.
     """
 
     txns = _input_table("ledger_txns")
@@ -38,11 +40,17 @@ class Ledger:
     account_replies = _input_table("account_snapshots")
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, **given: DataFrame
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        settings: Settings = DEFAULTS,
+        candle_store: str | None = None,
+        **given: DataFrame,
     ) -> None:
         self.spark = spark
         self.data_dir = data_dir
         self.settings = settings
+        self.candle_store = candle_store
         self._given = given
         self._tables = dict(given)
 
@@ -53,7 +61,8 @@ class Ledger:
 
     def with_tables(self, **given: DataFrame) -> Ledger:
         """The same ledger with some tables replaced, and the files of the others listed anew."""
-        return Ledger(self.spark, self.data_dir, self.settings, **{**self._given, **given})
+        given = {**self._given, **given}
+        return Ledger(self.spark, self.data_dir, self.settings, self.candle_store, **given)
 
     def landed_before(self, moment: int) -> Ledger:
         """The ledger with only the transactions that had landed before ``moment``."""
@@ -69,8 +78,8 @@ class Ledger:
         return prices.daily_prices(self.price_list)
 
     def candles(self) -> DataFrame:
-        if "candles" in self._given:
-            return self._given["candles"]
+        if self.candle_store:
+            return Store(self.spark, self.candle_store).read(CANDLES)
         return replies.candles(self.candle_pages)
 
     def hourly_prices(self, hours: Periods) -> DataFrame:

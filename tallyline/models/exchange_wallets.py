@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,13 +66,13 @@ def scores(txns: DataFrame, accounts: DataFrame, exchanges: DataFrame) -> DataFr
     if not (wallets and others):
         return examples.select(*identity, F.lit(0.5).alias("score"))
 
-    examples = examples.withColumn("features", array_to_vector("features"))
     training = examples.where(trains).select(
-        "features",
+        array_to_vector("features").alias("features"),
         is_listed.cast("double").alias("label"),
         F.when(is_listed, others / wallets).otherwise(1.0).alias("weight"),
     )
     model = LogisticRegression(weightCol="weight", regParam=0.05, tol=1e-4).fit(training)
-    return model.transform(examples).select(
-        *identity, vector_to_array("probability")[1].alias("score")
+    log_odds = model.intercept + sum(
+        F.col("features")[place] * float(weight) for place, weight in enumerate(model.coefficients)
     )
+    return examples.select(*identity, (1 / (1 + F.exp(-log_odds))).alias("score"))

@@ -1,28 +1,36 @@
 """What part of each balance stems from the treasury, when coins mix in proportion.
 
-In every hour an account's opening balance and its receipts form one pool, and all that it pays or
-keeps has that pool's treasury share. Hours are strictly ordered, so coins never flow back in time;
-only the order of payments within one hour is ignored.
+Coins leave an account with the treasury share that it has at that moment, and change the share of
+the account they enter by their weight in its new balance.
+
+That rule is sequential, so the ledger is cut into slices of consecutive payments, and all slices
+are scanned in parallel from the best opening shares known. The closing shares are then carried
+along each account's slices, and the scan is repeated until they settle. Every repetition follows
+the coins at least one payment further and makes at least one more slice exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyline.functions.money import coins
-from tallyline.functions.times import hour_end
 from tallyline.operators.balances import latest_balances
-from tallyline.operators.payments import account_legs, listed_accounts, moves, payments, split_legs
-from tallyline.operators.skew import lookup
-from tallyline.scratch import LoopState, materialize
+from tallyline.operators.payments import account_legs, listed_accounts, payments, split_legs
+from tallyline.operators.skew import lookup, with_preceding
+from tallyline.scratch import LoopState, materialize, materialize_measuring
+
+# A slice is scanned in the memory of one task.
+MAX_SLICE_ROWS = 2_000_000
 
-# Dilution is the logarithm of the factor by which a share has shrunk. An emptied account gets the
-# first value, which leaves nothing measurable; the exponential of the second still fits a double.
+# Dilution is the logarithm of the factor by which a share shrinks. The first value leaves nothing
+# measurable of a share; the exponential of the second still fits a double.
 _TOTAL_DILUTION = 50.0
 _DILUTION_SPAN = 400.0
 
-_POOL = ["account_id", "hour"]
 _SHARE_PLACES = 9
 
 
@@ -31,32 +39,23 @@ def treasury_shares(
     accounts: DataFrame,
     genesis: DataFrame,
     excluded: DataFrame,
-    tolerance: float = 1e-4,
+    tolerance: float = 1e-6,
 ) -> DataFrame:
     """Each address's latest balance in coins, and the share and amount that came from the treasury.
 
-    Coins are followed one payment further with each iteration, until no pool's share grows by more
-    than ``tolerance``. Treasury addresses have the share 1 whatever they receive.
+    Shares have settled when a repetition changes none by more than ``tolerance``. Treasury
+    addresses have the share 1 whatever they receive.
     """
-    treasury = listed_accounts(accounts, excluded.select("address"))
-    opening = listed_accounts(accounts, genesis.select("address", "balance"))
-    flows = materialize(
-        moves(txns)
-        .where("sender_id <> target_id")
-        .groupBy(F.col("sender_id").alias("account_id"), hour_end("ts").alias("hour"), "target_id")
-        .agg(F.sum(F.col("value").cast("double")).alias("value"))
-    )
-    final_shares = (
-        _mix(_pools(txns, flows, opening, treasury), flows, tolerance)
-        .groupBy("account_id")
-        .agg(F.max_by("share", "hour").alias("share"))
-    )
+    treasury = listed_accounts(accounts, excluded.select("address")).select("account_id")
+    opening = listed_accounts(accounts, genesis.selectExpr("address", "balance AS opening"))
+    receipts = lookup(_receipts(txns, opening.drop("address")), treasury, "account_id", "left_anti")
+    shares = _final_shares(receipts, treasury, tolerance)
 
     is_treasury = F.col("listed").isNotNull()
     share = F.when(is_treasury, 1.0).otherwise(F.round(F.zeroifnull("share"), _SHARE_PLACES))
     return (
         latest_balances(account_legs(txns, accounts), accounts)
-        .join(final_shares, "account_id", "left")
+        .join(shares, "account_id", "left")
         .join(genesis.selectExpr("address", "balance AS opening"), "address", "full")
         .join(excluded.selectExpr("address", "true AS listed"), "address", "left")
         .select(
@@ -69,64 +68,99 @@ def treasury_shares(
     )
 
 
-def _pools(txns: DataFrame, flows: DataFrame, opening: DataFrame, treasury: DataFrame) -> DataFrame:
-    """Each account's ``pool`` in its active hours, and the ``dilution`` by all receipts so far."""
-    recorded = split_legs(payments(txns)).where("settles")
-    entries = recorded.select("account_id", hour_end("ts").alias("hour"), "tx_index", "balance")
-    transfers = flows.selectExpr(
-        "hour", "stack(2, account_id, NULL, target_id, value) AS (account_id, received)"
+def _receipts(txns: DataFrame, opening: DataFrame) -> DataFrame:
+    """Each amount that an account gets from another, and its ``weight`` in the new balance.
+
+    Where that balance is not recorded, the amount is added to the last one that is.
+    """
+    legs = split_legs(payments(txns), keep_null_balances=True).selectExpr(
+        "account_id",
+        "sender_id",
+        "tx_index",
+        "step",
+        "double(CASE step WHEN 1 THEN amount WHEN 2 THEN close_amount END) AS value",
+        "double(balance) AS balance",
+        "IF(settles, double(balance), NULL) AS settled",
+    )
+    received = with_preceding(legs, "held", "settled", "tx_index", by=["account_id"]).where(
+        "value > 0 AND account_id <> sender_id"
+    )
+    new_balance = F.coalesce("balance", F.coalesce("held", "opening", F.lit(0)) + F.col("value"))
+    weight = F.col("value") / F.greatest(new_balance, "value")
+    return lookup(received, opening, "account_id", "left", keys_from=legs).select(
+        "account_id", "sender_id", "tx_index", "step", weight.alias("weight")
     )
-    timeline = Window.partitionBy("account_id").orderBy("hour")
-    last_closing = F.last("closing", ignorenulls=True).over(
-        timeline.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _final_shares(receipts: DataFrame, treasury: DataFrame, tolerance: float) -> DataFrame:
+    """The last ``share`` of every account that is a party to a receipt."""
+
+    def scan(received: pd.DataFrame, parties: pd.DataFrame) -> pd.DataFrame:
+        received = received.sort_values(["tx_index", "step"])
+        positions = pd.Index(parties["account_id"])
+        sources = positions.get_indexer(received["sender_id"]).tolist()
+        targets = positions.get_indexer(received["account_id"]).tolist()
+        shares = parties["opening"].tolist()
+        for source, target, weight in zip(sources, targets, received["weight"].tolist()):
+            shares[target] += weight * (shares[source] - shares[target])
+        return parties.assign(closing=shares)
+
+    receipts, count = materialize_measuring(receipts, F.count("*"))
+    cores = receipts.sparkSession.sparkContext.defaultParallelism
+    slices = max(cores, math.ceil(count / MAX_SLICE_ROWS))
+    sliced = materialize(
+        receipts.repartitionByRange(slices, "tx_index").withColumn("slice", F.spark_partition_id())
     )
-    held = F.greatest(F.coalesce(last_closing, "balance").cast("double"), F.lit(0.0))
-    diluted = F.least(F.log1p(F.try_divide("received", "held")), F.lit(_TOTAL_DILUTION))
+
+    loop = LoopState()
+    state = _parties(sliced, treasury)
+    for _ in range(slices):
+        scanned = sliced.groupBy("slice").cogroup(state.groupBy("slice"))
+        carried = _carry(scanned.applyInPandas(scan, state.schema))
+        state, change = loop.advance(carried, F.zeroifnull(F.max("change")))
+        if change <= tolerance:
+            break
+    return state.groupBy("account_id").agg(F.max_by("closing", "slice").alias("share"))
+
+
+def _parties(sliced: DataFrame, treasury: DataFrame) -> DataFrame:
+    """One row per account and slice it is active in, before any coin has been followed.
+
+    ``kept`` is the part of the opening share that survives the slice's receipts, and ``dilution``
+    accumulates that over the account's slices.
+    """
+    both_ends = "stack(2, sender_id, 0D, account_id, weight) AS (account_id, weight)"
+    total = F.lit(_TOTAL_DILUTION)
+    diluted = F.least(F.sum(F.coalesce(-F.log1p(-F.col("weight")), total)), total)
     return (
-        entries.unionByName(transfers, allowMissingColumns=True)
-        .groupBy(*_POOL)
-        .agg(F.max_by("balance", "tx_index").alias("closing"), F.sum("received").alias("received"))
-        .join(opening.drop("address"), "account_id", "left")
-        .join(treasury.selectExpr("account_id", "true AS is_treasury"), "account_id", "left")
-        .withColumn("held", held)
+        sliced.selectExpr("slice AS slice", both_ends)
+        .groupBy("account_id", "slice")
+        .agg(diluted.alias("diluted"))
+        .join(treasury.withColumn("listed", F.lit(1.0)), "account_id", "left")
         .select(
-            *_POOL,
-            "is_treasury",
-            (F.col("held") + F.col("received")).alias("pool"),
-            F.sum(F.when(F.col("received") > 0, diluted).otherwise(0.0))
-            .over(timeline)
-            .alias("dilution"),
+            "account_id",
+            "slice",
+            F.col("listed").isNotNull().alias("is_treasury"),
+            F.exp(-F.col("diluted")).alias("kept"),
+            F.sum("diluted").over(_timeline()).alias("dilution"),
+            F.zeroifnull("listed").alias("opening"),
+            F.zeroifnull("listed").alias("closing"),
         )
     )
 
 
-def _mix(pools: DataFrame, flows: DataFrame, tolerance: float) -> DataFrame:
-    """Add each pool's ``share``."""
-    attributes = [column for column in pools.columns if column not in _POOL]
-    loop = LoopState()
+def _carry(scanned: DataFrame) -> DataFrame:
+    """Hand what each slice gained on to all later slices of the same account."""
+    gained = F.greatest(F.col("closing") - F.col("kept") * F.col("opening"), F.lit(0.0))
     at_source = F.when(F.col("is_treasury"), 1.0)
-    state, growth = loop.advance(pools.withColumn("share", F.zeroifnull(at_source)), F.max("share"))
-    while growth and growth > tolerance:
-        sources = state.where("share > 0").select(*_POOL, "share")
-        arrivals = lookup(flows, sources, _POOL, spread_by="target_id").selectExpr(
-            "target_id AS account_id", "hour", "value * share AS traced"
-        )
-        mixed = (
-            state.unionByName(arrivals, allowMissingColumns=True)
-            .groupBy(*_POOL)
-            .agg(
-                *(F.max(column).alias(column) for column in attributes),
-                F.max("share").alias("share_before"),
-                F.sum("traced").alias("traced"),
-            )
-            .withColumn("share", at_source.otherwise(_diluted_sum(F.col("traced") / F.col("pool"))))
-        )
-        state, growth = loop.advance(mixed, F.max(F.col("share") - F.col("share_before")))
-    return state
+    opening = at_source.otherwise(F.lag("closing", default=0.0).over(_timeline()))
+    return scanned.withColumn("closing", at_source.otherwise(_diluted_sum(gained))).withColumns(
+        {"opening": opening, "change": F.abs(opening - F.col("opening"))}
+    )
 
 
-def _diluted_sum(added: Column) -> Column:
-    """An account's running sum of ``added``, each term shrunk by the dilution since its hour.
+def _diluted_sum(gained: Column) -> Column:
+    """An account's running sum of ``gained``, each term shrunk by the dilution since its slice.
 
     To keep the exponentials finite, the sum restarts after every span of dilution. It is taken on
     two grids half a span apart, one of which always reaches back to all that still matters.
@@ -135,6 +169,9 @@ def _diluted_sum(added: Column) -> Column:
     for offset in (0.0, _DILUTION_SPAN / 2):
         span = F.floor((F.col("dilution") + offset) / _DILUTION_SPAN)
         scale = F.exp(F.col("dilution") + offset - span * _DILUTION_SPAN)
-        so_far = Window.partitionBy("account_id", span).orderBy("hour")
-        sums.append(F.sum(added * scale).over(so_far) / scale)
-    return F.least(F.zeroifnull(F.greatest(*sums)), F.lit(1.0))
+        sums.append(F.sum(gained * scale).over(_timeline(span)) / scale)
+    return F.least(F.greatest(*sums), F.lit(1.0))
+
+
+def _timeline(*within: Column) -> WindowSpec:
+    return Window.partitionBy("account_id", *within).orderBy("slice")

@@ -68,7 +68,9 @@ WHERE amount > 15000000000000
 """
 
 TRACKED_TRADEABLE_SUPPLY = f"""
-WITH hours AS (SELECT ts AS hour FROM ({COMPLETED_HOURS})), members AS (
+WITH history AS MATERIALIZED ({BALANCE_HISTORY}), hours AS (
+    SELECT ts AS hour FROM ({COMPLETED_HOURS})
+), members AS (
     SELECT hour, address, depth
     FROM hours LEFT JOIN ({WATCHLIST_EXPANSION}) ON coalesce(listed_ts, 0) < hour
 )
@@ -78,6 +80,6 @@ SELECT hour AS ts, count(*) FILTER (depth > 0) AS tracked_addresses,
        (10000000000 - round((seed_balance + tracked_balance) * 0.000001, 2))::DECIMAL(24,2)
            AS tradeable_supply
 FROM members
-LEFT JOIN ({BALANCE_HISTORY}) history ON history.address = members.address AND {in_force_at("hour")}
+LEFT JOIN history ON history.address = members.address AND {in_force_at("hour")}
 GROUP BY hour
 """

@@ -14,6 +14,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Loops and micro-batches repeat more plans than the default of 100 compiled classes holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a call site for every Column operation triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
