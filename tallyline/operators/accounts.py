@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.functions.columns import sum_where
-from tallyline.functions.money import UNIT_SUM
+from tallyline.functions.columns import named, sum_where
 from tallyline.functions.times import utc_date, utc_week
 from tallyline.operators.payments import moves, parties
 
@@ -60,22 +59,40 @@ def profiles(txns: DataFrame) -> DataFrame:
         sender_id, target_id, true,
         target_id, sender_id, false
     ) AS (account_id, other_id, outgoing)"""
-    outgoing = F.col("outgoing")
-    return (
-        moves(txns)
-        .selectExpr("ts", "value", both_ends)
-        .groupBy("account_id")
+    sides, outgoing = moves(txns).selectExpr("ts", "value", both_ends), F.col("outgoing")
+    totals = {
+        "sent_count": F.count_if(outgoing),
+        "received_count": F.count_if(~outgoing),
+        "sent": sum_where(outgoing, "value"),
+        "received": sum_where(~outgoing, "value"),
+    }
+    # Active days are the bits of 64-day words, so an account is shuffled once per word, not day.
+    day = F.unix_date(utc_date("ts"))
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(day, F.lit(64)))
+    activity = (
+        sides.groupBy("account_id", F.floor(day / 64))
         .agg(
-            F.count_if(outgoing).alias("sent_count"),
-            F.count_if(~outgoing).alias("received_count"),
-            sum_where(outgoing, "value").cast(UNIT_SUM).alias("sent"),
-            sum_where(~outgoing, "value").cast(UNIT_SUM).alias("received"),
-            F.count_distinct(F.nullif("other_id", "account_id")).alias("counterparties"),
+            *named(totals),
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
-            F.count_distinct(utc_date("ts")).alias("active_days"),
+            F.bit_count(F.bit_or(day_bit)).alias("active_days"),
+        )
+        .groupBy("account_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in (*totals, "active_days")),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
         )
     )
+    partners = (
+        sides.where("other_id <> account_id")
+        .groupBy("account_id")
+        .agg(F.count_distinct("other_id").alias("partners"))
+    )
+    counterparties = F.zeroifnull("partners").alias("counterparties")
+    return activity.join(partners, "account_id", "left").select(
+        "account_id", *totals, counterparties, "first_ts", "last_ts", "active_days"
+    )
 
 
 def with_address(per_account: DataFrame, accounts: DataFrame) -> DataFrame:

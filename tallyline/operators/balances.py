@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.functions.columns import ColumnOrName
 from tallyline.functions.money import stored_price
 from tallyline.functions.times import hour_end, month_from_number, month_number
 from tallyline.functions.valuation import realized_value
@@ -31,15 +30,17 @@ def latest_balances(legs: DataFrame, accounts: DataFrame, hour_first: bool = Fal
     With ``hour_first`` a later hour outranks a greater index, as when hours are applied one by one.
     Legs are reduced to one row per account before they meet the accounts table.
     """
-    hour = [hour_end("ts")] if hour_first else []
-    position = F.struct(*hour, "tx_index", "step")
-    per_account = legs.groupBy("account_id").agg(
-        *_last_by(position, "step", *_RECORD), F.count("*").alias("legs")
+    order = F.struct(hour_end("ts"), "tx_index") if hour_first else F.col("tx_index")
+    per_account = (
+        legs.withColumn("order", F.when(F.col("settles"), order))
+        .groupBy("account_id")
+        .agg(*_last_by("order", "step", *_RECORD), F.count("*").alias("legs"))
     )
     return (
         per_account.join(accounts, "account_id")
+        .withColumn("order", F.struct(order, "step"))
         .groupBy("address")
-        .agg(*_last_by(position, "account_id", *_RECORD), F.sum("legs").alias("legs"))
+        .agg(*_last_by("order", "account_id", *_RECORD), F.sum("legs").alias("legs"))
     )
 
 
@@ -187,6 +188,6 @@ def _system_versions(system: DataFrame) -> DataFrame:
     )
 
 
-def _last_by(position: ColumnOrName, *columns: str) -> list[Column]:
+def _last_by(order: str, *columns: str) -> list[Column]:
     """One aggregate per column rather than one struct, so that unused columns are never read."""
-    return [F.max_by(column, position).alias(column) for column in columns]
+    return [F.max_by(column, order).alias(column) for column in columns]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.skew import lookup
+from tallyline.operators.skew import RepeatedLookup, lookup
 from tallyline.scratch import LoopState, materialize, materialize_measuring
 
 # Chains shrink by one more than this factor with every table that ``follow_links`` writes.
@@ -104,17 +104,18 @@ def earliest_arrivals(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     loop = LoopState()
     reached = frontier = seeds.selectExpr("node", start)
     iteration, changed = 0, True
-    while changed:
-        iteration += 1
-        offers = (
-            lookup(routes, frontier.withColumnRenamed("node", "entry"), "entry")
-            .where("arrival.tx_index IS NULL OR arrival.tx_index < entry_index")
-            .selectExpr("target AS node", offer)
-        )
-        earliest = reached.unionByName(offers).groupBy("node").agg(F.min("arrival").alias("arrival"))
-        is_new = F.col("arrival.age") == -iteration
-        reached, changed = loop.advance(earliest, F.count_if(is_new))
-        frontier = reached.where(is_new)
+    with RepeatedLookup(routes, "entry", spread_by="tx_index") as routes_from:
+        while changed:
+            iteration += 1
+            offers = (
+                routes_from.join(frontier.withColumnRenamed("node", "entry"))
+                .where("arrival.tx_index IS NULL OR arrival.tx_index < entry_index")
+                .selectExpr("target AS node", offer)
+            )
+            earliest = reached.union(offers).groupBy("node").agg(F.min("arrival").alias("arrival"))
+            is_new = F.col("arrival.age") == -iteration
+            reached, changed = loop.advance(earliest, F.count_if(is_new))
+            frontier = reached.where(is_new)
     return reached.select("node", "arrival.*").drop("age")
 
 
@@ -138,23 +139,24 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
 
     loop = LoopState()
     scores, stranded = loop.advance(nodes.withColumn("score", F.lit(1 / size)), stranded_score)
-    for _ in range(iterations):
-        portions = scores.where("out_degree > 0").selectExpr(
-            "node AS source", "score / out_degree AS inherited"
-        )
-        passed_on = lookup(edges, portions, "source", spread_by="target")
-        baseline = (1 - damping + damping * stranded) / size
-        following = (
-            passed_on.selectExpr("target AS node", "inherited")
-            .unionByName(nodes, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(
-                F.max("in_degree").alias("in_degree"),
-                F.max("out_degree").alias("out_degree"),
-                (baseline + damping * F.zeroifnull(F.sum("inherited"))).alias("score"),
+    with RepeatedLookup(edges, "source", spread_by="target") as edges_from:
+        for _ in range(iterations):
+            portions = scores.where("out_degree > 0").selectExpr(
+                "node AS source", "score / out_degree AS inherited"
             )
-        )
-        scores, stranded = loop.advance(following, stranded_score)
+            baseline = (1 - damping + damping * stranded) / size
+            following = (
+                edges_from.join(portions)
+                .selectExpr("target AS node", "inherited")
+                .unionByName(nodes, allowMissingColumns=True)
+                .groupBy("node")
+                .agg(
+                    F.max("in_degree").alias("in_degree"),
+                    F.max("out_degree").alias("out_degree"),
+                    (baseline + damping * F.zeroifnull(F.sum("inherited"))).alias("score"),
+                )
+            )
+            scores, stranded = loop.advance(following, stranded_score)
     return scores
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyline.functions.money import UNIT_SUM, units, whole_quotient
@@ -22,6 +22,8 @@ from tallyline.settings import WEALTH_TIERS
 
 AGE_BANDS_DAYS = (0, 1, 7, 30, 60, 90)
 
+_VERSION = ("balance", "valid_from", "valid_to")
+
 
 def holdings(balances: DataFrame, excluded: DataFrame) -> DataFrame:
     """The positive balances, or versions of them, outside the treasury."""
@@ -30,13 +32,12 @@ def holdings(balances: DataFrame, excluded: DataFrame) -> DataFrame:
 
 def rich_list(held: DataFrame, days: Periods, places: int) -> DataFrame:
     """The largest holders at the end of each day, with their share of all that is held."""
-    overnight = materialize(
-        in_force(held.select("address", "balance", "valid_from", "valid_to"), days)
-    )
+    overnight = materialize(in_force(held.select("address", *_VERSION), days))
     totals = totals_in_force(overnight, days, {"total": F.col("balance")})
-    share = F.col("balance").cast("double") / F.col("total")
+    largest_first = [F.desc("size"), F.desc("balance"), F.asc("address")]
+    share = F.col("size") / F.col("total")
     return (
-        top_in_force(overnight, days, [F.desc("balance"), F.asc("address")], places)
+        top_in_force(_with_size(overnight), days, largest_first, places)
         .join(F.broadcast(totals), "ts")
         .select(closed_date("ts").alias("day"), "place", "address", "balance", share.alias("share"))
     )
@@ -48,27 +49,23 @@ def concentration(held: DataFrame, periods: Periods) -> DataFrame:
     They are the Gini coefficient, the median balance, the share of the top hundredth of holders,
     and the least number of holders that together have a majority.
     """
-    tied, below, holders = F.col("tied"), F.col("holders_below"), F.col("holders")
-    balance, total = F.col("balance"), F.col("total")
-    share_each = balance.cast("double") / total
-
-    def up_to_tied(count: Column) -> Column:
-        return F.greatest(F.lit(0), F.least(count, tied)).cast("bigint")
-
-    in_top_percent = up_to_tied(F.ceil(holders / 100) - (holders - below - tied))
+    tied, above, holders = F.col("tied"), F.col("holders_above"), F.col("holders")
+    size, total = F.col("size"), F.first("total")
+    in_top_percent = F.greatest(F.lit(0), F.least(F.ceil(holders / 100) - above, tied))
     # A holder is needed for the majority if those ranked above have no more than half.
-    shortfall = total - 2 * (total - F.col("total_below") - balance * tied)
-    in_majority = F.when(shortfall >= 0, up_to_tied(whole_quotient(shortfall, 2 * balance) + 1))
+    shortfall = -2 * F.col("total_above") + F.col("total")
+    needed = above + F.least(whole_quotient(shortfall, 2 * F.col("balance")) + 1, tied)
+    majority = F.max(F.when(shortfall >= 0, needed))
     return (
         _ranked_balances(held, periods)
         .groupBy("ts")
         .agg(
-            F.max("holders").alias("holders"),
-            F.max("total").cast(UNIT_SUM).alias("balance"),
-            F.sum(share_each * tied * (2 * below + tied - holders) / holders).alias("gini"),
-            F.max(F.when(2 * below < holders, balance)).alias("median_balance"),
-            F.sum(share_each * in_top_percent).alias("top_percent_share"),
-            F.sum(in_majority).alias("majority_holders"),
+            F.first("holders").alias("holders"),
+            total.cast(UNIT_SUM).alias("balance"),
+            (F.sum(size * tied * (holders - 2 * above - tied) / holders) / total).alias("gini"),
+            F.max_by("balance", F.when(2 * above <= holders, above)).alias("median_balance"),
+            (F.sum(size * in_top_percent) / total).alias("top_percent_share"),
+            majority.cast("bigint").alias("majority_holders"),
         )
     )
 
@@ -133,43 +130,48 @@ def age_bands(held: DataFrame, days: Periods) -> DataFrame:
     )
 
 
+def _with_size(balances: DataFrame) -> DataFrame:
+    """Add ``size``, the balance as a double. It settles most comparisons far faster than a decimal."""
+    return balances.withColumn("size", F.col("balance").cast("double"))
+
+
 def _ranked_balances(held: DataFrame, periods: Periods) -> DataFrame:
-    """Per period end and distinct balance: its ``tied`` holders, all below it, and all in total.
+    """Per period end and distinct balance: its ``tied`` holders, those above it, and all of them.
 
     Each period's balances are ranked in segments of a similar size, which are then offset by the
-    totals of the segments before them. Nothing sorts a whole period in one task.
+    totals of the segments above them, so nothing sorts a whole period in one task. ``total_above``
+    is kept only for the segment in which it passes half of the total.
     """
-    versions = materialize(in_force(held.select("balance", "valid_from", "valid_to"), periods))
-    segmented = with_segment(versions, "balance")
-
-    whole = Window.partitionBy("ts")
-    earlier_segments = whole.orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = group_totals_in_force(
-        segmented, periods, ["segment"], {"balance": F.col("balance")}
-    ).select(
+    versions = materialize(in_force(held.select(*_VERSION), periods))
+    segmented = with_segment(_with_size(versions), "size")
+
+    def before(value: Column, ranking: WindowSpec) -> Column:
+        return F.zeroifnull(F.sum(value).over(ranking.rowsBetween(Window.unboundedPreceding, -1)))
+
+    whole, balance = Window.partitionBy("ts"), F.col("balance")
+    richest_first = whole.orderBy(F.desc("segment"))
+    total, total_above = F.sum(balance).over(whole), before(balance, richest_first)
+    passes_half = (2 * total_above <= total) & (2 * (total_above + balance) > total)
+    offsets = group_totals_in_force(segmented, periods, ["segment"], {"balance": balance}).select(
         "ts",
         "segment",
         F.sum("members").over(whole).alias("holders"),
-        F.sum("balance").over(whole).alias("total"),
-        F.zeroifnull(F.sum("members").over(earlier_segments)).alias("holders_below"),
-        F.zeroifnull(F.sum("balance").over(earlier_segments)).alias("total_below"),
+        total.alias("total"),
+        before(F.col("members"), richest_first).alias("holders_above"),
+        F.when(passes_half, total_above).alias("total_above"),
     )
 
-    smaller = (
-        Window.partitionBy("ts", "segment")
-        .orderBy("balance")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    within = {"holders_below": F.col("tied"), "total_below": F.col("balance") * F.col("tied")}
+    in_segment = Window.partitionBy("ts", "segment").orderBy(F.desc("size"), F.desc("balance"))
+    tied_total = F.when(F.col("total_above").isNotNull(), balance * F.col("tied"))
     return (
         snapshots(segmented, periods)
         .groupBy("ts", "segment", "balance")
-        .agg(F.count("*").alias("tied"))
-        .join(offsets, ["ts", "segment"])
+        .agg(F.count("*").alias("tied"), F.first("size").alias("size"))
+        .join(offsets.hint("shuffle_hash"), ["ts", "segment"])
         .withColumns(
             {
-                name: F.col(name) + F.zeroifnull(F.sum(value).over(smaller))
-                for name, value in within.items()
+                "holders_above": F.col("holders_above") + before(F.col("tied"), in_segment),
+                "total_above": F.col("total_above") + before(tied_total, in_segment),
             }
         )
     )

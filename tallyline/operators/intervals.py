@@ -92,32 +92,43 @@ def top_in_force(
     version that is not among the first of a block is beaten throughout it, so only each block's
     leaders are repeated per period. Spark applies both rankings before shuffling, too.
     """
-    blocks = []
-    for level in range(len(periods).bit_length() or 1):
-        length = periods.step << level
-        low = f"(valid_from - {periods.first_end} + {length - 1}) div {length}"
-        high = f"(valid_to - {periods.first_end}) div {length}"
-        for edge, block in ((low, low), (high, f"{high} - 1")):
-            opens = f"{periods.first_end} + ({block}) * {length}"
-            blocks.append(
-                F.when(
-                    F.expr(f"{low} < {high} AND ({edge}) & 1 = 1"),
-                    F.expr(f"named_struct('opens', {opens}, 'closes', {opens} + {length})"),
-                )
-            )
 
     def leaders(rows: DataFrame, group: str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
         return rows.withColumn("place", place).where(F.col("place") <= places)
 
-    in_blocks = (
-        in_force(versions, periods)
-        .withColumn("block", F.explode(F.array(*blocks)))
-        .where(F.col("block").isNotNull())
-        .drop("valid_from", "valid_to")
+    in_blocks = leaders(_aligned_blocks(in_force(versions, periods), periods), "block")
+    return leaders(snapshots(in_blocks.drop("block"), periods), "ts")
+
+
+def _aligned_blocks(versions: DataFrame, periods: Periods) -> DataFrame:
+    """Cut each validity into blocks whose length is a power of two that also divides their start.
+
+    Counted in blocks of one length, a validity covers ``low`` up to ``high``. An odd block at either
+    end is taken at that length, and the rest pair up into blocks of twice the length.
+    """
+    origin, step = periods.first_end, periods.step
+    levels = f"sequence(0, length(bin((valid_to - valid_from) div {step})) - 1)"
+    unpaired = "stack(2, IF(low & 1 = 1, low, NULL), IF(high & 1 = 1, high - 1, NULL))"
+    others = [column for column in versions.columns if column not in ("valid_from", "valid_to")]
+    return (
+        versions.selectExpr("*", f"explode({levels}) AS level")
+        .selectExpr(
+            *others,
+            f"shiftleft({step}L, level) AS span",
+            f"(valid_from - {origin} + span - 1) div span AS low",
+            f"(valid_to - {origin}) div span AS high",
+        )
+        .where("low < high")
+        .selectExpr(*others, "span", f"{unpaired} AS position")
+        .where("position IS NOT NULL")
+        .selectExpr(
+            *others,
+            f"{origin} + position * span AS valid_from",
+            "valid_from + span AS valid_to",
+            "valid_from + valid_to AS block",
+        )
     )
-    ends = _ends_between(F.col("block.opens"), F.col("block.closes"), periods)
-    return leaders(leaders(in_blocks, "block").withColumn("ts", ends).drop("block"), "ts")
 
 
 def _changes(

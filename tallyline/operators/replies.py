@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.money import coins
 from tallyline.functions.payloads import intact_payload, json_integer, json_number, parse_object
+from tallyline.operators.skew import on_all_cores
 
 _HTTP_OK = 200
 
@@ -79,11 +80,11 @@ def rejected_replies(replies: DataFrame) -> DataFrame:
 
 
 def _parsed_pages(pages: DataFrame) -> DataFrame:
-    return _with_payload(pages, "history array<variant>")
+    return _with_payload(on_all_cores(pages, "page_id"), "history array<variant>")
 
 
 def _parsed_replies(replies: DataFrame) -> DataFrame:
-    parsed = _with_payload(replies, "status string, balance variant")
+    parsed = _with_payload(on_all_cores(replies, "reply_id"), "status string, balance variant")
     return parsed.withColumn("units", json_integer(F.col("payload.balance"), "decimal(24,0)"))
 
 

@@ -17,11 +17,22 @@ from pyspark.sql import functions as F
 # Bounds the size of the quantile sketch behind ``with_segment``.
 MAX_SEGMENTS = 8192
 
+# By default Spark reads files in pieces of at least this size.
+_MIN_SPLIT_BYTES = 4 * 2**20
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(rows) <= limit
+
+
+def on_all_cores(rows: DataFrame, spread_by: str) -> DataFrame:
+    """Ahead of costly work on each row, spread an input whose files are too small to be split."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if _estimated_bytes(rows) >= cores * _MIN_SPLIT_BYTES:
+        return rows
+    return rows.repartition(cores, spread_by)
 
 
 @dataclass(frozen=True)
@@ -90,6 +101,37 @@ def lookup(
     return salted.drop("_salt")
 
 
+class RepeatedLookup:
+    """An inner ``lookup`` of the same rows in one table after another, as in a graph iteration.
+
+    The first table that is too large to broadcast has the rows salted, shuffled and cached. From
+    then on only the tables move. Use it as a context manager, which releases the cache.
+    """
+
+    def __init__(self, rows: DataFrame, on: str, spread_by: str) -> None:
+        self._rows, self._on, self._spread_by = rows, on, spread_by
+        self._hot: HotKeys | None = None
+        self._placed: DataFrame | None = None
+
+    def __enter__(self) -> RepeatedLookup:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        if self._placed is not None:
+            self._placed.unpersist()
+
+    def join(self, table: DataFrame) -> DataFrame:
+        if fits_broadcast(table):
+            return self._rows.join(F.broadcast(table), self._on)
+        keys = [self._on, "_salt"]
+        if self._placed is None:
+            self._hot = HotKeys.count(self._rows, [self._on])
+            scattered = self._hot.scatter(self._rows, self._spread_by)
+            placed = scattered.repartition(_shuffle_partitions(table), *keys)
+            self._placed = placed.sortWithinPartitions(*keys).persist()
+        return self._placed.join(self._hot.replicate(table), keys).drop("_salt")
+
+
 def semi_join(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of an evenly keyed ``table`` that match ``keys``, which may repeat without limit."""
     wanted = F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
@@ -135,14 +177,19 @@ def with_preceding(
         segmented.where(is_hot)
         .groupBy(*piece)
         .agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order))).alias(value))
-        .select(*piece, last_before(by, "segment").alias("_inherited"))
+        .select(*piece, last_before(by, "segment").alias(value))
     )
+    # An inherited value has no ``order``, so it sorts before the rows of its segment.
     return (
-        segmented.withColumn(name, last_before(piece, order))
-        .join(inherited, piece, "left")
-        .select(*rows.columns, F.coalesce(name, "_inherited").alias(name))
+        segmented.unionByName(inherited, allowMissingColumns=True)
+        .select(*rows.columns, last_before(piece, order).alias(name))
+        .where(F.col(order).isNotNull())
     )
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -57,3 +58,11 @@ def without_broadcasts(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def numbers(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+    """``rows`` with decimals as floats, for comparing with figures that are written by hand."""
+    return [
+        tuple(float(value) if isinstance(value, Decimal) else value for value in row)
+        for row in rows(result, *columns)
+    ]
