@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import argparse
 import dataclasses
 import inspect
 import logging
+from argparse import SUPPRESS, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from tallyline.jobs.index import advance_index, indexed_hours
 from tallyline.ledger import Ledger
 from tallyline.session import build_session
 from tallyline.settings import Settings
-from tallyline.sinks import export, tables
+from tallyline.sinks import export
 from tallyline.sinks.store import Store
 from tallyline.sources import jdbc
 from tallyline.sources.files import read_stream
@@ -45,40 +45,40 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(args)
 
 
-def _index(args: argparse.Namespace) -> None:
+def _index(args: Namespace) -> None:
     """Build or continue the balances table and the hourly metric tables."""
     advance_index(_ledger(args), _store(args))
 
 
-def _restate(args: argparse.Namespace) -> None:
+def _restate(args: Namespace) -> None:
     """Correct an index's asset metrics for transactions that landed late."""
     ledger, store = _ledger(args), _store(args)
     hours = indexed_hours(store, ledger.settings.start)
     _deliver(corrections.restate_asset_metrics(ledger.txns, hours, store), args)
 
 
-def _load_seeds(args: argparse.Namespace) -> None:
+def _load_seeds(args: Namespace) -> None:
     """Load the genesis balances and the address lists into tables that are still empty."""
     ledger = _ledger(args)
     loaders.load_seeds(ledger.genesis, ledger.excluded, ledger.exchanges, _store(args))
 
 
-def _load_prices(args: argparse.Namespace) -> None:
+def _load_prices(args: Namespace) -> None:
     """Load the hand-kept daily price list."""
     loaders.load_daily_prices(_ledger(args).price_list, _store(args))
 
 
-def _load_candles(args: argparse.Namespace) -> None:
+def _load_candles(args: Namespace) -> None:
     """Load the pages of the price service that have not been taken yet."""
     loaders.load_new_pages(_ledger(args).candle_pages, _store(args))
 
 
-def _load_accounts(args: argparse.Namespace) -> None:
+def _load_accounts(args: Namespace) -> None:
     """Load the replies of the account service."""
     loaders.merge_replies(_ledger(args).account_replies, _store(args))
 
 
-def _archive(args: argparse.Namespace) -> None:
+def _archive(args: Namespace) -> None:
     """Copy a time range of transactions, from files or a database, into a folder by day."""
     spark = build_session()
     if args.input.startswith("jdbc:"):
@@ -89,7 +89,7 @@ def _archive(args: argparse.Namespace) -> None:
     archive.archive_range(txns, args.output, args.since, args.until)
 
 
-def _stream(args: argparse.Namespace) -> None:
+def _stream(args: Namespace) -> None:
     """Run a streaming job on the Parquet files that land in the input tables' folders."""
     ledger = _ledger(args)
     job, followed = STREAMS[args.job]
@@ -97,49 +97,45 @@ def _stream(args: argparse.Namespace) -> None:
         read_stream(ledger.spark, f"{args.input}/{name}.parquet", name, args.max_files)
         for name in followed
     ]
-    writer = job(*streams, **_accepted_by(job, ledger=ledger, store=_store(args)))
+    writer = job(*streams, ledger, _store(args))
     pace = {"availableNow": True} if args.once else {"processingTime": f"{args.every} seconds"}
     writer.trigger(**pace).start().awaitTermination()
 
 
-def _query(args: argparse.Namespace) -> None:
+def _query(args: Namespace) -> None:
     """Run one of the queries that 'list' names."""
     query = catalog.queries()[args.name]
-    options = _accepted_by(query, settings=_settings(args), output_dir=args.output)
+    offered = {"settings": _settings(args), "output_dir": args.output}
+    options = {name: offered[name] for name in inspect.signature(query).parameters & offered.keys()}
     _deliver(query(build_session(), args.input, **options), args)
 
 
-def _show(args: argparse.Namespace) -> None:
+def _show(args: Namespace) -> None:
     """Print or export a stored table."""
     _deliver(Store(build_session(), args.store).read(catalog.stored_tables()[args.name]), args)
 
 
-def _list(args: argparse.Namespace) -> None:
+def _list(args: Namespace) -> None:
     """Name every query and say what it returns."""
     for name, query in catalog.queries().items():
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
-def _settings(args: argparse.Namespace) -> Settings:
+def _settings(args: Namespace) -> Settings:
     settings = Settings.from_file(args.settings) if args.settings else Settings()
     given = {name: getattr(args, name) for name in ("start", "now") if hasattr(args, name)}
     return dataclasses.replace(settings, **given)
 
 
-def _ledger(args: argparse.Namespace) -> Ledger:
+def _ledger(args: Namespace) -> Ledger:
     return Ledger(build_session(), args.input, _settings(args), getattr(args, "candles", None))
 
 
-def _store(args: argparse.Namespace) -> Store:
+def _store(args: Namespace) -> Store:
     return Store(build_session(), args.output)
 
 
-def _accepted_by(function: Callable, **options: object) -> dict[str, object]:
-    parameters = inspect.signature(function).parameters
-    return {name: value for name, value in options.items() if name in parameters}
-
-
-def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
+def _deliver(rows: DataFrame, args: Namespace) -> None:
     if not args.to:
         rows.show(truncate=False)
     elif args.to.startswith("jdbc:"):
@@ -152,17 +148,17 @@ def _moment_or_clock(text: str) -> int | None:
     return None if text == "clock" else int(text)
 
 
-def _parser() -> argparse.ArgumentParser:
-    reads, writes, priced, delivers = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+def _parser() -> ArgumentParser:
+    reads, writes, priced, delivers = (ArgumentParser(add_help=False) for _ in range(4))
     reads.add_argument("--input", required=True, help="folder of the input tables")
     reads.add_argument("--settings", help="JSON file of settings")
     reads.add_argument(
-        "--start", type=int, default=argparse.SUPPRESS, help="first second to index, on the hour"
+        "--start", type=int, default=SUPPRESS, help="first second to index, on the hour"
     )
     reads.add_argument(
         "--now",
         type=_moment_or_clock,
-        default=argparse.SUPPRESS,
+        default=SUPPRESS,
         help="no hour that ends later is complete; 'clock' follows the wall clock",
     )
     writes.add_argument("--output", required=True, help="folder of the stored tables")
@@ -172,11 +168,11 @@ def _parser() -> argparse.ArgumentParser:
     delivers.add_argument("--to-table", help="database table, if not named like the result")
     delivers.add_argument("--replace", action="store_true", help="empty the database table first")
 
-    parser = argparse.ArgumentParser(prog="tallyline", description=__doc__)
+    parser = ArgumentParser(prog="tallyline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable, *parents: argparse.ArgumentParser):
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable, *shared: ArgumentParser) -> ArgumentParser:
+        added = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         return added
 

@@ -25,6 +25,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def last_match(self, pattern: str) -> SharedPath | None:
         """Of this folder's entries that match a glob pattern, the one whose name sorts last."""
         matches = self._files.globStatus((self / pattern)._path)

@@ -12,7 +12,7 @@ from tallyline.operators import activity, balances, economics
 from tallyline.operators.intervals import totals_in_force
 from tallyline.operators.payments import account_legs, accounts_of, payments
 from tallyline.operators.periods import Periods, completed_hours
-from tallyline.scratch import materialize
+from tallyline.scratch import materialize, materialize_measuring, temporary_tables
 from tallyline.session import concurrently
 from tallyline.settings import NATIVE_ASSET_ID
 from tallyline.sinks import tables
@@ -34,7 +34,7 @@ def advance_index(ledger: Ledger, store: Store, run_no: int | None = None) -> Pe
         The hours that were written.
     """
     settings = ledger.settings
-    with store.transaction():
+    with temporary_tables(), store.transaction():
         since, last_run = _resume_point(store, settings.start)
         (hours, prices), *_ = concurrently(
             ledger.spark,
@@ -94,7 +94,7 @@ def _write_hours(
     spark, settings = ledger.spark, ledger.settings
     history, asset_metrics = concurrently(
         spark,
-        lambda: materialize(balances.valued(_changing_balances(ledger, store, hours), prices)),
+        lambda: _valued_history(ledger, store, hours, prices),
         lambda: store.append(tables.ASSET_METRICS, activity.asset_metrics(ledger.txns, hours)),
     )
     changed = history.where(F.col("valid_to").isNull() & (F.col("valid_from") > hours.since))
@@ -109,32 +109,39 @@ def _write_hours(
         prices,
         activity.trailing_volume(store.read(tables.ASSET_METRICS), hours, settings.volume_lookback),
         earlier=store.read(tables.ECONOMICS),
-    )
+    ).withColumn("run_no", F.lit(run_no))
     concurrently(
         spark,
         lambda: store.append(tables.BALANCE_METRICS, economics.balance_metrics(totals)),
-        lambda: store.append(tables.ECONOMICS_BY_RUN, valuation.withColumn("run_no", F.lit(run_no))),
+        lambda: store.append(tables.ECONOMICS_BY_RUN, valuation),
     )
 
 
-def _changing_balances(ledger: Ledger, store: Store, hours: Periods) -> DataFrame:
+def _valued_history(ledger: Ledger, store: Store, hours: Periods, prices: DataFrame) -> DataFrame:
     """The history over ``hours`` of the balances that change in them; on a first run, of all.
 
-    A later run thus shuffles only its own hours' payments, however many balances are stored.
+    A later run thus shuffles only its own hours' payments, however many balances are stored. It
+    also reads blocks only from the one that was last in force.
     """
-    system = ledger.system_balances(hours)
-    if not store.exists(tables.BALANCE_TOTALS):
+    settings, blocks = ledger.settings, ledger.blocks
+    if store.cursor.get("last_block_ts") is not None:
+        blocks = blocks.where(F.col("ts") >= store.cursor["last_block_ts"])
+    system = balances.system_balances(blocks, hours, settings)
+
+    if store.exists(tables.BALANCE_TOTALS):
+        paid = payments(ledger.txns.where(hours.contain()))
+        accounts = accounts_of(paid, ledger.accounts)
+        hourly = materialize(balances.hourly_balances(account_legs(paid, accounts), accounts))
+        repriced = ledger.spark.tvf.explode(F.lit([settings.rewards_pool, settings.fee_sink]))
+        opening = store.read(tables.BALANCES, keys=hourly.select("address").union(repriced))
+    else:
         hourly = balances.hourly_balances(ledger.legs(hours), ledger.accounts)
-        return balances.balance_history(store.read(tables.BALANCES), hourly, system, hours)
+        opening = store.read(tables.BALANCES)
 
-    paid = payments(ledger.txns.where(hours.contain()))
-    accounts = accounts_of(paid, ledger.accounts)
-    hourly = materialize(balances.hourly_balances(account_legs(paid, accounts), accounts))
-    system_addresses = ledger.spark.range(1, numPartitions=1).select(
-        F.explode(F.lit([ledger.settings.rewards_pool, ledger.settings.fee_sink]))
-    )
-    opening = store.read(tables.BALANCES, keys=hourly.select("address").union(system_addresses))
-    return balances.balance_history(opening, hourly, system, hours)
+    history = balances.valued(balances.balance_history(opening, hourly, system, hours), prices)
+    last_block_ts = F.max(F.when(F.col("txid") == balances.SYSTEM_TXID, F.col("ts")))
+    history, store.cursor["last_block_ts"] = materialize_measuring(history, last_block_ts)
+    return history
 
 
 def _totals(ledger: Ledger, store: Store, history: DataFrame, hours: Periods) -> DataFrame:

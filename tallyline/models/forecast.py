@@ -32,67 +32,68 @@ def forecast_counts(metrics: DataFrame, hours: Periods) -> DataFrame:
         metrics: The result of ``activity.asset_metrics`` for ``hours``.
     """
     split = hours.until - TEST_SECONDS
-    is_training = F.col("ts") <= split
-    series = materialize(
-        _busy_series(metrics.where(F.lit(split - hours.since >= TEST_SECONDS)), hours, is_training)
-    )
+    is_long_enough = F.lit(split - hours.since >= TEST_SECONDS)
+    busy = _busy_series(metrics.where(is_long_enough), hours, split)
+    series = materialize(_with_lagged_inputs(busy))
 
-    timeline = Window.partitionBy("asset_id").orderBy("ts")
-    lead, length = LEAD_SECONDS // HOUR, LEVEL_SECONDS // HOUR
-    recent = F.lag("so_far", lead).over(timeline) - F.lag("so_far", lead + length, 0).over(timeline)
-    observed_hours = F.least(F.row_number().over(timeline) - lead, F.lit(length))
-    inputs = series.withColumn("so_far", F.sum("actual").over(timeline)).withColumns(
-        {
-            "baseline": F.lag("actual", WEEK // HOUR).over(timeline),
-            "predicted": F.try_divide(recent, observed_hours),
-        }
-    )
-
-    trained = F.when(is_training, F.col("actual"))
     asset = Window.partitionBy("asset_id")
+    is_training = F.col("ts") <= split
+    learned_from = F.when(is_training, F.col("actual"))
+    forecast = series.withColumn("predicted", F.col("level"))
     for season in ("hour_of_day", "day_of_week"):
-        general = _general_habit(series.where(is_training), season)
         slot = Window.partitionBy("asset_id", season)
-        flat = F.avg(trained).over(asset) * F.count(trained).over(slot)
-        habit = _shrunk_ratio(F.sum(trained).over(slot), flat, F.col("general"))
-        inputs = (
-            inputs.join(F.broadcast(general), season)
+        without_habit = F.avg(learned_from).over(asset) * F.count(learned_from).over(slot)
+        habit = _shrunk_ratio(F.sum(learned_from).over(slot), without_habit, F.col("general"))
+        forecast = (
+            forecast.join(F.broadcast(_general_habit(series.where(is_training), season)), season)
             .withColumn("predicted", F.col("predicted") * habit)
             .drop("general")
         )
 
-    has_level = is_training & F.col("predicted").isNotNull()
-    actual, expected = (F.sum(F.when(has_level, F.col(c))).over(asset) for c in ("actual", "predicted"))
+    def training_total(column: str) -> Column:
+        return F.sum(F.when(is_training & F.col("level").isNotNull(), F.col(column))).over(asset)
+
+    growth = _shrunk_ratio(training_total("actual"), training_total("predicted"), F.lit(1))
     return (
-        inputs.withColumn("predicted", F.col("predicted") * _shrunk_ratio(actual, expected, F.lit(1)))
+        forecast.withColumn("predicted", F.col("predicted") * growth)
         .where(~is_training)
         .select("asset_id", "ts", "actual", "baseline", "predicted")
     )
 
 
-def _busy_series(metrics: DataFrame, hours: Periods, is_training: Column) -> DataFrame:
-    """The ``actual`` count in every hour of each asset that has enough to learn from."""
-    timeline = Window.partitionBy("asset_id").orderBy("ts")
-    whole = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _busy_series(metrics: DataFrame, hours: Periods, split: int) -> DataFrame:
+    """The ``actual`` count in every hour of each asset with enough to learn from by ``split``."""
+    asset = Window.partitionBy("asset_id")
+    timeline = asset.orderBy("ts")
     # Each active hour also stands for the empty ones before it, and the last for those after it.
     stretch = F.sequence(
         F.lag("ts", default=hours.since).over(timeline) + HOUR,
         F.when(F.lead("ts").over(timeline).isNull(), hours.until).otherwise(F.col("ts")),
         F.lit(HOUR),
     )
-    start = F.col("hour") - HOUR
     return (
-        metrics.withColumn("seen", F.sum(F.when(is_training, F.col("count"))).over(whole))
+        metrics.withColumn("seen", F.sum(F.when(F.col("ts") <= split, F.col("count"))).over(asset))
         .where(F.col("seen") >= MIN_TRAINING_TRANSACTIONS)
         .withColumn("stretch", stretch)
         .withColumn("hour", F.explode("stretch"))
-        .select(
-            "asset_id",
-            F.col("hour").alias("ts"),
-            F.when(F.col("hour") == F.col("ts"), F.col("count")).otherwise(0).alias("actual"),
-            F.pmod(start, F.lit(DAY)).alias("hour_of_day"),
-            F.pmod(floor_to(start, DAY), F.lit(WEEK)).alias("day_of_week"),
-        )
+        .selectExpr("asset_id", "hour AS ts", "IF(hour = ts, count, 0) AS actual")
+    )
+
+
+def _with_lagged_inputs(series: DataFrame) -> DataFrame:
+    """Add what is known a day ahead: the calendar, the ``baseline`` and the recent ``level``."""
+    timeline = Window.partitionBy("asset_id").orderBy("ts")
+    lead, length = LEAD_SECONDS // HOUR, LEVEL_SECONDS // HOUR
+    recent = F.lag("so_far", lead).over(timeline) - F.lag("so_far", lead + length, 0).over(timeline)
+    observed_hours = F.least(F.row_number().over(timeline) - lead, F.lit(length))
+    began = F.col("ts") - HOUR
+    return series.withColumn("so_far", F.sum("actual").over(timeline)).withColumns(
+        {
+            "hour_of_day": F.pmod(began, F.lit(DAY)),
+            "day_of_week": F.pmod(floor_to(began, DAY), F.lit(WEEK)),
+            "baseline": F.lag("actual", WEEK // HOUR).over(timeline),
+            "level": F.try_divide(recent, observed_hours),
+        }
     )
 
 

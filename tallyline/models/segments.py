@@ -13,7 +13,7 @@ from tallyline.scratch import materialize_measuring
 
 
 def segments(profiles: DataFrame, count: int = 6, seed: int = 1) -> DataFrame:
-    """Each profiled account's four logarithmic features and the k-means ``segment`` they fall in."""
+    """Each profiled account's four logarithmic features and its k-means ``segment``."""
     features = {
         "log_sent_count": F.log1p("sent_count"),
         "log_received_count": F.log1p("received_count"),

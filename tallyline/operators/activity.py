@@ -9,6 +9,7 @@ from tallyline.functions.columns import named
 from tallyline.functions.money import MONEY, UNIT_SUM, coins, mean_in_coins
 from tallyline.functions.times import HOUR, closed_date, hour_end, utc_date
 from tallyline.operators.periods import Periods, fill_periods
+from tallyline.operators.skew import lookup
 from tallyline.scratch import materialize
 from tallyline.settings import DOLLAR_ASSETS, NATIVE_ASSET_ID
 
@@ -94,7 +95,7 @@ def trailing_volume(metrics: DataFrame, hours: Periods, lookback: int) -> DataFr
 
 
 def trailing_activity(metrics: DataFrame, lookback: int, **extra: Column) -> DataFrame:
-    """Each asset hour's count and volume summed over ``lookback``, with any ``extra`` aggregates."""
+    """Each asset hour's count and volume summed over ``lookback``, and any ``extra`` aggregates."""
     window = Window.partitionBy("asset_id").orderBy("ts").rangeBetween(-lookback, 0)
     totals = {
         "window_count": F.sum("count"),
@@ -138,7 +139,7 @@ def rollup(metrics: DataFrame) -> DataFrame:
 
 
 def leaderboard(txns: DataFrame, places: int) -> DataFrame:
-    """The busiest issued assets of each day, with their place in the whole ranking of the day before.
+    """The busiest issued assets of each day, with their place among all on the day before.
 
     No day's full ranking is ever sorted. A leader's previous place is one more than the number of
     assets that beat it then, which each task counts against the ``places`` leaders at most.
@@ -157,13 +158,17 @@ def leaderboard(txns: DataFrame, places: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("tx_count"), "asset_id"))
     leaders = daily.withColumn("place", place).where(F.col("place") <= places)
 
-    day_before = daily.select(F.date_add("day", 1).alias("day"), "asset_id", standing.alias("own"))
-    leaders_before = day_before.join(F.broadcast(leaders), ["day", "asset_id"], "left_semi")
+    day_before = daily.withColumns({"day": F.date_add("day", 1), "rival": standing})
+    standings_before = materialize(
+        day_before.join(leaders, ["day", "asset_id"], "left_semi")
+        .groupBy("day")
+        .agg(F.collect_list("rival").alias("leaders"))
+    )
     previous = (
-        day_before.selectExpr("day", "own AS rival")
-        .join(F.broadcast(leaders_before), "day")
-        .where("rival <= own")
-        .groupBy("day", "asset_id")
+        lookup(day_before, standings_before, "day", spread_by="asset_id")
+        .withColumn("leader", F.explode("leaders"))
+        .where("rival <= leader")
+        .groupBy("day", F.col("leader.asset_id").alias("asset_id"))
         .agg(F.count("*").cast("int").alias("previous_place"))
     )
     totals = daily.groupBy("day").agg(F.sum("tx_count").alias("day_total"))

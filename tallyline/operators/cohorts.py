@@ -12,6 +12,7 @@ from tallyline.functions.money import COIN_SUM, UNIT_SUM, coins, rounded_ratio
 from tallyline.functions.times import DAY, ceil_to, utc_date
 from tallyline.operators.intervals import group_totals_in_force
 from tallyline.operators.periods import Periods
+from tallyline.operators.skew import lookup
 
 _SIDES = ("old", "young")
 _COHORT = ("horizon_days", "side")
@@ -20,11 +21,10 @@ _PLACES = 6
 
 def value_at_last_move(latest: DataFrame, daily_prices: DataFrame) -> DataFrame:
     """Each address's balance at the price of the day it last moved; unpriced days drop out."""
+    dated = latest.withColumns({"day": utc_date("ts"), "balance": coins("balance")})
     value = (F.col("balance") * F.col("price")).cast("double")
-    return (
-        latest.select("address", "ts", utc_date("ts").alias("day"), coins("balance").alias("balance"))
-        .join(daily_prices, "day")
-        .select("address", "ts", "day", "balance", "price", value.alias("realized_value"))
+    return lookup(dated, daily_prices, "day", spread_by="address").select(
+        "address", "ts", "day", "balance", "price", value.alias("realized_value")
     )
 
 

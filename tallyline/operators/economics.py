@@ -58,7 +58,7 @@ def supply_measures() -> dict[str, Column]:
 
 
 def balance_metrics(totals: DataFrame) -> DataFrame:
-    """Addresses above each wealth threshold, all addresses, and the mean balance within the band."""
+    """Addresses above each wealth threshold, all addresses, and the mean balance in the band."""
     average = mean_in_coins("band_balance", "band_addresses")
     return totals.select("ts", *_TIER_COLUMNS, "addresses_count", average.alias("average_balance"))
 

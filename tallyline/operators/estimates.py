@@ -27,29 +27,23 @@ def active_accounts(txns: DataFrame, trailing_days: int = 30) -> DataFrame:
 
     The longer figure is a union of daily sketches, so the ledger is read once.
     """
+    party = F.posexplode(F.array("sender_id", "receiver_id", "close_id"))
     daily = (
-        txns.select(
-            "asset_id",
-            utc_date("ts").alias("day"),
-            F.posexplode(F.array("sender_id", "receiver_id", "close_id")).alias("step", "account_id"),
-        )
+        txns.select("asset_id", utc_date("ts").alias("day"), party.alias("step", "account_id"))
         .groupBy("asset_id", "day")
         .agg(
             F.count_if(F.col("step") == 0).alias("tx_count"),
             F.hll_sketch_agg("account_id", HLL_PRECISION).alias("sketch"),
         )
     )
-    trailing = (
-        Window.partitionBy("asset_id").orderBy(F.unix_date("day")).rangeBetween(1 - trailing_days, 0)
-    )
+    timeline = Window.partitionBy("asset_id").orderBy(F.unix_date("day"))
+    trailing = F.hll_union_agg("sketch").over(timeline.rangeBetween(1 - trailing_days, 0))
     return daily.select(
         "asset_id",
         "day",
         "tx_count",
         F.hll_sketch_estimate("sketch").alias("active_1d"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(trailing)).alias(
-            f"active_{trailing_days}d"
-        ),
+        F.hll_sketch_estimate(trailing).alias(f"active_{trailing_days}d"),
     )
 
 

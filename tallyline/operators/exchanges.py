@@ -9,7 +9,13 @@ from tallyline.functions.columns import sum_where
 from tallyline.functions.money import UNIT_SUM
 from tallyline.functions.times import closed_date, utc_date
 from tallyline.operators.intervals import group_totals_in_force
-from tallyline.operators.payments import large_payments, listed_accounts, moves, with_addresses
+from tallyline.operators.payments import (
+    accounts_of,
+    large_payments,
+    listed_accounts,
+    moves,
+    with_addresses,
+)
 from tallyline.operators.periods import Periods
 from tallyline.operators.skew import lookup
 from tallyline.settings import Settings
@@ -29,10 +35,14 @@ DEPOSIT_COLUMNS = (
 )
 
 
+def owners(exchanges: DataFrame) -> DataFrame:
+    """Each listed address once, with its ``owner``: the least one, if the list names several."""
+    return exchanges.groupBy("address").agg(F.min("owner").alias("owner"))
+
+
 def wallets(accounts: DataFrame, exchanges: DataFrame) -> DataFrame:
-    """The listed accounts with their ``owner``: the least one, if the list names several."""
-    owners = exchanges.groupBy("address").agg(F.min("owner").alias("owner"))
-    return listed_accounts(accounts, owners)
+    """The accounts behind the listed addresses, with their ``owner``."""
+    return listed_accounts(accounts, owners(exchanges))
 
 
 def deposits(
@@ -43,17 +53,16 @@ def deposits(
     receivers = exchange_wallets.selectExpr(
         "account_id AS receiver_id", "address AS receiver", "owner"
     )
-    return with_addresses(lookup(large, receivers, "receiver_id"), accounts, ("sender", "close"))
+    deposited = lookup(large, receivers, "receiver_id")
+    return with_addresses(deposited, accounts_of(deposited, accounts), ("sender", "close"))
 
 
 def net_flows(txns: DataFrame, exchange_wallets: DataFrame) -> DataFrame:
     """Each owner's daily deposits and withdrawals. Moves among its own wallets are neither."""
-    flows = moves(txns)
+    flows, owned = moves(txns), exchange_wallets.fillna(UNKNOWN_OWNER, ["owner"])
     for end in ("sender", "target"):
-        owners = _named_owners(exchange_wallets).selectExpr(
-            f"account_id AS {end}_id", f"owner AS {end}_owner"
-        )
-        flows = lookup(flows, owners, f"{end}_id", "left")
+        at_end = owned.selectExpr(f"account_id AS {end}_id", f"owner AS {end}_owner")
+        flows = lookup(flows, at_end, f"{end}_id", "left")
     sides = "stack(2, target_owner, true, sender_owner, false) AS (owner, incoming)"
     incoming = F.col("incoming")
     return (
@@ -73,10 +82,8 @@ def net_flows(txns: DataFrame, exchange_wallets: DataFrame) -> DataFrame:
 
 def reserves(history: DataFrame, exchanges: DataFrame, days: Periods) -> DataFrame:
     """What each owner's wallets hold at the end of each day, and the change from the day before."""
-    owners = _named_owners(exchanges.groupBy("address").agg(F.min("owner").alias("owner")))
-    totals = group_totals_in_force(
-        history.join(owners, "address"), days, ["owner"], {"reserve": F.col("balance")}
-    )
+    owned = history.join(owners(exchanges).fillna(UNKNOWN_OWNER, ["owner"]), "address")
+    totals = group_totals_in_force(owned, days, ["owner"], {"reserve": F.col("balance")})
     day_before = F.lag("reserve").over(Window.partitionBy("owner").orderBy("ts"))
     return totals.select(
         "owner",
@@ -85,7 +92,3 @@ def reserves(history: DataFrame, exchanges: DataFrame, days: Periods) -> DataFra
         "reserve",
         (F.col("reserve") - day_before).alias("change"),
     )
-
-
-def _named_owners(listed: DataFrame) -> DataFrame:
-    return listed.fillna(UNKNOWN_OWNER, ["owner"])

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.skew import RepeatedLookup, lookup
+from tallyline.operators.skew import RepeatedLookup, fits_broadcast, lookup
 from tallyline.scratch import LoopState, materialize, materialize_measuring
 
-# Chains shrink by one more than this factor with every table that ``follow_links`` writes.
-_JUMPS_PER_WRITE = 3
+# A jump through a broadcast table needs no shuffle, so several are made between writes.
+_BROADCAST_JUMPS = 5
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -26,9 +26,9 @@ def follow_links(links: DataFrame) -> DataFrame:
     loop, unfinished = LoopState(), F.count("next")
     state, remaining = loop.advance(links.withColumn("hops", F.lit(1)), unfinished)
     while remaining:
-        ahead = state.select(F.col("node").alias("next"), F.struct("next", "last", "hops").alias("to"))
+        ahead = state.selectExpr("node AS next", "struct(next, last, hops) AS to")
         moving = state.where("next IS NOT NULL")
-        for _ in range(_JUMPS_PER_WRITE):
+        for _ in range(_BROADCAST_JUMPS if fits_broadcast(ahead) else 1):
             jump = {
                 "next": F.col("to.next"),
                 "last": F.coalesce("to.last", "last"),
@@ -170,17 +170,16 @@ def _routes(edges: DataFrame) -> DataFrame:
     The edge can be used exactly if the ``entry`` of that chain is reached before ``entry_index``.
     Money passed along a line of fresh accounts is thus followed at once rather than hop by hop.
     """
-    edge = F.struct("tx_index", "target")
     only_ways_in = materialize(
         edges.groupBy("target")
-        .agg(F.min("tx_index").alias("tx_index"), F.max("tx_index").alias("last_index"))
-        .where("tx_index = last_index")
-        .select(F.col("target").alias("source"), edge.alias("way_in"))
+        .agg(F.min("tx_index").alias("tx_index"), F.count("*").alias("ways_in"))
+        .where("ways_in = 1")
+        .selectExpr("target AS source", "struct(tx_index, target) AS way_in")
     )
-    links = lookup(edges, only_ways_in, "source", "left").select(
-        edge.alias("node"),
-        F.when(F.col("way_in.tx_index") < F.col("tx_index"), F.col("way_in")).alias("next"),
-        F.struct(F.col("source").alias("entry"), F.col("tx_index").alias("entry_index")).alias("last"),
+    links = lookup(edges, only_ways_in, "source", "left").selectExpr(
+        "struct(tx_index, target) AS node",
+        "IF(way_in.tx_index < tx_index, way_in, NULL) AS next",
+        "struct(source AS entry, tx_index AS entry_index) AS last",
         "source",
         "ts",
     )

@@ -131,7 +131,7 @@ def age_bands(held: DataFrame, days: Periods) -> DataFrame:
 
 
 def _with_size(balances: DataFrame) -> DataFrame:
-    """Add ``size``, the balance as a double. It settles most comparisons far faster than a decimal."""
+    """Add ``size``, the balance as a double, which settles most comparisons far faster."""
     return balances.withColumn("size", F.col("balance").cast("double"))
 
 

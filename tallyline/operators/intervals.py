@@ -104,8 +104,8 @@ def top_in_force(
 def _aligned_blocks(versions: DataFrame, periods: Periods) -> DataFrame:
     """Cut each validity into blocks whose length is a power of two that also divides their start.
 
-    Counted in blocks of one length, a validity covers ``low`` up to ``high``. An odd block at either
-    end is taken at that length, and the rest pair up into blocks of twice the length.
+    Counted in blocks of one length, a validity covers ``low`` up to ``high``. An odd block at
+    either end is taken at that length, and the rest pair up into blocks of twice the length.
     """
     origin, step = periods.first_end, periods.step
     levels = f"sequence(0, length(bin((valid_to - valid_from) div {step})) - 1)"

@@ -36,7 +36,7 @@ def parties(txns: DataFrame) -> DataFrame:
 
 
 def moves(txns: DataFrame) -> DataFrame:
-    """Each positive ``value`` that a payment sends to a ``target_id``: receiver or close account."""
+    """Each positive ``value`` paid to a receiver or close account, ``target_id``."""
     both = "stack(2, receiver_id, amount, close_id, close_amount) AS (target_id, value)"
     return (
         payments(txns)
@@ -150,7 +150,8 @@ def native_transfers(
 
 
 def accounts_of(txns: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The accounts that a batch of transactions names, for jobs that join them several times."""
+    """All the accounts that a small part of the ledger names, found without shuffling the rest."""
     if fits_broadcast(accounts):
         return accounts
-    return materialize(semi_join(accounts, parties(txns).select("account_id")))
+    named = materialize(parties(txns).select("account_id").distinct())
+    return materialize(semi_join(accounts, named))

@@ -21,7 +21,8 @@ def supply_in_profit(held: DataFrame, prices: DataFrame, days: Periods) -> DataF
         held.withColumnRenamed("price", "cost"), days, ["cost"], {"balance": F.col("balance")}
     )
     closing = prices.select("ts", stored_price("price").alias("price"))
-    groups = {"": F.lit(True), "_in_profit": F.expr("cost < price"), "_in_loss": F.expr("cost > price")}
+    cost, price = F.col("cost"), F.col("price")
+    groups = {"": F.lit(True), "_in_profit": cost < price, "_in_loss": cost > price}
     totals = {
         **{f"holders{name}": sum_where(test, "members") for name, test in groups.items()},
         **{f"balance{name}": sum_where(test, "balance") for name, test in groups.items()},

@@ -12,8 +12,10 @@ from tallyline.functions import times
 from tallyline.functions.money import UNIT_SUM, coins, moved_units, units
 from tallyline.operators.balances import latest_balances
 from tallyline.operators.payments import ROLES, account_legs, payments, split_legs
+from tallyline.operators.periods import Periods
 from tallyline.operators.skew import lookup, with_preceding
 from tallyline.scratch import materialize
+from tallyline.session import concurrently
 
 # Fees and rewards are not recorded, so balances may be off by this many coins without being wrong.
 TOLERANCE_COINS = 1
@@ -80,35 +82,63 @@ def time_formats(txns: DataFrame) -> DataFrame:
     )
 
 
-def hour_closings(txns: DataFrame, hour: Column) -> DataFrame:
-    """For each ``hour`` with rows, ``closed_at``: when the first row of any later hour landed."""
+def hour_closings(txns: DataFrame, also: DataFrame | None = None) -> DataFrame:
+    """For each ``hour`` with rows, ``closed_at``: when the first row of any later hour landed.
+
+    ``also`` lists further hours to report, whether or not they have rows.
+    """
+    landings = txns.select(times.hour_end("ts").alias("hour"), "loaded_at")
+    if also is not None:
+        landings = landings.unionByName(also.toDF("hour"), allowMissingColumns=True)
     later_hours = Window.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        txns.groupBy(hour.alias("hour"))
+        landings.groupBy("hour")
         .agg(F.min("loaded_at").alias("first_landed"))
         .select("hour", F.min("first_landed").over(later_hours).alias("closed_at"))
     )
 
 
-def mark_late(txns: DataFrame) -> DataFrame:
-    """Add ``is_late``: whether a row landed after its hour had closed."""
-    hour = times.hour_end("ts")
-    closed = materialize(hour_closings(txns, hour))
+def mark_late(txns: DataFrame, closings: DataFrame | None = None) -> DataFrame:
+    """Add ``is_late``: whether a row landed after its hour had closed, by ``hour_closings``."""
+    if closings is None:
+        closings = materialize(hour_closings(txns))
     is_late = F.coalesce(F.col("loaded_at") > F.col("closed_at"), F.lit(False))
-    return lookup(txns.withColumn("hour", hour), closed, "hour").select(
+    return lookup(txns.withColumn("hour", times.hour_end("ts")), closings, "hour").select(
         *txns.columns, is_late.alias("is_late")
     )
 
 
+def hour_completeness(txns: DataFrame, hours: Periods) -> DataFrame:
+    """For every hour ``ts``, when it could first be indexed, and what landed only after that."""
+    closings = materialize(hour_closings(txns, also=hours.ends(txns.sparkSession)))
+    landed = (
+        mark_late(txns.where(hours.contain()), closings)
+        .groupBy(times.hour_end("ts").alias("ts"))
+        .agg(
+            F.count("*").alias("tx_count"),
+            F.count_if("is_late").alias("late_count"),
+            F.max("loaded_at").alias("last_landed"),
+        )
+    )
+    settled_at = F.greatest("closed_at", "last_landed").alias("settled_at")
+    return (
+        fill_periods(landed, hours)
+        .fillna(0, ["tx_count", "late_count"])
+        .join(closings.withColumnRenamed("hour", "ts"), "ts")
+        .select("ts", "tx_count", "late_count", "closed_at", settled_at)
+    )
+
+
 def flagged_transactions(txns: DataFrame, accounts: DataFrame) -> DataFrame:
     """The transactions that the hourly index would drop, count twice or miss, with ``reasons``."""
-    findings = [
-        _unknown_parties(txns, accounts),
-        _incomplete_payments(txns),
-        _flag(_repeated_txids(txns), "repeated_txid"),
-        _flag(_time_reversals(txns), "time_reversal"),
-        _flag(mark_late(txns).where("is_late"), "late"),
-    ]
+    findings = concurrently(
+        txns.sparkSession,
+        lambda: materialize(_unknown_parties(txns, accounts)),
+        lambda: materialize(_flag(_time_reversals(txns), "time_reversal")),
+        lambda: _flag(_repeated_txids(txns), "repeated_txid"),
+        lambda: _flag(mark_late(txns).where("is_late"), "late"),
+        lambda: _incomplete_payments(txns),
+    )
     reasons = (
         reduce(DataFrame.unionByName, findings)
         .groupBy("tx_index")
@@ -218,7 +248,8 @@ def _repeated_txids(txns: DataFrame) -> DataFrame:
         .agg(F.min("tx_index").alias("first_index"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    return lookup(txns.select("tx_index", "txid"), originals, "txid").where("tx_index > first_index")
+    copies = lookup(txns.select("tx_index", "txid"), originals, "txid")
+    return copies.where("tx_index > first_index")
 
 
 def _time_reversals(txns: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def candles(pages: DataFrame) -> DataFrame:
     )
     return (
         offered.where("ts IS NOT NULL")
-        .groupBy("pair", "ts")
+        .groupBy("ts", "pair")
         .agg(F.max("candle").alias("candle"))
         .select("pair", "ts", *(f"candle.{name}" for name in (*_CANDLE_VALUES, "page_id")))
     )

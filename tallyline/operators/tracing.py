@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyline.functions.money import coins
@@ -82,13 +82,22 @@ def _receipts(txns: DataFrame, opening: DataFrame) -> DataFrame:
         "double(balance) AS balance",
         "IF(settles, double(balance), NULL) AS settled",
     )
-    received = with_preceding(legs, "held", "settled", "tx_index", by=["account_id"]).where(
-        "value > 0 AND account_id <> sender_id"
+    is_receipt = F.expr("value > 0 AND account_id <> sender_id")
+    is_unrecorded = is_receipt & F.col("balance").isNull()
+    with_gaps = legs.where(is_unrecorded).select("account_id").distinct()
+    with_gaps = materialize(with_gaps.join(opening, "account_id", "left"))
+    their_legs = materialize(lookup(legs, with_gaps, "account_id"))
+    completed = (
+        with_preceding(their_legs, "held", "settled", "tx_index", by=["account_id"])
+        .where(is_unrecorded)
+        .withColumn("balance", F.coalesce("held", "opening", F.lit(0)) + F.col("value"))
+        .select(legs.columns)
     )
-    new_balance = F.coalesce("balance", F.coalesce("held", "opening", F.lit(0)) + F.col("value"))
-    weight = F.col("value") / F.greatest(new_balance, "value")
-    return lookup(received, opening, "account_id", "left", keys_from=legs).select(
-        "account_id", "sender_id", "tx_index", "step", weight.alias("weight")
+    weight = F.col("value") / F.greatest("balance", "value")
+    return (
+        legs.where(is_receipt & ~is_unrecorded)
+        .unionByName(completed)
+        .select("account_id", "sender_id", "tx_index", "step", weight.alias("weight"))
     )
 
 
@@ -112,12 +121,14 @@ def _final_shares(receipts: DataFrame, treasury: DataFrame, tolerance: float) ->
         receipts.repartitionByRange(slices, "tx_index").withColumn("slice", F.spark_partition_id())
     )
 
+    def by_slice(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(slices, "slice").groupBy("slice")
+
     loop = LoopState()
     state = _parties(sliced, treasury)
     for _ in range(slices):
-        scanned = sliced.groupBy("slice").cogroup(state.groupBy("slice"))
-        carried = _carry(scanned.applyInPandas(scan, state.schema))
-        state, change = loop.advance(carried, F.zeroifnull(F.max("change")))
+        scanned = by_slice(sliced).cogroup(by_slice(state)).applyInPandas(scan, state.schema)
+        state, change = loop.advance(_carry(scanned), F.zeroifnull(F.max("change")))
         if change <= tolerance:
             break
     return state.groupBy("account_id").agg(F.max_by("closing", "slice").alias("share"))

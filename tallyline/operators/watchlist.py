@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.money import UNIT_SUM, coins, units
@@ -10,9 +10,16 @@ from tallyline.functions.times import hour_end
 from tallyline.operators.economics import tradeable_supply
 from tallyline.operators.graph import earliest_arrivals
 from tallyline.operators.intervals import totals_in_force
-from tallyline.operators.payments import closings, listed_accounts, payments, with_addresses
+from tallyline.operators.payments import (
+    accounts_of,
+    closings,
+    listed_accounts,
+    payments,
+    with_addresses,
+)
 from tallyline.operators.periods import Periods
 from tallyline.operators.skew import lookup
+from tallyline.scratch import materialize
 from tallyline.settings import Settings
 
 # The owner of addresses that joined the watchlist through a closing.
@@ -80,7 +87,7 @@ def outflows(
     from_list = lookup(_payments_above(txns, threshold_coins), senders, "sender_id")
     receivers = senders.selectExpr("sender_id AS receiver_id")
     leaving = lookup(from_list, receivers, "receiver_id", "left_anti")
-    return with_addresses(leaving, accounts, ("receiver",)).select(
+    return with_addresses(leaving, accounts_of(leaving, accounts), ("receiver",)).select(
         "tx_index", "ts", "txid", "sender", "receiver", coins("amount").alias("amount"), "owner"
     )
 
@@ -93,11 +100,6 @@ def alerts(
     ``watched`` must already hold their ``additions``; each payment is judged against the list as it
     stood just before it.
     """
-    listed = (
-        closings(txns)
-        .join(watched.withColumnRenamed("listed_index", "tx_index"), "tx_index")
-        .selectExpr("tx_index", "'listed' AS kind", "ts", "parent AS sender", "address", "close_amount")
-    )
 
     def was_listed(role: str) -> Column:
         entry = F.col(f"{role}_entry")
@@ -107,13 +109,10 @@ def alerts(
     for role in ("sender", "receiver"):
         entries = watched.selectExpr(f"address AS {role}", f"struct(listed_index) AS {role}_entry")
         large = lookup(large, entries, role, "left")
-    leaving = large.where(was_listed("sender") & ~was_listed("receiver")).selectExpr(
-        "tx_index", "'outflow' AS kind", "ts", "sender", "receiver AS address", "amount"
-    )
-    return (
-        leaving.unionByName(listed.withColumnRenamed("close_amount", "amount"))
-        .withColumn("coins", coins("amount"))
-        .drop("amount")
+    leaving = large.where(was_listed("sender") & ~was_listed("receiver"))
+    listing = closings(txns).join(watched.withColumnRenamed("listed_index", "tx_index"), "tx_index")
+    return _alerts(leaving, "outflow", "sender", "receiver", "amount").unionByName(
+        _alerts(listing, "listed", "parent", "address", "close_amount")
     )
 
 
@@ -122,8 +121,13 @@ def payment_reach(
 ) -> DataFrame:
     """Every address that treasury coins could have reached, by its earliest route.
 
-    Routes end at exchanges, where coins mix with those of all other customers.
+    Routes end at exchanges, where coins mix with those of all other customers. The search reads
+    most of the ledger many times, so it knows each address by a number: its least account id.
     """
+    node = F.min("account_id").over(Window.partitionBy("address"))
+    numbered = materialize(accounts.withColumn("node", node))
+    names = numbered.where("node = account_id").select("node", "address")
+
     exchange_addresses = exchanges.select("address").distinct()
     stops = listed_accounts(accounts, exchange_addresses).selectExpr("account_id AS sender_id")
     funded = "array(IF(amount > 0, receiver_id, NULL), IF(close_amount > 0, close_id, NULL))"
@@ -132,22 +136,23 @@ def payment_reach(
         .selectExpr("tx_index", "ts", "sender_id", f"explode(array_distinct({funded})) target_id")
         .where("target_id IS NOT NULL")
     )
-    edges = with_addresses(onward, accounts, ("sender", "target")).withColumnRenamed(
-        "sender", "source"
+    numbers = numbered.selectExpr("account_id", "node AS address")
+    edges = with_addresses(onward, numbers, ("sender", "target"))
+    seeds = names.join(excluded, "address").selectExpr("node", "node AS root", "0 AS depth")
+
+    arrivals = earliest_arrivals(edges.withColumnRenamed("sender", "source"), seeds)
+    reached = (
+        lookup(arrivals, names.toDF("parent", "parent_address"), "parent")
+        .join(names, "node")
+        .select("address", "tx_index", "ts", "parent_address", "depth")
     )
-    seeds = excluded.selectExpr("address AS node", "true AS root", "0 AS depth")
     return (
-        earliest_arrivals(edges, seeds)
-        .withColumnRenamed("node", "address")
-        .join(exchange_addresses.withColumn("listed", F.lit(True)), "address", "left")
-        .selectExpr(
-            "address",
-            "tx_index AS reached_index",
-            "ts AS reached_ts",
-            "parent",
-            "depth AS hops",
-            "listed IS NOT NULL AS is_exchange",
-        )
+        initial(excluded)
+        .drop("root")
+        .union(reached)
+        .toDF("address", "reached_index", "reached_ts", "parent", "hops")
+        .join(exchange_addresses.withColumn("is_exchange", F.lit(True)), "address", "left")
+        .fillna(False, ["is_exchange"])
     )
 
 
@@ -179,5 +184,16 @@ def tracked_supply(
     )
 
 
+def _alerts(paid: DataFrame, kind: str, sender: str, address: str, amount: str) -> DataFrame:
+    return paid.select(
+        "tx_index",
+        F.lit(kind).alias("kind"),
+        "ts",
+        F.col(sender).alias("sender"),
+        F.col(address).alias("address"),
+        coins(amount).alias("coins"),
+    )
+
+
 def _payments_above(txns: DataFrame, threshold_coins: int) -> DataFrame:
     return payments(txns).where(F.col("amount") > units(threshold_coins))

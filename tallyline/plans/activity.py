@@ -31,7 +31,7 @@ def hourly_asset_metrics(
 def hourly_transaction_metrics(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Write every completed hour's throughput, payments, dollar transfers and issued-asset count."""
+    """Write each completed hour's throughput, payments, dollar transfers and issued-asset count."""
     ledger = Ledger(spark, data_dir, settings)
     metrics = activity.transaction_metrics(ledger.txns, ledger.hours)
     return publish(tables.TRANSACTION_METRICS, metrics, output_dir)

@@ -20,7 +20,7 @@ def latest_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_balances(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Write every balance after the last indexed hour, valued at the hour in which it last moved."""
+    """Write every balance after the last indexed hour, valued at the hour it last moved."""
     ledger = Ledger(spark, data_dir, settings)
     return publish(tables.BALANCES, ledger.current_balances(), output_dir)
 

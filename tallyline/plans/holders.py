@@ -25,7 +25,9 @@ def holder_concentration(
     return holders.concentration(_holdings(ledger), ledger.hours.weeks())
 
 
-def tier_transitions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def tier_transitions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How addresses move between wealth tiers from one month end to the next."""
     ledger = Ledger(spark, data_dir, settings)
     return holders.tier_transitions(ledger.history(ledger.hours), ledger.hours)

@@ -21,7 +21,7 @@ INTERRUPTED_AT = 1568764800
 def hourly_index_run(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Build or continue the balances table and the four hourly metric tables; summarize each hour."""
+    """Build or continue the balances table and the four metric tables; summarize each hour."""
     store = Store(spark, output_dir)
     advance_index(Ledger(spark, data_dir, settings), store)
     return index_summary(store)
@@ -69,7 +69,7 @@ def metrics_insert_if_absent(
     output_dir: str | None = None,
     interrupted_at: int = INTERRUPTED_AT,
 ) -> DataFrame:
-    """Asset metrics written from an early view of the ledger and then from all; first write wins."""
+    """Asset metrics written from an early and then a full view of the ledger; the first wins."""
     ledger, store = Ledger(spark, data_dir, settings), Store(spark, output_dir)
     for write_no, visible in enumerate((ledger.landed_before(interrupted_at), ledger), 1):
         metrics = activity.asset_metrics(visible.txns, visible.hours)

@@ -21,7 +21,9 @@ def payment_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.payment_legs(ledger.txns, ledger.accounts)
 
 
-def native_transfers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def native_transfers(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The transactions that move native coins, with addresses and with values in coins."""
     ledger = Ledger(spark, data_dir, settings)
     return payments.native_transfers(

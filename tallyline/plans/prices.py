@@ -25,7 +25,9 @@ def price_feed_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return prices.feed_gaps(Ledger(spark, data_dir).candles(), settings.price_lookback)
 
 
-def asset_usd_volume(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def asset_usd_volume(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each asset's daily volume in dollars, and how much of it could not be priced."""
     ledger = Ledger(spark, data_dir, settings)
     return prices.asset_usd_volume(ledger.txns, ledger.candles(), settings)

@@ -21,7 +21,9 @@ LOAD_TARGETS = {
 }
 
 
-def high_water_marks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def high_water_marks(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How far the transactions, the genesis balances, the blocks and the coin's candles reach."""
     ledger = Ledger(spark, data_dir, settings)
     native_candles = ledger.candles().where(F.col("pair") == settings.native_pair)
@@ -34,6 +36,12 @@ def high_water_marks(spark: SparkSession, data_dir: str, settings: Settings = DE
     return reduce(DataFrame.unionByName, marks)
 
 
+def completed_hours(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every completed hour, when it closed, and how many rows came late and for how long."""
+    ledger = Ledger(spark, data_dir, settings)
+    return quality.hour_completeness(ledger.txns, ledger.hours)
+
+
 def normalize_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's time as date-time, date and month/day/year text, and each read back."""
     return quality.time_formats(Ledger(spark, data_dir).txns)

@@ -1,6 +1,6 @@
 """The results of ``plans.quality`` in plain DuckDB SQL."""
 
-from tallyline.plans.activity_sql import HOUR_END
+from tallyline.plans.activity_sql import COMPLETED_HOURS, HOUR_END
 from tallyline.plans.ingest_sql import ACCOUNT_STATES, CANDLES
 from tallyline.plans.payments_sql import LAST_LEG_FIRST, PAYMENT_LEGS
 
@@ -17,6 +17,19 @@ SELECT 'candles', count(*), coalesce(max(ts), 1567296000), coalesce(max(page_id)
 FROM ({CANDLES}) WHERE pair = 'coin-usd'
 """
 
+HOUR_COMPLETENESS = f"""
+WITH txns AS (SELECT {HOUR_END} AS hour, loaded_at FROM ledger_txns), closings AS (
+    SELECT ts, min(first_landed) AS closed_at
+    FROM ({COMPLETED_HOURS})
+    JOIN (SELECT hour, min(loaded_at) AS first_landed FROM txns GROUP BY hour) ON hour > ts
+    GROUP BY ts
+)
+SELECT ts, count(hour) AS tx_count, count(*) FILTER (loaded_at > closed_at) AS late_count,
+       closed_at, greatest(closed_at, max(loaded_at)) AS settled_at
+FROM closings LEFT JOIN txns ON hour = ts
+GROUP BY ts, closed_at
+"""
+
 TIME_FORMATS = """
 SELECT tx_index, ts, strftime(moment, '%Y-%m-%d %H:%M:%S') AS datetime_text,
        strftime(moment, '%Y-%m-%d') AS date_text, strftime(moment, '%-m/%-d/%Y') AS mdy_text,

@@ -48,7 +48,9 @@ def daily_cohort_mvrv(
     )
 
 
-def supply_in_profit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def supply_in_profit(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """For each day, the holders and coins outside the treasury that stand in profit or in loss."""
     ledger = Ledger(spark, data_dir, settings)
     hours, prices = ledger.priced(ledger.hours)

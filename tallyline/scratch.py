@@ -9,21 +9,42 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyline.filesystem import OwnFolder
 
+_temporary_folders: ContextVar[list[OwnFolder]] = ContextVar("temporary_folders")
+
 
 def new_folder(spark: SparkSession, label: str) -> OwnFolder:
     """Reserve a folder that every executor can reach."""
     return OwnFolder(spark, _shared_root(spark), label)
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the intermediate tables made inside the block when it ends.
+
+    Jobs that store their results use this. A query cannot, as the frame it returns may read them.
+    """
+    made: list[OwnFolder] = []
+    token = _temporary_folders.set(made)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a result that several later steps read."""
-    return _write_and_read(rows, new_folder(rows.sparkSession, "table"))
+    return _write_and_read(rows, _table_folder(rows.sparkSession))
 
 
 def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -42,7 +63,7 @@ class LoopState:
 
         The DataFrame returned by the previous call is no longer readable afterwards.
         """
-        folder = new_folder(rows.sparkSession, "table")
+        folder = _table_folder(rows.sparkSession)
         observation = Observation()
         stored = _write_and_read(rows.observe(observation, measure.alias("value")), folder)
         if self._folder is not None:
@@ -51,6 +72,12 @@ class LoopState:
         return stored, observation.get["value"]
 
 
+def _table_folder(spark: SparkSession) -> OwnFolder:
+    folder = new_folder(spark, "table")
+    _temporary_folders.get([]).append(folder)
+    return folder
+
+
 def _write_and_read(rows: DataFrame, folder: OwnFolder) -> DataFrame:
     rows.write.parquet(str(folder))
     return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))

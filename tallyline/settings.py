@@ -51,7 +51,7 @@ class Settings:
     """
 
     start: int = 1560556800  # 2019-06-15
-    now: int | None = 1577836800  # 2020-01-01
+    now: int | None = None
     total_supply: int = 10_000_000_000
     rewards_pool: str = "REWARDS_POOL"
     fee_sink: str = "FEE_SINK"
@@ -89,4 +89,5 @@ class Settings:
         return cls(**values)
 
 
-DEFAULTS = Settings()
+# Queries pin the clock, at 2020-01-01, so that the same tables always give the same result.
+DEFAULTS = Settings(now=1577836800)

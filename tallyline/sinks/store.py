@@ -20,23 +20,31 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.filesystem import SharedPath
-from tallyline.operators.skew import semi_join
-from tallyline.scratch import new_folder
+from tallyline.operators.skew import fits_broadcast, semi_join
+from tallyline.scratch import materialize, new_folder
 from tallyline.sinks.table import Table
 
-# A table with more folders than this is rewritten as one, so that reading it stays cheap.
+# When a table has more folders than this, the small ones are merged, so that reading stays cheap.
 MAX_FOLDERS = 32
 
 
 @dataclass
 class _Commit:
-    """``writes`` lists each table's folders; ``upserted`` marks tables whose folders share keys."""
+    """``writes`` lists each table's folders; in ``upserted`` tables these may share keys."""
 
     number: int = 0
     writes: dict[str, list[str]] = field(default_factory=dict)
-    upserted: dict[str, bool] = field(default_factory=dict)
+    upserted: set[str] = field(default_factory=set)
     cursor: dict[str, Any] = field(default_factory=dict)
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), default=sorted, indent=2)
+
+    @classmethod
+    def from_json(cls, text: str) -> _Commit:
+        fields = json.loads(text)
+        return cls(**{**fields, "upserted": set(fields["upserted"])})
+
 
 class Store:
     """The tables under ``root``, or under a new scratch folder if there is no ``root``.
@@ -70,15 +78,14 @@ class Store:
             self._pending = None
         if after != before:
             after.number += 1
-            (self._log / f"{after.number:012d}.json").publish_text(json.dumps(asdict(after)))
+            (self._log / f"{after.number:012d}.json").publish_text(after.to_json())
 
     def exists(self, table: Table) -> bool:
         return table.name in self._current().writes
 
     def folders(self, table: Table) -> list[str]:
         """The folders that make up a table now. Any others beside them are no longer needed."""
-        writes = self._current().writes.get(table.name, [])
-        return [self._folder(table, write) for write in writes]
+        return [self._folder(table, write) for write in self._writes(table)]
 
     def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
         """A table's rows, none if it was never written.
@@ -87,72 +94,82 @@ class Store:
         which must be key columns.
         """
         commit = self._current()
-        rows = self._scan(table, commit.writes.get(table.name, []))
-        if keys is not None:
-            rows = semi_join(rows, keys)
-        if commit.upserted.get(table.name):
-            newest_first = [F.desc(column) for column in (*table.version, "write")]
-            rank = F.row_number().over(Window.partitionBy(*table.key).orderBy(*newest_first))
-            rows = rows.withColumn("_rank", rank).where("_rank = 1")
-        return rows.select(table.schema.names)
+        writes = commit.writes.get(table.name, [])
+        return self._read(table, writes, keys, upserted=table.name in commit.upserted)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
         with self.transaction():
-            write = self._write(table, rows)
-            self._pending.writes[table.name] = [write]
-            self._pending.upserted.pop(table.name, None)
-        return self._scan(table, [write]).select(table.schema.names)
+            write = self._write(table, rows, after=[])
+            self._pending.upserted.discard(table.name)
+        return self._read(table, [write])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows whose keys are known to be new."""
-        return self._add(table, rows, shares_keys=False)
+        with self.transaction():
+            write = self._write(table, rows, after=self._writes(table))
+            if len(self._writes(table)) > MAX_FOLDERS:
+                self._merge_small_folders(table)
+        return self._read(table, [write])
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Insert new keys and replace stored ones, as far as ``table.version`` allows.
 
         Only the offered rows are written; ``read`` picks the winner of each key.
         """
-        return self._add(table, rows, shares_keys=True)
+        with self.transaction():
+            if self.exists(table):
+                self._pending.upserted.add(table.name)
+            return self.append(table, rows)
 
     def insert_if_absent(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the rows whose key is not stored yet: the first write wins."""
-        if self.exists(table):
-            rows = rows.join(self.read(table), list(table.key), "left_anti")
-        return self.append(table, rows)
+        if not self.exists(table):
+            return self.append(table, rows)
+        stored = self.read(table)
+        if not fits_broadcast(stored):
+            rows = materialize(rows)
+            stored = self.read(table, keys=rows.select(*table.key))
+        return self.append(table, rows.join(stored, list(table.key), "left_anti"))
 
     def seed(self, table: Table, rows: DataFrame) -> DataFrame:
         """Fill a table that is missing or empty, and return whatever it then holds."""
-        if self.exists(table) and not self._scan(table, self._writes(table)).isEmpty():
+        if self.exists(table) and not self._read(table, self._writes(table)).isEmpty():
             return self.read(table)
         return self.replace(table, rows)
 
-    def _add(self, table: Table, rows: DataFrame, shares_keys: bool) -> DataFrame:
-        with self.transaction():
-            earlier = self._writes(table)
-            write = self._write(table, rows)
-            self._pending.writes[table.name] = [*earlier, write]
-            if shares_keys and earlier:
-                self._pending.upserted[table.name] = True
-            if len(earlier) >= MAX_FOLDERS:
-                self.replace(table, self.read(table))
-        return self._scan(table, [write]).select(table.schema.names)
-
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        """Write a folder, whose name sorts after those of the table's earlier folders."""
-        earlier = self._writes(table)
-        position = int(earlier[-1].split("_")[0]) + 1 if earlier else 1
-        write = f"{position:012d}_{uuid.uuid4().hex[:12]}"
+    def _merge_small_folders(self, table: Table) -> None:
+        """Rewrite as one all folders but the oldest that each outweigh everything after them."""
+        writes = self._writes(table)
+        sizes = [SharedPath(self.spark, folder).size() for folder in self.folders(table)]
+        kept = 0
+        while kept < MAX_FOLDERS // 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        merged = self._read(table, writes[kept:], upserted=table.name in self._pending.upserted)
+        self._write(table, merged, after=writes[:kept])
+
+    def _write(self, table: Table, rows: DataFrame, after: list[str]) -> str:
+        """Write a folder and list it ``after`` others. Its name sorts after theirs, too."""
+        write = f"{len(after):04d}_{uuid.uuid4().hex}"
         writer = table.checked(rows).write.partitionBy(*table.partition_by)
         writer.parquet(self._folder(table, write))
+        self._pending.writes[table.name] = [*after, write]
         return write
 
-    def _scan(self, table: Table, writes: list[str]) -> DataFrame:
+    def _read(
+        self, table: Table, writes: list[str], keys: DataFrame | None = None, upserted: bool = False
+    ) -> DataFrame:
         reader = self.spark.read.schema(f"{table.columns}, write string")
-        if not writes:
-            return reader.parquet().where(F.lit(False))
-        folders = [self._folder(table, write) for write in writes]
-        return reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders)
+        if writes:
+            reader = reader.option("basePath", f"{self.root}/{table.name}")
+        rows = reader.parquet(*(self._folder(table, write) for write in writes))
+        if keys is not None:
+            rows = semi_join(rows, keys)
+        if upserted:
+            newest_first = [F.desc(column) for column in (*table.version, "write")]
+            rank = F.row_number().over(Window.partitionBy(*table.key).orderBy(*newest_first))
+            rows = rows.withColumn("_rank", rank).where("_rank = 1")
+        return rows.selectExpr(*table.schema.names)
 
     def _folder(self, table: Table, write: str) -> str:
         return f"{self.root}/{table.name}/write={write}"
@@ -164,7 +181,7 @@ class Store:
         if self._pending is not None:
             return self._pending
         latest = self._log.last_match("*.json")
-        return _Commit(**json.loads(latest.read_text())) if latest else _Commit()
+        return _Commit.from_json(latest.read_text()) if latest else _Commit()
 
 
 def publish(table: Table, rows: DataFrame, output_dir: str | None = None) -> DataFrame:

@@ -16,6 +16,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_REQUIRED_TEXT = ("address", "txid", "tx_type", "pair")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet`` in ``data_dir``, or else ``<name>.csv`` or ``<name>.json``.
@@ -38,11 +40,13 @@ def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read CSV as the input table ``name``. The header must list the table's columns in order.
 
     An unreadable row fails the job, except in the price list: its rows are validated one by one
-    later, so an unreadable value there just becomes null.
+    later, so an unreadable value there just becomes null. CSV cannot tell blank text from null;
+    it is blank where the column is required.
     """
     mode = "PERMISSIVE" if name == "daily_prices" else "FAILFAST"
     reader = spark.read.schema(SCHEMAS[name]).options(**CSV_DIALECT)
-    return reader.csv(path, mode=mode, enforceSchema=False)
+    rows = reader.csv(path, mode=mode, enforceSchema=False)
+    return rows.fillna("", [column for column in rows.columns if column in _REQUIRED_TEXT])
 
 
 def read_json(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -1 +1,5 @@
-"""Continuous forms of the jobs. Each takes streaming DataFrames and returns an unstarted writer."""
+"""Continuous forms of the jobs.
+
+All are called alike, with their streams, a ``Ledger`` for settings and static inputs, and the
+``Store`` to keep current. They return a writer, which the caller gives a trigger and starts.
+"""

@@ -38,7 +38,7 @@ def deposit_alerts(txns: DataFrame, ledger: Ledger, store: Store) -> DataStreamW
 def watchlist_alerts(txns: DataFrame, ledger: Ledger, store: Store) -> DataStreamWriter:
     """Grow the stored watchlist, and log its additions and large outflows.
 
-    Batches must arrive in index order, because a closing counts only if its sender is listed by then.
+    Batches must arrive in index order: a closing counts only if its sender is listed by then.
     """
     threshold = ledger.settings.large_outflow_coins
 

@@ -17,7 +17,7 @@ from tallyline.sinks.tables import CANDLES, PRICED_PAYMENTS
 from tallyline.streaming.sink import into_store
 
 
-def candles(pages: DataFrame, store: Store) -> DataStreamWriter:
+def candles(pages: DataFrame, ledger: Ledger, store: Store) -> DataStreamWriter:
     """Keep one current candle per pair and time. A revision counts however late it comes."""
     return into_store(pages, store, lambda batch: merge_pages(batch, store))
 

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyline.scratch import temporary_tables
 from tallyline.sinks.store import Store
 
 
@@ -21,7 +22,7 @@ def into_store(
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        with store.transaction():
+        with temporary_tables(), store.transaction():
             if batch_id > store.cursor.get("batch_id", -1):
                 apply(batch)
                 store.cursor["batch_id"] = batch_id

@@ -30,7 +30,7 @@ def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """A result's rows in a fixed order that floating-point noise does not disturb."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     table = table.select(columns or table.column_names)
-    exact = [place for place, kind in enumerate(table.schema.types) if not pa.types.is_floating(kind)]
+    exact = [place for place, kind in enumerate(table.schema.types) if kind != pa.float64()]
     tuples = zip(*(column.to_pylist() for column in table.columns))
     return sorted(tuples, key=lambda row: [(row[place] is not None, row[place]) for place in exact])
 

@@ -18,6 +18,7 @@ from tests.support.ledgers import COIN, genesis_row, moment, page, write_ledger
 _END = DEFAULTS.cohort_report_time + 2 * DAY
 _ACCOUNTS = 60
 _HOT_ACCOUNT = 7
+_PRICES = ("low", "high", "open", "close")
 
 _EDGE_UNITS = [0, 0, 1, 4999, 5000, COIN, *(10**power for power in range(9, 15))]
 
@@ -84,7 +85,7 @@ def _units(rng: random.Random) -> int:
 
 
 def _time(rng: random.Random) -> int:
-    midnight = DEFAULTS.start + rng.randrange(-1, (_END - DEFAULTS.start) // (3 * DAY) + 1) * 3 * DAY
+    midnight = rng.randrange(DEFAULTS.start - 3 * DAY, _END, 3 * DAY)
     return midnight + rng.choice([0, 0, -1, 1, HOUR, HOUR - 1, DAY, rng.randrange(2 * DAY)])
 
 
@@ -125,7 +126,7 @@ def _transactions(rng: random.Random) -> list[dict]:
 
 def _pages(rng: random.Random) -> list[tuple]:
     def candle(ts: int, is_sound: bool) -> dict:
-        values = {name: round(rng.uniform(0.1, 0.9), 9) for name in ("low", "high", "open", "close")}
+        values = {name: round(rng.uniform(0.1, 0.9), 9) for name in _PRICES}
         values["volume"] = rng.choice([0, 12.5, rng.randrange(10**6)])
         if not is_sound:
             values[rng.choice(list(values))] = rng.choice([None, "0.5", 12345.6, True, {"a": 1}])

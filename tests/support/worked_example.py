@@ -21,17 +21,18 @@ TRANSACTIONS = [
     payment(6, START + 14400, A, B, 0, (799_999_399, 100_000_000)),
 ]
 
-# ts, tradeable supply, realized cap, market cap, MVRV, z-score, realized price, velocity, NVT, price
+GENESIS = {"F": 9_000_000_000, "A": 899_998_999, "REWARDS_POOL": 10**8, "B": 1000, "FEE_SINK": 1}
+
+# ts, supply, realized cap, market cap, MVRV, z-score, realized price, velocity, NVT, price
 ECONOMICS = [
-    (START + 3600, 900_000_000, 180_000_000, 180_000_000, 1.0, None, 0.2, 0.111, 1.8, 0.2),
-    (START + 7200, 900_000_000, 220_000_000, 225_000_000, 1.023, None, 0.244, 0.111, 2.25, 0.25),
-    (START + 10800, 900_000_010, 220_000_002.5, 225_000_002.5, 1.023, None, 0.244, 0.111, 2.25, 0.25),
-    (START + 14400, 920_000_010, 228_000_004.15, 368_000_004, 1.614, 5.389, 0.248, 0.13, 3.067, 0.4),
+    (START + 3600, 900000000, 180000000, 180000000, 1.0, None, 0.2, 0.111, 1.8, 0.2),
+    (START + 7200, 900000000, 220000000, 225000000, 1.023, None, 0.244, 0.111, 2.25, 0.25),
+    (START + 10800, 900000010, 220000002.5, 225000002.5, 1.023, None, 0.244, 0.111, 2.25, 0.25),
+    (START + 14400, 920000010, 228000004.15, 368000004, 1.614, 5.389, 0.248, 0.13, 3.067, 0.4),
 ]
 
 
 def write_worked_example(folder: Path, **changed) -> str:
-    opening = {"F": 9_000_000_000, "A": 899_998_999, "REWARDS_POOL": 10**8, "B": 1000, "FEE_SINK": 1}
     tables = {
         "ledger_txns": TRANSACTIONS,
         "ledger_accounts": list(enumerate("FABCDX", start=FUND)),
@@ -40,7 +41,7 @@ def write_worked_example(folder: Path, **changed) -> str:
             (2, START + 7200, 99_999_990 * COIN, 11 * COIN),
         ],
         "candle_pages": [page(1, {START + 3600: 0.2, START + 7200: 0.25, START + 14400: 0.4})],
-        "genesis_balances": [genesis_row(name, coins * COIN) for name, coins in opening.items()],
+        "genesis_balances": [genesis_row(name, coins * COIN) for name, coins in GENESIS.items()],
         "excluded_addresses": [("F", "fund"), ("REWARDS_POOL", "protocol")],
         "exchange_addresses": [("X", "exchange")],
     }

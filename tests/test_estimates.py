@@ -33,10 +33,10 @@ def test_active_accounts(spark, large_ledger):
         GROUP BY ALL
         """,
     )
-    pairs = list(zip(rows(estimates.approx_active_accounts(spark, large_ledger)), rows(exact), strict=True))
-    assert all(got[:3] == wanted[:3] for got, wanted in pairs)
-    for column in (3, 4):
-        assert all(abs(got[column] - wanted[column]) <= 0.05 * wanted[column] for got, wanted in pairs)
+    estimated = rows(estimates.approx_active_accounts(spark, large_ledger))
+    for got, wanted in zip(estimated, rows(exact), strict=True):
+        assert got[:3] == wanted[:3]
+        assert all(abs(got[column] - wanted[column]) <= 0.05 * wanted[column] for column in (3, 4))
 
 
 def test_amount_quantiles(spark, large_ledger):

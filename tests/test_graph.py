@@ -72,7 +72,8 @@ def test_fund_tracing_equals_mixing_one_payment_at_a_time(spark, tmp_path, monke
     txns = []
     for index in range(3000):
         sender = rng.choice([2, 2, rng.randrange(40), rng.randrange(40), rng.randrange(40)])
-        receiver, close = rng.sample([a for a in (2, *rng.sample(range(3, 40), 3)) if a != sender], 2)
+        others = [account for account in (2, *rng.sample(range(3, 40), 3)) if account != sender]
+        receiver, close = rng.sample(others, 2)
         amount = rng.randint(0, held[sender] // (50 if sender < 2 else 1))
         move(sender, receiver, amount)
         close = close if sender >= 2 and rng.random() < 0.1 else None

@@ -32,13 +32,14 @@ def versions():
 def copies(versions, periods):
     """The (name, size) of the versions in force, by period end."""
     return {
-        end: [(name, size) for name, since, until, size in versions if since <= end < (until or 999)]
+        end: [(name, size) for name, start, stop, size in versions if start <= end < (stop or 999)]
         for end in range(periods.first_end, periods.beyond, periods.step)
     }
 
 
 def test_totals(spark, versions, periods):
-    totals = intervals.totals_in_force(frame(spark, COLUMNS, versions), periods, {SIZE: F.col(SIZE)})
+    table = frame(spark, COLUMNS, versions)
+    totals = intervals.totals_in_force(table, periods, {SIZE: F.col(SIZE)})
     states = copies(versions, periods).items()
     assert rows(totals) == [(end, sum(size for _, size in state)) for end, state in states]
 

@@ -21,7 +21,11 @@ def test_seed_lists_survive_csv_unchanged(spark, tmp_path, store):
     excluded = [(f" A{number}", owner, None) for number, owner in enumerate(owners)]
     genesis = [genesis_row("A", 10**24 - 1, "0.0001")]
     exchanges = [("X", None, "a"), ("X", "", "a"), ("X", "b", None), ("X", "b", "c"), ("x", "", "")]
-    given = {"genesis_balances": genesis, "excluded_addresses": excluded, "exchange_addresses": exchanges}
+    given = {
+        "genesis_balances": genesis,
+        "excluded_addresses": excluded,
+        "exchange_addresses": exchanges,
+    }
     for name, entries in given.items():
         export.to_files(frame(spark, name, entries), str(tmp_path / f"{name}.csv"), "csv")
 
@@ -34,7 +38,8 @@ def test_seed_lists_survive_csv_unchanged(spark, tmp_path, store):
 
 
 def test_bad_price_entries_are_set_aside(spark, tmp_path, store):
-    lines = ["6/5/2019,0.5", "06/05/2019,0.50", "6/6/2019,1", "6/6/2019,2", "9/31/2019,1", "6/7/2019,?"]
+    lines = ["6/5/2019,0.5", "06/05/2019,0.50", "6/6/2019,1", "6/6/2019,2"]
+    lines += ["9/31/2019,1", "6/7/2019,?"]
     (tmp_path / "daily_prices.csv").write_text("\n".join(["day_text,price", *lines]))
     loaders.load_daily_prices(Ledger(spark, str(tmp_path)).price_list, store)
     assert numbers(store.read(tables.DAILY_PRICES)) == [(date(2019, 6, 5), 0.5)]
@@ -58,7 +63,8 @@ def test_price_loader_takes_only_new_pages_and_sets_bad_ones_aside(spark, store)
 
     candles = numbers(store.read(tables.CANDLES), "ts", "close", "page_id")
     assert candles == [(300, None, 6), (600, 0.12345679, 1), (900, 0.3, 6)]
-    assert [spark.read.parquet(folder).count() for folder in store.folders(tables.CANDLES)] == [2, 2]
+    written = [spark.read.parquet(folder).count() for folder in store.folders(tables.CANDLES)]
+    assert written == [2, 2]
     assert rows(store.read(tables.REJECTED_PAGES), "page_id", "reason") == [
         (2, "failed_request"),
         (3, "unreadable_body"),
@@ -68,7 +74,8 @@ def test_price_loader_takes_only_new_pages_and_sets_bad_ones_aside(spark, store)
 
 def test_a_bad_account_reply_does_not_hide_an_earlier_good_one(spark, tmp_path, store):
     # Made-up replies; the last two are deliberately damaged.
-    bodies = ['{"assets":[{"balance":3}],"balance":1500000,"status":"Online"}', '{"balance":2', "{}"]
+    sound = '{"assets":[{"balance":3}],"balance":1500000,"status":"Online"}'
+    bodies = [sound, '{"balance":2', "{}"]
     replies = [(number, "A", moment(0), 200, body) for number, body in enumerate(bodies)]
     landed = str(tmp_path / "account_snapshots.json")
     export.to_files(frame(spark, "account_snapshots", replies), landed, "json")

@@ -21,7 +21,8 @@ def test_held_out_exchange_wallets_outscore_other_accounts(spark, medium_ledger)
     scored = models.exchange_wallet_scores(spark, medium_ledger).toPandas()
     assert scored.score.between(0, 1).all()
     unseen = scored[scored.held_out]
-    margins = np.subtract.outer(*(unseen.score[unseen.listed == b].to_numpy() for b in (True, False)))
+    wallets, others = unseen.score[unseen.listed], unseen.score[~unseen.listed]
+    margins = np.subtract.outer(wallets.to_numpy(), others.to_numpy())
     assert (margins > 0).mean() >= 0.9
 
 
@@ -97,7 +98,8 @@ def test_planted_anomalies_are_found_whatever_the_senders_scale(spark, tmp_path)
                 planted.add(len(txns))
             txns.append(payment(len(txns), rng.randrange(WEEK), sender, rng.randrange(5), amount))
 
-    scored = models.payment_anomaly_scores(spark, write_ledger(tmp_path, ledger_txns=txns)).toPandas()
+    ledger = write_ledger(tmp_path, ledger_txns=txns)
+    scored = models.payment_anomaly_scores(spark, ledger).toPandas()
     assert len(scored) == len(txns) and (scored.score >= 0).all()
     assert set(scored.nlargest(len(planted), "score").tx_index) == planted
     for_review = set(scored.tx_index[scored.review])

@@ -96,6 +96,7 @@ STATEMENTS = {
     watchlist.watchlist_payment_reach: watchlist_sql.WATCHLIST_PAYMENT_REACH,
     watchlist.tracked_tradeable_supply: watchlist_sql.TRACKED_TRADEABLE_SUPPLY,
     quality.high_water_marks: quality_sql.HIGH_WATER_MARKS,
+    quality.completed_hours: quality_sql.HOUR_COMPLETENESS,
     quality.normalize_times: quality_sql.TIME_FORMATS,
     quality.table_conformance: quality_sql.TABLE_CONFORMANCE,
     quality.ledger_audit: quality_sql.TRANSACTION_FAULTS,

@@ -128,4 +128,5 @@ def test_payments_are_judged_against_the_watchlist_as_it_stood(deliver, store):
         (4, "listed", "C"),
         (4, "outflow", None),
     ]
-    assert rows(store.read(tables.WATCHED_ADDRESSES), "depth", "address", "root")[-1] == (3, "C", "F")
+    watched = rows(store.read(tables.WATCHED_ADDRESSES), "depth", "address", "root")
+    assert watched[-1] == (3, "C", "F")
