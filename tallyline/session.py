@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -32,6 +33,22 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(config or {})}).getOrCreate()
 
 
+@contextmanager
+def one_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Lower the number of shuffle partitions to the number of cores within the block.
+
+    A stateful stream keeps the number that it first starts with, and saves every partition after
+    every batch. Start it in this block if its state is small.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(usual), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 
