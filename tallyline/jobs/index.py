@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tallyline.ledger import Ledger
 from tallyline.operators import activity, balances, economics
 from tallyline.operators.intervals import totals_in_force
-from tallyline.operators.payments import account_legs, accounts_of, payments
+from tallyline.operators.payments import account_legs, accounts_named_in, payments
 from tallyline.operators.periods import Periods, completed_hours
-from tallyline.scratch import materialize, materialize_measuring, temporary_tables
+from tallyline.scratch import temporary_tables
 from tallyline.session import concurrently
 from tallyline.settings import NATIVE_ASSET_ID
 from tallyline.sinks import tables
@@ -91,19 +91,13 @@ def _resume_point(store: Store, start: int) -> tuple[int, int]:
 def _write_hours(
     ledger: Ledger, store: Store, hours: Periods, prices: DataFrame, run_no: int
 ) -> None:
+    """Write the tables that are computed from the ledger, then those that follow from them."""
     spark, settings = ledger.spark, ledger.settings
-    history, asset_metrics = concurrently(
+    totals, asset_metrics = concurrently(
         spark,
-        lambda: _valued_history(ledger, store, hours, prices),
+        lambda: _advance_balances(ledger, store, hours, prices),
         lambda: store.append(tables.ASSET_METRICS, activity.asset_metrics(ledger.txns, hours)),
     )
-    changed = history.where(F.col("valid_to").isNull() & (F.col("valid_from") > hours.since))
-    totals, *_ = concurrently(
-        spark,
-        lambda: store.append(tables.BALANCE_TOTALS, _totals(ledger, store, history, hours)),
-        lambda: store.upsert(tables.BALANCES, changed),
-        lambda: store.append(tables.MISC_METRICS, activity.total_counts(asset_metrics, hours)),
-    )
     valuation = economics.economics(
         economics.supply(totals, settings),
         prices,
@@ -112,43 +106,53 @@ def _write_hours(
     ).withColumn("run_no", F.lit(run_no))
     concurrently(
         spark,
-        lambda: store.append(tables.BALANCE_METRICS, economics.balance_metrics(totals)),
         lambda: store.append(tables.ECONOMICS_BY_RUN, valuation),
+        lambda: store.append(tables.BALANCE_METRICS, economics.balance_metrics(totals)),
+        lambda: store.append(tables.MISC_METRICS, activity.total_counts(asset_metrics, hours)),
     )
 
 
-def _valued_history(ledger: Ledger, store: Store, hours: Periods, prices: DataFrame) -> DataFrame:
-    """The history over ``hours`` of the balances that change in them; on a first run, of all.
+def _advance_balances(ledger: Ledger, store: Store, hours: Periods, prices: DataFrame) -> DataFrame:
+    """Write the balances at the end of ``hours``, and write and return their sums for each hour.
 
-    A later run thus shuffles only its own hours' payments, however many balances are stored. It
-    also reads blocks only from the one that was last in force.
+    A resumed run takes up only the stored balances that change and continues from the last stored
+    sums, so what it shuffles depends on its own payments and not on the number of addresses.
     """
-    settings, blocks = ledger.settings, ledger.blocks
-    if store.cursor.get("last_block_ts") is not None:
-        blocks = blocks.where(F.col("ts") >= store.cursor["last_block_ts"])
-    system = balances.system_balances(blocks, hours, settings)
-
+    settings = ledger.settings
+    paid = payments(ledger.txns.where(hours.contain()))
     if store.exists(tables.BALANCE_TOTALS):
-        paid = payments(ledger.txns.where(hours.contain()))
-        accounts = accounts_of(paid, ledger.accounts)
-        hourly = materialize(balances.hourly_balances(account_legs(paid, accounts), accounts))
+        accounts = accounts_named_in(paid, ledger.accounts)
         repriced = ledger.spark.tvf.explode(F.lit([settings.rewards_pool, settings.fee_sink]))
-        opening = store.read(tables.BALANCES, keys=hourly.select("address").union(repriced))
+        opening = store.read(tables.BALANCES, keys=accounts.select("address").union(repriced))
+        carried = store.read(tables.BALANCE_TOTALS).where(F.col("ts") == hours.since)
+        write_balances = store.upsert
     else:
-        hourly = balances.hourly_balances(ledger.legs(hours), ledger.accounts)
-        opening = store.read(tables.BALANCES)
+        accounts, opening, carried = ledger.accounts, store.read(tables.BALANCES), None
+        write_balances = store.replace
 
-    history = balances.valued(balances.balance_history(opening, hourly, system, hours), prices)
-    last_block_ts = F.max(F.when(F.col("txid") == balances.SYSTEM_TXID, F.col("ts")))
-    history, store.cursor["last_block_ts"] = materialize_measuring(history, last_block_ts)
-    return history
+    legs = account_legs(paid, accounts)
+    system = balances.system_balances(_blocks_in_force(ledger, store, hours), hours, settings)
 
+    def write_totals() -> DataFrame:
+        hourly = balances.hourly_balances(legs, accounts)
+        history = balances.valued(balances.balance_history(opening, hourly, system, hours), prices)
+        marked = economics.mark_excluded(history, store.read(tables.EXCLUDED_ADDRESSES))
+        measures = {**economics.distribution_measures(settings), **economics.supply_measures()}
+        totals = totals_in_force(marked, hours, measures, carried)
+        return store.append(tables.BALANCE_TOTALS, totals)
 
-def _totals(ledger: Ledger, store: Store, history: DataFrame, hours: Periods) -> DataFrame:
-    """The sums over all balances for each new hour, continued from the last stored sums."""
-    carried = None
-    if store.exists(tables.BALANCE_TOTALS):
-        carried = store.read(tables.BALANCE_TOTALS).where(F.col("ts") == hours.since)
-    marked = economics.mark_excluded(history, store.read(tables.EXCLUDED_ADDRESSES))
-    measures = {**economics.distribution_measures(ledger.settings), **economics.supply_measures()}
-    return totals_in_force(marked, hours, measures, carried)
+    def write_closing_state() -> None:
+        latest = balances.latest_balances(legs, accounts, hour_first=True)
+        closing = balances.current_balances(opening, latest, system, prices, hours)
+        write_balances(tables.BALANCES, closing)
+
+    return concurrently(ledger.spark, write_totals, write_closing_state)[0]
+
+
+def _blocks_in_force(ledger: Ledger, store: Store, hours: Periods) -> DataFrame:
+    """The blocks from the last one that the previous run used. This run's last is noted in turn."""
+    blocks = ledger.blocks.where(F.col("ts") < hours.until)
+    if store.cursor.get("last_block_ts") is not None:
+        blocks = blocks.where(F.col("ts") >= store.cursor["last_block_ts"])
+    store.cursor["last_block_ts"] = blocks.agg(F.max("ts")).first()[0]
+    return blocks

@@ -10,7 +10,7 @@ from tallyline.functions.money import UNIT_SUM
 from tallyline.functions.times import closed_date, utc_date
 from tallyline.operators.intervals import group_totals_in_force
 from tallyline.operators.payments import (
-    accounts_of,
+    accounts_for,
     large_payments,
     listed_accounts,
     moves,
@@ -54,7 +54,7 @@ def deposits(
         "account_id AS receiver_id", "address AS receiver", "owner"
     )
     deposited = lookup(large, receivers, "receiver_id")
-    return with_addresses(deposited, accounts_of(deposited, accounts), ("sender", "close"))
+    return with_addresses(deposited, accounts_for(deposited, accounts), ("sender", "close"))
 
 
 def net_flows(txns: DataFrame, exchange_wallets: DataFrame) -> DataFrame:

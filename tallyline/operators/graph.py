@@ -89,8 +89,9 @@ def earliest_arrivals(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     )
     routes = _routes(materialize(useful.select("source", "target", "tx_index", "ts")))
 
-    # An arrival sorts by index, null first. A repeated offer of the same edge sorts before the
-    # stored one, because it carries the newer root and depth of a parent that was reached sooner.
+    # Arrivals sort by index, a seed's null first, and then by ``age``, which falls by one with each
+    # iteration. An edge that is offered again must win, since its source has been reached sooner
+    # and now passes on another root and depth.
     parent_type = edges.schema["source"].dataType.simpleString()
     start = f"""named_struct(
         'tx_index', bigint(NULL), 'age', 0, 'ts', bigint(NULL),

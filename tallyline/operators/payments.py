@@ -66,17 +66,19 @@ def with_addresses(
     return resolved
 
 
-def from_known_senders(txns: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Drop the rows whose ``sender_id`` is not in ``accounts``.
+def by_known_account(
+    rows: DataFrame, accounts: DataFrame, id_column: str, known: bool = True
+) -> DataFrame:
+    """The rows whose id is in ``accounts``, or those whose id is not.
 
     When the accounts are too many to broadcast, the missing ones are usually still few, so the
     test is turned around and only distinct ids are shuffled.
     """
-    known = accounts.selectExpr("account_id AS sender_id")
-    if fits_broadcast(known) or fits_broadcast(txns):
-        return lookup(txns, known, "sender_id", "left_semi")
-    unknown = materialize(txns.select("sender_id").distinct().join(known, "sender_id", "left_anti"))
-    return lookup(txns, unknown, "sender_id", "left_anti")
+    ids = accounts.selectExpr(f"account_id AS {id_column}")
+    if fits_broadcast(ids) or fits_broadcast(rows):
+        return lookup(rows, ids, id_column, "left_semi" if known else "left_anti")
+    missing = materialize(rows.select(id_column).distinct().join(ids, id_column, "left_anti"))
+    return lookup(rows, missing, id_column, "left_anti" if known else "left_semi")
 
 
 def resolved_payments(txns: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -110,9 +112,9 @@ def account_legs(txns: DataFrame, accounts: DataFrame, only: DataFrame | None =
     ``only`` is a subset of ``accounts``. It is applied first, so the other legs are never shuffled.
     """
     if only is None:
-        return split_legs(from_known_senders(payments(txns), accounts))
+        return split_legs(by_known_account(payments(txns), accounts, "sender_id"))
     legs = lookup(split_legs(payments(txns)), only.select("account_id"), "account_id", "left_semi")
-    return from_known_senders(legs, accounts)
+    return by_known_account(legs, accounts, "sender_id")
 
 
 def payment_legs(txns: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -149,9 +151,14 @@ def native_transfers(
     )
 
 
-def accounts_of(txns: DataFrame, accounts: DataFrame) -> DataFrame:
-    """All the accounts that a small part of the ledger names, found without shuffling the rest."""
-    if fits_broadcast(accounts):
-        return accounts
-    named = materialize(parties(txns).select("account_id").distinct())
+def accounts_named_in(txns: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The accounts that a small part of the ledger names, found without shuffling the others."""
+    named = parties(txns).select("account_id")
+    if not fits_broadcast(txns):
+        named = materialize(named.distinct())
     return materialize(semi_join(accounts, named))
+
+
+def accounts_for(txns: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The cheapest table that can resolve these rows: all accounts if few, else the named ones."""
+    return accounts if fits_broadcast(accounts) else accounts_named_in(txns, accounts)

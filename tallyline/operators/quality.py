@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from tallyline.functions import times
 from tallyline.functions.money import UNIT_SUM, coins, moved_units, units
 from tallyline.operators.balances import latest_balances
-from tallyline.operators.payments import ROLES, account_legs, payments, split_legs
+from tallyline.operators.payments import (
+    ROLES,
+    account_legs,
+    by_known_account,
+    payments,
+    split_legs,
+)
 from tallyline.operators.periods import Periods, fill_periods
 from tallyline.operators.skew import lookup, with_preceding
 from tallyline.scratch import materialize
@@ -52,15 +58,15 @@ def conformance(
         )
 
     # Counted apart from the rest, so that only the key column is shuffled.
-    duplicates = rows.agg(
-        F.lit(key).alias("column_name"),
-        (F.count(key) - F.count_distinct(key)).alias("duplicates"),
-    )
-    return (
-        rows.agg(F.array(*map(report, rows.columns)).alias("reports"))
-        .select(F.lit(table_name).alias("table_name"), F.inline("reports"))
-        .join(duplicates, "column_name", "left")
-        .select("table_name", "column_name", "row_count", "nulls", "duplicates", "overflows")
+    duplicates = rows.agg(F.count(key) - F.count_distinct(key)).scalar()
+    reports = rows.agg(F.array(*map(report, rows.columns)).alias("reports"))
+    return reports.select(F.inline("reports")).select(
+        F.lit(table_name).alias("table_name"),
+        "column_name",
+        "row_count",
+        "nulls",
+        F.when(F.col("column_name") == key, duplicates).alias("duplicates"),
+        "overflows",
     )
 
 
@@ -223,13 +229,8 @@ def _flag(rows: DataFrame, reason: str) -> DataFrame:
 def _unknown_parties(txns: DataFrame, accounts: DataFrame) -> DataFrame:
     roles = ", ".join(f"'unknown_{role}', {role}_id" for role in ROLES)
     named = txns.selectExpr("tx_index", f"stack({len(ROLES)}, {roles}) AS (reason, account_id)")
-    unknown = lookup(
-        named.where("account_id IS NOT NULL"),
-        accounts.select("account_id"),
-        "account_id",
-        "left_anti",
-    )
-    return unknown.select("tx_index", "reason")
+    named = named.where("account_id IS NOT NULL")
+    return by_known_account(named, accounts, "account_id", known=False).drop("account_id")
 
 
 def _incomplete_payments(txns: DataFrame) -> DataFrame:

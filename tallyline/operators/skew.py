@@ -43,20 +43,22 @@ class HotKeys:
     ``pieces`` is the number of parts that brings the hottest one down to that size.
     """
 
-    columns: Sequence[str]
+    key_hash: Column
     hashes: Sequence[int]
     pieces: int
 
     @classmethod
     def count(cls, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
-        counts = rows.groupBy(F.xxhash64(*columns).alias("hash")).count()
+        # The types are pinned so that equal keys hash alike on the other side of a join.
+        key_hash = F.xxhash64(*(F.col(c).try_cast(rows.schema[c].dataType) for c in columns))
+        counts = rows.groupBy(key_hash.alias("hash")).count()
         total = counts.select(F.sum("count")).scalar()
         pieces = F.ceil(F.col("count") / total * 2 * _shuffle_partitions(rows))
         hot = dict(counts.select("hash", pieces.alias("pieces")).where("pieces > 1").collect())
-        return cls(columns, sorted(hot), max(hot.values(), default=1))
+        return cls(key_hash, sorted(hot), max(hot.values(), default=1))
 
     def matches(self) -> Column:
-        return F.xxhash64(*self.columns).isin(self.hashes)
+        return self.key_hash.isin(self.hashes)
 
     def scatter(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Add a ``_salt`` that deals a hot key's rows out by the column ``spread_by``."""

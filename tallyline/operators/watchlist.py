@@ -11,7 +11,7 @@ from tallyline.operators.economics import tradeable_supply
 from tallyline.operators.graph import earliest_arrivals
 from tallyline.operators.intervals import totals_in_force
 from tallyline.operators.payments import (
-    accounts_of,
+    accounts_for,
     closings,
     listed_accounts,
     payments,
@@ -87,7 +87,7 @@ def outflows(
     from_list = lookup(_payments_above(txns, threshold_coins), senders, "sender_id")
     receivers = senders.selectExpr("sender_id AS receiver_id")
     leaving = lookup(from_list, receivers, "receiver_id", "left_anti")
-    return with_addresses(leaving, accounts_of(leaving, accounts), ("receiver",)).select(
+    return with_addresses(leaving, accounts_for(leaving, accounts), ("receiver",)).select(
         "tx_index", "ts", "txid", "sender", "receiver", coins("amount").alias("amount"), "owner"
     )
 

@@ -128,8 +128,8 @@ QUALIFY abs(gap) > 1000000
 """
 
 SNAPSHOT_RECONCILIATION = f"""
-WITH states AS MATERIALIZED ({ACCOUNT_STATES}), recorded AS (
-    SELECT address, legs.balance FROM ({PAYMENT_LEGS}) legs JOIN states USING (address)
+WITH states AS ({ACCOUNT_STATES}), legs AS MATERIALIZED ({PAYMENT_LEGS}), recorded AS (
+    SELECT address, legs.balance FROM legs JOIN states USING (address)
     WHERE ts * 1000000 <= epoch_us(fetched_at)
     QUALIFY row_number() OVER (PARTITION BY address ORDER BY {LAST_LEG_FIRST}) = 1
 )

@@ -57,6 +57,8 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/") if root else str(new_folder(spark, "store"))
         self._log = SharedPath(spark, f"{self.root}/_commits")
+        latest = self._log.last_match("*.json")
+        self._committed = _Commit.from_json(latest.read_text()) if latest else _Commit()
         self._pending: _Commit | None = None
 
     @property
@@ -78,7 +80,7 @@ class Store:
             self._pending = None
         if after != before:
             after.number += 1
-            (self._log / f"{after.number:012d}.json").publish_text(after.to_json())
+            self._commit_file(after.number).publish_text(after.to_json())
 
     def exists(self, table: Table) -> bool:
         return table.name in self._current().writes
@@ -180,8 +182,12 @@ class Store:
     def _current(self) -> _Commit:
         if self._pending is not None:
             return self._pending
-        latest = self._log.last_match("*.json")
-        return _Commit.from_json(latest.read_text()) if latest else _Commit()
+        while (newer := self._commit_file(self._committed.number + 1)).exists():
+            self._committed = _Commit.from_json(newer.read_text())
+        return self._committed
+
+    def _commit_file(self, number: int) -> SharedPath:
+        return self._log / f"{number:012d}.json"
 
 
 def publish(table: Table, rows: DataFrame, output_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyline.functions.money import units
 from tallyline.ledger import Ledger
 from tallyline.operators import exchanges, watchlist
-from tallyline.operators.payments import accounts_of, payments
+from tallyline.operators.payments import accounts_for, payments
 from tallyline.sinks import tables
 from tallyline.sinks.store import Store
 from tallyline.streaming.sink import into_store
@@ -43,11 +43,13 @@ def watchlist_alerts(txns: DataFrame, ledger: Ledger, store: Store) -> DataStrea
     threshold = ledger.settings.large_outflow_coins
 
     def apply(batch: DataFrame) -> None:
-        accounts = accounts_of(batch, ledger.with_tables().accounts)
-        before = store.seed(tables.WATCHED_ADDRESSES, watchlist.initial(ledger.excluded))
+        accounts = accounts_for(batch, ledger.with_tables().accounts)
+        involved = accounts.select("address")
+        store.seed(tables.WATCHED_ADDRESSES, watchlist.initial(ledger.excluded))
+        before = store.read(tables.WATCHED_ADDRESSES, keys=involved)
         store.append(tables.WATCHED_ADDRESSES, watchlist.additions(before, batch, accounts))
-        watched = store.read(tables.WATCHED_ADDRESSES)
-        store.append(tables.WATCHLIST_ALERTS, watchlist.alerts(batch, accounts, watched, threshold))
+        after = store.read(tables.WATCHED_ADDRESSES, keys=involved)
+        store.append(tables.WATCHLIST_ALERTS, watchlist.alerts(batch, accounts, after, threshold))
 
     can_alert = F.col("close_id").isNotNull() | (F.col("amount") > units(threshold))
     return into_store(payments(txns).where(can_alert), store, apply)

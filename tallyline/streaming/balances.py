@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyline.ledger import Ledger
 from tallyline.operators import balances
-from tallyline.operators.payments import account_legs, accounts_of, payments
+from tallyline.operators.payments import account_legs, accounts_for, payments
 from tallyline.scratch import materialize
 from tallyline.sinks.store import Store
 from tallyline.sinks.tables import LATEST_BALANCES
@@ -22,7 +22,7 @@ def latest_balances(txns: DataFrame, ledger: Ledger, store: Store) -> DataStream
     """
 
     def apply(batch: DataFrame) -> None:
-        accounts = accounts_of(batch, ledger.with_tables().accounts)
+        accounts = accounts_for(batch, ledger.with_tables().accounts)
         arrived = materialize(
             balances.latest_balances(account_legs(batch, accounts), accounts).drop("account_id")
         )

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyline.functions.money import moved_units
+from tallyline.functions.times import HOUR, hour_end
 from tallyline.jobs.loaders import merge_pages
 from tallyline.ledger import Ledger
 from tallyline.operators import prices
 from tallyline.operators.payments import payments
+from tallyline.operators.skew import lookup
 from tallyline.scratch import materialize_measuring
 from tallyline.sinks.store import Store
 from tallyline.sinks.tables import CANDLES, PRICED_PAYMENTS
@@ -40,13 +42,9 @@ def priced_payments(
 
     def apply(batch: DataFrame) -> None:
         offered = merge_pages(batch.where("page IS NOT NULL").select("page.*"), store)
-        first, last = offered.agg(F.min("ts"), F.max("ts") + settings.price_lookback).first()
         quote = F.struct("quote_ts", "price")
-        in_reach = (
-            store.read(PRICED_PAYMENTS)
-            .where(F.col("ts").between(first, last))
-            .select("tx_index", "ts", "units", quote.alias("stored_quote"))
-        )
+        in_reach = _within_reach(store.read(PRICED_PAYMENTS), offered, settings.price_lookback)
+        in_reach = in_reach.select("tx_index", "ts", "units", quote.alias("stored_quote"))
         arrived = batch.where("payment IS NOT NULL").select("payment.*")
         due, earliest = materialize_measuring(
             in_reach.unionByName(arrived, allowMissingColumns=True),
@@ -58,3 +56,12 @@ def priced_payments(
         store.upsert(PRICED_PAYMENTS, priced.where(~quote.eqNullSafe(F.col("stored_quote"))))
 
     return into_store(amounts.unionByName(native_pages, allowMissingColumns=True), store, apply)
+
+
+def _within_reach(stored: DataFrame, offered: DataFrame, lookback: int) -> DataFrame:
+    """The stored payments in the hours that the offered candles could price."""
+    first, last = offered.agg(F.min("ts"), F.max("ts") + lookback).first()
+    reach = F.sequence(hour_end("ts"), hour_end(F.col("ts") + lookback), F.lit(HOUR))
+    hours = offered.select(F.explode(reach).alias("hour")).distinct()
+    in_range = stored.where(F.col("ts").between(first, last)).withColumn("hour", hour_end("ts"))
+    return lookup(in_range, hours, "hour", "left_semi")

@@ -1,5 +1,8 @@
 """Every query with an exact result returns what its plain SQL statement says."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from tallyline.plans import (
@@ -114,54 +117,39 @@ STATEMENTS = {
 }
 
 
-def each_of(*queries):
-    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
+@pytest.fixture(scope="module", params=["odd", "sample", "empty"])
+def ledger(request, tmp_path_factory, small_ledger):
+    if request.param == "sample":
+        return request.param, small_ledger
+    write = write_odd_ledger if request.param == "odd" else write_ledger
+    return request.param, write(tmp_path_factory.mktemp(request.param))
 
 
 @pytest.fixture(scope="module")
-def odd_ledger(tmp_path_factory):
-    return write_odd_ledger(tmp_path_factory.mktemp("odd"))
-
+def results(request, spark, ledger):
+    """The selected queries' results. They run side by side, as each leaves most cores idle.
 
-@pytest.fixture(scope="module")
-def empty_ledger(tmp_path_factory):
-    return write_ledger(tmp_path_factory.mktemp("empty"))
+    The odd ledger is joined the way a large one would be.
+    """
+    kind, data_dir = ledger
+    selected = {
+        item.callspec.params["query"]: None
+        for item in request.session.items
+        if item.module is request.module
+    }
+    with without_broadcasts(spark) if kind == "odd" else nullcontext():
+        pool = ThreadPoolExecutor(4)
+        yield {query: pool.submit(_run, query, spark, data_dir) for query in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_of(*STATEMENTS)
-def test_on_odd_rows_with_the_joins_of_a_large_ledger(spark, odd_ledger, query):
-    expected = run_sql(odd_ledger, STATEMENTS[query])
-    assert expected.num_rows > 0
-    with without_broadcasts(spark):
-        assert_same(query(spark, odd_ledger), expected)
+def _run(query, spark, data_dir):
+    return query(spark, data_dir).toArrow()
 
 
-@each_of(
-    index.hourly_index_run,
-    economics.hourly_economics,
-    balances.current_balances,
-    payments.resolved_payments,
-    ingest.candle_ingest,
-    ingest.account_snapshot_ingest,
-    valuation.cohort_mvrv,
-    exchanges.exchange_deposits,
-    watchlist.watchlist_refresh,
-    quality.ledger_audit,
-)
-def test_on_the_sample_ledger(spark, small_ledger, query):
-    assert_same(query(spark, small_ledger), run_sql(small_ledger, STATEMENTS[query]))
-
-
-@each_of(
-    index.hourly_index_run,
-    economics.hourly_economics,
-    valuation.snapshot_mvrv,
-    valuation.cohort_mvrv,
-    holders.holder_concentration,
-    accounts.account_clusters,
-    quality.high_water_marks,
-    quality.table_conformance,
-    ingest.ledger_archive,
-)
-def test_on_empty_tables(spark, empty_ledger, query):
-    assert_same(query(spark, empty_ledger), run_sql(empty_ledger, STATEMENTS[query]))
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_statement(ledger, results, query):
+    kind, data_dir = ledger
+    expected = run_sql(data_dir, STATEMENTS[query])
+    assert expected.num_rows or kind != "odd"
+    assert_same(results[query].result(), expected)

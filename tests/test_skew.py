@@ -22,7 +22,7 @@ def facts(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, facts, how):
-    names = spark.range(500).selectExpr("id AS key", "string(id) AS name")
+    names = spark.range(500).selectExpr("int(id) AS key", "string(id) AS name")
     with without_broadcasts(spark):
         assert_same(lookup(facts, names, "key", how), facts.join(names, "key", how))
 
