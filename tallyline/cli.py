@@ -111,8 +111,10 @@ def _query(args: Namespace) -> None:
 
 
 def _show(args: Namespace) -> None:
-    """Print or export a stored table."""
-    _deliver(Store(build_session(), args.store).read(catalog.stored_tables()[args.name]), args)
+    """Export a stored table, or print its last rows."""
+    table = catalog.stored_tables()[args.name]
+    rows = Store(build_session(), args.store).read(table)
+    _deliver(rows if args.to else rows.orderBy(*table.key, ascending=False), args)
 
 
 def _list(args: Namespace) -> None:

@@ -21,6 +21,8 @@ MIN_TRAINING_TRANSACTIONS = 100
 
 # An asset's own habits and growth count as much as the general ones at this many transactions.
 _PRIOR_TRANSACTIONS = 500.0
+# What exceeds this many times an asset's mean hour is a burst, and not learned as a habit.
+_BURST_FACTOR = 5
 
 
 def forecast_counts(metrics: DataFrame, hours: Periods) -> DataFrame:
@@ -34,18 +36,20 @@ def forecast_counts(metrics: DataFrame, hours: Periods) -> DataFrame:
     split = hours.until - TEST_SECONDS
     is_long_enough = F.lit(split - hours.since >= TEST_SECONDS)
     busy = _busy_series(metrics.where(is_long_enough), hours, split)
-    series = materialize(_with_lagged_inputs(busy))
 
     asset = Window.partitionBy("asset_id")
     is_training = F.col("ts") <= split
-    learned_from = F.when(is_training, F.col("actual"))
+    burst = _BURST_FACTOR * (F.avg(F.when(is_training, F.col("actual"))).over(asset) + 1)
+    habitual = F.when(is_training, F.least("actual", burst))
+    series = materialize(_with_lagged_inputs(busy).withColumn("habitual", habitual))
+
     forecast = series.withColumn("predicted", F.col("level"))
     for season in ("hour_of_day", "day_of_week"):
         slot = Window.partitionBy("asset_id", season)
-        without_habit = F.avg(learned_from).over(asset) * F.count(learned_from).over(slot)
-        habit = _shrunk_ratio(F.sum(learned_from).over(slot), without_habit, F.col("general"))
+        without_habit = F.avg("habitual").over(asset) * F.count("habitual").over(slot)
+        habit = _shrunk_ratio(F.sum("habitual").over(slot), without_habit, F.col("general"))
         forecast = (
-            forecast.join(F.broadcast(_general_habit(series.where(is_training), season)), season)
+            forecast.join(F.broadcast(_general_habit(series, season)), season)
             .withColumn("predicted", F.col("predicted") * habit)
             .drop("general")
         )
@@ -97,9 +101,9 @@ def _with_lagged_inputs(series: DataFrame) -> DataFrame:
     )
 
 
-def _general_habit(training: DataFrame, season: str) -> DataFrame:
+def _general_habit(series: DataFrame, season: str) -> DataFrame:
     """How busy all assets are in each of a season's few slots, relative to the mean slot."""
-    means = training.groupBy(season).agg(F.avg("actual").alias("mean"))
+    means = series.groupBy(season).agg(F.avg("habitual").alias("mean"))
     overall = means.select(F.avg("mean")).scalar()
     return means.select(season, (F.col("mean") / overall).alias("general"))
 

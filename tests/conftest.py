@@ -7,6 +7,8 @@ import os
 import pytest
 
 from tallyline import Store, build_session
+from tests.support.ledgers import write_ledger
+from tests.support.odd_ledger import write_odd_ledger
 
 pytest.register_assert_rewrite("tests.support.compare")
 
@@ -44,6 +46,16 @@ def large_ledger() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd_ledger(tmp_path_factory) -> str:
+    return write_odd_ledger(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_ledger(tmp_path_factory) -> str:
+    return write_ledger(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

@@ -3,6 +3,8 @@
 import math
 from fractions import Fraction
 
+import pytest
+
 from tallyline.plans import estimates
 from tallyline.plans.accounts_sql import APPEARANCES
 from tallyline.plans.activity_sql import UTC_DATE
@@ -13,15 +15,20 @@ from tests.support.ledgers import COIN, payment, write_ledger
 MONTH = f"date_trunc('month', {UTC_DATE})::DATE"
 
 
+@pytest.fixture(params=["odd_ledger", "large_ledger"])
+def ledger(request):
+    return request.getfixturevalue(request.param)
+
+
 def neighbours(ascending, percent):
     """The exact quantiles half a percent below and above."""
     places = (Fraction(2 * percent + side, 200) * len(ascending) for side in (-1, 1))
     return [ascending[math.ceil(place) - 1] for place in places]
 
 
-def test_active_accounts(spark, large_ledger):
+def test_active_accounts(spark, ledger):
     exact = run_sql(
-        large_ledger,
+        ledger,
         f"""
         WITH seen AS ({APPEARANCES}), days AS (
             SELECT asset_id, day, count(*) FILTER (sends) AS tx_count FROM seen GROUP BY ALL
@@ -33,21 +40,21 @@ def test_active_accounts(spark, large_ledger):
         GROUP BY ALL
         """,
     )
-    estimated = rows(estimates.approx_active_accounts(spark, large_ledger))
+    estimated = rows(estimates.approx_active_accounts(spark, ledger))
     for got, wanted in zip(estimated, rows(exact), strict=True):
         assert got[:3] == wanted[:3]
         assert all(abs(got[column] - wanted[column]) <= 0.05 * wanted[column] for column in (3, 4))
 
 
-def test_amount_quantiles(spark, large_ledger):
+def test_amount_quantiles(spark, ledger):
     exact = run_sql(
-        large_ledger,
+        ledger,
         f"""
         SELECT asset_id, {MONTH} AS month, list(amount::DOUBLE ORDER BY amount) FROM ledger_txns
         WHERE tx_type IN ('pay', 'axfer') AND amount > 0 GROUP BY ALL
         """,
     )
-    estimated = rows(estimates.approx_amount_quantiles(spark, large_ledger))
+    estimated = rows(estimates.approx_amount_quantiles(spark, ledger))
     for got, (*key, amounts) in zip(estimated, rows(exact), strict=True):
         assert got[:3] == (*key, len(amounts))
         for percent, value in zip((50, 90, 99), got[3:]):
@@ -55,15 +62,15 @@ def test_amount_quantiles(spark, large_ledger):
             assert low * (1 - 1e-9) <= value <= high * (1 + 1e-9)
 
 
-def test_balance_quantiles(spark, medium_ledger):
+def test_balance_quantiles(spark, ledger):
     exact = run_sql(
-        medium_ledger,
+        ledger,
         f"""
         SELECT day, list(balance / {COIN} ORDER BY balance) FROM ({DAILY_STATES})
         WHERE balance > 0 GROUP BY day
         """,
     )
-    estimated = rows(estimates.approx_balance_quantiles(spark, medium_ledger))
+    estimated = rows(estimates.approx_balance_quantiles(spark, ledger))
     for got, (day, held) in zip(estimated, rows(exact), strict=True):
         assert got[:2] == (day, len(held))
         for percent, value in zip((10, 50, 90, 99), got[2:]):

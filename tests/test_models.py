@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline import Ledger
-from tallyline.functions.times import DAY, WEEK
+from tallyline.functions.times import DAY, HOUR, WEEK
 from tallyline.models.forecast import forecast_counts
 from tallyline.operators.activity import asset_metrics
+from tallyline.operators.periods import Periods
 from tallyline.plans import models
 from tallyline.settings import DEFAULTS
 from tests.support.compare import assert_same, rows
-from tests.support.ledgers import payment, write_ledger
+from tests.support.ledgers import frame, payment, write_ledger
 
 
 def test_held_out_exchange_wallets_outscore_other_accounts(spark, medium_ledger):
@@ -26,6 +27,28 @@ def test_held_out_exchange_wallets_outscore_other_accounts(spark, medium_ledger)
     assert (margins > 0).mean() >= 0.9
 
 
+def test_an_unlisted_hub_is_found_and_held_out_labels_play_no_part(spark, tmp_path):
+    rng = random.Random(4)
+    hubs, customers = [1, 2, 3, 4, 5], range(10, 200)
+    txns = [payment(-2, 0, 10, 10, 0), payment(-1, 0, 999, None, None, swept=None, close=11)]
+    for index in range(1500):
+        sender, receiver = rng.sample([rng.choice(hubs), rng.choice(customers)], 2)
+        txns.append(payment(index, index * 600, sender, receiver, rng.randint(1, 50)))
+
+    def scores(folder, listed):
+        ledger = write_ledger(
+            tmp_path / folder,
+            ledger_txns=txns,
+            ledger_accounts=[(account, f"A{account}") for account in range(200)],
+            exchange_addresses=[(f"A{account}",) for account in listed],
+        )
+        return models.exchange_wallet_scores(spark, ledger).select("account_id", "score")
+
+    honest = scores("honest", [1, 1, 2, 3, 4])
+    assert sorted(honest.toPandas().nlargest(len(hubs), "score").account_id) == hubs
+    assert_same(scores("relabelled", [1, 2, 3, 12, 16]), honest)
+
+
 def test_wallet_scores_are_equal_without_a_listed_example(spark, tmp_path):
     ledger = write_ledger(
         tmp_path,
@@ -48,6 +71,31 @@ def test_segments_are_tight_and_each_account_is_in_its_nearest(spark, medium_led
     assert (own == distances.min(axis=1)).mean() >= 0.9
 
 
+def test_accounts_that_behave_alike_share_a_segment(spark, tmp_path):
+    txns = [payment(-2, 0, 900, None, 5), payment(-1, 0, 901, 902, 0)]
+    for kind, (count, amount) in enumerate([(1, 1), (30, 100), (2, 10**8)]):
+        for sender in range(20 * kind, 20 * kind + 10):
+            for _ in range(count):
+                txns.append(payment(len(txns), 0, sender, sender + 10, amount * (1 + sender / 999)))
+
+    found = models.account_segments(spark, write_ledger(tmp_path, ledger_txns=txns)).toPandas()
+    members = sorted(sorted(group) for _, group in found.groupby("segment").account_id)
+    assert members == [list(range(first, first + 10)) for first in range(0, 60, 10)]
+
+
+def test_forecast_learns_a_regular_day_and_lets_a_dead_asset_fade(spark):
+    hours = Periods(0, 6 * WEEK)
+    ends = range(hours.first_end, hours.beyond, HOUR)
+    counts = [(1, ts, 40 if ts % DAY > 12 * HOUR else 10) for ts in ends]
+    counts += [(2, HOUR, 100), (3, HOUR, 99), (3, hours.until, 500)]
+    metrics = frame(spark, "asset_id bigint, ts bigint, count bigint", counts)
+
+    by_asset = dict(iter(forecast_counts(metrics, hours).toPandas().groupby("asset_id")))
+    assert list(by_asset) == [1, 2]
+    assert list(by_asset[1].predicted) == pytest.approx(list(by_asset[1].actual), rel=0.1)
+    assert list(by_asset[2].predicted) == [0] * 336
+
+
 def test_forecast_beats_last_week_and_the_training_mean(spark, medium_ledger):
     forecast = models.hourly_count_forecast(spark, medium_ledger).toPandas()
     ledger = Ledger(spark, medium_ledger)

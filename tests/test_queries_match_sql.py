@@ -36,8 +36,6 @@ from tallyline.plans import (
     watchlist_sql,
 )
 from tests.support.compare import assert_same, run_sql, without_broadcasts
-from tests.support.ledgers import write_ledger
-from tests.support.odd_ledger import write_odd_ledger
 
 STATEMENTS = {
     index.hourly_index_run: index_sql.INDEX_SUMMARY,
@@ -117,12 +115,9 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="module", params=["odd", "sample", "empty"])
-def ledger(request, tmp_path_factory, small_ledger):
-    if request.param == "sample":
-        return request.param, small_ledger
-    write = write_odd_ledger if request.param == "odd" else write_ledger
-    return request.param, write(tmp_path_factory.mktemp(request.param))
+@pytest.fixture(scope="module", params=["odd", "small", "empty"])
+def ledger(request):
+    return request.param, request.getfixturevalue(f"{request.param}_ledger")
 
 
 @pytest.fixture(scope="module")
