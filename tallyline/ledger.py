@@ -60,10 +60,14 @@ class Ledger:
         return self._tables[name]
 
     def with_tables(self, **given: DataFrame) -> Ledger:
-        """The same ledger with some tables replaced, and the files of the others listed anew."""
+        """The same ledger with some tables replaced."""
         given = {**self._given, **given}
         return Ledger(self.spark, self.data_dir, self.settings, self.candle_store, **given)
 
+    def refreshed(self) -> Ledger:
+        """The same ledger with its files listed anew, so that it sees what has landed since."""
+        return self.with_tables()
+
     def landed_before(self, moment: int) -> Ledger:
         """The ledger with only the transactions that had landed before ``moment``."""
         landed = F.col("loaded_at") < F.timestamp_seconds(F.lit(moment))

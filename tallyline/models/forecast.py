@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.times import DAY, HOUR, WEEK, floor_to
 from tallyline.operators.periods import Periods
+from tallyline.operators.skew import on_all_cores
 from tallyline.scratch import materialize
 
 TEST_SECONDS = 2 * WEEK
@@ -43,7 +44,7 @@ def forecast_counts(metrics: DataFrame, hours: Periods) -> DataFrame:
     habitual = F.when(is_training, F.least("actual", burst))
     series = materialize(_with_lagged_inputs(busy).withColumn("habitual", habitual))
 
-    forecast = series.withColumn("predicted", F.col("level"))
+    forecast = on_all_cores(series, "asset_id").withColumn("predicted", F.col("level"))
     for season in ("hour_of_day", "day_of_week"):
         slot = Window.partitionBy("asset_id", season)
         without_habit = F.avg("habitual").over(asset) * F.count("habitual").over(slot)

@@ -89,35 +89,31 @@ def earliest_arrivals(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     )
     routes = _routes(materialize(useful.select("source", "target", "tx_index", "ts")))
 
-    # Arrivals sort by index, a seed's null first, and then by ``age``, which falls by one with each
-    # iteration. An edge that is offered again must win, since its source has been reached sooner
-    # and now passes on another root and depth.
-    parent_type = edges.schema["source"].dataType.simpleString()
-    start = f"""named_struct(
-        'tx_index', bigint(NULL), 'age', 0, 'ts', bigint(NULL),
-        'parent', CAST(NULL AS {parent_type}), 'root', root, 'depth', depth
-    ) AS arrival"""
-    offer = """named_struct(
-        'tx_index', tx_index, 'age', arrival.age - 1, 'ts', ts,
-        'parent', source, 'root', arrival.root, 'depth', arrival.depth + hops
-    ) AS arrival"""
-
+    # Arrivals sort by index, a seed's null first. An edge that is offered again beats its stored
+    # self, because its source has been reached sooner and now passes on another root and depth.
+    arrival = F.struct("tx_index", "is_stored", "ts", "parent", "root", "depth")
     loop = LoopState()
-    reached = frontier = seeds.selectExpr("node", start)
-    iteration, changed = 0, True
+    reached = frontier = seeds.selectExpr("node", "bigint(NULL) AS tx_index", "root", "depth")
+    changed = True
     with RepeatedLookup(routes, "entry", spread_by="tx_index") as routes_from:
         while changed:
-            iteration += 1
+            entries = frontier.selectExpr("node AS entry", "tx_index AS entered", "root", "depth")
             offers = (
-                routes_from.join(frontier.withColumnRenamed("node", "entry"))
-                .where("arrival.tx_index IS NULL OR arrival.tx_index < entry_index")
-                .selectExpr("target AS node", offer)
+                routes_from.join(entries)
+                .where("entered IS NULL OR entered < entry_index")
+                .withColumnsRenamed({"target": "node", "source": "parent"})
+                .withColumns({"depth": F.col("depth") + F.col("hops"), "is_stored": F.lit(False)})
+            )
+            earliest = (
+                reached.withColumn("is_stored", F.lit(True))
+                .unionByName(offers, allowMissingColumns=True)
+                .groupBy("node")
+                .agg(F.min(arrival).alias("arrival"))
+                .select("node", "arrival.*")
             )
-            earliest = reached.union(offers).groupBy("node").agg(F.min("arrival").alias("arrival"))
-            is_new = F.col("arrival.age") == -iteration
-            reached, changed = loop.advance(earliest, F.count_if(is_new))
-            frontier = reached.where(is_new)
-    return reached.select("node", "arrival.*").drop("age")
+            reached, changed = loop.advance(earliest, F.count_if(~F.col("is_stored")))
+            frontier = reached.where("NOT is_stored")
+    return reached.drop("is_stored")
 
 
 def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.money import coins, units
@@ -54,9 +54,7 @@ def listed_accounts(accounts: DataFrame, listed: DataFrame) -> DataFrame:
     return materialize(accounts.join(listed, "address"))
 
 
-def with_addresses(
-    txns: DataFrame, accounts: DataFrame, roles: Sequence[str] = ROLES
-) -> DataFrame:
+def with_addresses(txns: DataFrame, accounts: DataFrame, roles: Sequence[str] = ROLES) -> DataFrame:
     """Add an address column for each role. An unknown sender drops the row; others become null."""
     resolved = txns
     for role in roles:
@@ -124,13 +122,17 @@ def payment_legs(txns: DataFrame, accounts: DataFrame) -> DataFrame:
     return legs.select("tx_index", role, "ts", "txid", "account_id", "address", "balance")
 
 
-def large_payments(txns: DataFrame, threshold_coins: int, after_index: int) -> DataFrame:
-    """Payments after an index with one amount above the threshold. Amounts become coins."""
+def exceeds(threshold_coins: int) -> Column:
+    """Whether one of a transaction's two amounts, by itself, is above the threshold."""
     threshold = units(threshold_coins)
-    is_large = (F.col("amount") > threshold) | (F.col("close_amount") > threshold)
+    return (F.col("amount") > threshold) | (F.col("close_amount") > threshold)
+
+
+def large_payments(txns: DataFrame, threshold_coins: int, after_index: int) -> DataFrame:
+    """The payments after an index that exceed the threshold, with their amounts in coins."""
     return (
         payments(txns)
-        .where((F.col("tx_index") > after_index) & is_large)
+        .where((F.col("tx_index") > after_index) & exceeds(threshold_coins))
         .withColumns({amount: coins(amount) for amount in _AMOUNTS})
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.jobs import corrections
 from tallyline.jobs.index import advance_index, index_summary
 from tallyline.ledger import Ledger
-from tallyline.operators import activity, quality
+from tallyline.operators import activity, lateness
 from tallyline.scratch import materialize
 from tallyline.settings import DEFAULTS, Settings
 from tallyline.sinks import tables
@@ -87,6 +87,6 @@ def late_row_restatement(
     An empty store is first given the metrics as they stood when each hour closed.
     """
     ledger, store = Ledger(spark, data_dir, settings), Store(spark, output_dir)
-    on_time = quality.mark_late(ledger.txns).where("NOT is_late")
+    on_time = lateness.mark_late(ledger.txns).where("NOT is_late")
     store.seed(tables.ASSET_METRICS, activity.asset_metrics(on_time, ledger.hours))
     return corrections.restate_asset_metrics(ledger.txns, ledger.hours, store)

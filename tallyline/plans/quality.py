@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.ledger import Ledger
-from tallyline.operators import quality, replies
+from tallyline.operators import audits, lateness, quality, replies
 from tallyline.settings import DEFAULTS, Settings
 from tallyline.sinks import tables
 from tallyline.sinks.store import publish
@@ -39,7 +39,7 @@ def high_water_marks(
 def completed_hours(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every completed hour, when it closed, and how many rows came late and for how long."""
     ledger = Ledger(spark, data_dir, settings)
-    return quality.hour_completeness(ledger.txns, ledger.hours)
+    return lateness.hour_completeness(ledger.txns, ledger.hours)
 
 
 def normalize_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,18 +60,18 @@ def table_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the unsound transactions whole, and return one row for each of their faults."""
     ledger = Ledger(spark, data_dir)
-    flagged = quality.flagged_transactions(ledger.txns, ledger.accounts)
+    flagged = audits.flagged_transactions(ledger.txns, ledger.accounts)
     stored = publish(tables.FLAGGED_TRANSACTIONS, flagged, output_dir)
     return stored.select("tx_index", F.explode("reasons").alias("reason"), "ts", "txid")
 
 
 def balance_continuity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments whose recorded balance does not follow from the last one and the amounts."""
-    return quality.balance_gaps(Ledger(spark, data_dir).txns)
+    return audits.balance_gaps(Ledger(spark, data_dir).txns)
 
 
 def snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account service's balances against what the ledger said when they were fetched."""
     ledger = Ledger(spark, data_dir)
     states = replies.account_states(ledger.account_replies)
-    return quality.reconcile(states, ledger.txns, ledger.accounts, ledger.genesis)
+    return audits.reconcile(states, ledger.txns, ledger.accounts, ledger.genesis)

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyline.functions.times import HOUR, hour_end
 from tallyline.ledger import Ledger
 from tallyline.operators import activity
+from tallyline.operators.lateness import hour_closings, mark_late
 from tallyline.operators.periods import hours_passed
-from tallyline.operators.quality import mark_late
-from tallyline.scratch import materialize
+from tallyline.scratch import materialize, materialize_measuring
 from tallyline.session import concurrently
 from tallyline.sinks import tables
 from tallyline.sinks.store import Store
@@ -49,12 +49,12 @@ def closing_metrics(txns: DataFrame, ledger: Ledger, store: Store) -> DataStream
     settings = ledger.settings
 
     def apply(batch: DataFrame) -> None:
-        rows = batch.where(F.col("ts") >= settings.start)
         closed_before = store.cursor.get("closed_until", settings.start)
-        reached = rows.agg(F.max("ts")).first()[0] or closed_before
-        closed_until = max(closed_before, reached - reached % HOUR)
+        closings, closed_until = materialize_measuring(
+            hour_closings(batch), F.greatest(F.max("hour") - HOUR, F.lit(closed_before))
+        )
+        marked = mark_late(batch, closings)
         is_late = F.col("is_late") | (F.col("ts") < closed_before)
-        marked = mark_late(rows)
 
         sums = materialize(
             marked.where(~is_late)
@@ -74,7 +74,7 @@ def closing_metrics(txns: DataFrame, ledger: Ledger, store: Store) -> DataStream
         )
         store.cursor["closed_until"] = closed_until
 
-    return into_store(txns, store, apply)
+    return into_store(txns.where(F.col("ts") >= settings.start), store, apply)
 
 
 def trailing_activity(txns: DataFrame, ledger: Ledger, store: Store) -> DataStreamWriter:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyline.functions.money import units
 from tallyline.ledger import Ledger
 from tallyline.operators import exchanges, watchlist
-from tallyline.operators.payments import accounts_for, payments
+from tallyline.operators.payments import accounts_for, exceeds, payments
 from tallyline.sinks import tables
 from tallyline.sinks.store import Store
 from tallyline.streaming.sink import into_store
@@ -22,7 +22,7 @@ def deposit_alerts(txns: DataFrame, ledger: Ledger, store: Store) -> DataStreamW
     """
 
     def apply(batch: DataFrame) -> None:
-        current = ledger.with_tables()
+        current = ledger.refreshed()
         wallets = exchanges.wallets(current.accounts, current.exchanges)
         deposit = F.struct(*exchanges.DEPOSIT_COLUMNS)
         first_copies = (
@@ -32,7 +32,7 @@ def deposit_alerts(txns: DataFrame, ledger: Ledger, store: Store) -> DataStreamW
         )
         store.insert_if_absent(tables.DEPOSIT_ALERTS, first_copies.select("deposit.*"))
 
-    return into_store(txns, store, apply)
+    return into_store(txns.where(exceeds(ledger.settings.large_payment_coins)), store, apply)
 
 
 def watchlist_alerts(txns: DataFrame, ledger: Ledger, store: Store) -> DataStreamWriter:
@@ -43,7 +43,7 @@ def watchlist_alerts(txns: DataFrame, ledger: Ledger, store: Store) -> DataStrea
     threshold = ledger.settings.large_outflow_coins
 
     def apply(batch: DataFrame) -> None:
-        accounts = accounts_for(batch, ledger.with_tables().accounts)
+        accounts = accounts_for(batch, ledger.refreshed().accounts)
         involved = accounts.select("address")
         store.seed(tables.WATCHED_ADDRESSES, watchlist.initial(ledger.excluded))
         before = store.read(tables.WATCHED_ADDRESSES, keys=involved)

@@ -22,7 +22,7 @@ def latest_balances(txns: DataFrame, ledger: Ledger, store: Store) -> DataStream
     """
 
     def apply(batch: DataFrame) -> None:
-        accounts = accounts_for(batch, ledger.with_tables().accounts)
+        accounts = accounts_for(batch, ledger.refreshed().accounts)
         arrived = materialize(
             balances.latest_balances(account_legs(batch, accounts), accounts).drop("account_id")
         )
@@ -37,4 +37,5 @@ def latest_balances(txns: DataFrame, ledger: Ledger, store: Store) -> DataStream
         )
         store.upsert(LATEST_BALANCES, merged.select("address", "last_leg.*", "legs"))
 
-    return into_store(payments(txns), store, apply)
+    unused = ("asset_id", "amount", "close_amount", "loaded_at")
+    return into_store(payments(txns).drop(*unused), store, apply)

@@ -19,6 +19,8 @@ def into_store(
     The batch's number is committed along with its writes. If the query stops after that commit but
     before Spark has noted it, the batch comes again on restart and is recognized. The query's
     checkpoint lies in the store, which therefore serves this one query only.
+
+    Filters and projections inside ``apply`` do not reach the files, so narrow ``rows`` beforehand.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
