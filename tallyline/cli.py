@@ -54,7 +54,7 @@ def _restate(args: Namespace) -> None:
     """Correct an index's asset metrics for transactions that landed late."""
     ledger, store = _ledger(args), _store(args)
     hours = indexed_hours(store, ledger.settings.start)
-    _deliver(corrections.restate_asset_metrics(ledger.txns, hours, store), args)
+    _deliver(corrections.restate_asset_metrics(ledger, hours, store), args)
 
 
 def _load_seeds(args: Namespace) -> None:

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.times import hour_end
-from tallyline.operators import activity, balances
+from tallyline.ledger import Ledger
+from tallyline.operators import balances
 from tallyline.operators.payments import account_legs
 from tallyline.operators.periods import Periods
 from tallyline.sinks import tables
 from tallyline.sinks.store import Store
 
 
-def restate_asset_metrics(txns: DataFrame, hours: Periods, store: Store) -> DataFrame:
+def restate_asset_metrics(ledger: Ledger, hours: Periods, store: Store) -> DataFrame:
     """Recount ``hours`` and rewrite the stored asset metrics that differ or are missing.
 
     Returns the rows that changed, with their old and new values.
@@ -22,7 +23,7 @@ def restate_asset_metrics(txns: DataFrame, hours: Periods, store: Store) -> Data
     old = store.read(tables.ASSET_METRICS).where(F.col("ts").between(hours.first_end, hours.until))
     old = old.selectExpr(*key, "count AS old_count", "volume AS old_volume")
     corrections = (
-        activity.asset_metrics(txns, hours)
+        ledger.asset_metrics(hours)
         .join(old, key, "left")
         .where("NOT (count <=> old_count AND volume <=> old_volume)")
     )

@@ -96,7 +96,7 @@ def _write_hours(
     totals, asset_metrics = concurrently(
         spark,
         lambda: _advance_balances(ledger, store, hours, prices),
-        lambda: store.append(tables.ASSET_METRICS, activity.asset_metrics(ledger.txns, hours)),
+        lambda: store.append(tables.ASSET_METRICS, ledger.asset_metrics(hours)),
     )
     valuation = economics.economics(
         economics.supply(totals, settings),

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.operators import balances, prices, replies
+from tallyline.operators import activity, balances, prices, replies
 from tallyline.operators.payments import account_legs, listed_accounts
 from tallyline.operators.periods import Periods, completed_hours
 from tallyline.operators.skew import semi_join
@@ -78,6 +78,10 @@ class Ledger:
         """All completed hours."""
         return completed_hours(self.txns, self.settings.start, self.settings.clock())
 
+    def asset_metrics(self, hours: Periods) -> DataFrame:
+        """Count and volume per asset, for those of ``hours`` in which it has transactions."""
+        return activity.asset_hours(self.txns.where(hours.contain()), self.settings)
+
     def daily_prices(self) -> DataFrame:
         return prices.daily_prices(self.price_list)
 

@@ -17,7 +17,7 @@ from tallyline.operators.skew import lookup
 from tallyline.scratch import materialize, materialize_measuring
 
 # About one ordinary payment in a thousand is this surprising.
-REVIEW_SCORE = 7.0
+UNUSUAL_SCORE = 7.0
 
 _DAY_PARTS = 4
 # The spread common to all senders weighs as much as this many of a sender's own payments.
@@ -26,7 +26,7 @@ _MIN_VARIANCE = 0.01
 
 
 def scores(txns: DataFrame) -> DataFrame:
-    """Every payment with its sender's ``usual_coins``, its ``score`` and whether to ``review`` it.
+    """Every payment with its sender's ``usual_coins``, its ``score``, and ``is_unusual``.
 
     ``size_z`` is the size in standard deviations from the usual, null for a payment of nothing.
     """
@@ -57,7 +57,7 @@ def scores(txns: DataFrame) -> DataFrame:
             "new_receiver",
             score.alias("score"),
         )
-        .withColumn("review", F.col("score") >= REVIEW_SCORE)
+        .withColumn("is_unusual", F.col("score") >= UNUSUAL_SCORE)
     )
 
 

@@ -32,7 +32,7 @@ def forecast_counts(metrics: DataFrame, hours: Periods) -> DataFrame:
     There are no rows unless at least as many hours are left for training.
 
     Args:
-        metrics: The result of ``activity.asset_metrics`` for ``hours``.
+        metrics: The result of ``activity.asset_hours`` within ``hours``.
     """
     split = hours.until - TEST_SECONDS
     is_long_enough = F.lit(split - hours.since >= TEST_SECONDS)

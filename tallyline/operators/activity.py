@@ -11,35 +11,34 @@ from tallyline.functions.times import HOUR, closed_date, hour_end, utc_date
 from tallyline.operators.periods import Periods, fill_periods
 from tallyline.operators.skew import lookup
 from tallyline.scratch import materialize
-from tallyline.settings import DOLLAR_ASSETS, NATIVE_ASSET_ID
+from tallyline.settings import NATIVE_ASSET_ID, Settings
 
 _VOLUME = "decimal(36,0)"
 
 
-def volume(where: Column | None = None) -> Column:
-    """Aggregate: the sum of ``amount`` plus the sum of ``close_amount``.
+def volume_of(sent: Column, swept: Column, settings: Settings) -> Column:
+    """A group's volume from its sum of ``amount`` and its sum of ``close_amount``."""
+    if settings.null_as_zero:
+        sent, swept = F.zeroifnull(sent), F.zeroifnull(swept)
+    return (sent + swept).cast(_VOLUME)
 
-    The metric is defined as two sums, so it is null when either column is null throughout.
-    """
+
+def volume(settings: Settings, where: Column | None = None) -> Column:
+    """Aggregate: the volume of a group's rows, or of those that meet a condition."""
     sent, swept = (
         F.sum(F.col(name) if where is None else F.when(where, F.col(name)))
         for name in ("amount", "close_amount")
     )
-    return (sent + swept).cast(_VOLUME)
+    return volume_of(sent, swept, settings)
 
 
-def asset_hours(txns: DataFrame) -> DataFrame:
+def asset_hours(txns: DataFrame, settings: Settings) -> DataFrame:
     """Count and volume of every asset and hour that has transactions. Works on streams too."""
     return txns.groupBy("asset_id", hour_end("ts").alias("ts")).agg(
-        F.count("*").alias("count"), volume().alias("volume")
+        F.count("*").alias("count"), volume(settings).alias("volume")
     )
 
 
-def asset_metrics(txns: DataFrame, hours: Periods) -> DataFrame:
-    """``asset_hours`` within the given hours."""
-    return asset_hours(txns.where(hours.contain()))
-
-
 def tx_counts(txns: DataFrame, hours: Periods) -> DataFrame:
     """``tph``, the number of transactions, for every hour."""
     counts = txns.where(hours.contain()).select(hour_end("ts").alias("ts"), F.lit(1).alias("count"))
@@ -47,25 +46,25 @@ def tx_counts(txns: DataFrame, hours: Periods) -> DataFrame:
 
 
 def total_counts(metrics: DataFrame, hours: Periods) -> DataFrame:
-    """``tx_counts`` from ``asset_metrics``, without reading the ledger again."""
+    """``tx_counts`` from ``asset_hours``, without reading the ledger again."""
     totals = metrics.groupBy("ts").agg(F.sum("count").alias("tph"))
     return fill_periods(totals, hours).fillna(0, ["tph"])
 
 
-def transaction_metrics(txns: DataFrame, hours: Periods) -> DataFrame:
+def transaction_metrics(txns: DataFrame, hours: Periods, settings: Settings) -> DataFrame:
     """Throughput, payments, the dollar assets and all issued assets, in one row for every hour."""
     is_payment = F.col("tx_type") == "pay"
     paid = F.when(is_payment, F.col("amount"))
     metrics = {
         "tph": F.count("*"),
         "count_native": F.count_if(is_payment),
-        "volume_native": coins(volume(is_payment), MONEY),
+        "volume_native": coins(volume(settings, is_payment), MONEY),
         "average_native_amount": mean_in_coins(F.sum(paid), F.count(paid)),
     }
-    for suffix, asset_id in DOLLAR_ASSETS.items():
+    for suffix, asset_id in (("usdt", settings.usdt_asset_id), ("usdc", settings.usdc_asset_id)):
         is_asset = F.col("asset_id") == asset_id
         metrics[f"count_{suffix}"] = F.count_if(is_asset)
-        metrics[f"volume_{suffix}"] = coins(volume(is_asset), MONEY)
+        metrics[f"volume_{suffix}"] = coins(volume(settings, is_asset), MONEY)
     metrics["count_issued"] = F.count_if(F.col("asset_id") != NATIVE_ASSET_ID)
 
     busy = txns.where(hours.contain()).groupBy(hour_end("ts").alias("ts")).agg(*named(metrics))

@@ -24,8 +24,7 @@ def hourly_asset_metrics(
 ) -> DataFrame:
     """Write each asset's count and volume for the completed hours in which it was used."""
     ledger = Ledger(spark, data_dir, settings)
-    metrics = activity.asset_metrics(ledger.txns, ledger.hours)
-    return publish(tables.ASSET_METRICS, metrics, output_dir)
+    return publish(tables.ASSET_METRICS, ledger.asset_metrics(ledger.hours), output_dir)
 
 
 def hourly_transaction_metrics(
@@ -33,14 +32,14 @@ def hourly_transaction_metrics(
 ) -> DataFrame:
     """Write each completed hour's throughput, payments, dollar transfers and issued-asset count."""
     ledger = Ledger(spark, data_dir, settings)
-    metrics = activity.transaction_metrics(ledger.txns, ledger.hours)
+    metrics = activity.transaction_metrics(ledger.txns, ledger.hours, settings)
     return publish(tables.TRANSACTION_METRICS, metrics, output_dir)
 
 
 def trailing_volume(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every completed hour's native volume, and the trailing sum behind velocity and NVT."""
     ledger = Ledger(spark, data_dir, settings)
-    metrics = activity.asset_metrics(ledger.txns, ledger.hours)
+    metrics = ledger.asset_metrics(ledger.hours)
     return activity.trailing_volume(metrics, ledger.hours, settings.volume_lookback)
 
 
@@ -49,7 +48,7 @@ def asset_metrics_rollup(
 ) -> DataFrame:
     """Each asset's totals and busiest hour per day, per month and over all time."""
     ledger = Ledger(spark, data_dir, settings)
-    return activity.rollup(activity.asset_metrics(ledger.txns, ledger.hours))
+    return activity.rollup(ledger.asset_metrics(ledger.hours))
 
 
 def asset_leaderboard(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:

@@ -19,8 +19,7 @@ def hourly_economics(
     """Write supply, realized and market cap, MVRV, velocity and NVT for every indexed hour."""
     ledger = Ledger(spark, data_dir, settings)
     hours, prices = ledger.priced(ledger.hours)
-    metrics = activity.asset_metrics(ledger.txns, hours)
-    volumes = activity.trailing_volume(metrics, hours, settings.volume_lookback)
+    volumes = activity.trailing_volume(ledger.asset_metrics(hours), hours, settings.volume_lookback)
     valuation = economics.economics(_supply(ledger, hours, prices), prices, volumes)
     return publish(tables.ECONOMICS, valuation, output_dir)
 

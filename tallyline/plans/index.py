@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.jobs import corrections
 from tallyline.jobs.index import advance_index, index_summary
 from tallyline.ledger import Ledger
-from tallyline.operators import activity, lateness
+from tallyline.operators import lateness
 from tallyline.scratch import materialize
 from tallyline.settings import DEFAULTS, Settings
 from tallyline.sinks import tables
@@ -72,10 +72,8 @@ def metrics_insert_if_absent(
     """Asset metrics written from an early and then a full view of the ledger; the first wins."""
     ledger, store = Ledger(spark, data_dir, settings), Store(spark, output_dir)
     for write_no, visible in enumerate((ledger.landed_before(interrupted_at), ledger), 1):
-        metrics = activity.asset_metrics(visible.txns, visible.hours)
-        store.insert_if_absent(
-            tables.ASSET_METRICS_BY_WRITE, metrics.withColumn("write_no", F.lit(write_no))
-        )
+        metrics = visible.asset_metrics(visible.hours).withColumn("write_no", F.lit(write_no))
+        store.insert_if_absent(tables.ASSET_METRICS_BY_WRITE, metrics)
     return store.read(tables.ASSET_METRICS_BY_WRITE)
 
 
@@ -87,6 +85,6 @@ def late_row_restatement(
     An empty store is first given the metrics as they stood when each hour closed.
     """
     ledger, store = Ledger(spark, data_dir, settings), Store(spark, output_dir)
-    on_time = lateness.mark_late(ledger.txns).where("NOT is_late")
-    store.seed(tables.ASSET_METRICS, activity.asset_metrics(on_time, ledger.hours))
-    return corrections.restate_asset_metrics(ledger.txns, ledger.hours, store)
+    on_time = ledger.with_tables(ledger_txns=lateness.mark_late(ledger.txns).where("NOT is_late"))
+    store.seed(tables.ASSET_METRICS, on_time.asset_metrics(ledger.hours))
+    return corrections.restate_asset_metrics(ledger, ledger.hours, store)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.ledger import Ledger
 from tallyline.models import anomalies, exchange_wallets, forecast, segments
-from tallyline.operators import accounts, activity
+from tallyline.operators import accounts
 from tallyline.settings import DEFAULTS, Settings
 
 
@@ -26,7 +26,7 @@ def hourly_count_forecast(
 ) -> DataFrame:
     """Day-ahead forecasts of each busy asset's hourly count, tried on the last two weeks."""
     ledger = Ledger(spark, data_dir, settings)
-    return forecast.forecast_counts(activity.asset_metrics(ledger.txns, ledger.hours), ledger.hours)
+    return forecast.forecast_counts(ledger.asset_metrics(ledger.hours), ledger.hours)
 
 
 def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

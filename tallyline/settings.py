@@ -22,9 +22,6 @@ WEALTH_TIERS = {
     "100m": 100_000_000,
 }
 
-# The issued assets that track the dollar, by the suffix of their columns.
-DOLLAR_ASSETS = {"usdt": 312769, "usdc": 31566704}
-
 
 @dataclass(frozen=True)
 class Settings:
@@ -35,12 +32,15 @@ class Settings:
         now: No hour that ends later is complete. None follows the wall clock.
         total_supply: All coins in existence.
         rewards_pool, fee_sink: The system addresses, whose balances are read from blocks.
+        usdt_asset_id, usdc_asset_id: The issued assets that track the dollar.
         native_pair: The price feed's name for the native coin.
         candles_since: Where the price feed begins.
         price_cutover: Hours that end before it are priced by the daily list, later ones by candles.
         price_lookback: The greatest age at which a candle still gives a price.
         volume_lookback: The distance between the first and last hour of a trailing window. Both
             count, so the default spans 25 hours; 82800 gives a true day.
+        null_as_zero: Whether an amount column that is null throughout a group adds 0 to its
+            volume. By default it makes the volume null.
         average_band: The least and greatest balance, in coins, that enter the average balance.
         large_payment_coins: A payment above this is large.
         large_outflow_coins: A payment above this that leaves the watchlist is reported.
@@ -55,11 +55,14 @@ class Settings:
     total_supply: int = 10_000_000_000
     rewards_pool: str = "REWARDS_POOL"
     fee_sink: str = "FEE_SINK"
+    usdt_asset_id: int = 312769
+    usdc_asset_id: int = 31566704
     native_pair: str = "coin-usd"
     candles_since: int = 1567296000  # 2019-09-01
     price_cutover: int = 1568764800  # 2019-09-18
     price_lookback: int = 12 * HOUR
     volume_lookback: int = DAY
+    null_as_zero: bool = False
     average_band: tuple[int, int] = (1, 100_000_000)
     large_payment_coins: int = 1_000_000
     large_outflow_coins: int = 15_000_000

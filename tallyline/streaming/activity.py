@@ -34,7 +34,7 @@ def watermarked_metrics(
         counted.withColumn("moment", F.timestamp_seconds("ts"))
         .withWatermark("moment", patience)
         .groupBy("asset_id", F.window("moment", "1 hour"))
-        .agg(F.count("*").alias("count"), activity.volume().alias("volume"))
+        .agg(F.count("*").alias("count"), activity.volume(settings).alias("volume"))
         .withColumn("ts", F.unix_seconds("window.end"))
     )
     return into_store(hourly, store, lambda closed: store.append(tables.ASSET_METRICS, closed))
@@ -65,7 +65,8 @@ def closing_metrics(txns: DataFrame, ledger: Ledger, store: Store) -> DataStream
             .agg(*(F.sum(name).alias(name) for name in ("count", "amount", "close_amount")))
         )
         is_complete = F.col("ts") <= min(closed_until, settings.clock())
-        complete = sums.where(is_complete).withColumn("volume", F.expr("amount + close_amount"))
+        volume = activity.volume_of(F.col("amount"), F.col("close_amount"), settings)
+        complete = sums.where(is_complete).withColumn("volume", volume)
         concurrently(
             store.spark,
             lambda: store.append(tables.ASSET_METRICS, complete),
@@ -108,5 +109,5 @@ def trailing_activity(txns: DataFrame, ledger: Ledger, store: Store) -> DataStre
         store.upsert(tables.TRAILING_ACTIVITY, windows.where(is_due))
         store.cursor.update(reached=reached, complete_until=hours.until)
 
-    hourly_sums = activity.asset_hours(txns.where(F.col("ts") >= settings.start))
+    hourly_sums = activity.asset_hours(txns.where(F.col("ts") >= settings.start), settings)
     return into_store(hourly_sums, store, apply, output_mode="update")

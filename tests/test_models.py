@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tallyline import Ledger
 from tallyline.functions.times import DAY, HOUR, WEEK
 from tallyline.models.forecast import forecast_counts
-from tallyline.operators.activity import asset_metrics
 from tallyline.operators.periods import Periods
 from tallyline.plans import models
 from tallyline.settings import DEFAULTS
@@ -99,7 +98,7 @@ def test_forecast_learns_a_regular_day_and_lets_a_dead_asset_fade(spark):
 def test_forecast_beats_last_week_and_the_training_mean(spark, medium_ledger):
     forecast = models.hourly_count_forecast(spark, medium_ledger).toPandas()
     ledger = Ledger(spark, medium_ledger)
-    counts = asset_metrics(ledger.txns, ledger.hours).toPandas()
+    counts = ledger.asset_metrics(ledger.hours).toPandas()
     training = counts[counts.ts < forecast.ts.min()].groupby("asset_id")["count"].sum()
     assert forecast.groupby("asset_id").size().to_dict() == dict.fromkeys(
         training.index[training >= 100], 336
@@ -120,7 +119,7 @@ def test_forecast_beats_last_week_and_the_training_mean(spark, medium_ledger):
 
 def test_forecast_does_not_see_the_last_day(spark, small_ledger):
     ledger = Ledger(spark, small_ledger)
-    metrics = asset_metrics(ledger.txns, ledger.hours)
+    metrics = ledger.asset_metrics(ledger.hours)
     surge = F.when(F.col("ts") > ledger.hours.until - DAY, 1000).otherwise(F.col("count"))
     plain, surged = (
         forecast_counts(counts, ledger.hours).drop("actual")
@@ -150,6 +149,6 @@ def test_planted_anomalies_are_found_whatever_the_senders_scale(spark, tmp_path)
     scored = models.payment_anomaly_scores(spark, ledger).toPandas()
     assert len(scored) == len(txns) and (scored.score >= 0).all()
     assert set(scored.nlargest(len(planted), "score").tx_index) == planted
-    for_review = set(scored.tx_index[scored.review])
-    assert planted <= for_review and len(for_review - planted) <= 0.005 * len(txns)
+    flagged = set(scored.tx_index[scored.is_unusual])
+    assert planted <= flagged and len(flagged - planted) <= 0.005 * len(txns)
     assert scored.usual_coins[scored.sender_id == 4].median() == pytest.approx(1000, rel=0.2)

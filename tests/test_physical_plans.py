@@ -6,7 +6,6 @@ import pytest
 
 from tallyline import Ledger
 from tallyline.jobs import archive
-from tallyline.operators import activity
 from tallyline.plans import economics, exchanges, holders, payments, prices, quality, valuation
 from tests.support.compare import without_broadcasts
 
@@ -26,7 +25,7 @@ def transaction_scans(plan: str) -> list[str]:
 
 def test_hour_limits_reach_the_scan_and_unused_columns_do_not(spark, small_ledger, plan_of):
     ledger = Ledger(spark, small_ledger)
-    (scan,) = transaction_scans(plan_of(activity.asset_metrics(ledger.txns, ledger.hours)))
+    (scan,) = transaction_scans(plan_of(ledger.asset_metrics(ledger.hours)))
     assert f"LessThan(ts,{ledger.hours.until})" in scan
     assert "txid" not in scan and "sender" not in scan
 
