@@ -44,7 +44,9 @@ def forecast_counts(metrics: DataFrame, hours: Periods) -> DataFrame:
     habitual = F.when(is_training, F.least("actual", burst))
     series = materialize(_with_lagged_inputs(busy).withColumn("habitual", habitual))
 
-    forecast = on_all_cores(series, "asset_id").withColumn("predicted", F.col("level"))
+    # One shuffle by asset serves all the windows below.
+    by_asset = on_all_cores(series.repartition("asset_id"), "asset_id")
+    forecast = by_asset.withColumn("predicted", F.col("level"))
     for season in ("hour_of_day", "day_of_week"):
         slot = Window.partitionBy("asset_id", season)
         without_habit = F.avg("habitual").over(asset) * F.count("habitual").over(slot)

@@ -7,7 +7,7 @@ addresses overwritten in turn from blocks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.money import stored_price
@@ -30,17 +30,18 @@ def latest_balances(legs: DataFrame, accounts: DataFrame, hour_first: bool = Fal
     With ``hour_first`` a later hour outranks a greater index, as when hours are applied one by one.
     Legs are reduced to one row per account before they meet the accounts table.
     """
-    order = F.struct(hour_end("ts"), "tx_index") if hour_first else F.col("tx_index")
-    per_account = (
-        legs.withColumn("order", F.when(F.col("settles"), order))
-        .groupBy("account_id")
-        .agg(*_last_by("order", "step", *_RECORD), F.count("*").alias("legs"))
-    )
+    hour = [hour_end("ts").alias("hour")] if hour_first else []
+    # The long txid stays outside the struct, so that it is read only if the caller uses it.
+    last_leg = F.max("leg").alias("leg"), F.max_by("txid", "leg").alias("txid")
     return (
-        per_account.join(accounts, "account_id")
-        .withColumn("order", F.struct(order, "step"))
+        legs.withColumn("leg", F.struct(*hour, "tx_index", "step", "account_id", "ts", "balance"))
+        .groupBy("account_id")
+        .agg(*last_leg, F.count("*").alias("legs"))
+        .join(accounts, "account_id")
         .groupBy("address")
-        .agg(*_last_by("order", "account_id", *_RECORD), F.sum("legs").alias("legs"))
+        .agg(*last_leg, F.sum("legs").alias("legs"))
+        .select("*", "leg.*")
+        .select("address", "account_id", *_RECORD, "legs")
     )
 
 
@@ -49,10 +50,12 @@ def hourly_balances(legs: DataFrame, accounts: DataFrame) -> DataFrame:
 
     The aggregation starts before the shuffle, so even the busiest account sends one row per hour.
     """
+    # One aggregate per column: unused ones are pruned, and the rest are hashed instead of sorted.
+    last_leg = (F.max_by(column, "tx_index").alias(column) for column in ("step", *_RECORD))
     per_hour = (
         legs.where("settles")
         .groupBy("account_id", hour_end("ts").alias("valid_from"))
-        .agg(*_last_by("tx_index", "step", *_RECORD))
+        .agg(*last_leg)
     )
     return per_hour.join(accounts, "account_id").select("address", "valid_from", "step", *_RECORD)
 
@@ -107,9 +110,10 @@ def balance_history(
     timeline = Window.partitionBy("address").orderBy(
         "valid_from", F.asc_nulls_last("tx_index"), "step"
     )
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     linked = {
         "valid_to": F.lead("valid_from").over(timeline),
-        "tx_index": F.last("tx_index", ignorenulls=True).over(timeline),
+        "tx_index": F.last("tx_index", ignorenulls=True).over(so_far),
     }
     return (
         candidates.withColumns(linked)
@@ -186,8 +190,3 @@ def _system_versions(system: DataFrame) -> DataFrame:
         F.lit(SYSTEM_TXID).alias("txid"),
         "balance",
     )
-
-
-def _last_by(order: str, *columns: str) -> list[Column]:
-    """One aggregate per column rather than one struct, so that unused columns are never read."""
-    return [F.max_by(column, order).alias(column) for column in columns]

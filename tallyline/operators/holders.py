@@ -53,6 +53,7 @@ def concentration(held: DataFrame, periods: Periods) -> DataFrame:
     size, total = F.col("size"), F.first("total")
     in_top_percent = F.greatest(F.lit(0), F.least(F.ceil(holders / 100) - above, tied))
     # A holder is needed for the majority if those ranked above have no more than half.
+    # ``total_above`` is mostly null, which spares those rows the decimal arithmetic.
     shortfall = -2 * F.col("total_above") + F.col("total")
     needed = above + F.least(whole_quotient(shortfall, 2 * F.col("balance")) + 1, tied)
     majority = F.max(F.when(shortfall >= 0, needed))
@@ -81,10 +82,10 @@ def tier_transitions(history: DataFrame, hours: Periods) -> DataFrame:
     A version is a transition in its first month and a stay in its own tier in every later one.
     """
     months = hours.months()
-    is_opening = F.col("is_opening")
-    at_month_ends = by_month(
-        history.withColumn("is_opening", F.col("valid_from") == hours.since)
-    ).withColumn("valid_from", F.when(is_opening, months.since).otherwise(F.col("valid_from")))
+    marked = history.withColumn("is_opening", F.col("valid_from") == hours.since)
+    # The opening balances stand in for the month before the first.
+    valid_from = F.when(F.col("is_opening"), months.since).otherwise(F.col("valid_from"))
+    at_month_ends = by_month(marked).withColumn("valid_from", valid_from)
     before = F.lag("balance").over(Window.partitionBy("address").orderBy("valid_from"))
     changes = at_month_ends.where("valid_to IS DISTINCT FROM valid_from").withColumns(
         {

@@ -125,7 +125,7 @@ def _final_shares(receipts: DataFrame, treasury: DataFrame, tolerance: float) ->
         return rows.repartitionById(slices, "slice").groupBy("slice")
 
     loop = LoopState()
-    state = _parties(sliced, treasury)
+    state = materialize(_parties(sliced, treasury))
     for _ in range(slices):
         scanned = by_slice(sliced).cogroup(by_slice(state)).applyInPandas(scan, state.schema)
         state, change = loop.advance(_carry(scanned), F.zeroifnull(F.max("change")))
@@ -144,7 +144,7 @@ def _parties(sliced: DataFrame, treasury: DataFrame) -> DataFrame:
     total = F.lit(_TOTAL_DILUTION)
     diluted = F.least(F.sum(F.coalesce(-F.log1p(-F.col("weight")), total)), total)
     return (
-        sliced.selectExpr("slice AS slice", both_ends)
+        sliced.selectExpr("slice", both_ends)
         .groupBy("account_id", "slice")
         .agg(diluted.alias("diluted"))
         .join(treasury.withColumn("listed", F.lit(1.0)), "account_id", "left")
@@ -165,8 +165,11 @@ def _carry(scanned: DataFrame) -> DataFrame:
     gained = F.greatest(F.col("closing") - F.col("kept") * F.col("opening"), F.lit(0.0))
     at_source = F.when(F.col("is_treasury"), 1.0)
     opening = at_source.otherwise(F.lag("closing", default=0.0).over(_timeline()))
-    return scanned.withColumn("closing", at_source.otherwise(_diluted_sum(gained))).withColumns(
-        {"opening": opening, "change": F.abs(opening - F.col("opening"))}
+    # One shuffle by account serves all three windows.
+    return (
+        scanned.repartition("account_id")
+        .withColumn("closing", at_source.otherwise(_diluted_sum(gained)))
+        .withColumns({"opening": opening, "change": F.abs(opening - F.col("opening"))})
     )
 
 

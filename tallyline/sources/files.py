@@ -39,13 +39,15 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read CSV as the input table ``name``. The header must list the table's columns in order.
 
-    An unreadable row fails the job, except in the price list: its rows are validated one by one
-    later, so an unreadable value there just becomes null. CSV cannot tell blank text from null;
-    it is blank where the column is required.
+    An unreadable row fails the job, except in the price list, where it only loses its price and is
+    set aside later. CSV cannot tell blank text from null; it is blank where a value is required.
     """
-    mode = "PERMISSIVE" if name == "daily_prices" else "FAILFAST"
-    reader = spark.read.schema(SCHEMAS[name]).options(**CSV_DIALECT)
-    rows = reader.csv(path, mode=mode, enforceSchema=False)
+    reader = spark.read.options(**CSV_DIALECT, enforceSchema=False, columnPruning=False)
+    if name == "daily_prices":
+        schema = f"{SCHEMAS[name]}, damage string"
+        rows = reader.csv(path, schema, columnNameOfCorruptRecord="damage")
+        return rows.selectExpr("day_text", "IF(damage IS NULL, price, NULL) AS price")
+    rows = reader.csv(path, SCHEMAS[name], mode="FAILFAST")
     return rows.fillna("", [column for column in rows.columns if column in _REQUIRED_TEXT])
 
 

@@ -17,9 +17,9 @@ from tests.support.ledgers import frame, genesis_row, moment, page, payment
 
 def test_seed_lists_survive_csv_unchanged(spark, tmp_path, store):
     # Made-up owners with everything that CSV readers tend to mangle.
-    owners = ['Fundação "Reserva", Inc. ', " two\nlines", "back\\slash\\", "#1", "null", " "]
+    owners = ['Fundação "Reserva", Inc. ', " a\nb\r\nc", "back\\slash\\", "#1", "null", " "]
     excluded = [(f" A{number}", owner, None) for number, owner in enumerate(owners)]
-    genesis = [genesis_row("A", 10**24 - 1, "0.0001")]
+    genesis = [genesis_row("", 0), genesis_row("A", 10**24 - 1, "0.0001")]
     exchanges = [("X", None, "a"), ("X", "", "a"), ("X", "b", None), ("X", "b", "c"), ("x", "", "")]
     given = {
         "genesis_balances": genesis,
@@ -39,12 +39,12 @@ def test_seed_lists_survive_csv_unchanged(spark, tmp_path, store):
 
 def test_bad_price_entries_are_set_aside(spark, tmp_path, store):
     lines = ["6/5/2019,0.5", "06/05/2019,0.50", "6/6/2019,1", "6/6/2019,2"]
-    lines += ["9/31/2019,1", "6/7/2019,?"]
+    lines += ["9/31/2019,1", "6/7/2019,?", "6/8/2019,0,5"]
     (tmp_path / "daily_prices.csv").write_text("\n".join(["day_text,price", *lines]))
     loaders.load_daily_prices(Ledger(spark, str(tmp_path)).price_list, store)
     assert numbers(store.read(tables.DAILY_PRICES)) == [(date(2019, 6, 5), 0.5)]
     reasons = [reason for (reason,) in rows(store.read(tables.REJECTED_PRICES), "reason")]
-    assert reasons == ["bad_date", "conflicting_prices", "conflicting_prices", "no_price"]
+    assert reasons == ["bad_date"] + ["conflicting_prices"] * 2 + ["no_price"] * 2
 
 
 def test_price_loader_takes_only_new_pages_and_sets_bad_ones_aside(spark, store):
