@@ -12,7 +12,7 @@ from tallyline.operators import activity, balances, economics
 from tallyline.operators.intervals import totals_in_force
 from tallyline.operators.payments import account_legs, accounts_named_in, payments
 from tallyline.operators.periods import Periods, completed_hours
-from tallyline.scratch import temporary_tables
+from tallyline.scratch import materialize, temporary_tables
 from tallyline.session import concurrently
 from tallyline.settings import NATIVE_ASSET_ID
 from tallyline.sinks import tables
@@ -123,7 +123,8 @@ def _advance_balances(ledger: Ledger, store: Store, hours: Periods, prices: Data
     if store.exists(tables.BALANCE_TOTALS):
         accounts = accounts_named_in(paid, ledger.accounts)
         repriced = ledger.spark.tvf.explode(F.lit([settings.rewards_pool, settings.fee_sink]))
-        opening = store.read(tables.BALANCES, keys=accounts.select("address").union(repriced))
+        changing = accounts.select("address").union(repriced)
+        opening = materialize(store.read(tables.BALANCES, keys=changing))
         carried = store.read(tables.BALANCE_TOTALS).where(F.col("ts") == hours.since)
         write_balances = store.upsert
     else:

@@ -162,18 +162,19 @@ def _ordered_pairs(edges: DataFrame) -> DataFrame:
 
 
 def _routes(edges: DataFrame) -> DataFrame:
-    """Extend each edge back through nodes that have a single way in.
+    """Extend each edge back through nodes that are fed by a single source.
 
-    The edge can be used exactly if the ``entry`` of that chain is reached before ``entry_index``.
-    Money passed along a line of fresh accounts is thus followed at once rather than hop by hop.
+    An edge that leaves such a node after its last incoming one can be used exactly if that one can,
+    and so exactly if the ``entry`` of the whole chain is reached before ``entry_index``. Money that
+    is passed along a line of fresh accounts is thus followed at once rather than hop by hop.
     """
-    only_ways_in = materialize(
+    last_ways_in = materialize(
         edges.groupBy("target")
-        .agg(F.min("tx_index").alias("tx_index"), F.count("*").alias("ways_in"))
-        .where("ways_in = 1")
+        .agg(F.max("tx_index").alias("tx_index"), F.expr("min(source) = max(source) AS is_single"))
+        .where("is_single")
         .selectExpr("target AS source", "struct(tx_index, target) AS way_in")
     )
-    links = lookup(edges, only_ways_in, "source", "left").selectExpr(
+    links = lookup(edges, last_ways_in, "source", "left").selectExpr(
         "struct(tx_index, target) AS node",
         "IF(way_in.tx_index < tx_index, way_in, NULL) AS next",
         "struct(source AS entry, tx_index AS entry_index) AS last",

@@ -29,7 +29,11 @@ def test_a_closing_made_before_its_sender_was_listed_never_counts(spark, tmp_pat
 def test_earliest_arrivals_on_a_dense_graph_with_a_very_long_tail(spark):
     rng = random.Random(5)
     pairs = [(rng.randrange(80), rng.randrange(80)) for _ in range(700)]
-    pairs += [(5, 1000), *((node, node + 1) for node in range(1000, 3000))]
+    pairs += [(5, 1000)]
+    for node in range(1000, 3000):
+        pairs += [(node, node + 1)] * rng.randint(1, 2)
+    # A line whose links repeat in any order, some of them before the line is reached.
+    pairs += rng.sample([(5, 100), *((node, node + 1) for node in range(100, 105))] * 5, 30)
     edges = [(source, target, index, -index) for index, (source, target) in enumerate(pairs)]
 
     expected = {seed: (seed, None, None, None, seed, 0) for seed in (0, 1, 999)}
