@@ -25,6 +25,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.getFileStatus(self._path).isFile()
+
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()

@@ -60,6 +60,10 @@ def read_stream(
     spark: SparkSession, path: str, name: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a folder in which Parquet files of the input table ``name`` keep landing."""
+    if SharedPath(spark, path).is_file():
+        # Spark streams a single file only if it is given as a pattern.
+        folder, slash, file_name = path.rpartition("/")
+        path = f"{folder}{slash}{{{file_name}}}"
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)

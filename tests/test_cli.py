@@ -4,9 +4,10 @@ import json
 
 from tallyline import Settings
 from tallyline.cli import main
+from tallyline.plans.streams_sql import BALANCES_WITH_LEG_COUNTS
 from tallyline.sinks import tables
-from tests.support.compare import numbers, rows
-from tests.support.ledgers import land, payment
+from tests.support.compare import assert_same, numbers, rows, run_sql
+from tests.support.ledgers import land, page, payment
 from tests.support.worked_example import ECONOMICS, START, A, B, write_worked_example
 
 
@@ -25,10 +26,18 @@ def test_load_candles_index_restate_and_export(spark, tmp_path, store):
     assert rows(spark.read.parquet(exported), "ts", "count")[0] == (START + 3600, 3)
 
 
-def test_stream_once(spark, tmp_path, store):
+def test_stream_takes_a_limited_number_of_files_per_batch(spark, tmp_path, store):
     example = write_worked_example(tmp_path / "input")
-    main(["stream", "candles", "--input", example, "--output", store.root, "--once"])
-    assert store.read(tables.CANDLES).count() == 3
+    land(example, "candle_pages", [page(2, {START: 0.1})])
+    common = ["--input", example, "--output", store.root]
+    main(["stream", "candles", *common, "--once", "--max-files", "1"])
+    assert store.read(tables.CANDLES).count() == 4
+    assert store.cursor["batch_id"] == 1
+
+
+def test_stream_accepts_a_table_that_is_one_file(spark, small_ledger, store):
+    main(["stream", "balances", "--input", small_ledger, "--output", store.root, "--once"])
+    assert_same(store.read(tables.LATEST_BALANCES), run_sql(small_ledger, BALANCES_WITH_LEG_COUNTS))
 
 
 def test_query_with_a_settings_file(spark, tmp_path, capsys):
