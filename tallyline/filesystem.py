@@ -22,6 +22,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self._location}/{name}")
 
+    def uri(self) -> str:
+        """The absolute location with its scheme, for where no default file system applies."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -44,14 +48,22 @@ class SharedPath:
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> None:
-        """Create this file so that it appears whole or not at all. It must not exist yet."""
-        draft = SharedPath(self._spark, f"{self._location}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft._path, False)
+    def create(self, content: bytes) -> None:
+        """Write this file, which must not exist yet."""
+        stream = self._files.create(self._path, False)
         try:
-            stream.write(bytearray(text, "utf-8"))
+            stream.write(bytearray(content))
         finally:
             stream.close()
+
+    def publish_text(self, text: str) -> None:
+        """Create this file so that it appears whole or not at all. It must not exist yet.
+
+        A second writer is detected for certain only where a rename refuses to overwrite, as on
+        HDFS. On an object store, two that publish at the same moment can both succeed.
+        """
+        draft = SharedPath(self._spark, f"{self._location}.{uuid.uuid4().hex}.draft")
+        draft.create(text.encode("utf-8"))
         if self.exists() or not self._files.rename(draft._path, self._path):
             raise FileExistsError(f"{self._location} was created by another writer")
 
@@ -64,3 +76,7 @@ class OwnFolder(SharedPath):
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder, which must exist by now, removed when the application ends."""
+        self._files.deleteOnExit(self._path)

@@ -53,7 +53,7 @@ class HotKeys:
         key_hash = F.xxhash64(*(F.col(c).try_cast(rows.schema[c].dataType) for c in columns))
         counts = rows.groupBy(key_hash.alias("hash")).count()
         total = counts.select(F.sum("count")).scalar()
-        pieces = F.ceil(F.col("count") / total * 2 * _shuffle_partitions(rows))
+        pieces = F.ceil(F.col("count") / total * 2 * shuffle_partitions(rows))
         hot = dict(counts.select("hash", pieces.alias("pieces")).where("pieces > 1").collect())
         return cls(key_hash, sorted(hot), max(hot.values(), default=1))
 
@@ -129,7 +129,7 @@ class RepeatedLookup:
         if self._placed is None:
             self._hot = HotKeys.count(self._rows, [self._on])
             scattered = self._hot.scatter(self._rows, self._spread_by)
-            placed = scattered.repartition(_shuffle_partitions(table), *keys)
+            placed = scattered.repartition(shuffle_partitions(table), *keys)
             self._placed = placed.sortWithinPartitions(*keys).persist()
         return self._placed.join(self._hot.replicate(table), keys).drop("_salt")
 
@@ -142,7 +142,7 @@ def semi_join(table: DataFrame, keys: DataFrame) -> DataFrame:
 
 def with_segment(rows: DataFrame, order: str) -> DataFrame:
     """Add ``segment``, which rises with the numeric column ``order`` and splits rows evenly."""
-    segments = min(2 * _shuffle_partitions(rows), MAX_SEGMENTS)
+    segments = min(2 * shuffle_partitions(rows), MAX_SEGMENTS)
     probabilities = [step / segments for step in range(1, segments)]
     cuts = sorted(set(rows.approxQuantile(order, probabilities, 0.25 / segments))) or [0.0]
     splits = [-math.inf, *cuts, math.inf]
@@ -189,9 +189,10 @@ def with_preceding(
     )
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -1,15 +1,17 @@
 """Intermediate tables, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
 A written table cuts lineage, survives the loss of any executor, and has a true size on which
-Spark and ``operators.skew`` can base their choice of join.
+Spark and ``operators.skew`` can base their choice of join. Those that are not removed sooner go
+when the application ends.
 """
 
 from __future__ import annotations
 
 import atexit
+import gc
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -52,6 +54,20 @@ def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame,
     return LoopState().advance(rows, measure)
 
 
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of a heavy ``step``, and give back the disk space that it took to get it.
+
+    The step's own intermediate tables are removed. Spark deletes shuffle files only once their
+    plan has been garbage collected, which by itself can take half an hour, so that is prompted.
+    """
+    folder = _table_folder(spark)
+    with temporary_tables():
+        stored = _write_and_read(step(), folder, compression="zstd")
+    gc.collect()
+    spark._jvm.System.gc()
+    return stored
+
+
 class LoopState:
     """The table that an iterative computation rewrites. Only its newest version is kept."""
 
@@ -78,8 +94,11 @@ def _table_folder(spark: SparkSession) -> OwnFolder:
     return folder
 
 
-def _write_and_read(rows: DataFrame, folder: OwnFolder) -> DataFrame:
-    rows.write.parquet(str(folder))
+def _write_and_read(
+    rows: DataFrame, folder: OwnFolder, compression: str | None = None
+) -> DataFrame:
+    rows.write.parquet(str(folder), compression=compression)
+    folder.remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
 
 
