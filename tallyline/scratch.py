@@ -8,7 +8,6 @@ when the application ends.
 from __future__ import annotations
 
 import atexit
-import gc
 import shutil
 import tempfile
 from collections.abc import Callable, Iterator
@@ -20,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyline.filesystem import OwnFolder
 
+_PROMPT_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _temporary_folders: ContextVar[list[OwnFolder]] = ContextVar("temporary_folders")
 
 
@@ -57,15 +58,17 @@ def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame,
 def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
     """Store the result of a heavy ``step``, and give back the disk space that it took to get it.
 
-    The step's own intermediate tables are removed. Spark deletes shuffle files only once their
-    plan has been garbage collected, which by itself can take half an hour, so that is prompted.
+    The step's own intermediate tables are removed, and Spark deletes each of its shuffles as soon
+    as that has been used, rather than at some later garbage collection. Queries that run at the
+    same time have theirs deleted as promptly, which changes no result.
     """
-    folder = _table_folder(spark)
-    with temporary_tables():
-        stored = _write_and_read(step(), folder, compression="zstd")
-    gc.collect()
-    spark._jvm.System.gc()
-    return stored
+    folder, usual = _table_folder(spark), spark.conf.get(_PROMPT_SHUFFLE_CLEANUP)
+    spark.conf.set(_PROMPT_SHUFFLE_CLEANUP, True)
+    try:
+        with temporary_tables():
+            return _write_and_read(step(), folder, compression="zstd")
+    finally:
+        spark.conf.set(_PROMPT_SHUFFLE_CLEANUP, usual)
 
 
 class LoopState:
