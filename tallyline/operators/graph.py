@@ -6,28 +6,44 @@ each join goes through ``lookup``, so a hub with a third of all edges does not b
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.skew import RepeatedLookup, fits_broadcast, lookup
+from tallyline.operators.skew import (
+    RepeatedLookup,
+    fits_broadcast,
+    in_few_tasks,
+    lookup,
+    semi_join,
+    with_preceding,
+)
 from tallyline.scratch import LoopState, materialize, materialize_measuring
 
 # A jump through a broadcast table needs no shuffle, so several are made between writes.
 _BROADCAST_JUMPS = 5
 
+# A search that is still spreading after this many steps looks for long chains to leap along.
+STEPS_PER_LEAP = 8
 
-def follow_links(links: DataFrame) -> DataFrame:
+# When a seed is reached: before every index.
+_OUTSET = -(2**63)
+
+
+def follow_links(links: DataFrame, at_most: int | None = None) -> DataFrame:
     """Follow chains to their ends, in a number of steps logarithmic in the longest.
 
     ``links`` has a unique ``node``, the node that comes ``next`` (null at a chain's end), and any
     value ``last``. There must be no cycle. The result gives each node the ``last`` of its chain's
     final node, and in ``hops`` the number of nodes from itself to there. Other columns are kept.
+    A row is not written again once it has reached its end. ``at_most`` bounds their number.
     """
-    loop, unfinished = LoopState(), F.count("next")
-    state, remaining = loop.advance(links.withColumn("hops", F.lit(1)), unfinished)
+    started = in_few_tasks(links.withColumn("hops", F.lit(1)), at_most)
+    counts = F.array(F.count("*"), F.count("next"))
+    state, (size, remaining) = materialize_measuring(started, counts)
+    finished = state.where("next IS NULL")
     while remaining:
-        ahead = state.selectExpr("node AS next", "struct(next, last, hops) AS to")
         moving = state.where("next IS NOT NULL")
+        ahead = finished.unionByName(moving).selectExpr("node next", "struct(next, last, hops) to")
         for _ in range(_BROADCAST_JUMPS if fits_broadcast(ahead) else 1):
             jump = {
                 "next": F.col("to.next"),
@@ -36,17 +52,19 @@ def follow_links(links: DataFrame) -> DataFrame:
             }
             joined = lookup(moving, ahead, "next", "left", spread_by="node")
             moving = joined.withColumns(jump).drop("to")
-        state, remaining = loop.advance(state.where("next IS NULL").unionByName(moving), unfinished)
-    return state.drop("next")
+        state, remaining = materialize_measuring(in_few_tasks(moving, 2 * size), F.count("next"))
+        finished = finished.unionByName(state.where("next IS NULL"))
+    return finished.drop("next")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, at_most: int | None = None) -> DataFrame:
     """Give each ``node`` of the undirected edges ``(a, b)`` the least node of its ``component``.
 
     Every node is merged into its least neighbour, and the edges between the merged groups form the
     next, smaller graph. The number of nodes at least halves with every two repetitions.
+    ``at_most`` bounds the number of edges.
     """
-    pairs = materialize(_ordered_pairs(edges))
+    pairs, size = _ordered_pairs(edges, at_most)
     components = None
     while True:
         hooks = (
@@ -54,7 +72,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .groupBy("node")
             .agg(F.min("next").alias("next"))
         )
-        roots = follow_links(hooks.withColumn("last", F.col("node")))
+        roots = follow_links(hooks.withColumn("last", F.col("node")), 2 * size)
         if components is None:
             components = roots.selectExpr("node", "last AS component")
         else:
@@ -66,15 +84,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for end, other, name in (("low", "high", "a"), ("high", "low", "b")):
             root = roots.selectExpr(f"node AS {end}", f"last AS {name}")
             between = lookup(between, root, end, spread_by=other, keys_from=pairs)
-        pairs, remaining = materialize_measuring(_ordered_pairs(between), F.count("*"))
-        if not remaining:
+        pairs, size = _ordered_pairs(between, size)
+        if not size:
             return components
 
 
 def earliest_arrivals(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Spread from seeds along edges in ledger order; only a node's first arrival counts.
 
-    An edge is used only if its source was reached at a smaller index.
+    An edge is used only if its source was reached at a smaller index. Each step follows the edges
+    of the nodes that have just been reached, or reached sooner, and writes only the arrivals that
+    it improves. Every few steps, edges that can no longer win are dropped and chains are leapt.
 
     Args:
         edges: ``source``, ``target``, ``tx_index`` and ``ts``.
@@ -84,36 +104,25 @@ def earliest_arrivals(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         ``node``, ``root`` and ``depth`` of seeds and reached nodes, the latter with the
         ``tx_index``, ``ts`` and ``parent`` of their arrival.
     """
-    useful = lookup(
-        edges.where("source <> target"), seeds.selectExpr("node AS target"), "target", "left_anti"
-    )
-    routes = _routes(materialize(useful.select("source", "target", "tx_index", "ts")))
+    edges = edges.where("source <> target")
+    edges = materialize(edges.selectExpr("target AS node", "tx_index", "ts", "source AS parent"))
+    seeds = materialize(seeds)
+    outset = seeds.select("node", F.lit(_OUTSET).alias("tx_index"))
+    arrivals = frontier = edges.limit(0).unionByName(outset, allowMissingColumns=True)
+    while True:
+        with RepeatedLookup(edges, "parent", spread_by="tx_index") as edges_from:
+            for _ in range(STEPS_PER_LEAP):
+                offers = edges_from.join(_as_entries(frontier)).where("entered < tx_index")
+                frontier, size = _improvements(offers.drop("entered"), arrivals)
+                if not size:
+                    return _with_origins(_earliest(arrivals), seeds)
+                arrivals = arrivals.unionByName(frontier)
 
-    # Arrivals sort by index, a seed's null first. An edge that is offered again beats its stored
-    # self, because its source has been reached sooner and now passes on another root and depth.
-    arrival = F.struct("tx_index", "is_stored", "ts", "parent", "root", "depth")
-    loop = LoopState()
-    reached = frontier = seeds.selectExpr("node", "bigint(NULL) AS tx_index", "root", "depth")
-    changed = True
-    with RepeatedLookup(routes, "entry", spread_by="tx_index") as routes_from:
-        while changed:
-            entries = frontier.selectExpr("node AS entry", "tx_index AS entered", "root", "depth")
-            offers = (
-                routes_from.join(entries)
-                .where("entered IS NULL OR entered < entry_index")
-                .withColumnsRenamed({"target": "node", "source": "parent"})
-                .withColumns({"depth": F.col("depth") + F.col("hops"), "is_stored": F.lit(False)})
-            )
-            earliest = (
-                reached.withColumn("is_stored", F.lit(True))
-                .unionByName(offers, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(F.min(arrival).alias("arrival"))
-                .select("node", "arrival.*")
-            )
-            reached, changed = loop.advance(earliest, F.count_if(~F.col("is_stored")))
-            frontier = reached.where("NOT is_stored")
-    return reached.drop("is_stored")
+        arrivals = materialize(_earliest(arrivals))
+        edges = materialize(_sooner_than(edges, arrivals).distinct())
+        leapt, _ = _improvements(_usable_along_chains(edges, arrivals), arrivals)
+        arrivals = arrivals.unionByName(leapt)
+        frontier = materialize(_earliest(frontier.unionByName(leapt)))
 
 
 def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
@@ -157,28 +166,67 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
     return scores
 
 
-def _ordered_pairs(edges: DataFrame) -> DataFrame:
-    return edges.where("a <> b").selectExpr("least(a, b) low", "greatest(a, b) high").distinct()
+def _ordered_pairs(edges: DataFrame, at_most: int | None) -> tuple[DataFrame, int]:
+    pairs = edges.where("a <> b").selectExpr("least(a, b) low", "greatest(a, b) high").distinct()
+    return materialize_measuring(in_few_tasks(pairs, at_most), F.count("*"))
+
+
+def _as_entries(arrivals: DataFrame) -> DataFrame:
+    return arrivals.selectExpr("node AS parent", "tx_index AS entered")
+
 
+def _earliest(arrivals: DataFrame, *also: Column) -> DataFrame:
+    first = (F.min_by(name, "tx_index").alias(name) for name in ("tx_index", "ts", "parent"))
+    return arrivals.groupBy("node").agg(*first, *also)
 
-def _routes(edges: DataFrame) -> DataFrame:
-    """Extend each edge back through nodes that are fed by a single source.
 
-    An edge that leaves such a node after its last incoming one can be used exactly if that one can,
-    and so exactly if the ``entry`` of the whole chain is reached before ``entry_index``. Money that
-    is passed along a line of fresh accounts is thus followed at once rather than hop by hop.
+def _sooner_than(edges: DataFrame, arrivals: DataFrame) -> DataFrame:
+    known = lookup(edges, arrivals.selectExpr("node", "tx_index AS known"), "node", "left")
+    return known.where("known IS NULL OR tx_index < known").drop("known")
+
+
+def _improvements(offers: DataFrame, arrivals: DataFrame) -> tuple[DataFrame, int]:
+    """Store each node's best offer if it beats all its ``arrivals``, and count those."""
+    if not fits_broadcast(arrivals):
+        offers = materialize(_earliest(offers))
+        arrivals = semi_join(arrivals, offers.select("node"))
+    known = arrivals.selectExpr("node", "tx_index AS known")
+    both = offers.unionByName(known, allowMissingColumns=True)
+    best = _earliest(both, F.min("known").alias("known"))
+    improved = best.where("known IS NULL OR tx_index < known").drop("known")
+    return materialize_measuring(improved, F.count("*"))
+
+
+def _usable_along_chains(edges: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The edges that follow, however remotely, on one whose source has been reached in time.
+
+    An edge can be used if the last edge into its source before it can. These links are followed by
+    pointer jumping, after setting aside the edges that have no way in at all.
     """
-    last_ways_in = materialize(
-        edges.groupBy("target")
-        .agg(F.max("tx_index").alias("tx_index"), F.expr("min(source) = max(source) AS is_single"))
-        .where("is_single")
-        .selectExpr("target AS source", "struct(tx_index, target) AS way_in")
-    )
-    links = lookup(edges, last_ways_in, "source", "left").selectExpr(
-        "struct(tx_index, target) AS node",
-        "IF(way_in.tx_index < tx_index, way_in, NULL) AS next",
-        "struct(source AS entry, tx_index AS entry_index) AS last",
-        "source",
+    entered = lookup(edges, _as_entries(arrivals), "parent", "left")
+    marked = entered.withColumn("last", F.expr("coalesce(entered < tx_index, false)"))
+    fed = _with_way_in(materialize(marked)).where("last OR way_in IS NOT NULL")
+    links = _with_way_in(materialize(fed.drop("way_in"))).selectExpr(
+        "struct(tx_index, node) AS node",
+        "IF(last OR way_in IS NULL, NULL, struct(way_in AS tx_index, parent AS node)) AS next",
+        "last",
         "ts",
+        "parent",
+    )
+    return follow_links(links).where("last").select("node.*", "ts", "parent")
+
+
+def _with_way_in(edges: DataFrame) -> DataFrame:
+    """Add the index of the last edge that entered each edge's source before it."""
+    both_ends = edges.selectExpr("*", "stack(2, node, tx_index, parent, NULL) AS (at, entering)")
+    linked = with_preceding(both_ends, "way_in", "entering", "tx_index", by=["at"])
+    return linked.where("entering IS NULL").drop("at", "entering")
+
+
+def _with_origins(arrivals: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Trace each node back through its parents to a seed."""
+    origins = seeds.selectExpr("node", "struct(root, depth) AS last")
+    links = arrivals.where("parent IS NOT NULL").unionByName(origins, allowMissingColumns=True)
+    return follow_links(links.withColumn("next", F.col("parent"))).selectExpr(
+        "node", "tx_index", "ts", "parent", "last.root", "last.depth + hops - 1 AS depth"
     )
-    return follow_links(links).select("last.*", "hops", "source", "node.*", "ts")

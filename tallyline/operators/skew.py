@@ -20,6 +20,9 @@ MAX_SEGMENTS = 8192
 # By default Spark reads files in pieces of at least this size.
 _MIN_SPLIT_BYTES = 4 * 2**20
 
+# With fewer narrow rows than this, starting a task and its file costs more than its work.
+_MIN_TASK_ROWS = 100_000
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -35,6 +38,16 @@ def on_all_cores(rows: DataFrame, spread_by: str) -> DataFrame:
     return rows.repartition(cores, spread_by)
 
 
+def in_few_tasks(rows: DataFrame, at_most: float | None) -> DataFrame:
+    """Run the last stage in no more tasks than are worth starting for ``at_most`` rows, if known.
+
+    The small tables of a loop would otherwise be written as one file per shuffle partition.
+    """
+    if at_most is None or at_most > _MIN_TASK_ROWS * shuffle_partitions(rows):
+        return rows
+    return rows.coalesce(max(1, math.ceil(at_most / _MIN_TASK_ROWS)))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that would each fill more than half of an average shuffle partition.

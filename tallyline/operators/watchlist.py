@@ -12,14 +12,15 @@ from tallyline.operators.graph import earliest_arrivals
 from tallyline.operators.intervals import totals_in_force
 from tallyline.operators.payments import (
     accounts_for,
+    by_known_account,
     closings,
     listed_accounts,
     payments,
     with_addresses,
 )
 from tallyline.operators.periods import Periods
-from tallyline.operators.skew import lookup
-from tallyline.scratch import materialize
+from tallyline.operators.skew import lookup, semi_join
+from tallyline.scratch import materialize_measuring
 from tallyline.settings import Settings
 
 # The owner of addresses that joined the watchlist through a closing.
@@ -40,13 +41,8 @@ def initial(excluded: DataFrame) -> DataFrame:
 
 def additions(watched: DataFrame, txns: DataFrame, accounts: DataFrame) -> DataFrame:
     """The addresses that join the list because a sender already on it closes into them."""
-    edges = with_addresses(closings(txns), accounts, ("sender", "close")).selectExpr(
-        "sender AS source", "close AS target", "tx_index", "ts"
-    )
-    reached = earliest_arrivals(edges, watched.selectExpr("address AS node", "root", "depth"))
-    return reached.where("tx_index IS NOT NULL").selectExpr(
-        "node AS address", "tx_index AS listed_index", "ts AS listed_ts", "parent", "root", "depth"
-    )
+    edges = closings(txns).selectExpr("tx_index", "ts", "sender_id", "close_id AS target_id")
+    return _reached(edges, accounts, watched)
 
 
 def expand(excluded: DataFrame, txns: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -121,13 +117,8 @@ def payment_reach(
 ) -> DataFrame:
     """Every address that treasury coins could have reached, by its earliest route.
 
-    Routes end at exchanges, where coins mix with those of all other customers. The search reads
-    most of the ledger many times, so it knows each address by a number: its least account id.
+    Routes end at exchanges, where coins mix with those of all other customers.
     """
-    node = F.min("account_id").over(Window.partitionBy("address"))
-    numbered = materialize(accounts.withColumn("node", node))
-    names = numbered.where("node = account_id").select("node", "address")
-
     exchange_addresses = exchanges.select("address").distinct()
     stops = listed_accounts(accounts, exchange_addresses).selectExpr("account_id AS sender_id")
     funded = "array(IF(amount > 0, receiver_id, NULL), IF(close_amount > 0, close_id, NULL))"
@@ -136,20 +127,10 @@ def payment_reach(
         .selectExpr("tx_index", "ts", "sender_id", f"explode(array_distinct({funded})) target_id")
         .where("target_id IS NOT NULL")
     )
-    numbers = numbered.selectExpr("account_id", "node AS address")
-    edges = with_addresses(onward, numbers, ("sender", "target"))
-    seeds = names.join(excluded, "address").selectExpr("node", "node AS root", "0 AS depth")
-
-    arrivals = earliest_arrivals(edges.withColumnRenamed("sender", "source"), seeds)
-    reached = (
-        lookup(arrivals, names.toDF("parent", "parent_address"), "parent")
-        .join(names, "node")
-        .select("address", "tx_index", "ts", "parent_address", "depth")
-    )
+    seeds = initial(excluded)
     return (
-        initial(excluded)
+        seeds.unionByName(_reached(onward, accounts, seeds))
         .drop("root")
-        .union(reached)
         .toDF("address", "reached_index", "reached_ts", "parent", "hops")
         .join(exchange_addresses.withColumn("is_exchange", F.lit(True)), "address", "left")
         .fillna(False, ["is_exchange"])
@@ -184,6 +165,38 @@ def tracked_supply(
     )
 
 
+def _reached(edges: DataFrame, accounts: DataFrame, watched: DataFrame) -> DataFrame:
+    """The further addresses that edges from ``sender_id`` to ``target_id`` lead to from a list.
+
+    The search runs on account ids, and only those that it reaches are turned into addresses.
+    """
+    edges = by_known_account(edges, accounts, "target_id")
+    aliases, any_aliases = materialize_measuring(_aliases(accounts), F.count("*"))
+    for end in ("sender_id", "target_id") if any_aliases else ():
+        renamed = lookup(edges, aliases.toDF(end, "least_id"), end, "left")
+        edges = renamed.withColumn(end, F.coalesce("least_id", end)).drop("least_id")
+    seeds = (
+        accounts.join(watched, "address")
+        .groupBy("address", "root", "depth")
+        .agg(F.min("account_id").alias("node"))
+    )
+    ends = {"sender_id": "source", "target_id": "target"}
+    arrivals = earliest_arrivals(edges.withColumnsRenamed(ends), seeds)
+    names = semi_join(accounts.selectExpr("account_id AS node", "address"), arrivals.select("node"))
+    return (
+        lookup(arrivals, names.toDF("parent", "parent_address"), "parent")
+        .join(names, "node")
+        .select("address", "tx_index", "ts", "parent_address", "root", "depth")
+        .toDF("address", "listed_index", "listed_ts", "parent", "root", "depth")
+    )
+
+
+def _aliases(accounts: DataFrame) -> DataFrame:
+    """Each account that shares its address with another, and the least id of that address."""
+    least_id = F.min("account_id").over(Window.partitionBy(F.unhex(F.md5("address"))))
+    return accounts.select("account_id", least_id.alias("least_id")).where("least_id < account_id")
+
+
 def _alerts(paid: DataFrame, kind: str, sender: str, address: str, amount: str) -> DataFrame:
     return paid.select(
         "tx_index",
