@@ -6,7 +6,7 @@ If two sets must share ``overlap`` shingles, the first ``m`` of those lie within
 cost, and a pair uses that of its larger document.
 
 Equal texts enter the join once. To group near copies without listing all their pairs, documents
-are first compared only with the head of each posting list. The exhaustive join then covers just
+are first compared only with a few heads of each posting list. The exhaustive join then covers just
 the pairs that are still in different groups, so no link that would change a group is missed.
 """
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from tallyline.llm.documents import pick, text_digest, texts
 from tallyline.llm.kernels.prefixes import MAX_MATCHES
 from tallyline.llm.shingle_sets import ordered_sets
 from tallyline.operators.graph import connected_components
-from tallyline.operators.skew import lookup
+from tallyline.operators.skew import in_few_tasks, lookup
 from tallyline.scratch import materialize, materialize_measuring, materialize_step
 
 # The exhaustive join runs once it has to look at no more pairs than this for each posting.
@@ -31,6 +32,9 @@ PAIRS_PER_POSTING = 8
 # Longer posting lists are joined in pieces of about this length.
 LIST_PIECE = 1024
 
+# A list's heads are the text with the fewest unique shingles, and this many chosen by lot.
+_RANDOM_HEADS = 2
+
 
 class JaccardJoin:
     """Links documents whose sets of shingles have a Jaccard similarity of ``threshold`` or more.
@@ -50,6 +54,9 @@ class JaccardJoin:
         self._sets = materialize_step(
             self._spark, lambda: ordered_sets(docs, width, self._threshold)
         )
+        self._linkable = self._sets.where("prefix > 0")
+        totals = self._linkable.select(F.count("*"), F.zeroifnull(F.sum("prefix")))
+        self._n_linkable, self._n_postings = totals.first()
 
     def components(self) -> DataFrame:
         """Every row with the group of all documents that it is linked to, directly or not.
@@ -81,7 +88,7 @@ class JaccardJoin:
             ``doc_a`` and ``doc_b``, the smaller id first, and their ``jaccard`` similarity.
         """
         postings = self._postings(None)
-        links = self._verified(self._all_candidates(postings, materialize(self._lists(postings))))
+        links, _ = self._verified(self._all_candidates(postings, *self._lists(postings, seed=0)))
         for end, other in ("ab", "ba"):
             ids = self._sets.selectExpr(f"node AS {end}", f"first_id AS id_{end}")
             links = lookup(links, ids, end, spread_by=other)
@@ -90,122 +97,147 @@ class JaccardJoin:
 
     def _labels(self) -> DataFrame:
         """The ``component_id`` of every ``node`` that has a link."""
-        nodes = materialize(self._connect().join(self._sets.select("node", "first_id"), "node"))
+        nodes = self._connect().join(self._linkable.select("node", "first_id"), "node")
+        nodes = materialize(in_few_tasks(nodes, self._n_linkable))
         least = nodes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-        return lookup(nodes, least, "component", spread_by="node").select("node", "component_id")
+        labels = lookup(nodes, least, "component", spread_by="node").select("node", "component_id")
+        return in_few_tasks(labels, self._n_linkable)
 
     def _connect(self) -> DataFrame:
         """Link to list heads for as long as that halves the pairs left, then try all the rest."""
-        n_postings = self._sets.select(F.zeroifnull(F.sum("prefix"))).first()[0]
         groups, pairs_before = None, math.inf
-        while True:
+        for seed in count():
             postings = self._postings(groups)
-            pairs_left = F.zeroifnull(F.sum(F.expr("double(length - in_largest) * length")))
-            lists, pairs = materialize_measuring(self._lists(postings), pairs_left)
-            is_last = pairs <= PAIRS_PER_POSTING * n_postings or pairs > pairs_before / 2
-            candidates = self._all_candidates if is_last else self._best_heads
-            links = self._verified(candidates(postings, lists)).select("a", "b")
-            if groups is None:
-                groups = materialize(connected_components(links))
-            elif not links.isEmpty():
-                groups = materialize(connected_components(links.union(groups)))
+            lists, pairs = self._lists(postings, seed)
+            is_last = pairs <= PAIRS_PER_POSTING * self._n_postings or pairs > pairs_before / 2
+            if is_last:
+                links, n_links = self._verified(self._all_candidates(postings, lists, pairs))
+            else:
+                links, n_links = self._verified(self._best_heads(postings, lists))
+            if n_links or groups is None:
+                edges = links.select("a", "b")
+                edges = edges if groups is None else edges.union(groups)
+                merged = connected_components(edges, n_links + self._n_linkable)
+                groups = materialize(in_few_tasks(merged, self._n_linkable))
             if is_last:
                 return groups
             pairs_before = pairs
 
     def _postings(self, groups: DataFrame | None) -> DataFrame:
         """One row per prefix shingle; ``rest`` counts the set's shingles from this one on."""
-        sets = self._sets.where("prefix > 0").selectExpr(
-            "node", "size", "matches", "size(shared) AS n", "slice(shared, 1, prefix) AS shingles"
+        sets = self._linkable.selectExpr(
+            "node", "size", "matches", "size(shared) n_shared", "slice(shared, 1, prefix) shingles"
         )
-        if groups is None:
-            sets = sets.withColumn("component", F.col("node"))
-        else:
-            sets = sets.join(groups, "node", "left")
-        return sets.selectExpr("*", "posexplode(shingles) AS (place, shingle)").selectExpr(
-            "shingle",
-            "coalesce(component, node) AS component",
-            "struct(size, node, coalesce(component, node) AS component, matches, n - place AS rest)"
-            " AS entry",
+        component = F.col("node")
+        if groups is not None:
+            sets, component = sets.join(groups, "node", "left"), F.coalesce("component", "node")
+        return (
+            sets.withColumn("component", component)
+            .selectExpr("*", "posexplode(shingles) AS (place, shingle)")
+            .withColumn("rest", F.col("n_shared") - F.col("place"))
+            .drop("shingles", "place")
         )
 
-    def _lists(self, postings: DataFrame) -> DataFrame:
-        """The posting lists that could still link two groups.
+    def _lists(self, postings: DataFrame, seed: int) -> tuple[DataFrame, float]:
+        """The posting lists that could still link two groups, and the pairs that they hold.
 
-        A list's ``head`` is the least of the entries that can be the smaller side of a pair.
+        A list's ``least_size`` is that of the entries that can be the smaller side of a pair.
         """
-        entry = F.col("entry")
-        can_be_smaller = self._reaches(entry["rest"] + MAX_MATCHES - 1, 2 * entry["size"])
-        return (
-            postings.groupBy("shingle", "component")
-            .agg(F.count("*").alias("length"), F.min(F.when(can_be_smaller, entry)).alias("head"))
+        can_be_smaller = self._reaches(F.col("rest") + MAX_MATCHES - 1, 2 * F.col("size"))
+        lots = [F.xxhash64("node", F.lit(seed), F.lit(lot)) for lot in range(_RANDOM_HEADS + 1)]
+        merits = [F.col("n_shared") / F.col("size") + lots.pop() / 2.0**90, *lots]
+        kinds = range(len(merits))
+        lists = (
+            postings.withColumns({f"merit{n}": merits[n] for n in kinds})
+            .groupBy("shingle", "component")
+            .agg(
+                F.count("*").alias("length"),
+                F.min(F.when(can_be_smaller, F.col("size"))).alias("least_size"),
+                *(F.max_by("node", f"merit{n}").alias(f"head{n}") for n in kinds),
+                *(F.max(f"merit{n}").alias(f"merit{n}") for n in kinds),
+            )
             .groupBy("shingle")
             .agg(
                 F.sum("length").alias("length"),
                 F.max("length").alias("in_largest"),
                 F.max_by("component", "length").alias("largest"),
-                F.min("head").alias("head"),
+                F.min("least_size").alias("least_size"),
+                F.array(*(F.max_by(f"head{n}", f"merit{n}") for n in kinds)).alias("heads"),
             )
-            .where("in_largest < length AND head IS NOT NULL")
+            .where("in_largest < length AND least_size IS NOT NULL")
         )
+        pairs = F.zeroifnull(F.sum(F.expr("double(length - in_largest) * length")))
+        return materialize_measuring(in_few_tasks(lists, self._n_postings), pairs)
 
     def _best_heads(self, postings: DataFrame, lists: DataFrame) -> DataFrame:
-        """For each document, the list head of another group with which it has the most matches."""
-        met = lookup(postings, lists.select("shingle", "head"), "shingle", spread_by="entry")
-        candidates = self._with_enough_matches(met, F.col("entry"), F.col("head"))
-        return candidates.groupBy("a").agg(F.max_by("b", "found").alias("b"))
+        """For each text outside a list's largest group, the heads with which it matches most."""
+        chosen = (
+            lookup(postings, lists, "shingle", spread_by="node")
+            .where("component <> largest OR in_largest = 1")
+            .selectExpr("node", "matches", "posexplode(heads) AS (kind, head)")
+            .where("head <> node")
+            .groupBy("node", "matches", "kind", "head")
+            .agg(F.count("*").alias("found"))
+            .where("found >= matches")
+            .groupBy("node", "kind")
+            .agg(F.max_by("head", "found").alias("head"))
+            .selectExpr("greatest(node, head) AS a", "least(node, head) AS b")
+        )
+        return in_few_tasks(chosen.distinct(), (_RANDOM_HEADS + 1) * self._n_linkable)
 
-    def _all_candidates(self, postings: DataFrame, lists: DataFrame) -> DataFrame:
-        """Every pair from different groups that has enough matches.
+    def _all_candidates(self, postings: DataFrame, lists: DataFrame, pairs: float) -> DataFrame:
+        """Every pair from different groups with enough matches within both its prefixes.
 
         In each such pair, at least one side is outside its list's largest group. Those entries are
         sent to every piece of the list, so the pairs within the largest group are never formed.
         """
-        entry, other = F.col("entry"), F.col("other")
-        pieces = F.ceil(F.col("length") / LIST_PIECE)
-        entries = materialize(
-            lookup(postings, lists, "shingle", spread_by="entry")
-            .where(self._reaches(entry["rest"] + MAX_MATCHES - 1, entry["size"] + F.col("head.size")))
-            .selectExpr("shingle", "entry", "length", "component = largest AS is_in_largest")
-        )
-        dealt = entries.withColumn("piece", F.pmod(F.xxhash64(entry["node"]), pieces))
-        outsiders = entries.where("NOT is_in_largest").select(
-            "shingle", entry.alias("other"), F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece")
+        at_best = F.col("rest") + MAX_MATCHES - 1
+        entries = (
+            lookup(postings, lists, "shingle", spread_by="node")
+            .where(self._reaches(at_best, F.col("size") + F.col("least_size")))
+            .selectExpr(
+                "shingle",
+                "struct(size, node, component, matches, rest) AS entry",
+                "component = largest AS is_in_largest",
+                f"ceil(length / {LIST_PIECE}) AS pieces",
+            )
         )
-        met = dealt.join(outsiders, ["shingle", "piece"]).where(
-            "entry.component <> other.component AND (is_in_largest OR entry.node < other.node)"
+        entries = materialize(in_few_tasks(entries, self._n_postings))
+        dealt = entries.withColumn("piece", F.pmod(F.xxhash64("entry.node"), "pieces"))
+        outsiders = entries.where("NOT is_in_largest").selectExpr(
+            "shingle", "entry AS other", "explode(sequence(0, pieces - 1)) AS piece"
         )
-        return self._with_enough_matches(met, F.greatest(entry, other), F.least(entry, other))
-
-    def _with_enough_matches(self, met: DataFrame, larger: Column, smaller: Column) -> DataFrame:
-        """Count the shingles within both prefixes of a pair, and keep the pairs that have enough."""
-        a, b = F.col("a"), F.col("b")
-        at_best = F.least(a["rest"], b["rest"]) + a["matches"] - 1
-        return (
-            met.select(larger.alias("a"), smaller.alias("b"))
-            .where((a > b) & (a["component"] != b["component"]))
-            .where(self._reaches(F.least(at_best, b["size"]), a["size"] + b["size"]))
+        common_at_best = F.expr("least(least(a.rest, b.rest) + a.matches - 1, b.size)")
+        candidates = (
+            dealt.join(outsiders, ["shingle", "piece"])
+            .where("entry.component <> other.component")
+            .where("is_in_largest OR entry.node < other.node")
+            .selectExpr("greatest(entry, other) AS a", "least(entry, other) AS b")
+            .where(self._reaches(common_at_best, F.expr("a.size + b.size")))
             .selectExpr("a.node AS a", "b.node AS b", "a.matches")
             .groupBy("a", "b", "matches")
             .agg(F.count("*").alias("found"))
             .where("found >= matches")
         )
+        return in_few_tasks(candidates.select("a", "b"), pairs)
 
-    def _verified(self, candidates: DataFrame) -> DataFrame:
-        """The candidates whose whole sets are similar enough, with their ``jaccard``."""
-        pairs = candidates = materialize(candidates.select("a", "b"))
+    def _verified(self, candidates: DataFrame) -> tuple[DataFrame, int]:
+        """The candidates whose sets are similar enough, with their ``jaccard``; and their number."""
+        candidates, n_candidates = materialize_measuring(candidates, F.count("*"))
+        pairs = candidates
         for end, other in ("ab", "ba"):
-            sets = self._sets.where("prefix > 0").selectExpr(
+            sets = self._linkable.selectExpr(
                 f"node AS {end}", f"size AS size_{end}", f"shared AS shared_{end}"
             )
             pairs = lookup(pairs, sets, end, spread_by=other, keys_from=candidates)
         common = F.size(F.array_intersect("shared_a", "shared_b")).alias("common")
-        sizes = (F.col("size_a") + F.col("size_b")).alias("sizes")
-        return (
-            materialize(pairs.select("a", "b", common, sizes))
-            .where(self._reaches(F.col("common"), F.col("sizes")))
-            .selectExpr("a", "b", "common / (sizes - common) AS jaccard")
-        )
+        overlaps = pairs.select("a", "b", common, F.expr("size_a + size_b AS sizes"))
+        # A pair of sets weighs about as much as the postings of two texts.
+        weight = (2 * n_candidates / max(self._n_linkable, 1) + 1) * self._n_postings
+        is_link = self._reaches(F.col("common"), F.col("sizes"))
+        overlaps, n_links = materialize_measuring(in_few_tasks(overlaps, weight), F.count_if(is_link))
+        jaccard = F.expr("common / (sizes - common) AS jaccard")
+        return overlaps.where(is_link).select("a", "b", jaccard), n_links
 
     def _reaches(self, common: Column, sizes: Column) -> Column:
         """Whether two sets, of ``sizes`` shingles together, are linked if they share ``common``."""
