@@ -80,7 +80,7 @@ def _widen(pieces: DataFrame, members: DataFrame, texts: DataFrame, reach: int)
         true, greatest(origin + distance - {reach}, 0), origin + distance,
         false, origin + distance + length, origin + distance + length + {reach}
     ) AS (is_left, start, end)"""
-    beside = with_bytes(pieces.join(members, "layout").selectExpr(*piece, sides), texts)
+    beside = with_bytes(pieces.join(members, "layout").selectExpr(*piece, "doc", sides), texts)
     leftwards = F.when(F.col("is_left"), F.reverse(F.hex("bytes")))
     rightwards = F.when(~F.col("is_left"), F.hex("bytes"))
     extremes = beside.groupBy(*piece).agg(
