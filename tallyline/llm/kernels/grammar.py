@@ -14,8 +14,12 @@ from tallyline.llm.kernels.tokenizer import ID_TYPE
 # A rule takes as much room as four 16-bit symbols, so rarer pairs are not worth one.
 MIN_USES = 5
 
-# One pass replaces the pairs that are at least this fraction as frequent as the most frequent.
-_PASS_RATIO = 1 / 8
+# From one pass to the next, the count that a pair needs falls by this factor.
+_PASS_FACTOR = 4
+
+# Once that count is down to the least, a pass must save this share for another to follow.
+_MIN_SAVING = 0.01
+
 _SLOT_BITS = 20
 
 
@@ -41,12 +45,15 @@ class Grammar:
         symbols = (np.cumsum(used) - 1).astype(symbol_type)[ids]
         rules = np.empty((0, 2), symbol_type)
         lengths = np.ones(len(terminals), ID_TYPE)
+        needed = len(symbols)
         while (room := np.iinfo(symbol_type).max + 1 - len(lengths)) and len(symbols) > 1:
-            symbols, added = _replace_frequent_pairs(symbols, len(lengths), room)
-            if not len(added):
-                break
+            pairs = _pairs(symbols)
+            chosen, needed = _most_frequent(pairs, needed)
+            symbols, added = _replace(symbols, pairs, chosen[:room], len(lengths))
             rules = np.concatenate([rules, added])
             lengths = np.concatenate([lengths, lengths[added].sum(axis=1, dtype=ID_TYPE)])
+            if needed == MIN_USES and len(symbols) > (1 - _MIN_SAVING) * len(pairs):
+                break
         return cls(terminals, rules, lengths, symbols)
 
     @classmethod
@@ -89,13 +96,16 @@ def _symbol_type(terminals: int) -> np.dtype:
     return np.dtype("<u2" if terminals <= 2**15 else "<u4")
 
 
-def _replace_frequent_pairs(
-    symbols: np.ndarray, next_symbol: int, room: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """One pass: the shortened sequence, and at most ``room`` new rules."""
+def _pairs(symbols: np.ndarray) -> np.ndarray:
+    """Each symbol and its successor as one integer."""
     pair_type = np.dtype(f"<u{2 * symbols.itemsize}")
-    pairs = np.ndarray(len(symbols) - 1, pair_type, symbols, strides=symbols.strides).copy()
-    chosen = _most_frequent(pairs, room)
+    return np.ndarray(len(symbols) - 1, pair_type, symbols, strides=symbols.strides).copy()
+
+
+def _replace(
+    symbols: np.ndarray, pairs: np.ndarray, chosen: np.ndarray, next_symbol: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """One pass: the shortened sequence, and those of the chosen pairs that have become rules."""
     places, ranks = _without_overlaps(*_occurrences(pairs, chosen))
 
     # Overlaps can leave a pair with fewer uses than it was counted with.
@@ -107,12 +117,14 @@ def _replace_frequent_pairs(
     return np.delete(rewritten, places + 1), chosen[pays].view(symbols.dtype).reshape(-1, 2)
 
 
-def _most_frequent(pairs: np.ndarray, room: int) -> np.ndarray:
+def _most_frequent(pairs: np.ndarray, needed_before: int) -> tuple[np.ndarray, int]:
+    """This pass's pairs, the most frequent first, and the count that they needed."""
     ordered = np.sort(pairs)
     runs = run_offsets(ordered)
     counts = np.diff(runs)
-    frequent = np.flatnonzero(counts >= max(MIN_USES, counts.max() * _PASS_RATIO))
-    return ordered[runs[frequent[np.argsort(-counts[frequent], kind="stable")[:room]]]]
+    needed = max(MIN_USES, min(needed_before, counts.max()) // _PASS_FACTOR)
+    frequent = np.flatnonzero(counts >= needed)
+    return ordered[runs[frequent[np.argsort(-counts[frequent], kind="stable")]]], needed
 
 
 def _occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

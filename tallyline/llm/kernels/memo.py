@@ -2,23 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sized
+from collections.abc import Callable, Iterable
 
 _ENTRY_OVERHEAD_BYTES = 130
 
 
 class Memo(dict):
-    """The results of ``compute`` by argument. It starts afresh on reaching about ``max_bytes``."""
+    """The results of ``compute`` by word, in about ``max_bytes``.
 
-    def __init__(self, compute: Callable, max_bytes: int) -> None:
+    When it is full, the newer half goes: frequent words are met early, and so lie in the older.
+    """
+
+    def __init__(self, compute: Callable[[str], object], max_bytes: int) -> None:
         super().__init__()
-        self._compute = compute
-        self._max_bytes = self._room = max_bytes
-
-    def __missing__(self, key: Sized) -> object:
-        if self._room < 0:
-            self.clear()
-            self._room = self._max_bytes
-        self._room -= _ENTRY_OVERHEAD_BYTES + 3 * len(key)
-        value = self[key] = self._compute(key)
-        return value
+        self._compute, self._max_bytes, self._used = compute, max_bytes, 0
+
+    def __missing__(self, word: str) -> object:
+        return self._remember(word, self._compute(word))
+
+    def get_all(self, words: list[str], compute_all: Callable[[list[str]], Iterable]) -> list:
+        """The results for distinct words, of which the unknown ones are computed together."""
+        found = list(map(self.get, words))
+        unknown = [place for place, result in enumerate(found) if result is None]
+        for place, result in zip(unknown, compute_all([words[place] for place in unknown])):
+            found[place] = self._remember(words[place], result)
+        return found
+
+    def _remember(self, word: str, result: object) -> object:
+        if self._used > self._max_bytes:
+            while self._used > self._max_bytes // 2:
+                self._used -= _ENTRY_OVERHEAD_BYTES + 3 * len(self.popitem()[0])
+        self._used += _ENTRY_OVERHEAD_BYTES + 3 * len(word)
+        self[word] = result
+        return result

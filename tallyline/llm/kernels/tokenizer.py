@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import struct
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -16,7 +16,9 @@ from tallyline.llm.kernels.ragged import offsets_of, unpack
 # The form in which operators hand out ids: little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_MEMO_BYTES = 96 * 2**20
+_MEMO_BYTES = 128 * 2**20
+_WORDS_PER_CALL = 128
+_DIVIDER = " ~ "
 _SPACING_PROBE = " It's  a\ttest ,\n\n1 2 !\r\n! e \u0301\x0bz\x0c 's "
 
 
@@ -32,14 +34,16 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._known = Memo(self._ids, _MEMO_BYTES)
         one_by_one = b"".join(map(self._ids, _SPACING_PROBE.split()))
-        self._by_word = self._ids(_SPACING_PROBE) == one_by_one
+        self._divider = np.frombuffer(self._ids(_DIVIDER), ID_TYPE)
+        self._by_word = self._ids(_SPACING_PROBE) == one_by_one and len(self._divider) == 1
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each text's followed by ``end_id``, and the offsets by text."""
         if self._by_word:
             words = pc.ascii_split_whitespace(texts)
             coded = words.flatten().dictionary_encode()
-            distinct = list(map(self._known.__getitem__, coded.dictionary.to_pylist()))
+            spelt = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+            distinct = self._known.get_all(spelt, self._ids_of_words)
             ids, offsets = unpack(pa.array(distinct, pa.binary()).take(coded.indices), ID_TYPE)
             offsets = offsets[offsets_of(words.value_lengths().to_numpy())]
         else:
@@ -48,8 +52,20 @@ class TextEncoder:
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _ids(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, ID_TYPE).tobytes()
+
+    def _ids_of_words(self, words: list[str]) -> Iterator[bytes]:
+        """Encode many words in one call, unless one of them holds the token that divides them."""
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL]
+            joined = self._ids(_DIVIDER.join(["", *some, ""]))
+            places = np.flatnonzero(np.frombuffer(joined, ID_TYPE) == self._divider)
+            if len(places) == len(some) + 1:
+                starts, stops = (places[:-1] + 1) * ID_TYPE.itemsize, places[1:] * ID_TYPE.itemsize
+                yield from (joined[a:b] for a, b in zip(starts.tolist(), stops.tolist()))
+            else:
+                yield from map(self._ids, some)
 
 
 @lru_cache(maxsize=1)
