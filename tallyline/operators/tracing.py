@@ -5,26 +5,29 @@ the account they enter by their weight in its new balance.
 
 That rule is sequential, so the ledger is cut into slices of consecutive payments, and all slices
 are scanned in parallel from the best opening shares known. The closing shares are then carried
-along each account's slices, and the scan is repeated until they settle. Every repetition follows
-the coins at least one payment further and makes at least one more slice exact.
+along each account's slices, and the scan is repeated from the first slice whose openings changed.
+Every repetition follows the coins at least one payment further and makes one more slice exact.
+Receipts are arranged and placed once; a repetition moves only the accounts' shares.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyline.functions.money import coins
 from tallyline.operators.balances import latest_balances
+from tallyline.operators.mixing import WAVES, arrange_in_waves, closing_shares
 from tallyline.operators.payments import account_legs, listed_accounts, payments, split_legs
 from tallyline.operators.skew import lookup, with_preceding
 from tallyline.scratch import LoopState, materialize, materialize_measuring
+from tallyline.workers import supply_package
 
 # A slice is scanned in the memory of one task.
-MAX_SLICE_ROWS = 2_000_000
+MAX_SLICE_ROWS = 1_000_000
+MIN_SLICES = 4
 
 # Dilution is the logarithm of the factor by which a share shrinks. The first value leaves nothing
 # measurable of a share; the exponential of the second still fits a double.
@@ -32,6 +35,7 @@ _TOTAL_DILUTION = 50.0
 _DILUTION_SPAN = 400.0
 
 _SHARE_PLACES = 9
+_MAX_ERROR = 1e-13
 
 
 def treasury_shares(
@@ -39,17 +43,17 @@ def treasury_shares(
     accounts: DataFrame,
     genesis: DataFrame,
     excluded: DataFrame,
-    tolerance: float = 1e-6,
+    slices: int | None = None,
 ) -> DataFrame:
     """Each address's latest balance in coins, and the share and amount that came from the treasury.
 
-    Shares have settled when a repetition changes none by more than ``tolerance``. Treasury
-    addresses have the share 1 whatever they receive.
+    Treasury addresses have the share 1 whatever they receive. The number of ``slices``, by default
+    chosen from that of the receipts, divides the work but does not change the result.
     """
     treasury = listed_accounts(accounts, excluded.select("address")).select("account_id")
     opening = listed_accounts(accounts, genesis.selectExpr("address", "balance AS opening"))
     receipts = lookup(_receipts(txns, opening.drop("address")), treasury, "account_id", "left_anti")
-    shares = _final_shares(receipts, treasury, tolerance)
+    shares = _final_shares(receipts, treasury, slices)
 
     is_treasury = F.col("listed").isNotNull()
     share = F.when(is_treasury, 1.0).otherwise(F.round(F.zeroifnull("share"), _SHARE_PLACES))
@@ -101,37 +105,36 @@ def _receipts(txns: DataFrame, opening: DataFrame) -> DataFrame:
     )
 
 
-def _final_shares(receipts: DataFrame, treasury: DataFrame, tolerance: float) -> DataFrame:
+def _final_shares(receipts: DataFrame, treasury: DataFrame, slices: int | None) -> DataFrame:
     """The last ``share`` of every account that is a party to a receipt."""
-
-    def scan(received: pd.DataFrame, parties: pd.DataFrame) -> pd.DataFrame:
-        received = received.sort_values(["tx_index", "step"])
-        positions = pd.Index(parties["account_id"])
-        sources = positions.get_indexer(received["sender_id"]).tolist()
-        targets = positions.get_indexer(received["account_id"]).tolist()
-        shares = parties["opening"].tolist()
-        for source, target, weight in zip(sources, targets, received["weight"].tolist()):
-            shares[target] += weight * (shares[source] - shares[target])
-        return parties.assign(closing=shares)
-
+    supply_package(receipts.sparkSession)
     receipts, count = materialize_measuring(receipts, F.count("*"))
-    cores = receipts.sparkSession.sparkContext.defaultParallelism
-    slices = max(cores, math.ceil(count / MAX_SLICE_ROWS))
+    slices = slices or max(MIN_SLICES, math.ceil(count / MAX_SLICE_ROWS))
     sliced = materialize(
         receipts.repartitionByRange(slices, "tx_index").withColumn("slice", F.spark_partition_id())
     )
 
-    def by_slice(rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(slices, "slice").groupBy("slice")
-
-    loop = LoopState()
-    state = materialize(_parties(sliced, treasury))
-    for _ in range(slices):
-        scanned = by_slice(sliced).cogroup(by_slice(state)).applyInPandas(scan, state.schema)
-        state, change = loop.advance(_carry(scanned), F.zeroifnull(F.max("change")))
-        if change <= tolerance:
-            break
-    return state.groupBy("account_id").agg(F.max_by("closing", "slice").alias("share"))
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(slices, "slice")
+
+    waves = materialize(placed(sliced).groupBy("slice").applyInPandas(arrange_in_waves, WAVES))
+    waves = placed(waves).persist()
+    loop, state, due = LoopState(), materialize(_parties(sliced, treasury)), 0
+    progress = F.array(F.max("change"), F.min(F.when(F.col("change") > 0, F.col("slice"))))
+    try:
+        while True:
+            is_due = F.col("slice") >= due
+            openings = placed(state.where(is_due)).groupBy("slice")
+            both = waves.where(is_due).groupBy("slice").cogroup(openings)
+            scanned = both.applyInPandas(closing_shares, state.schema)
+            carried = _carry(state.where(~is_due).unionByName(scanned))
+            state, (change, first_changed) = loop.advance(carried, progress)
+            due = max(due + 1, int(first_changed or slices))
+            # Shares are averages, so no later repetition changes one by more than this did.
+            if (change or 0) * (slices - due) <= _MAX_ERROR:
+                return state.groupBy("account_id").agg(F.max_by("closing", "slice").alias("share"))
+    finally:
+        waves.unpersist()
 
 
 def _parties(sliced: DataFrame, treasury: DataFrame) -> DataFrame:

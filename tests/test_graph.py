@@ -5,12 +5,29 @@ from collections import defaultdict
 
 import pytest
 
+from tallyline import Ledger
 from tallyline.operators import graph, tracing
-from tallyline.plans.watchlist import watchlist_expansion, watchlist_fund_tracing
+from tallyline.plans.watchlist import watchlist_expansion
 from tests.support.compare import rows
 from tests.support.ledgers import COIN, frame, genesis_row, payment, write_ledger
 
 
+def search_like_a_plain_pass(spark, pairs, seeds):
+    edges = [(source, target, index, -index) for index, (source, target) in enumerate(pairs)]
+    expected = {seed: (seed, None, None, None, seed, 0) for seed in seeds}
+    for source, target, index, ts in edges:
+        if source in expected and target not in expected:
+            *_, root, depth = expected[source]
+            expected[target] = (target, index, ts, source, root, depth + 1)
+
+    reached = graph.earliest_arrivals(
+        frame(spark, "source bigint, target bigint, tx_index bigint, ts bigint", edges),
+        frame(spark, "node bigint, root bigint, depth int", [(seed, seed, 0) for seed in seeds]),
+    )
+    assert rows(reached) == sorted(expected.values())
+    return expected
+
+
 def test_a_closing_made_before_its_sender_was_listed_never_counts(spark, tmp_path):
     closings = [(2, 3), (1, 2), (2, 4), (4, 1)]
     ledger = write_ledger(
@@ -34,20 +51,22 @@ def test_earliest_arrivals_on_a_dense_graph_with_a_very_long_tail(spark):
         pairs += [(node, node + 1)] * rng.randint(1, 2)
     # A line whose links repeat in any order, some of them before the line is reached.
     pairs += rng.sample([(5, 100), *((node, node + 1) for node in range(100, 105))] * 5, 30)
-    edges = [(source, target, index, -index) for index, (source, target) in enumerate(pairs)]
+    assert search_like_a_plain_pass(spark, pairs, (0, 1, 999))[3000][-1] > 2000
 
-    expected = {seed: (seed, None, None, None, seed, 0) for seed in (0, 1, 999)}
-    for source, target, index, ts in edges:
-        if source in expected and target not in expected:
-            *_, root, depth = expected[source]
-            expected[target] = (target, index, ts, source, root, depth + 1)
 
-    reached = graph.earliest_arrivals(
-        frame(spark, "source bigint, target bigint, tx_index bigint, ts bigint", edges),
-        frame(spark, "node bigint, root bigint, depth int", [(s, s, 0) for s in (0, 1, 999)]),
-    )
-    assert expected[3000][-1] > 2000
-    assert rows(reached) == sorted(expected.values())
+@pytest.mark.parametrize("second_sender", [lambda node: node - 2, lambda node: -node])
+def test_a_deep_chain_with_two_senders_per_node_takes_few_steps(spark, monkeypatch, second_sender):
+    written, improvements = [], graph._improvements
+
+    def counting(*tables):
+        improved, size = improvements(*tables)
+        written.append(size)
+        return improved, size
+
+    monkeypatch.setattr(graph, "_improvements", counting)
+    pairs = [(sender, node) for node in range(1, 1500) for sender in (node - 1, second_sender(node))]
+    assert search_like_a_plain_pass(spark, pairs, (0,))[1499][-1] == 1499
+    assert len(written) < 2 * graph.STEPS_PER_LEAP and sum(written) < 2 * 1500
 
 
 def test_components_of_a_shuffled_path_a_star_and_scattered_pairs(spark):
@@ -60,8 +79,7 @@ def test_components_of_a_shuffled_path_a_star_and_scattered_pairs(spark):
     assert rows(graph.connected_components(frame(spark, "a bigint, b bigint", edges))) == expected
 
 
-def test_fund_tracing_equals_mixing_one_payment_at_a_time(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tracing, "MAX_SLICE_ROWS", 100)
+def test_fund_tracing_equals_mixing_one_payment_at_a_time(spark, tmp_path):
     rng = random.Random(11)
     held = defaultdict(int, {0: 10**9, 1: 10**8, 2: 10**6})
     opening = [genesis_row(f"A{account}", coins * COIN) for account, coins in held.items()]
@@ -89,14 +107,17 @@ def test_fund_tracing_equals_mixing_one_payment_at_a_time(spark, tmp_path, monke
     move(0, 1, 1000)
     txns.append(payment(3000, 30, 0, 1, 1000, (held[0], None)))
 
-    ledger = write_ledger(
+    data_dir = write_ledger(
         tmp_path,
         ledger_txns=rng.sample(txns, len(txns)),
         ledger_accounts=[(account, f"A{account}") for account in range(40)],
         genesis_balances=[*opening, genesis_row("idle", 5)],
         excluded_addresses=[("A0",)],
     )
-    traced = dict(rows(watchlist_fund_tracing(spark, ledger), "address", "treasury_share"))
-    expected = {"idle": 0.0, **{f"A{account}": share[account] for account in range(40)}}
-    assert traced == pytest.approx(expected, abs=1e-6)
+    ledger = Ledger(spark, data_dir)
+    inputs = ledger.txns, ledger.accounts, ledger.genesis, ledger.excluded
+    expected = {"idle": 0.0, **{f"A{account}": round(share[account], 9) for account in range(40)}}
+    for slices in (2, 64):
+        traced = tracing.treasury_shares(*inputs, slices)
+        assert dict(rows(traced, "address", "treasury_share")) == expected
     assert sum(0.05 < value < 0.95 for value in expected.values()) > 10
