@@ -16,7 +16,7 @@ from tallyline.operators.intervals import (
     totals_in_force,
 )
 from tallyline.operators.periods import Periods
-from tallyline.operators.skew import with_segment
+from tallyline.operators.skew import shuffle_partitions, with_segment
 from tallyline.scratch import materialize
 from tallyline.settings import WEALTH_TIERS
 
@@ -137,11 +137,12 @@ def _with_size(balances: DataFrame) -> DataFrame:
 
 
 def _ranked_balances(held: DataFrame, periods: Periods) -> DataFrame:
-    """Per period end and distinct balance: its ``tied`` holders, those above it, and all of them.
+    """Per period end and group of equal versions: its ``tied`` holders, those above, and all.
 
     Each period's balances are ranked in segments of a similar size, which are then offset by the
     totals of the segments above them, so nothing sorts a whole period in one task. ``total_above``
-    is kept only for the segment in which it passes half of the total.
+    is kept only for the segment in which it passes half of the total. Versions are shuffled to
+    their segments first, and only there repeated for each period.
     """
     versions = materialize(in_force(held.select(*_VERSION), periods))
     segmented = with_segment(_with_size(versions), "size")
@@ -153,26 +154,46 @@ def _ranked_balances(held: DataFrame, periods: Periods) -> DataFrame:
     richest_first = whole.orderBy(F.desc("segment"))
     total, total_above = F.sum(balance).over(whole), before(balance, richest_first)
     passes_half = (2 * total_above <= total) & (2 * (total_above + balance) > total)
-    offsets = group_totals_in_force(segmented, periods, ["segment"], {"balance": balance}).select(
-        "ts",
-        "segment",
+    offset = F.struct(
         F.sum("members").over(whole).alias("holders"),
         total.alias("total"),
         before(F.col("members"), richest_first).alias("holders_above"),
         F.when(passes_half, total_above).alias("total_above"),
     )
+    offsets = group_totals_in_force(segmented, periods, ["segment"], {"balance": balance}).select(
+        "segment",
+        F.col("ts").alias("valid_from"),
+        (F.col("ts") + periods.step).alias("valid_to"),
+        offset.alias("offset"),
+    )
+    tied = segmented.groupBy("segment", "size", *_VERSION).agg(F.count("*").alias("tied"))
+    placed = tied.unionByName(offsets, allowMissingColumns=True).repartitionById(
+        shuffle_partitions(held), "segment"
+    )
 
-    in_segment = Window.partitionBy("ts", "segment").orderBy(F.desc("size"), F.desc("balance"))
-    tied_total = F.when(F.col("total_above").isNotNull(), balance * F.col("tied"))
+    # A segment's offset has no balance, and so comes first in each of its periods.
+    in_segment = Window.partitionBy("segment", "ts").orderBy(
+        F.desc_nulls_first("size"), F.desc("balance")
+    )
+    so_far = in_segment.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        snapshots(segmented, periods)
-        .groupBy("ts", "segment", "balance")
-        .agg(F.count("*").alias("tied"), F.first("size").alias("size"))
-        .join(offsets.hint("shuffle_hash"), ["ts", "segment"])
+        snapshots(placed, periods)
         .withColumns(
             {
-                "holders_above": F.col("holders_above") + before(F.col("tied"), in_segment),
-                "total_above": F.col("total_above") + before(tied_total, in_segment),
+                "offset": F.first("offset").over(so_far),
+                "tied_above": before(F.col("tied"), in_segment),
+                "held_above": before(balance * F.col("tied"), in_segment),
             }
         )
+        .where("balance IS NOT NULL")
+        .selectExpr(
+            "ts",
+            "size",
+            "balance",
+            "tied",
+            "offset.holders",
+            "offset.total",
+            "offset.holders_above + tied_above AS holders_above",
+            "offset.total_above + held_above AS total_above",
+        )
     )

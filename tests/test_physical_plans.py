@@ -58,6 +58,12 @@ def test_the_rich_list_is_cut_down_before_both_of_its_shuffles(spark, small_ledg
     assert plan_of(holders.daily_rich_list(spark, small_ledger)).count("100, Partial") == 2
 
 
+def test_holders_are_repeated_per_week_only_after_their_last_shuffle(spark, small_ledger, plan_of):
+    tree = plan_of(holders.holder_concentration(spark, small_ledger)).split("\n\n")[0]
+    steps = re.findall(r"Aggregate|Exchange|Window|Generate", tree)
+    assert steps[:6] == ["Aggregate", "Exchange", "Aggregate", "Window", "Generate", "Exchange"]
+
+
 def test_reading_part_of_an_archive_skips_the_other_days(spark, small_ledger, tmp_path, plan_of):
     ledger, folder = Ledger(spark, small_ledger), str(tmp_path / "archive")
     archive.archive_range(ledger.txns, folder, until=ledger.settings.start)
@@ -76,7 +82,5 @@ def test_reading_part_of_an_archive_skips_the_other_days(spark, small_ledger, tm
     ],
     ids=lambda query: query.__name__,
 )
-def test_no_table_is_paired_with_the_calendar_or_sent_to_python(
-    spark, small_ledger, plan_of, query
-):
+def test_no_table_is_cross_joined_or_sent_to_python(spark, small_ledger, plan_of, query):
     assert not re.search("Cartesian|NestedLoop|Python", plan_of(query(spark, small_ledger)))
