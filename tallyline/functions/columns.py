@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once per row, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def sum_where(condition: Column, value: ColumnOrName) -> Column:
     """Aggregate: the sum of ``value`` over the rows that meet ``condition``, 0 if none does."""
     return F.zeroifnull(F.sum(F.when(condition, as_column(value))))

@@ -6,10 +6,12 @@ quoted text into numbers. A reply with any of these faults must not be trusted.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyline.functions.columns import ColumnOrName
+from tallyline.functions.columns import ColumnOrName, with_value
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -18,20 +20,22 @@ _STRICT = {
 }
 
 
-def parse_object(text: ColumnOrName, fields: str) -> Column:
-    """Parse one JSON object with the declared ``fields`` into a struct for ``intact_payload``.
+def parse_object(
+    text: ColumnOrName, fields: str, convert: Callable[[Column], Column] = lambda read: read
+) -> Column:
+    """Parse a JSON object with the declared ``fields``, and ``convert`` it; null unless sound.
 
-    The text is placed inside an envelope that ends with a marker. The parser reaches that marker
-    only if the text is exactly one complete value.
+    The text is read both as the value of a field and as the only element of an array. What may
+    follow a value differs between the two, so it passes both only if nothing follows.
     """
+    is_single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     envelope = F.concat(F.lit('{"payload":'), text, F.lit(',"complete":true}'))
     schema = f"payload struct<{fields}>, complete boolean, damage string"
-    return F.from_json(envelope, schema, _STRICT)
 
+    def intact(parsed: Column) -> Column:
+        return F.when(parsed["complete"] & parsed["damage"].isNull(), convert(parsed["payload"]))
 
-def intact_payload(parsed: Column) -> Column:
-    """The object that ``parse_object`` read; null unless all of the text was sound."""
-    return F.when(parsed["complete"] & parsed["damage"].isNull(), parsed["payload"])
+    return F.when(is_single, with_value(F.from_json(envelope, schema, _STRICT), intact))
 
 
 def json_number(value: Column, data_type: str) -> Column:

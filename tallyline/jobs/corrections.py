@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.times import hour_end
+from tallyline.jobs.index import holds_index
 from tallyline.ledger import Ledger
 from tallyline.operators import balances
 from tallyline.operators.payments import account_legs
@@ -19,6 +20,8 @@ def restate_asset_metrics(ledger: Ledger, hours: Periods, store: Store) -> DataF
 
     Returns the rows that changed, with their old and new values.
     """
+    if holds_index(store):
+        raise ValueError("the tables of an index must be restated together, by restate_index")
     key = list(tables.ASSET_METRICS.key)
     old = store.read(tables.ASSET_METRICS).where(F.col("ts").between(hours.first_end, hours.until))
     old = old.selectExpr(*key, "count AS old_count", "volume AS old_volume")

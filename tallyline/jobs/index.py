@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.jobs.loaders import load_new_pages
 from tallyline.ledger import Ledger
 from tallyline.operators import activity, balances, economics
 from tallyline.operators.intervals import totals_in_force
@@ -17,15 +20,21 @@ from tallyline.session import concurrently
 from tallyline.settings import NATIVE_ASSET_ID
 from tallyline.sinks import tables
 from tallyline.sinks.store import Store
+from tallyline.sinks.table import Table
 
 logger = logging.getLogger(__name__)
 
+_MAIN_FIGURES = ("tph", "volume_native", "addresses_count", "realized_cap", "nvt")
+
+_Write = Callable[[Table, DataFrame], DataFrame]
+
 
 def advance_index(ledger: Ledger, store: Store, run_no: int | None = None) -> Periods:
     """Index the hours after the last stored one, up to the first incomplete or unpriced hour.
 
     All tables are committed at once, so a run that stops halfway leaves no trace and is simply run
-    again. Stored hours are final: a transaction that lands in one of them later is ignored.
+    again. A transaction that lands in a stored hour is ignored until ``restate_index``. Price pages
+    are kept as candles in the store, so a run parses only the new ones, and none if no hour is due.
 
     Args:
         run_no: Recorded on the new economics rows; by default one more than the last.
@@ -33,24 +42,62 @@ def advance_index(ledger: Ledger, store: Store, run_no: int | None = None) -> Pe
     Returns:
         The hours that were written.
     """
-    settings = ledger.settings
     with temporary_tables(), store.transaction():
-        since, last_run = _resume_point(store, settings.start)
+        stored, last_run = _position(store, ledger.settings.start)
         (hours, prices), *_ = concurrently(
             ledger.spark,
-            lambda: ledger.priced(completed_hours(ledger.txns, since, settings.clock())),
+            lambda: _due_hours(ledger, store, stored.until),
             lambda: store.seed(tables.BALANCES, ledger.genesis),
             lambda: store.seed(tables.EXCLUDED_ADDRESSES, ledger.excluded),
         )
         if hours:
-            _write_hours(ledger, store, hours, prices, run_no or last_run + 1)
+            last_run = run_no or last_run + 1
+            opening = None if stored else store.read(tables.BALANCES)
+            concurrently(
+                ledger.spark,
+                lambda: _write_hours(ledger, store, store.append, hours, prices, last_run, opening),
+                lambda: store.append(tables.HOURLY_PRICES, prices.where(f"ts <= {hours.until}")),
+            )
+        _note_position(store, Periods(stored.since, hours.until), last_run)
     logger.info("indexed %d hours, up to %d", len(hours), hours.until)
     return hours
 
 
-def indexed_hours(store: Store, start: int) -> Periods:
-    """The stored hours from ``start`` on."""
-    return Periods(start, max(start, _resume_point(store, start)[0]))
+def restate_index(ledger: Ledger, store: Store) -> DataFrame:
+    """Take in the transactions that landed in stored hours, and carry their effect forward.
+
+    Every table is rewritten from the first hour that lacks a transaction, at the prices that were
+    used before, in one commit. ``ledger`` must hold all transactions since the index's start.
+
+    Returns:
+        For each rewritten hour, its ``late_count`` and its main figures before and after.
+    """
+    with temporary_tables(), store.transaction():
+        stored, last_run = _position(store, ledger.settings.start)
+        before = _main_figures(store, "old")
+        hours = Periods(_complete_until(ledger, store, stored), stored.until)
+        if hours:
+            prices, sound = store.read(tables.HOURLY_PRICES), Periods(stored.since, hours.since)
+            opening = ledger.balances_after(sound, prices)
+            store.cursor.pop("last_block_ts", None)
+            prices = prices.where(F.col("ts") > hours.since)
+            _write_hours(ledger, store, store.upsert, hours, prices, last_run + 1, opening)
+            _note_position(store, stored, last_run + 1)
+    logger.info("restated %d hours", len(hours))
+    return (
+        before.join(_main_figures(store, "new"), "ts")
+        .where(F.col("ts") > hours.since)
+        .selectExpr(
+            "ts",
+            "new_tph - old_tph AS late_count",
+            *(f"{age}_{figure}" for figure in _MAIN_FIGURES for age in ("old", "new")),
+        )
+    )
+
+
+def holds_index(store: Store) -> bool:
+    """Whether ``advance_index`` has run on a store."""
+    return "index" in store.cursor
 
 
 def index_summary(store: Store) -> DataFrame:
@@ -81,73 +128,137 @@ def index_summary(store: Store) -> DataFrame:
     )
 
 
-def _resume_point(store: Store, start: int) -> tuple[int, int]:
-    """The end of the last stored hour, or else ``start``, and the number of the last run."""
-    if not store.exists(tables.ECONOMICS_BY_RUN):
-        return start, 0
-    return tuple(store.read(tables.ECONOMICS_BY_RUN).agg(F.max("ts"), F.max("run_no")).first())
+def _position(store: Store, start: int) -> tuple[Periods, int]:
+    """The stored hours, at whose end the balances stand, and the number of the last run."""
+    if holds_index(store):
+        noted = store.cursor["index"]
+        foreign = [name for name, write in _last_writes(store).items() if write != noted[name]]
+        if foreign:
+            raise ValueError(f"another job has rewritten {', '.join(foreign)} in {store.root}")
+        return Periods(*noted["hours"]) or Periods(start, start), noted["run_no"]
+    for table in filter(store.exists, tables.INDEX_TABLES):
+        if not store.read(table).where(F.col("ts") >= start).isEmpty():
+            raise ValueError(f"{store.root} already holds {table.name} from after the start")
+    return Periods(start, start), 0
 
 
-def _write_hours(
-    ledger: Ledger, store: Store, hours: Periods, prices: DataFrame, run_no: int
-) -> None:
-    """Write the tables that are computed from the ledger, then those that follow from them."""
-    spark, settings = ledger.spark, ledger.settings
-    totals, asset_metrics = concurrently(
-        spark,
-        lambda: _advance_balances(ledger, store, hours, prices),
-        lambda: store.append(tables.ASSET_METRICS, ledger.asset_metrics(hours)),
+def _note_position(store: Store, hours: Periods, run_no: int) -> None:
+    position = {"hours": [hours.since, hours.until], "run_no": run_no}
+    store.cursor["index"] = position | _last_writes(store)
+
+
+def _last_writes(store: Store) -> dict[str, list[str]]:
+    return {
+        table.name: [folder.rpartition("/")[2] for folder in store.folders(table)[-1:]]
+        for table in tables.INDEX_TABLES
+    }
+
+
+def _due_hours(ledger: Ledger, store: Store, since: int) -> tuple[Periods, DataFrame | None]:
+    """The complete hours after ``since`` that are priced without a break, and their prices."""
+    settings = ledger.settings
+    hours = completed_hours(ledger.txns, since, settings.clock())
+    if not hours:
+        return hours, None
+    if ledger.candle_store:
+        return ledger.priced(hours)
+    if hours.until >= settings.price_cutover:
+        load_new_pages(ledger.candle_pages.where(F.col("pair") == settings.native_pair), store)
+    return ledger.priced(hours, store.read(tables.CANDLES))
+
+
+def _complete_until(ledger: Ledger, store: Store, stored: Periods) -> int:
+    """Where the first stored hour that lacks a transaction begins, or else where the last ends."""
+    recounted = activity.tx_counts(ledger.txns, stored).withColumnRenamed("tph", "now")
+    first_short, is_cut = (
+        recounted.join(store.read(tables.MISC_METRICS), "ts")
+        .selectExpr("min(IF(now > tph, ts, NULL))", "any(now < tph)")
+        .first()
     )
-    valuation = economics.economics(
-        economics.supply(totals, settings),
-        prices,
-        activity.trailing_volume(store.read(tables.ASSET_METRICS), hours, settings.volume_lookback),
-        earlier=store.read(tables.ECONOMICS),
-    ).withColumn("run_no", F.lit(run_no))
-    concurrently(
-        spark,
-        lambda: store.append(tables.ECONOMICS_BY_RUN, valuation),
-        lambda: store.append(tables.BALANCE_METRICS, economics.balance_metrics(totals)),
-        lambda: store.append(tables.MISC_METRICS, activity.total_counts(asset_metrics, hours)),
+    if is_cut:
+        raise ValueError("the ledger no longer holds every transaction that was indexed")
+    return stored.until if first_short is None else first_short - stored.step
+
+
+def _main_figures(store: Store, age: str) -> DataFrame:
+    return (
+        store.read(tables.MISC_METRICS)
+        .join(store.read(tables.TRANSACTION_METRICS).drop("tph"), "ts")
+        .join(store.read(tables.BALANCE_METRICS), "ts")
+        .join(store.read(tables.ECONOMICS), "ts")
+        .selectExpr("ts", *(f"{figure} AS {age}_{figure}" for figure in _MAIN_FIGURES))
     )
 
 
-def _advance_balances(ledger: Ledger, store: Store, hours: Periods, prices: DataFrame) -> DataFrame:
-    """Write the balances at the end of ``hours``, and write and return their sums for each hour.
+def _write_hours(
+    ledger: Ledger,
+    store: Store,
+    write: _Write,
+    hours: Periods,
+    prices: DataFrame,
+    run_no: int,
+    opening: DataFrame | None,
+) -> None:
+    """Reduce the ledger to balance versions and hourly sums, and write every table from those.
 
-    A resumed run takes up only the stored balances that change and continues from the last stored
-    sums, so what it shuffles depends on its own payments and not on the number of addresses.
+    ``opening`` is the whole balances table at ``hours.since``. Without it, the stored one is
+    continued: only the balances that change are taken up, and the stored totals are carried on.
     """
-    settings = ledger.settings
-    paid = payments(ledger.txns.where(hours.contain()))
-    if store.exists(tables.BALANCE_TOTALS):
-        accounts = accounts_named_in(paid, ledger.accounts)
-        repriced = ledger.spark.tvf.explode(F.lit([settings.rewards_pool, settings.fee_sink]))
-        changing = accounts.select("address").union(repriced)
-        opening = materialize(store.read(tables.BALANCES, keys=changing))
+    spark, settings = ledger.spark, ledger.settings
+    carried, write_balances = None, store.replace
+    if opening is None:
         carried = store.read(tables.BALANCE_TOTALS).where(F.col("ts") == hours.since)
         write_balances = store.upsert
-    else:
-        accounts, opening, carried = ledger.accounts, store.read(tables.BALANCES), None
-        write_balances = store.replace
 
-    legs = account_legs(paid, accounts)
-    system = balances.system_balances(_blocks_in_force(ledger, store, hours), hours, settings)
+    history, _ = concurrently(
+        spark,
+        lambda: materialize(_history(ledger, store, hours, opening)),
+        lambda: _write_activity(ledger, write, hours),
+    )
 
-    def write_totals() -> DataFrame:
-        hourly = balances.hourly_balances(legs, accounts)
-        history = balances.valued(balances.balance_history(opening, hourly, system, hours), prices)
-        marked = economics.mark_excluded(history, store.read(tables.EXCLUDED_ADDRESSES))
+    def write_valuation() -> None:
+        treasury = store.read(tables.EXCLUDED_ADDRESSES)
+        marked = economics.mark_excluded(balances.valued(history, prices), treasury)
         measures = {**economics.distribution_measures(settings), **economics.supply_measures()}
-        totals = totals_in_force(marked, hours, measures, carried)
-        return store.append(tables.BALANCE_TOTALS, totals)
+        totals = write(tables.BALANCE_TOTALS, totals_in_force(marked, hours, measures, carried))
+        assets = store.read(tables.ASSET_METRICS)
+        valuation = economics.economics(
+            economics.supply(totals, settings),
+            prices,
+            activity.trailing_volume(assets, hours, settings.volume_lookback),
+            earlier=store.read(tables.ECONOMICS).where(F.col("ts") <= hours.since),
+        )
+        concurrently(
+            spark,
+            lambda: write(tables.ECONOMICS_BY_RUN, valuation.withColumn("run_no", F.lit(run_no))),
+            lambda: write(tables.BALANCE_METRICS, economics.balance_metrics(totals)),
+        )
 
-    def write_closing_state() -> None:
-        latest = balances.latest_balances(legs, accounts, hour_first=True)
-        closing = balances.current_balances(opening, latest, system, prices, hours)
-        write_balances(tables.BALANCES, closing)
+    closing = balances.closing_state(history, prices)
+    concurrently(spark, write_valuation, lambda: write_balances(tables.BALANCES, closing))
 
-    return concurrently(ledger.spark, write_totals, write_closing_state)[0]
+
+def _write_activity(ledger: Ledger, write: _Write, hours: Periods) -> None:
+    singles = activity.as_sums(ledger.txns.where(hours.contain()))
+    sums = materialize(activity.add_up(singles, "asset_id", "ts", "is_payment"))
+    metrics = {
+        tables.ASSET_METRICS: activity.asset_hours_of(sums, ledger.settings),
+        tables.MISC_METRICS: activity.total_counts(sums, hours),
+        tables.TRANSACTION_METRICS: activity.transaction_metrics_of(sums, hours, ledger.settings),
+    }
+    concurrently(ledger.spark, *(partial(write, *entry) for entry in metrics.items()))
+
+
+def _history(ledger: Ledger, store: Store, hours: Periods, opening: DataFrame | None) -> DataFrame:
+    settings, accounts = ledger.settings, ledger.accounts
+    paid = payments(ledger.txns.where(hours.contain()))
+    if opening is None:
+        accounts = accounts_named_in(paid, accounts)
+        repriced = ledger.spark.tvf.explode(F.lit([settings.rewards_pool, settings.fee_sink]))
+        opening = store.read(tables.BALANCES, keys=accounts.select("address").union(repriced))
+    hourly = balances.hourly_balances(account_legs(paid, accounts), accounts)
+    system = balances.system_balances(_blocks_in_force(ledger, store, hours), hours, settings)
+    return balances.balance_history(opening, hourly, system, hours)
 
 
 def _blocks_in_force(ledger: Ledger, store: Store, hours: Periods) -> DataFrame:

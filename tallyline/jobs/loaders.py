@@ -7,7 +7,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.jobs.increments import Increment
 from tallyline.operators import prices, replies
+from tallyline.scratch import materialize, temporary_tables
 from tallyline.session import concurrently
 from tallyline.sinks import tables
 from tallyline.sinks.store import Store
@@ -45,12 +47,12 @@ def load_daily_prices(price_list: DataFrame, store: Store) -> None:
 
 def merge_replies(account_replies: DataFrame, store: Store) -> None:
     """Merge replies of the account service into the stored states, setting bad ones aside."""
-    rejected = replies.rejected_replies(account_replies)
-    with store.transaction():
+    with temporary_tables(), store.transaction():
+        parsed = materialize(replies.parse_replies(account_replies))
         concurrently(
             store.spark,
-            lambda: store.upsert(tables.ACCOUNT_STATES, replies.account_states(account_replies)),
-            lambda: store.upsert(tables.REJECTED_REPLIES, rejected),
+            lambda: store.upsert(tables.ACCOUNT_STATES, replies.account_states(parsed)),
+            lambda: store.upsert(tables.REJECTED_REPLIES, replies.rejections(parsed, "reply_id")),
         )
 
 
@@ -59,30 +61,24 @@ def merge_pages(pages: DataFrame, store: Store) -> DataFrame:
 
     A candle gives way only to one from a greater page, so pages may come in any order, or twice.
     """
-    with store.transaction():
-        offered, _ = concurrently(
+    with temporary_tables(), store.transaction():
+        parsed = materialize(replies.parse_pages(pages))
+        offered, *_ = concurrently(
             store.spark,
-            lambda: store.upsert(tables.CANDLES, replies.candles(pages)),
-            lambda: store.upsert(tables.REJECTED_PAGES, replies.rejected_pages(pages)),
+            lambda: store.upsert(tables.CANDLES, replies.candles(parsed)),
+            lambda: store.upsert(tables.REJECTED_PAGES, replies.rejections(parsed, "page_id")),
+            lambda: store.upsert(tables.TAKEN_PAGES, parsed.select("page_id").distinct()),
         )
     return offered
 
 
 def load_new_pages(pages: DataFrame, store: Store) -> None:
-    """``merge_pages`` for the pages fetched after the last one taken, which becomes the cursor."""
-    position = F.struct(F.unix_micros("fetched_at"), "page_id")
-    with store.transaction():
-        if "last_page" in store.cursor:
-            micros, page_id = (F.lit(value).cast("bigint") for value in store.cursor["last_page"])
-            fetched_at = F.timestamp_micros(micros)
-            pages = pages.where(
-                (F.col("fetched_at") > fetched_at)
-                | ((F.col("fetched_at") == fetched_at) & (F.col("page_id") > page_id))
-            )
-        last_page = pages.agg(F.max(position)).first()[0]
-        if last_page is not None:
+    """``merge_pages`` for the pages that have not been taken yet, whenever they were fetched."""
+    with temporary_tables(), store.transaction():
+        if not store.exists(tables.TAKEN_PAGES):
             merge_pages(pages, store)
-            store.cursor["last_page"] = list(last_page)
+        elif (new := Increment.between(pages, store.read(tables.TAKEN_PAGES), "page_id")).size:
+            merge_pages(new.rows, store)
 
 
 def _one_entry_per_address(listed: DataFrame) -> DataFrame:

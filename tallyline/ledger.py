@@ -14,8 +14,9 @@ from tallyline.operators.skew import semi_join
 from tallyline.scratch import materialize_measuring
 from tallyline.settings import DEFAULTS, Settings
 from tallyline.sinks.store import Store
-from tallyline.sinks.tables import CANDLES
+from tallyline.sinks.tables import CANDLES, SOURCE_COPIES
 from tallyline.sources.files import read_table
+from tallyline.sources.jdbc import read_jdbc
 
 
 def _input_table(name: str) -> property:
@@ -27,6 +28,8 @@ class Ledger:
 
     A DataFrame passed under a table's name, such as ``ledger_txns``, stands in for its files.
     With a ``candle_store``, the folder that the price loader keeps, raw pages are not parsed again.
+    With a ``source_copy``, transactions, accounts and blocks come from that folder. If ``data_dir``
+    is a JDBC URL, they come from the database's tables of the same names.
     """
 
     txns = _input_table("ledger_txns")
@@ -45,24 +48,33 @@ class Ledger:
         data_dir: str,
         settings: Settings = DEFAULTS,
         candle_store: str | None = None,
+        source_copy: str | None = None,
         **given: DataFrame,
     ) -> None:
         self.spark = spark
-        self.data_dir = data_dir
+        self.data_dir = str(data_dir)
         self.settings = settings
         self.candle_store = candle_store
+        self.source_copy = source_copy
         self._given = given
         self._tables = dict(given)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = read_table(self.spark, self.data_dir, name)
+            self._tables[name] = self._read(name)
         return self._tables[name]
 
+    def _read(self, name: str) -> DataFrame:
+        if self.source_copy and name in SOURCE_COPIES:
+            return Store(self.spark, self.source_copy).read(SOURCE_COPIES[name])
+        if self.data_dir.startswith("jdbc:"):
+            return read_jdbc(self.spark, self.data_dir, name, name)
+        return read_table(self.spark, self.data_dir, name)
+
     def with_tables(self, **given: DataFrame) -> Ledger:
         """The same ledger with some tables replaced."""
-        given = {**self._given, **given}
-        return Ledger(self.spark, self.data_dir, self.settings, self.candle_store, **given)
+        given, stores = {**self._given, **given}, (self.candle_store, self.source_copy)
+        return Ledger(self.spark, self.data_dir, self.settings, *stores, **given)
 
     def refreshed(self) -> Ledger:
         """The same ledger with its files listed anew, so that it sees what has landed since."""
@@ -88,15 +100,16 @@ class Ledger:
     def candles(self) -> DataFrame:
         if self.candle_store:
             return Store(self.spark, self.candle_store).read(CANDLES)
-        return replies.candles(self.candle_pages)
+        return replies.candles(replies.parse_pages(self.candle_pages))
 
-    def hourly_prices(self, hours: Periods) -> DataFrame:
-        return prices.hourly_prices(hours, self.daily_prices(), self.candles(), self.settings)
+    def hourly_prices(self, hours: Periods, candles: DataFrame | None = None) -> DataFrame:
+        candles = self.candles() if candles is None else candles
+        return prices.hourly_prices(hours, self.daily_prices(), candles, self.settings)
 
-    def priced(self, hours: Periods) -> tuple[Periods, DataFrame]:
+    def priced(self, hours: Periods, candles: DataFrame | None = None) -> tuple[Periods, DataFrame]:
         """Those of ``hours`` that come before the first without a price, and the hourly prices."""
         first_unpriced = F.min(F.when(F.col("price").isNull(), F.col("ts")))
-        quotes, gap = materialize_measuring(self.hourly_prices(hours), first_unpriced)
+        quotes, gap = materialize_measuring(self.hourly_prices(hours, candles), first_unpriced)
         return (hours if gap is None else Periods(hours.since, gap - hours.step)), quotes
 
     def legs(self, hours: Periods | None = None, only: DataFrame | None = None) -> DataFrame:
@@ -125,7 +138,10 @@ class Ledger:
 
     def current_balances(self) -> DataFrame:
         """The valued balances table after the last hour that has been priced without a break."""
-        hours, quotes = self.priced(self.hours)
+        return self.balances_after(*self.priced(self.hours))
+
+    def balances_after(self, hours: Periods, quotes: DataFrame) -> DataFrame:
+        """The balances table at the end of ``hours``, which begin at genesis."""
         latest = balances.latest_balances(self.legs(hours), self.accounts, hour_first=True)
         system = self.system_balances(hours)
         return balances.current_balances(self.genesis, latest, system, quotes, hours)

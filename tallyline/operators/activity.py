@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.functions.columns import named
+from tallyline.functions.columns import named, sum_where
 from tallyline.functions.money import MONEY, UNIT_SUM, coins, mean_in_coins
 from tallyline.functions.times import HOUR, closed_date, hour_end, utc_date
 from tallyline.operators.periods import Periods, fill_periods
@@ -33,12 +33,37 @@ def volume(settings: Settings, where: Column | None = None) -> Column:
 
 
 def asset_hours(txns: DataFrame, settings: Settings) -> DataFrame:
-    """Count and volume of every asset and hour that has transactions. Works on streams too."""
+    """Count and volume of every asset and hour that has transactions."""
     return txns.groupBy("asset_id", hour_end("ts").alias("ts")).agg(
         F.count("*").alias("count"), volume(settings).alias("volume")
     )
 
 
+def as_sums(txns: DataFrame) -> DataFrame:
+    """Each transaction as a group of one in its hour ``ts``, with figures that can be added up."""
+    return txns.select(
+        "asset_id",
+        hour_end("ts").alias("ts"),
+        (F.col("tx_type") == "pay").alias("is_payment"),
+        F.lit(1).cast("bigint").alias("count"),
+        F.col("amount").isNotNull().cast("bigint").alias("amounts"),
+        "amount",
+        "close_amount",
+    )
+
+
+def add_up(sums: DataFrame, *by: str) -> DataFrame:
+    """Merge groups, adding up every column that they are not grouped ``by``."""
+    return sums.groupBy(*by).agg(*(F.sum(name).alias(name) for name in sums.drop(*by).columns))
+
+
+def asset_hours_of(sums: DataFrame, settings: Settings) -> DataFrame:
+    """``asset_hours`` from groups that ``as_sums`` began."""
+    return sums.groupBy("asset_id", "ts").agg(
+        F.sum("count").alias("count"), volume(settings).alias("volume")
+    )
+
+
 def tx_counts(txns: DataFrame, hours: Periods) -> DataFrame:
     """``tph``, the number of transactions, for every hour."""
     counts = txns.where(hours.contain()).select(hour_end("ts").alias("ts"), F.lit(1).alias("count"))
@@ -53,21 +78,26 @@ def total_counts(metrics: DataFrame, hours: Periods) -> DataFrame:
 
 def transaction_metrics(txns: DataFrame, hours: Periods, settings: Settings) -> DataFrame:
     """Throughput, payments, the dollar assets and all issued assets, in one row for every hour."""
-    is_payment = F.col("tx_type") == "pay"
-    paid = F.when(is_payment, F.col("amount"))
+    return transaction_metrics_of(as_sums(txns.where(hours.contain())), hours, settings)
+
+
+def transaction_metrics_of(sums: DataFrame, hours: Periods, settings: Settings) -> DataFrame:
+    """``transaction_metrics`` from groups that ``as_sums`` began."""
+    is_payment = F.col("is_payment")
+    paid = (sum_where(is_payment, name) for name in ("amount", "amounts"))
     metrics = {
-        "tph": F.count("*"),
-        "count_native": F.count_if(is_payment),
+        "tph": F.sum("count"),
+        "count_native": sum_where(is_payment, "count"),
         "volume_native": coins(volume(settings, is_payment), MONEY),
-        "average_native_amount": mean_in_coins(F.sum(paid), F.count(paid)),
+        "average_native_amount": mean_in_coins(*paid),
     }
     for suffix, asset_id in (("usdt", settings.usdt_asset_id), ("usdc", settings.usdc_asset_id)):
         is_asset = F.col("asset_id") == asset_id
-        metrics[f"count_{suffix}"] = F.count_if(is_asset)
+        metrics[f"count_{suffix}"] = sum_where(is_asset, "count")
         metrics[f"volume_{suffix}"] = coins(volume(settings, is_asset), MONEY)
-    metrics["count_issued"] = F.count_if(F.col("asset_id") != NATIVE_ASSET_ID)
+    metrics["count_issued"] = sum_where(F.col("asset_id") != NATIVE_ASSET_ID, "count")
 
-    busy = txns.where(hours.contain()).groupBy(hour_end("ts").alias("ts")).agg(*named(metrics))
+    busy = sums.groupBy("ts").agg(*named(metrics))
     counts = ["tph", *(name for name in metrics if name.startswith("count_"))]
     tps = (F.col("tph").cast(MONEY) / HOUR).cast(MONEY)
     return fill_periods(busy, hours).fillna(0, counts).select("ts", tps.alias("tps"), *metrics)

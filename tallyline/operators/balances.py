@@ -7,7 +7,9 @@ addresses overwritten in turn from blocks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.money import stored_price
@@ -31,17 +33,20 @@ def latest_balances(legs: DataFrame, accounts: DataFrame, hour_first: bool = Fal
     Legs are reduced to one row per account before they meet the accounts table.
     """
     hour = [hour_end("ts").alias("hour")] if hour_first else []
-    # The long txid stays outside the struct, so that it is read only if the caller uses it.
-    last_leg = F.max("leg").alias("leg"), F.max_by("txid", "leg").alias("txid")
+    order = F.struct(*hour, "tx_index") if hour_first else F.col("tx_index")
+
+    # One aggregate per column, as in ``hourly_balances``.
+    def last(*columns: str) -> Iterator[Column]:
+        return (F.max_by(column, "order").alias(column) for column in columns)
+
     return (
-        legs.withColumn("leg", F.struct(*hour, "tx_index", "step", "account_id", "ts", "balance"))
+        legs.withColumn("order", F.when(F.col("settles"), order))
         .groupBy("account_id")
-        .agg(*last_leg, F.count("*").alias("legs"))
+        .agg(*last("step", *_RECORD), F.count("*").alias("legs"))
         .join(accounts, "account_id")
+        .withColumn("order", F.struct(*hour, "tx_index", "step"))
         .groupBy("address")
-        .agg(*last_leg, F.sum("legs").alias("legs"))
-        .select("*", "leg.*")
-        .select("address", "account_id", *_RECORD, "legs")
+        .agg(*last("account_id", *_RECORD), F.sum("legs").alias("legs"))
     )
 
 
@@ -153,8 +158,12 @@ def current_balances(
         "address", hour_end("ts").alias("valid_from"), F.lit(0).alias("step"), *_RECORD
     )
     last_system = system.where(F.col("ts") == hours.until)
-    versions = balance_history(opening, last_legs, last_system, hours).where("valid_to IS NULL")
-    return valued(versions, prices).select("address", *_RECORD, *_VALUE)
+    return closing_state(balance_history(opening, last_legs, last_system, hours), prices)
+
+
+def closing_state(history: DataFrame, prices: DataFrame) -> DataFrame:
+    """The balances table that a ``balance_history`` ends with."""
+    return valued(history.where("valid_to IS NULL"), prices).select("address", *_RECORD, *_VALUE)
 
 
 def by_month(history: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.money import coins
-from tallyline.functions.payloads import intact_payload, json_integer, json_number, parse_object
+from tallyline.functions.payloads import json_integer, json_number, parse_object
 from tallyline.operators.skew import on_all_cores
 
 _HTTP_OK = 200
@@ -18,92 +20,101 @@ _CANDLE_VALUES = {
     "close": "decimal(12,8)",
     "volume": "decimal(28,8)",
 }
+_ELEMENT = f"struct<{', '.join(f'{name}: variant' for name in ('timestamp', *_CANDLE_VALUES))}>"
 
 
-def candles(pages: DataFrame) -> DataFrame:
-    """One candle per pair and time, taken whole from the greatest page and then the later element.
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """A row for each element of each page, with its ``ts`` and ``candle``.
 
-    Elements are read as variants, so one odd element or value does not spoil the rest of its page.
+    A page without elements has one row. If it failed or cannot be read, ``rejected`` holds its
+    columns and the ``reason``.
     """
-
-    def field(name: str) -> Column:
-        return F.try_variant_get("element", f"$.{name}", "variant")
-
-    elements = _parsed_pages(pages.where(F.col("http_status") == _HTTP_OK)).select(
-        "pair", "page_id", F.posexplode("payload.history").alias("position", "element")
-    )
-    offered = elements.select(
+    parsed = _with_payload(on_all_cores(pages, "page_id"), _history())
+    elements = parsed.select(
+        "pair",
+        "page_id",
+        _rejected(pages, F.col("payload.history").isNull(), "no_history"),
+        "payload.history",
+    ).select("*", F.posexplode_outer("history").alias("position", "element"))
+    element = F.col("element")
+    values = (json_number(element[name], kind).alias(name) for name, kind in _CANDLE_VALUES.items())
+    return elements.select(
         "pair",
-        F.explode(F.array(json_integer(field("timestamp"), "bigint"))).alias("ts"),
-        F.struct(
-            "page_id",
-            "position",
-            *(json_number(field(name), kind).alias(name) for name, kind in _CANDLE_VALUES.items()),
-        ).alias("candle"),
+        "page_id",
+        "rejected",
+        F.explode(F.array(json_integer(element["timestamp"], "bigint"))).alias("ts"),
+        F.struct("page_id", "position", *values).alias("candle"),
     )
+
+
+def candles(parsed_pages: DataFrame) -> DataFrame:
+    """One candle per pair and time, taken whole from the greatest page and then the last element."""
     return (
-        offered.where("ts IS NOT NULL")
+        parsed_pages.where("ts IS NOT NULL")
         .groupBy("ts", "pair")
         .agg(F.max("candle").alias("candle"))
         .select("pair", "ts", *(f"candle.{name}" for name in (*_CANDLE_VALUES, "page_id")))
     )
 
 
-def rejected_pages(pages: DataFrame) -> DataFrame:
-    """The pages that give no candles because they failed or cannot be read, with the ``reason``."""
-    reason = _reason(F.col("payload.history").isNull(), "no_history")
-    return _rejected(_parsed_pages(pages), reason, pages.columns, "page_id")
+def parse_replies(replies: DataFrame) -> DataFrame:
+    """Each account reply's ``units`` and ``status``, or else ``rejected`` as in ``parse_pages``."""
+    payload = parse_object("body", "status string, balance variant")
+    return (
+        _with_payload(on_all_cores(replies, "reply_id"), payload)
+        .withColumn("units", json_integer(F.col("payload.balance"), "decimal(24,0)"))
+        .withColumn("rejected", _rejected(replies, F.col("units").isNull(), "no_balance"))
+        .select("address", "reply_id", "fetched_at", "units", "payload.status", "rejected")
+    )
 
 
-def account_states(replies: DataFrame) -> DataFrame:
+def account_states(parsed_replies: DataFrame) -> DataFrame:
     """Each address's balance in coins and its status, from its latest usable reply."""
-    state = F.struct("reply_id", "fetched_at", "units", "payload.status")
+    state = F.struct("reply_id", "fetched_at", coins("units").alias("balance"), "status")
     return (
-        _parsed_replies(replies.where(F.col("http_status") == _HTTP_OK))
-        .where("units IS NOT NULL")
+        parsed_replies.where("units IS NOT NULL")
         .groupBy("address")
         .agg(F.max_by(state, "reply_id").alias("state"))
-        .select(
-            "address",
-            "state.reply_id",
-            "state.fetched_at",
-            coins("state.units").alias("balance"),
-            "state.status",
-        )
+        .select("address", "state.*")
     )
 
 
-def rejected_replies(replies: DataFrame) -> DataFrame:
-    """The account replies that failed or cannot be read, with the ``reason``."""
-    reason = _reason(F.col("units").isNull(), "no_balance")
-    return _rejected(_parsed_replies(replies), reason, replies.columns, "reply_id")
+def rejections(parsed: DataFrame, key: str) -> DataFrame:
+    """Each ``rejected`` page or reply once."""
+    return parsed.where("rejected IS NOT NULL").select("rejected.*").dropDuplicates([key])
 
 
-def _parsed_pages(pages: DataFrame) -> DataFrame:
-    return _with_payload(on_all_cores(pages, "page_id"), "history array<variant>")
+def _history() -> Column:
+    """A page's body, read so that an odd element or value does not spoil the others.
 
+    As structs, elements may repeat an unknown key but must be objects; as variants it is the other
+    way round. A page with both oddities is read as text, which passes fractions through a double.
+    """
 
-def _parsed_replies(replies: DataFrame) -> DataFrame:
-    parsed = _with_payload(on_all_cores(replies, "reply_id"), "status string, balance variant")
-    return parsed.withColumn("units", json_integer(F.col("payload.balance"), "decimal(24,0)"))
+    def read_as(kind: str, convert: Callable[[Column], Column]) -> Column:
+        def converted(payload: Column) -> Column:
+            return F.struct(F.transform(payload["history"], convert).alias("history"))
 
+        return parse_object("body", f"history array<{kind}>", converted)
 
-def _with_payload(replies: DataFrame, fields: str) -> DataFrame:
-    # Exploding a single value keeps the optimizer from copying the parse into later filters.
-    parsed = F.explode(F.array(parse_object("body", fields)))
-    return replies.withColumn("parsed", parsed).withColumn(
-        "payload", intact_payload(F.col("parsed"))
+    return F.coalesce(
+        parse_object("body", f"history array<{_ELEMENT}>"),
+        read_as("variant", lambda element: F.try_variant_get(element, "$", _ELEMENT)),
+        read_as("string", lambda element: F.from_json(element, _ELEMENT)),
     )
 
 
-def _reason(lacks_content: Column, label: str) -> Column:
-    return (
+def _with_payload(replies: DataFrame, payload: Column) -> DataFrame:
+    # Exploding a single value keeps the optimizer from copying the parse into later filters.
+    answered = F.when(F.col("http_status") == _HTTP_OK, payload)
+    return replies.withColumn("payload", F.explode(F.array(answered)))
+
+
+def _rejected(replies: DataFrame, lacks_content: Column, label: str) -> Column:
+    reason = (
         F.when(F.col("http_status") != _HTTP_OK, "failed_request")
         .when(F.col("payload").isNull(), "unreadable_body")
-        .when(lacks_content, label)
+        .otherwise(label)
     )
-
-
-def _rejected(parsed: DataFrame, reason: Column, columns: list[str], key: str) -> DataFrame:
-    with_reason = parsed.select(*columns, reason.alias("reason"))
-    return with_reason.where("reason IS NOT NULL").dropDuplicates([key])
+    whole = F.struct(*replies.columns, reason.alias("reason"))
+    return F.when(lacks_content, whole).alias("rejected")

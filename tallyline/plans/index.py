@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.jobs import corrections
-from tallyline.jobs.index import advance_index, index_summary
+from tallyline.jobs.index import advance_index, index_summary, restate_index
 from tallyline.ledger import Ledger
 from tallyline.operators import lateness
 from tallyline.scratch import materialize
@@ -21,7 +21,7 @@ INTERRUPTED_AT = 1568764800
 def hourly_index_run(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Build or continue the balances table and the four metric tables; summarize each hour."""
+    """Build or continue the balances table and the metric tables, and summarize each hour."""
     store = Store(spark, output_dir)
     advance_index(Ledger(spark, data_dir, settings), store)
     return index_summary(store)
@@ -44,6 +44,23 @@ def incremental_refresh(
     return store.read(tables.ECONOMICS_BY_RUN)
 
 
+def index_restatement(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    interrupted_at: int = INTERRUPTED_AT,
+) -> DataFrame:
+    """Repair an index for the transactions that it missed, and report each hour before and after.
+
+    The index is first built in two runs, the earlier from what had landed by ``interrupted_at``.
+    """
+    ledger, store = Ledger(spark, data_dir, settings), Store(spark, output_dir)
+    for visible in (ledger.landed_before(interrupted_at), ledger):
+        advance_index(visible, store)
+    return restate_index(ledger, store)
+
+
 def balance_upsert(
     spark: SparkSession,
     data_dir: str,

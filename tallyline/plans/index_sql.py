@@ -3,6 +3,7 @@
 from tallyline.plans.activity_sql import (
     HOUR_END,
     HOURLY_ASSET_METRICS,
+    HOURLY_TRANSACTION_METRICS,
     HOURLY_TX_COUNT,
     TRAILING_VOLUME,
 )
@@ -11,10 +12,10 @@ from tallyline.plans.payments_sql import LAST_LEG_FIRST, PAYMENT_LEGS
 from tallyline.plans.prices_sql import HOURLY_PRICE, INDEXED_HOURS
 from tallyline.plans.quality_sql import LATE_INDEXES
 
-_LANDED_EARLY = "epoch_us(loaded_at) < 1568764800000000"
+LANDED_EARLY = "epoch_us(loaded_at) < 1568764800000000"
 
 
-def _over_transactions(query: str, condition: str) -> str:
+def over_transactions(query: str, condition: str) -> str:
     """``query`` as it would be if the ledger held only the rows that meet ``condition``."""
     return query.replace("ledger_txns", f"(SELECT * FROM ledger_txns WHERE {condition})")
 
@@ -29,12 +30,39 @@ JOIN ({HOURLY_BALANCE_METRICS}) USING (ts)
 LEFT JOIN (SELECT ts, count(*) AS assets FROM ({HOURLY_ASSET_METRICS}) GROUP BY ts) USING (ts)
 """
 
+# The end of the last hour that the first of two runs writes, and the rows that either run counts.
+FIRST_RUN = f"""first_run AS MATERIALIZED (
+    SELECT coalesce(max(hour), 0) FROM ({over_transactions(INDEXED_HOURS, LANDED_EARLY)})
+)"""
+NOT_IGNORED = f"({LANDED_EARLY} OR ts >= (FROM first_run))"
+
 ECONOMICS_ACROSS_RESTART = f"""
-WITH first_run AS MATERIALIZED (
-    SELECT coalesce(max(hour), 0) FROM ({_over_transactions(INDEXED_HOURS, _LANDED_EARLY)})
-)
+WITH {FIRST_RUN}
 SELECT *, if(ts <= (FROM first_run), 1, 2) AS run_no
-FROM ({_over_transactions(HOURLY_ECONOMICS, _LANDED_EARLY + " OR ts >= (FROM first_run)")})
+FROM ({over_transactions(HOURLY_ECONOMICS, NOT_IGNORED)})
+"""
+
+_MAIN_FIGURES = f"""
+SELECT ts, tph, volume_native, addresses_count, realized_cap, nvt
+FROM ({HOURLY_ECONOMICS})
+JOIN ({HOURLY_TRANSACTION_METRICS}) USING (ts)
+JOIN ({HOURLY_BALANCE_METRICS}) USING (ts)
+"""
+
+RESTATED_HOURS = f"""
+WITH {FIRST_RUN}, ignored AS (
+    SELECT {HOUR_END} AS ts, count(*) AS late_count FROM ledger_txns
+    WHERE ledger_txns.ts >= 1560556800 AND NOT {NOT_IGNORED} GROUP BY 1
+)
+SELECT ts, coalesce(late_count, 0) AS late_count, old.tph AS old_tph, new.tph AS new_tph,
+       old.volume_native AS old_volume_native, new.volume_native AS new_volume_native,
+       old.addresses_count AS old_addresses_count, new.addresses_count AS new_addresses_count,
+       old.realized_cap AS old_realized_cap, new.realized_cap AS new_realized_cap,
+       old.nvt AS old_nvt, new.nvt AS new_nvt
+FROM ({over_transactions(_MAIN_FIGURES, NOT_IGNORED)}) old
+JOIN ({_MAIN_FIGURES}) new USING (ts)
+LEFT JOIN ignored USING (ts)
+WHERE ts >= (SELECT min(ts) FROM ignored)
 """
 
 MERGED_BALANCES = f"""
@@ -43,7 +71,7 @@ WITH offered AS (
            round(balance * quote, 4)::DECIMAL(28,4) AS realized_cap, batch_no, role
     FROM ({PAYMENT_LEGS})
     JOIN (SELECT ts AS hour, price AS quote FROM ({HOURLY_PRICE})) ON hour = {HOUR_END}
-    JOIN (SELECT tx_index, if({_LANDED_EARLY}, 1, 2) AS batch_no FROM ledger_txns) USING (tx_index)
+    JOIN (SELECT tx_index, if({LANDED_EARLY}, 1, 2) AS batch_no FROM ledger_txns) USING (tx_index)
     WHERE quote IS NOT NULL
     UNION ALL SELECT *, 0, NULL FROM genesis_balances
 )
@@ -53,13 +81,13 @@ QUALIFY row_number() OVER (PARTITION BY address ORDER BY {LAST_LEG_FIRST}) = 1
 
 FIRST_WRITTEN_METRICS = f"""
 SELECT * FROM (
-    SELECT *, 1 AS write_no FROM ({_over_transactions(HOURLY_ASSET_METRICS, _LANDED_EARLY)})
+    SELECT *, 1 AS write_no FROM ({over_transactions(HOURLY_ASSET_METRICS, LANDED_EARLY)})
     UNION ALL SELECT *, 2 FROM ({HOURLY_ASSET_METRICS})
 )
 QUALIFY row_number() OVER (PARTITION BY asset_id, ts ORDER BY write_no) = 1
 """
 
-ON_TIME_ASSET_METRICS = _over_transactions(
+ON_TIME_ASSET_METRICS = over_transactions(
     HOURLY_ASSET_METRICS, f"tx_index NOT IN ({LATE_INDEXES})"
 )
 

@@ -73,5 +73,5 @@ def balance_continuity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account service's balances against what the ledger said when they were fetched."""
     ledger = Ledger(spark, data_dir)
-    states = replies.account_states(ledger.account_replies)
+    states = replies.account_states(replies.parse_replies(ledger.account_replies))
     return audits.reconcile(states, ledger.txns, ledger.accounts, ledger.genesis)

@@ -27,9 +27,8 @@ def watchlist_refresh(
     addresses = watched.select("address")
     accounts = listed_accounts(ledger.accounts, addresses)
     latest = balances.latest_balances(ledger.legs(only=accounts), accounts)
-    states = replies.account_states(
-        lookup(ledger.account_replies, addresses, "address", "left_semi", spread_by="reply_id")
-    )
+    theirs = lookup(ledger.account_replies, addresses, "address", "left_semi", spread_by="reply_id")
+    states = replies.account_states(replies.parse_replies(theirs))
     described = watchlist.enrich(watched, ledger.excluded, latest, states)
     return publish(tables.WATCHLIST, described, output_dir)
 

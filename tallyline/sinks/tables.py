@@ -52,6 +52,17 @@ ECONOMICS = Table(
     price decimal(8,4) NOT NULL""",
     key=("ts",),
 )
+HOURLY_PRICES = Table("hourly_prices", "ts bigint, price decimal(12,8) NOT NULL", key=("ts",))
+
+# What the index offers its readers. Its other tables serve to continue or restate it.
+INDEX_TABLES = (
+    BALANCES,
+    BALANCE_METRICS,
+    MISC_METRICS,
+    ASSET_METRICS,
+    TRANSACTION_METRICS,
+    ECONOMICS,
+)
 
 # The same tables, with a note on each row of the load that wrote it
 
@@ -63,6 +74,17 @@ BALANCES_BY_BATCH = replace(
     BALANCES, columns=f"{BALANCES.columns}, batch_no int NOT NULL", version=("tx_index",)
 )
 
+# Copies of the source database's tables
+
+SOURCE_COPIES = {
+    name: Table(name, SCHEMAS[name], key=(key,))
+    for name, key in (
+        ("ledger_txns", "tx_index"),
+        ("ledger_accounts", "account_id"),
+        ("ledger_blocks", "block_no"),
+    )
+}
+
 # Hand-kept lists
 
 GENESIS_BALANCES = replace(BALANCES, name="genesis_balances")
@@ -82,6 +104,7 @@ CANDLES = Table(
     key=("pair", "ts"),
     version=("page_id",),
 )
+TAKEN_PAGES = Table("taken_pages", "page_id bigint", key=("page_id",))
 REJECTED_PAGES = Table(
     "rejected_pages", f"{SCHEMAS['candle_pages']}, reason string NOT NULL", key=("page_id",)
 )
@@ -127,7 +150,7 @@ OPEN_ASSET_HOURS = Table(
     close_amount decimal(36,0)""",
     key=("asset_id", "ts"),
 )
-ASSET_HOURS = replace(ASSET_METRICS, name="asset_hours")
+ASSET_HOURS = replace(OPEN_ASSET_HOURS, name="asset_hours")
 TRAILING_ACTIVITY = Table(
     "trailing_activity",
     """asset_id bigint, ts bigint, window_count bigint NOT NULL,

@@ -11,11 +11,13 @@ from tallyline.sources.schemas import SCHEMAS
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# These tables are large and hold no free text. Read line by line, their files can be split.
+_ONE_ROW_PER_LINE = ("ledger_txns", "ledger_accounts", "ledger_blocks")
+
 _REQUIRED_TEXT = ("address", "txid", "tx_type", "pair")
 
 
@@ -43,6 +45,7 @@ def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     set aside later. CSV cannot tell blank text from null; it is blank where a value is required.
     """
     reader = spark.read.options(**CSV_DIALECT, enforceSchema=False, columnPruning=False)
+    reader = reader.option("multiLine", name not in _ONE_ROW_PER_LINE)
     if name == "daily_prices":
         schema = f"{SCHEMAS[name]}, damage string"
         rows = reader.csv(path, schema, columnNameOfCorruptRecord="damage")

@@ -28,7 +28,20 @@ def read_jdbc(
         where: An SQL condition that the database applies, such as a ``time_range``.
     """
     schema = StructType.fromDDL(SCHEMAS[name])
-    key = schema.names[0]
+    return read_split(spark, url, table, schema, schema.names[0], partitions, properties, where)
+
+
+def read_split(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    schema: StructType,
+    key: str,
+    partitions: int = 32,
+    properties: Mapping[str, str] | None = None,
+    where: str = "1 = 1",
+) -> DataFrame:
+    """Read any table as ``schema``, dividing the range of the numeric column ``key``."""
     properties = dict(properties or {})
     bounds = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table} WHERE {where}) bounds"
     low, high = spark.read.jdbc(url, bounds, properties=properties).first()

@@ -4,14 +4,15 @@ from dataclasses import replace
 
 import pytest
 
-from tallyline import Ledger
-from tallyline.jobs.index import advance_index
+from tallyline import Ledger, Store
+from tallyline.jobs.index import advance_index, restate_index
 from tallyline.operators import economics as economics_operators
+from tallyline.operators import replies
 from tallyline.plans import balances, economics
 from tallyline.sinks import tables
 from tests.support.compare import assert_same, numbers, rows
 from tests.support.ledgers import land, page, payment
-from tests.support.worked_example import ECONOMICS, SETTINGS, START, A, B, write_worked_example
+from tests.support.worked_example import ECONOMICS, SETTINGS, START, A, B, D, write_worked_example
 
 
 @pytest.fixture
@@ -50,6 +51,52 @@ def test_resumed_runs_equal_one_run_and_ignore_rows_for_written_hours(spark, exa
     assert store.folders(tables.BALANCES) == folders
 
 
+def test_a_run_parses_only_new_pages_and_none_without_a_due_hour(spark, example, store, monkeypatch):
+    parsed, parse = [], replies.parse_pages
+
+    def noting(pages):
+        parsed.append(rows(pages, "page_id"))
+        return parse(pages)
+
+    monkeypatch.setattr(replies, "parse_pages", noting)
+    index_until(spark, example, store, START + 3600)
+    land(example, "candle_pages", [page(2, {START + 10800: 0.25})])
+    index_until(spark, example, store, START + 3600)
+    assert parsed == [[(1,)]]
+    index_until(spark, example, store, None)
+    assert parsed == [[(1,)], [(2,)]]
+    assert numbers(store.read(tables.ECONOMICS)) == ECONOMICS
+
+
+def test_a_restated_and_resumed_index_equals_one_built_afresh(spark, example, store):
+    index_until(spark, example, store, START + 10800)
+    land(example, "ledger_txns", [payment(7, START + 3800, A, D, 5000, (799_994_399, 5600))])
+    ledger = Ledger(spark, example, SETTINGS)
+    report = rows(restate_index(ledger, store), "ts", "late_count", "old_tph", "new_tph")
+    assert report == [(START + 7200, 1, 2, 3), (START + 10800, 0, 0, 0)]
+    folders = store.folders(tables.ECONOMICS)
+    assert restate_index(ledger, store).isEmpty() and store.folders(tables.ECONOMICS) == folders
+
+    afresh = Store(spark)
+    for each in (store, afresh):
+        index_until(spark, example, each, None)
+    for table in tables.INDEX_TABLES:
+        assert_same(store.read(table), afresh.read(table))
+    assert rows(store.read(tables.ECONOMICS_BY_RUN), "run_no") == [(1,), (2,), (2,), (3,)]
+    with pytest.raises(ValueError, match="no longer holds"):
+        restate_index(ledger.with_tables(ledger_txns=ledger.txns.where("tx_index > 1")), store)
+
+
+@pytest.mark.parametrize("other_job", [balances.current_balances, economics.hourly_economics])
+def test_tables_from_another_moment_are_refused(spark, example, store, other_job):
+    started = Store(spark)
+    index_until(spark, example, started, START)
+    for each, complaint in ((store, "from after the start"), (started, "another job")):
+        other_job(spark, example, SETTINGS, each.root)
+        with pytest.raises(ValueError, match=complaint):
+            index_until(spark, example, each, None)
+
+
 def test_a_run_that_fails_between_tables_leaves_nothing(spark, example, store, monkeypatch):
     def fail(_):
         raise OSError("disk full")

@@ -1,9 +1,11 @@
 """Reading files and service replies, setting bad input aside, and archiving."""
 
 from datetime import date
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyline import Ledger
 from tallyline.functions.times import DAY
@@ -72,6 +74,49 @@ def test_price_loader_takes_only_new_pages_and_sets_bad_ones_aside(spark, store)
     ]
 
 
+def test_a_page_that_lands_late_is_taken_once_whenever_it_was_fetched(spark, store):
+    pages = [page(7, {300: 0.1}, fetched=900)]
+    loaders.load_new_pages(frame(spark, "candle_pages", pages), store)
+    pages.append(page(3, {300: 9, 600: 0.2}, fetched=100))
+    for _ in range(2):
+        loaders.load_new_pages(frame(spark, "candle_pages", pages), store)
+    assert numbers(store.read(tables.CANDLES), "ts", "close") == [(300, 0.1), (600, 0.2)]
+    assert len(list(Path(store.root, "_commits").glob("*.json"))) == 2
+
+
+def test_a_body_with_anything_after_its_object_is_unreadable(spark, store):
+    # Deliberately damaged bodies.
+    sound = '{"history":[{"timestamp":1,"close":9}],"balance":7}'
+    tails = [',"x":1', ',"complete":true} <html>', "]", "}", ",{}", " {}", '],"x":[1']
+    pages = [page(number, sound + tail) for number, tail in enumerate(tails)]
+    answers = [(number, "A", moment(0), 200, sound + tail) for number, tail in enumerate(tails)]
+    loaders.merge_pages(frame(spark, "candle_pages", pages), store)
+    loaders.merge_replies(frame(spark, "account_snapshots", answers), store)
+    assert store.read(tables.CANDLES).isEmpty() and store.read(tables.ACCOUNT_STATES).isEmpty()
+    for table in (tables.REJECTED_PAGES, tables.REJECTED_REPLIES):
+        assert rows(store.read(table), "reason") == [("unreadable_body",)] * len(tails)
+
+
+def test_repeated_unknown_keys_and_stray_elements_cost_a_page_no_candle(spark, store):
+    histories = [
+        '{"timestamp":1,"close":0.1234567849999999999,"n":1,"n":2},{"timestamp":2,"close":"3"}',
+        '5,[],{"timestamp":3,"close":0.1234567849999999999},{"timestamp":"9"}',
+        '"x",{"timestamp":4,"close":2,"n":1,"n":2},{"timestamp":9.5}',
+    ]
+    pages = [page(number, f' {{"history":[{text}]}}\n') for number, text in enumerate(histories)]
+    candles = numbers(loaders.merge_pages(frame(spark, "candle_pages", pages), store), "ts", "close")
+    assert candles == [(1, 0.12345678), (2, None), (3, 0.12345678), (4, 2)]
+    assert store.read(tables.REJECTED_PAGES).isEmpty()
+
+
+def test_one_large_csv_file_is_read_by_several_tasks(spark, tmp_path):
+    lines = "".join(f"{number},{number:058}\n" for number in range(200_000))
+    (tmp_path / "ledger_accounts.csv").write_text(f"account_id,address\n{lines}")
+    accounts = read_table(spark, str(tmp_path), "ledger_accounts")
+    per_task = rows(accounts.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(per_task) > 1 and sum(count for (count,) in per_task) == 200_000
+
+
 def test_a_bad_account_reply_does_not_hide_an_earlier_good_one(spark, tmp_path, store):
     # Made-up replies; the last two are deliberately damaged.
     sound = '{"assets":[{"balance":3}],"balance":1500000,"status":"Online"}'
