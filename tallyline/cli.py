@@ -11,8 +11,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tallyline import catalog
-from tallyline.jobs import archive, corrections, loaders
-from tallyline.jobs.index import advance_index, indexed_hours
+from tallyline.jobs import archive, loaders
+from tallyline.jobs.index import advance_index, restate_index
+from tallyline.jobs.publication import open_target, publish_index
+from tallyline.jobs.source_copy import update_copy
 from tallyline.ledger import Ledger
 from tallyline.session import build_session
 from tallyline.settings import Settings
@@ -21,8 +23,12 @@ from tallyline.sinks.store import Store
 from tallyline.sources import jdbc
 from tallyline.sources.files import read_stream
 from tallyline.streaming import activity, alerts, balances, index, prices
+from tallyline.streaming.drops import DropWarnings
+
+logger = logging.getLogger(__name__)
 
 _TXNS, _PAGES = "ledger_txns", "candle_pages"
+_SETTING_FLAGS = ("start", "now", "patience")
 
 # Each streaming job, and the input tables that it follows.
 STREAMS = {
@@ -51,10 +57,21 @@ def _index(args: Namespace) -> None:
 
 
 def _restate(args: Namespace) -> None:
-    """Correct an index's asset metrics for transactions that landed late."""
-    ledger, store = _ledger(args), _store(args)
-    hours = indexed_hours(store, ledger.settings.start)
-    _deliver(corrections.restate_asset_metrics(ledger, hours, store), args)
+    """Correct all tables of an index for the transactions that landed in hours already written."""
+    _deliver(restate_index(_ledger(args), _store(args)), args)
+
+
+def _sync(args: Namespace) -> None:
+    """Copy the new transactions, accounts and blocks of a folder or a database."""
+    for copied in update_copy(Ledger(build_session(), args.input).table, _store(args)):
+        logger.info("%s", copied)
+
+
+def _publish(args: Namespace) -> None:
+    """Bring a database, or another folder, up to date with an index."""
+    spark = build_session()
+    for published in publish_index(Store(spark, args.store), open_target(spark, args.to)):
+        logger.info("%s", published)
 
 
 def _load_seeds(args: Namespace) -> None:
@@ -99,7 +116,13 @@ def _stream(args: Namespace) -> None:
     ]
     writer = job(*streams, ledger, _store(args))
     pace = {"availableNow": True} if args.once else {"processingTime": f"{args.every} seconds"}
-    writer.trigger(**pace).start().awaitTermination()
+    ledger.spark.streams.addListener(warnings := DropWarnings())
+    try:
+        writer.trigger(**pace).start().awaitTermination()
+    finally:
+        ledger.spark.streams.removeListener(warnings)
+    if args.final:
+        activity.finish_closing_metrics(ledger, _store(args))
 
 
 def _query(args: Namespace) -> None:
@@ -125,12 +148,13 @@ def _list(args: Namespace) -> None:
 
 def _settings(args: Namespace) -> Settings:
     settings = Settings.from_file(args.settings) if args.settings else Settings()
-    given = {name: getattr(args, name) for name in ("start", "now") if hasattr(args, name)}
+    given = {name: getattr(args, name) for name in _SETTING_FLAGS if hasattr(args, name)}
     return dataclasses.replace(settings, **given)
 
 
 def _ledger(args: Namespace) -> Ledger:
-    return Ledger(build_session(), args.input, _settings(args), getattr(args, "candles", None))
+    stores = (getattr(args, name, None) for name in ("candles", "copy"))
+    return Ledger(build_session(), args.input, _settings(args), *stores)
 
 
 def _store(args: Namespace) -> Store:
@@ -151,7 +175,7 @@ def _moment_or_clock(text: str) -> int | None:
 
 
 def _parser() -> ArgumentParser:
-    reads, writes, priced, delivers = (ArgumentParser(add_help=False) for _ in range(4))
+    reads, writes, stored, delivers = (ArgumentParser(add_help=False) for _ in range(4))
     reads.add_argument("--input", required=True, help="folder of the input tables")
     reads.add_argument("--settings", help="JSON file of settings")
     reads.add_argument(
@@ -164,7 +188,8 @@ def _parser() -> ArgumentParser:
         help="no hour that ends later is complete; 'clock' follows the wall clock",
     )
     writes.add_argument("--output", required=True, help="folder of the stored tables")
-    priced.add_argument("--candles", help="output of load-candles, to read instead of raw pages")
+    stored.add_argument("--copy", help="output of sync, to read the ledger's own tables from")
+    stored.add_argument("--candles", help="output of load-candles, to read instead of raw pages")
     delivers.add_argument("--to", help="new folder or JDBC URL for the result; else it is printed")
     delivers.add_argument("--format", choices=export.FILE_FORMATS, default="parquet")
     delivers.add_argument("--to-table", help="database table, if not named like the result")
@@ -178,23 +203,34 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("index", _index, reads, writes, priced)
-    command("restate", _restate, reads, writes, delivers).set_defaults(name="restatements")
+    command("index", _index, reads, writes, stored)
+    command("restate", _restate, reads, writes, stored, delivers).set_defaults(name="restatements")
     command("load-seeds", _load_seeds, reads, writes)
     command("load-prices", _load_prices, reads, writes)
     command("load-candles", _load_candles, reads, writes)
     command("load-accounts", _load_accounts, reads, writes)
 
+    sync = command("sync", _sync, writes)
+    sync.add_argument("--input", required=True, help="folder of the input tables, or a JDBC URL")
+
+    publish = command("publish", _publish)
+    publish.add_argument("--store", required=True, help="folder of the index")
+    publish.add_argument("--to", required=True, help="JDBC URL or folder to keep current")
+
     extract = command("archive", _archive, writes)
     extract.add_argument("--input", required=True, help="folder of the input tables, or a JDBC URL")
     extract.add_argument("--source-table", default=_TXNS, help="the table behind a JDBC URL")
     extract.add_argument("--since", type=int, help="first second to copy")
     extract.add_argument("--until", type=int, help="first second not to copy")
 
-    stream = command("stream", _stream, reads, writes, priced)
+    stream = command("stream", _stream, reads, writes, stored)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", type=int, default=30, help="seconds between batches")
     stream.add_argument("--once", action="store_true", help="stop when caught up")
+    stream.add_argument("--final", action="store_true", help="with --once: no more rows will land")
+    stream.add_argument(
+        "--patience", type=int, default=SUPPRESS, help="seconds that a watermark waits"
+    )
     stream.add_argument("--max-files", type=int, help="most files to take into one batch")
 
     query = command("query", _query, reads, delivers)

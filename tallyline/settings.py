@@ -41,6 +41,7 @@ class Settings:
             count, so the default spans 25 hours; 82800 gives a true day.
         null_as_zero: Whether an amount column that is null throughout a group adds 0 to its
             volume. By default it makes the volume null.
+        patience: How long the watermarked stream holds an hour open after the ledger has passed it.
         average_band: The least and greatest balance, in coins, that enter the average balance.
         large_payment_coins: A payment above this is large.
         large_outflow_coins: A payment above this that leaves the watchlist is reported.
@@ -63,6 +64,7 @@ class Settings:
     price_lookback: int = 12 * HOUR
     volume_lookback: int = DAY
     null_as_zero: bool = False
+    patience: int = 0
     average_band: tuple[int, int] = (1, 100_000_000)
     large_payment_coins: int = 1_000_000
     large_outflow_coins: int = 15_000_000

@@ -2,37 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyline.functions.times import HOUR, hour_end
+from tallyline.functions.times import HOUR, floor_to
 from tallyline.ledger import Ledger
 from tallyline.operators import activity
-from tallyline.operators.lateness import hour_closings, mark_late
-from tallyline.operators.periods import hours_passed
+from tallyline.operators.lateness import mark_late
+from tallyline.operators.periods import Periods, hours_passed
 from tallyline.scratch import materialize, materialize_measuring
 from tallyline.session import concurrently
+from tallyline.settings import Settings
 from tallyline.sinks import tables
 from tallyline.sinks.store import Store
+from tallyline.streaming.drops import FUTURE_DATED
 from tallyline.streaming.sink import into_store
 
+# By how many seconds the ledger's clock may run ahead of this machine's.
+CLOCK_SKEW = 60
 
-def watermarked_metrics(
-    txns: DataFrame, ledger: Ledger, store: Store, patience: str = "0 seconds"
-) -> DataStreamWriter:
+_KEY = ["asset_id", "ts"]
+
+
+def watermarked_metrics(txns: DataFrame, ledger: Ledger, store: Store) -> DataStreamWriter:
     """Emit each hour once the ledger's time is ``patience`` beyond it, and drop what comes later.
 
     This is the cheapest policy, but which stragglers are dropped depends on where batches end.
+    A row dated after the wall clock is dropped too, or it would close every hour before it.
+    ``drops`` reports both kinds.
     """
     settings = ledger.settings
-    counted = txns.where(F.col("ts") >= settings.start)
+    is_future = F.col("ts") > F.unix_seconds(F.current_timestamp()) + CLOCK_SKEW
+    counted = (
+        txns.where(F.col("ts") >= settings.start)
+        .observe(FUTURE_DATED, F.count_if(is_future).alias("rows"))
+        .where(~is_future)
+    )
     if settings.now is not None:
         # Rows beyond a pinned clock close the hours before it and stay open themselves.
-        counted = counted.withColumn("ts", F.least("ts", F.lit(settings.now)))
+        limit = settings.now + settings.patience
+        counted = counted.withColumn("ts", F.least("ts", F.lit(limit)))
     hourly = (
         counted.withColumn("moment", F.timestamp_seconds("ts"))
-        .withWatermark("moment", patience)
+        .withWatermark("moment", f"{settings.patience} seconds")
         .groupBy("asset_id", F.window("moment", "1 hour"))
         .agg(F.count("*").alias("count"), activity.volume(settings).alias("volume"))
         .withColumn("ts", F.unix_seconds("window.end"))
@@ -41,73 +54,114 @@ def watermarked_metrics(
 
 
 def closing_metrics(txns: DataFrame, ledger: Ledger, store: Store) -> DataStreamWriter:
-    """Emit each hour when the first row beyond it lands, and set aside the rows that land later.
+    """Close each hour when the first row beyond it lands, and set aside the rows that land later.
 
-    Lateness is judged row by row from ``loaded_at``, so the result is the same wherever batches
-    end, as long as they come in landing order and rows that landed at one instant come together.
+    Rows that land at that very instant still count, so the hour is emitted only once a later
+    landing has been seen, or by ``finish_closing_metrics``. The result is the same wherever
+    batches end, as long as they come in landing order.
     """
     settings = ledger.settings
 
     def apply(batch: DataFrame) -> None:
-        closed_before = store.cursor.get("closed_until", settings.start)
-        closings, closed_until = materialize_measuring(
-            hour_closings(batch), F.greatest(F.max("hour") - HOUR, F.lit(closed_before))
-        )
-        marked = mark_late(batch, closings)
-        is_late = F.col("is_late") | (F.col("ts") < closed_before)
-
-        sums = materialize(
-            marked.where(~is_late)
-            .withColumns({"ts": hour_end("ts"), "count": F.lit(1)})
-            .select(tables.OPEN_ASSET_HOURS.schema.names)
-            .unionByName(store.read(tables.OPEN_ASSET_HOURS))
-            .groupBy("asset_id", "ts")
-            .agg(*(F.sum(name).alias(name) for name in ("count", "amount", "close_amount")))
+        # ``passed`` is the start of the newest hour, and ``closed`` what it was before ``landed``.
+        closed, passed, landed = store.cursor.get("closing", (settings.start, settings.start, None))
+        landing, hour = F.unix_micros("loaded_at"), floor_to("ts", HOUR)
+        newest, reached = batch.select(F.max(landing), F.max(hour)).first()
+        if newest is None:
+            return
+        closed_by_then = F.when(landing == landed, closed).otherwise(passed)
+        is_late = F.col("is_late") | (F.col("ts") < closed_by_then)
+        marked, (reached_before,) = concurrently(
+            store.spark,
+            lambda: mark_late(batch),
+            batch.where(landing < newest).select(F.max(hour)).first,
         )
-        is_complete = F.col("ts") <= min(closed_until, settings.clock())
-        volume = activity.volume_of(F.col("amount"), F.col("close_amount"), settings)
-        complete = sums.where(is_complete).withColumn("volume", volume)
+        closed = max(closed if newest == landed else passed, reached_before or closed)
+        on_time = _sums(marked.where(~is_late))
+        sums = materialize(_added(store.read(tables.OPEN_ASSET_HOURS), on_time))
         concurrently(
             store.spark,
-            lambda: store.append(tables.ASSET_METRICS, complete),
-            lambda: store.replace(tables.OPEN_ASSET_HOURS, sums.where(~is_complete)),
+            lambda: _emit(sums, closed, settings, store),
             lambda: store.append(tables.LATE_TRANSACTIONS, marked.where(is_late)),
         )
-        store.cursor["closed_until"] = closed_until
+        store.cursor["closing"] = [closed, max(passed, reached), newest]
 
     return into_store(txns.where(F.col("ts") >= settings.start), store, apply)
 
 
+def finish_closing_metrics(ledger: Ledger, store: Store) -> None:
+    """At the end of a finite feed, emit the hours that its very last landing has closed."""
+    with store.transaction():
+        closed, passed, landed = store.cursor.get("closing", (0, 0, None))
+        if closed < passed:
+            _emit(store.read(tables.OPEN_ASSET_HOURS), passed, ledger.settings, store)
+            store.cursor["closing"] = [passed, passed, landed]
+
+
 def trailing_activity(txns: DataFrame, ledger: Ledger, store: Store) -> DataStreamWriter:
     """Keep each asset's trailing windows current; a late row revises every window that holds it.
 
-    Spark's state sums the hours. No row is too late, so there is no watermark, and the state has
-    one entry per asset and hour. Only windows that a batch touches or completes are rewritten.
+    No row is too late, yet Spark keeps no state: a batch's sums are added to the stored hours.
+    Only the windows that it touches or completes are computed, from the hours around them.
     """
-    settings = ledger.settings
+    settings, lookback = ledger.settings, ledger.settings.volume_lookback
 
-    def apply(revised: DataFrame) -> None:
-        revised = store.upsert(tables.ASSET_HOURS, revised)
-        earliest, latest = revised.agg(F.min("ts"), F.max("ts")).first()
+    def apply(batch: DataFrame) -> None:
+        arrived, (earliest, latest) = materialize_measuring(
+            activity.add_up(_sums(batch), *_KEY), F.array(F.min("ts"), F.max("ts"))
+        )
         if earliest is None:
             return
+        known = store.read(tables.ASSET_HOURS, keys=arrived.select(_KEY))
+        store.upsert(tables.ASSET_HOURS, _added(known.where(F.col("ts") >= earliest), arrived))
+
         reached = max(latest - HOUR, store.cursor.get("reached", settings.start))
         hours = hours_passed(
             store.cursor.get("complete_until", settings.start), reached, settings.clock()
         )
-        needed_from = min(earliest, hours.first_end) - settings.volume_lookback
-        marks = revised.select("asset_id", "ts", F.lit(True).alias("is_revised"))
         hourly = (
-            store.read(tables.ASSET_HOURS)
-            .where(F.col("ts").between(needed_from, hours.until))
-            .join(marks, ["asset_id", "ts"], "left")
-        )
-        windows = activity.trailing_activity(
-            hourly, settings.volume_lookback, is_stale=F.max("is_revised")
+            _hours_around(store, arrived, hours, lookback)
+            .where(F.col("ts").between(min(earliest, hours.first_end) - lookback, hours.until))
+            .withColumn("volume", _volume(settings))
+            .join(arrived.select(*_KEY, F.lit(True).alias("is_revised")), _KEY, "left")
         )
+        windows = activity.trailing_activity(hourly, lookback, is_stale=F.max("is_revised"))
         is_due = F.col("is_stale") | (F.col("ts") > hours.since)
         store.upsert(tables.TRAILING_ACTIVITY, windows.where(is_due))
         store.cursor.update(reached=reached, complete_until=hours.until)
 
-    hourly_sums = activity.asset_hours(txns.where(F.col("ts") >= settings.start), settings)
-    return into_store(hourly_sums, store, apply, output_mode="update")
+    counted = txns.where(F.col("ts") >= settings.start)
+    return into_store(counted.select(*_KEY, "tx_type", "amount", "close_amount"), store, apply)
+
+
+def _sums(txns: DataFrame) -> DataFrame:
+    return activity.as_sums(txns).select(tables.ASSET_HOURS.schema.names)
+
+
+def _added(sums: DataFrame, more: DataFrame) -> DataFrame:
+    return activity.add_up(sums.unionByName(more), *_KEY)
+
+
+def _volume(settings: Settings) -> Column:
+    return activity.volume_of(F.col("amount"), F.col("close_amount"), settings)
+
+
+def _emit(sums: DataFrame, closed: int, settings: Settings, store: Store) -> None:
+    """Write out the hours that end by ``closed``, and keep the sums of the others."""
+    is_complete = F.col("ts") <= min(closed, settings.clock())
+    complete = sums.where(is_complete).withColumn("volume", _volume(settings))
+    concurrently(
+        store.spark,
+        lambda: store.append(tables.ASSET_METRICS, complete),
+        lambda: store.replace(tables.OPEN_ASSET_HOURS, sums.where(~is_complete)),
+    )
+
+
+def _hours_around(store: Store, revised: DataFrame, completed: Periods, lookback: int) -> DataFrame:
+    """The stored hours that share a window with a revised hour or with a newly completed one."""
+    reach = lookback - lookback % HOUR
+    nearby = F.explode(F.sequence(F.col("ts") - reach, F.col("ts") + reach, F.lit(HOUR)))
+    late = revised.where(F.col("ts") <= completed.since).select("asset_id", nearby.alias("ts"))
+    is_recent = F.col("ts") >= completed.first_end - lookback if completed else F.lit(False)
+    around_late = store.read(tables.ASSET_HOURS, keys=late.where(~is_recent).distinct())
+    return store.read(tables.ASSET_HOURS).where(is_recent).unionByName(around_late)

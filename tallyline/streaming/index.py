@@ -8,21 +8,25 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyline.jobs.index import advance_index
 from tallyline.ledger import Ledger
+from tallyline.operators.periods import Periods
 from tallyline.sinks.store import Store
-from tallyline.sinks.tables import PENDING_TRANSACTIONS
+from tallyline.sinks.tables import LATE_TRANSACTIONS, PENDING_TRANSACTIONS
 from tallyline.streaming.sink import into_store
 
 
 def hourly_index(txns: DataFrame, ledger: Ledger, store: Store) -> DataStreamWriter:
     """Write each hour of the index as soon as a transaction beyond its end has arrived.
 
-    Transactions of hours that are still open or unpriced wait in the store. The other inputs come
-    from ``ledger`` and are listed anew for every batch, so new prices and accounts are seen.
+    Transactions of hours that are still open or unpriced wait in the store, and those of hours that
+    are already written are set aside there. The other inputs come from ``ledger`` and are listed
+    anew for every batch, so new prices and accounts are seen.
     """
 
     def apply(batch: DataFrame) -> None:
         waiting = store.read(PENDING_TRANSACTIONS).unionByName(batch)
         hours = advance_index(ledger.with_tables(ledger_txns=waiting), store)
+        written = Periods(min(ledger.settings.start, hours.since), hours.since)
+        store.append(LATE_TRANSACTIONS, batch.where(written.contain()))
         unindexed = F.col("ts") >= hours.until
         if hours:
             store.replace(PENDING_TRANSACTIONS, waiting.where(unindexed))

@@ -12,7 +12,7 @@ from tallyline.sinks.store import Store
 
 
 def into_store(
-    rows: DataFrame, store: Store, apply: Callable[[DataFrame], object], output_mode: str = "append"
+    rows: DataFrame, store: Store, apply: Callable[[DataFrame], object]
 ) -> DataStreamWriter:
     """A writer that calls ``apply`` on each micro-batch inside one transaction of ``store``.
 
@@ -32,8 +32,5 @@ def into_store(
                 # Stateful steps upstream save their state only when their output is read.
                 batch.write.format("noop").mode("append").save()
 
-    return (
-        rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{store.root}/_checkpoint")
-        .foreachBatch(apply_once)
-    )
+    writer = rows.writeStream.option("checkpointLocation", f"{store.root}/_checkpoint")
+    return writer.foreachBatch(apply_once)

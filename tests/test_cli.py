@@ -4,7 +4,7 @@ import json
 
 from tallyline import Settings
 from tallyline.cli import main
-from tallyline.plans.streams_sql import BALANCES_WITH_LEG_COUNTS
+from tallyline.plans.balances_sql import BALANCES_WITH_LEG_COUNTS
 from tallyline.sinks import tables
 from tests.support.compare import assert_same, numbers, rows, run_sql
 from tests.support.ledgers import land, page, payment
@@ -24,6 +24,7 @@ def test_load_candles_index_restate_and_export(spark, tmp_path, store):
     main(["restate", *common, "--output", store.root])
     main(["show", "asset_metrics", "--store", store.root, "--to", exported])
     assert rows(spark.read.parquet(exported), "ts", "count")[0] == (START + 3600, 3)
+    assert rows(store.read(tables.MISC_METRICS))[0] == (START + 3600, 3)
 
 
 def test_stream_takes_a_limited_number_of_files_per_batch(spark, tmp_path, store):

@@ -1,15 +1,20 @@
 """What each stream has stored after each delivery. Every delivery follows a restart."""
 
+from collections import Counter
+from dataclasses import replace
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
 
 from tallyline import Ledger
 from tallyline.functions.times import HOUR
+from tallyline.operators import activity as activity_operators
 from tallyline.sinks import tables
 from tallyline.sources.files import read_stream
 from tallyline.streaming import activity, alerts, balances, index, prices
+from tallyline.streaming.drops import dropped
 from tests.support.compare import numbers, rows
 from tests.support.ledgers import COIN, land, moment, page, payment
 from tests.support.worked_example import (
@@ -28,16 +33,22 @@ from tests.support.worked_example import (
 
 
 @pytest.fixture
-def deliver(spark, tmp_path, store):
+def ledger(spark, tmp_path):
+    return Ledger(spark, write_worked_example(tmp_path / "input"), SETTINGS)
+
+
+@pytest.fixture
+def deliver(spark, tmp_path, ledger, store):
     """Lands rows of the named tables, then runs a job on those tables until it has caught up."""
-    ledger = Ledger(spark, write_worked_example(tmp_path / "input"), SETTINGS)
 
     def run(job, ledger_txns, **others):
         streams = []
         for name, landed in {"ledger_txns": ledger_txns, **others}.items():
             land(tmp_path, name, landed)
             streams.append(read_stream(spark, str(tmp_path / f"{name}.parquet"), name))
-        job(*streams, ledger, store).trigger(availableNow=True).start().awaitTermination()
+        query = job(*streams, ledger, store).trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query.recentProgress
 
     return run
 
@@ -46,7 +57,9 @@ def test_index_holds_back_the_open_hour(deliver, store):
     for delivery, hours in ((TRANSACTIONS[:1], 0), (TRANSACTIONS[1:3], 1), (TRANSACTIONS[3:], 4)):
         deliver(index.hourly_index, delivery)
         assert numbers(store.read(tables.ECONOMICS)) == ECONOMICS[:hours]
+    deliver(index.hourly_index, [payment(7, START, A, B, 1), payment(8, START - 1, A, B, 1)])
     assert rows(store.read(tables.PENDING_TRANSACTIONS), "tx_index") == [(6,)]
+    assert rows(store.read(tables.LATE_TRANSACTIONS), "tx_index") == [(7,)]
 
 
 def test_a_batch_that_is_delivered_again_counts_once(deliver, store):
@@ -59,29 +72,50 @@ def test_a_batch_that_is_delivered_again_counts_once(deliver, store):
     assert stored == [("A", 7 * COIN, 2), ("B", 8 * COIN, 1)]
 
 
-def test_late_rows_are_set_aside_within_a_batch_and_across_batches(deliver, store):
-    def landing(tx_index, ts, landed):
-        return payment(tx_index, START + ts, A, B, 1, loaded_at=moment(START + landed))
-
-    deliver(activity.closing_metrics, [landing(1, 0, 10)])
-    assert store.read(tables.ASSET_METRICS).isEmpty()
-    closing = [landing(2, HOUR, 4000), landing(3, 5, 4000), landing(4, 6, 4001)]
-    deliver(activity.closing_metrics, closing)
-    deliver(activity.closing_metrics, [landing(5, 7, 5000)])
-    assert rows(store.read(tables.ASSET_METRICS)) == [(-1, START + HOUR, 2, 2 * COIN)]
-    assert rows(store.read(tables.LATE_TRANSACTIONS), "tx_index") == [(4,), (5,)]
-
-
-def test_the_watermark_drops_rows_for_emitted_hours(deliver, store):
-    deliver(activity.watermarked_metrics, TRANSACTIONS[:3])
-    deliver(activity.watermarked_metrics, [payment(9, START + 1, A, B, 1)])
-    assert rows(store.read(tables.ASSET_METRICS), "ts", "count") == [(START + HOUR, 2)]
-
-
-def test_a_late_row_rewrites_just_the_windows_that_hold_it(spark, deliver, store):
+@pytest.mark.parametrize("cuts", [[], [1], [2], [3], [4], [5], [6], range(1, 7)], ids=str)
+def test_hours_and_late_rows_are_the_same_wherever_the_feed_is_cut(deliver, ledger, store, cuts):
+    # Each row's time and its landing. Rows 2 and 6 land at the instant at which their hour closes.
+    timings = [(0, 10), (HOUR, 4000), (5, 4000), (6, 4001), (2 * HOUR, 8000), (7, 8000), (HOUR, 8000)]
+    feed = [
+        payment(number, START + ts, A, B, 1, loaded_at=moment(START + landed))
+        for number, (ts, landed) in enumerate(timings)
+    ]
+    for first, stop in pairwise([0, *cuts, len(feed)]):
+        deliver(activity.closing_metrics, feed[first:stop])
+    expected = [(-1, START + hours * HOUR, 2, 2 * COIN) for hours in (1, 2)]
+    assert rows(store.read(tables.ASSET_METRICS)) == expected[:1]
+
+    activity.finish_closing_metrics(ledger, store)
+    assert rows(store.read(tables.ASSET_METRICS)) == expected
+    assert rows(store.read(tables.LATE_TRANSACTIONS), "tx_index") == [(3,), (5,)]
+
+
+@pytest.mark.parametrize("patience, count, late", [(0, 2, 1), (600, 3, 0)])
+def test_the_watermark_waits_as_told_and_ignores_the_future(
+    deliver, ledger, store, patience, count, late
+):
+    ledger.settings = replace(SETTINGS, patience=patience)
+    batches = deliver(activity.watermarked_metrics, [payment(8, 2**35, A, B, 1), TRANSACTIONS[0]])
+    batches += deliver(activity.watermarked_metrics, TRANSACTIONS[1:3])
+    batches += deliver(activity.watermarked_metrics, [payment(9, START, A, B, 1), TRANSACTIONS[4]])
+    emitted = rows(store.read(tables.ASSET_METRICS), "ts", "count")
+    assert emitted == [(START + HOUR, count), (START + 2 * HOUR, 1)]
+    reported = sum((Counter(dropped(batch)) for batch in batches), Counter())
+    assert reported == Counter(late=late, future_dated=1)
+
+
+def test_a_late_row_rewrites_just_the_windows_that_hold_it(spark, deliver, store, monkeypatch):
     hours = [0, 24, 25, 60, 61]
     deliver(activity.trailing_activity, [payment(h, START + h * HOUR, A, B, 1) for h in hours])
-    deliver(activity.trailing_activity, [payment(99, START, A, B, 1)])
+    windowed, window = [], activity_operators.trailing_activity
+
+    def counting(hourly, *args, **extra):
+        windowed.append(hourly.count())
+        return window(hourly, *args, **extra)
+
+    monkeypatch.setattr(activity_operators, "trailing_activity", counting)
+    (batch,) = deliver(activity.trailing_activity, [payment(99, START, A, B, 1)])
+    assert windowed == [2] and not batch.stateOperators
     windows = rows(store.read(tables.TRAILING_ACTIVITY), "ts", "window_count")
     assert [count for _, count in windows] == [2, 3, 2, 1]
     assert spark.read.parquet(store.folders(tables.TRAILING_ACTIVITY)[-1]).count() == 2
