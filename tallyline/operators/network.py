@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline.functions.money import UNIT_SUM
+from tallyline.functions.times import utc_date
+from tallyline.operators.exchanges import UNKNOWN_OWNER
 from tallyline.operators.graph import connected_components, follow_links, page_rank
-from tallyline.operators.payments import closings, payments
+from tallyline.operators.payments import closings, moves, payments
 from tallyline.operators.skew import lookup, with_preceding
 from tallyline.scratch import materialize
 
@@ -43,15 +46,39 @@ def clusters(txns: DataFrame, exchange_wallets: DataFrame) -> DataFrame:
 
     Closings that touch an exchange are left out, or it would merge all of its customers.
     """
-    links = closings(txns).selectExpr("tx_index", "sender_id AS a", "close_id AS b")
-    for end in ("a", "b"):
-        links = lookup(links, exchange_wallets.selectExpr(f"account_id AS {end}"), end, "left_anti")
-    members = connected_components(links).toDF("account_id", "cluster_id")
+    members = _linked(txns, exchange_wallets).toDF("account_id", "cluster_id")
     sizes = materialize(members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size")))
     sized = lookup(members, sizes, "cluster_id", spread_by="account_id")
     return sized.select("account_id", "cluster_id", "cluster_size")
 
 
+def volume_by_ownership(
+    txns: DataFrame, treasury: DataFrame, exchange_wallets: DataFrame
+) -> DataFrame:
+    """Each day's moves and volume by ``kind``: a ``transfer``, or why both ends have one owner."""
+    named = exchange_wallets.where(F.col("owner") != UNKNOWN_OWNER)
+    kinds = ("treasury", "exchange", "cluster")
+    owners = materialize(
+        treasury.selectExpr("account_id", "true AS treasury")
+        .unionByName(named.selectExpr("account_id", "owner AS exchange"), True)
+        .unionByName(_linked(txns, exchange_wallets).toDF("account_id", "cluster"), True)
+        .groupBy("account_id")
+        .agg(F.struct(*(F.max(kind).alias(kind) for kind in kinds)))
+    )
+    moved = plain = moves(txns)
+    for end in ("sender", "target"):
+        moved = lookup(moved, owners.toDF(f"{end}_id", end), f"{end}_id", "left", keys_from=plain)
+    reason = F.when(F.col("sender_id") == F.col("target_id"), "self")
+    for kind in kinds:
+        reason = reason.when(F.col(f"sender.{kind}") == F.col(f"target.{kind}"), kind)
+    day_total = F.sum("volume").over(Window.partitionBy("day"))
+    return (
+        moved.groupBy(utc_date("ts").alias("day"), reason.otherwise("transfer").alias("kind"))
+        .agg(F.count("*").alias("moves"), F.sum("value").cast(UNIT_SUM).alias("volume"))
+        .withColumn("share", F.col("volume").cast("double") / day_total)
+    )
+
+
 def account_rank(txns: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
     """Each account's PageRank in the graph of who has ever paid whom."""
     edges = (
@@ -61,3 +88,10 @@ def account_rank(txns: DataFrame, damping: float = 0.85, iterations: int = 20) -
         .distinct()
     )
     return page_rank(edges, damping, iterations).withColumnRenamed("node", "account_id")
+
+
+def _linked(txns: DataFrame, exchange_wallets: DataFrame) -> DataFrame:
+    links = closings(txns).selectExpr("tx_index", "sender_id AS a", "close_id AS b")
+    for end in ("a", "b"):
+        links = lookup(links, exchange_wallets.selectExpr(f"account_id AS {end}"), end, "left_anti")
+    return connected_components(links)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.ledger import Ledger
 from tallyline.operators import accounts, exchanges, network
+from tallyline.operators.payments import listed_accounts
 
 
 def daily_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +36,14 @@ def account_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.clusters(ledger.txns, exchanges.wallets(ledger.accounts, ledger.exchanges))
 
 
+def owner_adjusted_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's payment volume, split into transfers between owners and moves within one."""
+    ledger = Ledger(spark, data_dir)
+    treasury = listed_accounts(ledger.accounts, ledger.excluded.select("address"))
+    wallets = exchanges.wallets(ledger.accounts, ledger.exchanges)
+    return network.volume_by_ownership(ledger.txns, treasury, wallets)
+
+
 def account_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's importance in the payment network, by PageRank."""
     return network.account_rank(Ledger(spark, data_dir).txns)

@@ -93,6 +93,30 @@ FROM connected
 GROUP BY account_id
 """
 
+VOLUME_BY_OWNERSHIP = f"""
+WITH owners AS (
+    SELECT account_id, cluster_id, nullif(owner, 'unknown') AS owner,
+           address IN (SELECT address FROM excluded_addresses) AS is_treasury
+    FROM ledger_accounts
+    LEFT JOIN (SELECT address, min(owner) AS owner FROM exchange_addresses GROUP BY 1)
+        USING (address)
+    FULL JOIN ({ACCOUNT_CLUSTERS}) USING (account_id)
+), daily AS (
+    SELECT {UTC_DATE} AS day,
+           CASE WHEN sender_id = target_id THEN 'self'
+                WHEN one.is_treasury AND other.is_treasury THEN 'treasury'
+                WHEN one.owner = other.owner THEN 'exchange'
+                WHEN one.cluster_id = other.cluster_id THEN 'cluster'
+                ELSE 'transfer' END AS kind,
+           count(*) AS moves, sum(value) AS volume
+    FROM ({PAYMENT_MOVES})
+    LEFT JOIN owners one ON one.account_id = sender_id
+    LEFT JOIN owners other ON other.account_id = target_id
+    GROUP BY day, kind
+)
+SELECT *, volume / sum(volume) OVER (PARTITION BY day) AS share FROM daily
+"""
+
 ACCOUNT_RANK = """
 WITH RECURSIVE edges AS (
     SELECT DISTINCT sender_id, receiver_id FROM ledger_txns

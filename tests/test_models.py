@@ -17,8 +17,13 @@ from tests.support.compare import assert_same, rows
 from tests.support.ledgers import frame, payment, write_ledger
 
 
-def test_held_out_exchange_wallets_outscore_other_accounts(spark, medium_ledger):
-    scored = models.exchange_wallet_scores(spark, medium_ledger).toPandas()
+@pytest.fixture(params=["medium", "large"])
+def sample(request):
+    return request.getfixturevalue(f"{request.param}_ledger")
+
+
+def test_held_out_exchange_wallets_outscore_other_accounts(spark, sample):
+    scored = models.exchange_wallet_scores(spark, sample).toPandas()
     assert scored.score.between(0, 1).all()
     unseen = scored[scored.held_out]
     wallets, others = unseen.score[unseen.listed], unseen.score[~unseen.listed]
@@ -59,8 +64,8 @@ def test_wallet_scores_are_equal_without_a_listed_example(spark, tmp_path):
     assert scored == [("B", False, 0.5), ("C", False, 0.5), ("E", True, 0.5)]
 
 
-def test_segments_are_tight_and_each_account_is_in_its_nearest(spark, medium_ledger):
-    table = models.account_segments(spark, medium_ledger).toPandas()
+def test_segments_are_tight_and_each_account_is_in_its_nearest(spark, sample):
+    table = models.account_segments(spark, sample).toPandas()
     features = table.filter(like="log_")
     means = features.groupby(table.segment).mean()
     assert list(means.index) == list(range(6))
@@ -95,9 +100,9 @@ def test_forecast_learns_a_regular_day_and_lets_a_dead_asset_fade(spark):
     assert list(by_asset[2].predicted) == [0] * 336
 
 
-def test_forecast_beats_last_week_and_the_training_mean(spark, medium_ledger):
-    forecast = models.hourly_count_forecast(spark, medium_ledger).toPandas()
-    ledger = Ledger(spark, medium_ledger)
+def test_forecast_beats_last_week_and_the_training_mean(spark, sample):
+    forecast = models.hourly_count_forecast(spark, sample).toPandas()
+    ledger = Ledger(spark, sample)
     counts = ledger.asset_metrics(ledger.hours).toPandas()
     training = counts[counts.ts < forecast.ts.min()].groupby("asset_id")["count"].sum()
     assert forecast.groupby("asset_id").size().to_dict() == dict.fromkeys(

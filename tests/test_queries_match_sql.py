@@ -12,6 +12,8 @@ from tallyline.plans import (
     activity_sql,
     balances,
     balances_sql,
+    databases,
+    databases_sql,
     economics,
     economics_sql,
     exchanges,
@@ -28,8 +30,6 @@ from tallyline.plans import (
     prices_sql,
     quality,
     quality_sql,
-    streams,
-    streams_sql,
     valuation,
     valuation_sql,
     watchlist,
@@ -43,6 +43,9 @@ STATEMENTS = {
     index.balance_upsert: index_sql.MERGED_BALANCES,
     index.metrics_insert_if_absent: index_sql.FIRST_WRITTEN_METRICS,
     index.late_row_restatement: index_sql.RESTATED_ASSET_METRICS,
+    index.index_restatement: index_sql.RESTATED_HOURS,
+    databases.source_database_sync: databases_sql.COPIED_ROWS,
+    databases.database_publish: databases_sql.PUBLISHED_ROWS,
     economics.hourly_economics: economics_sql.HOURLY_ECONOMICS,
     economics.hourly_supply: economics_sql.HOURLY_SUPPLY,
     economics.hourly_balance_metrics: economics_sql.HOURLY_BALANCE_METRICS,
@@ -87,6 +90,7 @@ STATEMENTS = {
     accounts.account_profiles: accounts_sql.ACCOUNT_PROFILES,
     accounts.close_chain_destinations: accounts_sql.CLOSE_CHAIN_DESTINATIONS,
     accounts.account_clusters: accounts_sql.ACCOUNT_CLUSTERS,
+    accounts.owner_adjusted_volume: accounts_sql.VOLUME_BY_OWNERSHIP,
     accounts.account_rank: accounts_sql.ACCOUNT_RANK,
     exchanges.exchange_deposits: exchanges_sql.EXCHANGE_DEPOSITS,
     exchanges.exchange_net_flows: exchanges_sql.EXCHANGE_NET_FLOWS,
@@ -103,15 +107,6 @@ STATEMENTS = {
     quality.ledger_audit: quality_sql.TRANSACTION_FAULTS,
     quality.balance_continuity_audit: quality_sql.BALANCE_GAPS,
     quality.snapshot_reconciliation: quality_sql.SNAPSHOT_RECONCILIATION,
-    streams.stream_economics: economics_sql.HOURLY_ECONOMICS,
-    streams.stream_hourly_metrics: activity_sql.HOURLY_ASSET_METRICS,
-    streams.stream_asset_metrics: index_sql.ON_TIME_ASSET_METRICS,
-    streams.stream_trailing_volume: activity_sql.TRAILING_ASSET_ACTIVITY,
-    streams.stream_balances: streams_sql.BALANCES_WITH_LEG_COUNTS,
-    streams.stream_candles: ingest_sql.CANDLES,
-    streams.stream_priced_payments: streams_sql.PRICED_PAYMENTS,
-    streams.stream_exchange_deposits: streams_sql.DEPOSIT_ALERTS,
-    streams.stream_watchlist_alerts: streams_sql.WATCHLIST_ALERTS,
 }
 
 

@@ -1,10 +1,12 @@
 """Skew-proof joins and scans give the plain result, and really do spread a hot key."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyline.operators.skew import HotKeys, lookup, with_preceding, with_segment
+from tallyline.operators.skew import HotKeys, fits_broadcast, lookup, with_preceding, with_segment
 from tests.support.compare import assert_same, rows, without_broadcasts
 
 ROWS = 6000
@@ -27,6 +29,16 @@ def test_salted_lookup_equals_a_plain_join(spark, facts, how):
         assert_same(lookup(facts, names, "key", how), facts.join(names, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_few_rows_pick_their_matches_from_a_large_table(spark, facts, how, capsys):
+    names = spark.range(3, 2_000_000).selectExpr("id AS key", "-id AS name")
+    assert fits_broadcast(facts) and not fits_broadcast(names)
+    joined = lookup(facts, names, "key", how)
+    joined.explain()
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", capsys.readouterr().out)
+    assert_same(joined, facts.join(names.where("key < 700"), "key", how))
+
+
 def test_hot_keys_are_scattered_into_small_pieces(facts):
     hot = HotKeys.count(facts, ["key"])
     assert len(hot.hashes) == 2
