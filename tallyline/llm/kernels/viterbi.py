@@ -70,7 +70,8 @@ class PieceCounter:
         data, bounds = unpack(texts)
         cuts = _word_offsets(data, bounds)
         words = pack(data, cuts).view(pa.string()).dictionary_encode()
-        counts = np.fromiter(map(self._known.__getitem__, words.dictionary.to_pylist()), np.int64)
+        spelt = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        counts = np.fromiter(map(self._known.__getitem__, spelt), np.int64)
         return row_sums(counts[words.indices.to_numpy()], np.searchsorted(cuts, bounds))
 
     def _matches(self, text: str) -> Iterator[tuple[int, tuple[int, float]]]:

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.kernels.kdtree import KdCells
 from tallyline.llm.kernels.projection import CellSearch, Projection, Vectors
-from tallyline.llm.tasks import Columns, map_cogroups, supply_package
+from tallyline.llm.tasks import Columns, map_cogroups
 from tallyline.scratch import materialize, materialize_step
+from tallyline.workers import supply_package
 
 _FOUND = "query_id long, vec_id long, score double"
 _RESULT = "query_id long, rank int, vec_id long, score double"

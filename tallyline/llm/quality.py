@@ -17,8 +17,9 @@ from tallyline.llm.documents import texts, whole_text
 from tallyline.llm.kernels.additive_model import AdditiveModel
 from tallyline.llm.kernels.ragged import nest
 from tallyline.llm.kernels.text_features import FEATURES, text_features
-from tallyline.llm.tasks import Columns, map_slices, slices, supply_package
+from tallyline.llm.tasks import Columns, map_slices, slices
 from tallyline.operators.skew import on_all_cores
+from tallyline.workers import supply_package
 
 
 def fit_quality_model(

@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often the array functions in ``use`` refer to it."""
-    return F.transform(F.array(value), use)[0]
+from tallyline.functions.columns import with_value
 
 
 def gaps(spans: Column, length: Column) -> Column:

@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyline.llm.kernels.ragged import bounded_runs
-from tallyline.scratch import new_folder
+from tallyline.workers import supply_package
 
 # Array code needs some tens of bytes of working memory for each byte of a slice.
 SLICE_BYTES = 2 * 2**20
@@ -24,25 +19,6 @@ SLICE_ROWS = 2048
 
 Columns = dict[str, object]
 
-_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
-
-
-def supply_package(spark: SparkSession) -> None:
-    """Make the library importable on executors that do not have it installed."""
-    if spark.sparkContext in _supplied:
-        return
-    package = Path(__file__).resolve().parents[1]
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = new_folder(spark, "code")
-    location = folder / f"{package.name}-tasks.zip"
-    location.create(content.getvalue())
-    folder.remove_at_exit()
-    spark.sparkContext.addPyFile(location.uri())
-    _supplied.add(spark.sparkContext)
-
 
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow form of a Spark schema."""

@@ -21,7 +21,8 @@ from tallyline.llm.kernels.grammar import Grammar
 from tallyline.llm.kernels.ragged import bounded_runs, offsets_of, pack, unpack
 from tallyline.llm.kernels.tokenizer import ID_TYPE, text_encoder
 from tallyline.llm.positions import part_starts
-from tallyline.llm.tasks import arrow_schema, slices, supply_package, write_large_rows
+from tallyline.llm.tasks import arrow_schema, slices, write_large_rows
+from tallyline.workers import supply_package
 
 _SHARD = (
     "start_in_part long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
