@@ -97,32 +97,32 @@ def earliest_arrivals(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     it improves. Every few steps, edges that can no longer win are dropped and chains are leapt.
 
     Args:
-        edges: ``source``, ``target``, ``tx_index`` and ``ts``.
-        seeds: ``node``, with the ``root`` and ``depth`` that those it reaches continue from.
+        edges: A stored table of ``source``, ``ts`` and a unique ``target`` and ``tx_index``.
+        seeds: A stored ``node``, with the ``root`` and ``depth`` that others continue from.
 
     Returns:
         ``node``, ``root`` and ``depth`` of seeds and reached nodes, the latter with the
         ``tx_index``, ``ts`` and ``parent`` of their arrival.
     """
     edges = edges.where("source <> target")
-    edges = materialize(edges.selectExpr("target AS node", "tx_index", "ts", "source AS parent"))
-    seeds = materialize(seeds)
+    edges = edges.selectExpr("target AS node", "tx_index", "ts", "source AS parent")
     outset = seeds.select("node", F.lit(_OUTSET).alias("tx_index"))
     arrivals = frontier = edges.limit(0).unionByName(outset, allowMissingColumns=True)
+    # A leap reads all edges, so it comes first only if they are few.
+    leaps = fits_broadcast(edges)
     while True:
         with RepeatedLookup(edges, "parent", spread_by="tx_index") as edges_from:
-            for _ in range(STEPS_PER_LEAP):
-                offers = edges_from.join(_as_entries(frontier)).where("entered < tx_index")
+            for step in range(STEPS_PER_LEAP):
+                if leaps and not step:
+                    offers = _usable_along_chains(edges, arrivals)
+                else:
+                    offers = edges_from.join(_as_entries(frontier)).where("entered < tx_index")
                 frontier, size = _improvements(offers.drop("entered"), arrivals)
                 if not size:
                     return _with_origins(_earliest(arrivals), seeds)
                 arrivals = arrivals.unionByName(frontier)
-
         arrivals = materialize(_earliest(arrivals))
-        edges = materialize(_sooner_than(edges, arrivals).distinct())
-        leapt, _ = _improvements(_usable_along_chains(edges, arrivals), arrivals)
-        arrivals = arrivals.unionByName(leapt)
-        frontier = materialize(_earliest(frontier.unionByName(leapt)))
+        edges, leaps = materialize(_sooner_than(edges, arrivals)), True
 
 
 def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
@@ -205,8 +205,8 @@ def _usable_along_chains(edges: DataFrame, arrivals: DataFrame) -> DataFrame:
     """
     entered = lookup(edges, _as_entries(arrivals), "parent", "left")
     marked = entered.withColumn("last", F.expr("coalesce(entered < tx_index, false)"))
-    fed = _with_way_in(materialize(marked)).where("last OR way_in IS NOT NULL")
-    links = _with_way_in(materialize(fed.drop("way_in"))).selectExpr(
+    fed = _with_way_in(marked, edges).where("last OR way_in IS NOT NULL")
+    links = _with_way_in(fed.drop("way_in"), edges).selectExpr(
         "struct(tx_index, node) AS node",
         "IF(last OR way_in IS NULL, NULL, struct(way_in AS tx_index, parent AS node)) AS next",
         "last",
@@ -216,10 +216,11 @@ def _usable_along_chains(edges: DataFrame, arrivals: DataFrame) -> DataFrame:
     return follow_links(links).where("last").select("node.*", "ts", "parent")
 
 
-def _with_way_in(edges: DataFrame) -> DataFrame:
+def _with_way_in(edges: DataFrame, among: DataFrame) -> DataFrame:
     """Add the index of the last edge that entered each edge's source before it."""
+    edges = edges if fits_broadcast(among) else materialize(edges)
     both_ends = edges.selectExpr("*", "stack(2, node, tx_index, parent, NULL) AS (at, entering)")
-    linked = with_preceding(both_ends, "way_in", "entering", "tx_index", by=["at"])
+    linked = with_preceding(both_ends, "way_in", "entering", "tx_index", ["at"], sized_like=among)
     return linked.where("entering IS NULL").drop("at", "entering")
 
 

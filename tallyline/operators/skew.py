@@ -164,13 +164,19 @@ def with_segment(rows: DataFrame, order: str) -> DataFrame:
 
 
 def with_preceding(
-    rows: DataFrame, name: str, value: str, order: str, by: Sequence[str] = ()
+    rows: DataFrame,
+    name: str,
+    value: str,
+    order: str,
+    by: Sequence[str] = (),
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add the last non-null ``value`` among a group's rows with a strictly smaller ``order``.
 
     ``order`` is an integer that is unique among a group's non-null values. A hot group, or the
     whole table if there is no ``by``, is cut into segments that are scanned in parallel; each then
-    inherits the last value of the segments before it.
+    inherits the last value of the segments before it. If ``rows`` are ``sized_like`` a table that
+    is small enough to broadcast, no group can be too large, and none is looked for.
     """
 
     def last_before(partition: Sequence[str], position: str) -> Column:
@@ -180,8 +186,8 @@ def with_preceding(
 
     is_hot = F.lit(True)
     if by:
-        hot = HotKeys.count(rows, by)
-        if not hot.hashes:
+        is_small = sized_like is not None and fits_broadcast(sized_like)
+        if is_small or not (hot := HotKeys.count(rows, by)).hashes:
             return rows.withColumn(name, last_before(by, order))
         is_hot = hot.matches()
 

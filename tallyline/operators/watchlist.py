@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,8 @@ from tallyline.operators.payments import (
 )
 from tallyline.operators.periods import Periods
 from tallyline.operators.skew import lookup, semi_join
-from tallyline.scratch import materialize_measuring
+from tallyline.scratch import materialize, materialize_measuring
+from tallyline.session import concurrently
 from tallyline.settings import Settings
 
 # The owner of addresses that joined the watchlist through a closing.
@@ -170,16 +173,22 @@ def _reached(edges: DataFrame, accounts: DataFrame, watched: DataFrame) -> DataF
 
     The search runs on account ids, and only those that it reaches are turned into addresses.
     """
-    edges = by_known_account(edges, accounts, "target_id")
-    aliases, any_aliases = materialize_measuring(_aliases(accounts), F.count("*"))
-    for end in ("sender_id", "target_id") if any_aliases else ():
-        renamed = lookup(edges, aliases.toDF(end, "least_id"), end, "left")
-        edges = renamed.withColumn(end, F.coalesce("least_id", end)).drop("least_id")
     seeds = (
         accounts.join(watched, "address")
         .groupBy("address", "root", "depth")
         .agg(F.min("account_id").alias("node"))
     )
+    edges, seeds, (aliases, any_aliases) = concurrently(
+        edges.sparkSession,
+        partial(materialize, by_known_account(edges, accounts, "target_id")),
+        partial(materialize, seeds),
+        partial(materialize_measuring, _aliases(accounts), F.count("*")),
+    )
+    if any_aliases:
+        for end in ("sender_id", "target_id"):
+            renamed = lookup(edges, aliases.toDF(end, "least_id"), end, "left")
+            edges = renamed.withColumn(end, F.coalesce("least_id", end)).drop("least_id")
+        edges = materialize(edges.distinct())
     ends = {"sender_id": "source", "target_id": "target"}
     arrivals = earliest_arrivals(edges.withColumnsRenamed(ends), seeds)
     names = semi_join(accounts.selectExpr("account_id AS node", "address"), arrivals.select("node"))

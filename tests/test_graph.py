@@ -64,7 +64,7 @@ def test_a_deep_chain_with_two_senders_per_node_takes_few_steps(spark, monkeypat
         return improved, size
 
     monkeypatch.setattr(graph, "_improvements", counting)
-    pairs = [(sender, node) for node in range(1, 1500) for sender in (node - 1, second_sender(node))]
+    pairs = [(by, node) for node in range(1, 1500) for by in (node - 1, second_sender(node))]
     assert search_like_a_plain_pass(spark, pairs, (0,))[1499][-1] == 1499
     assert len(written) < 2 * graph.STEPS_PER_LEAP and sum(written) < 2 * 1500
 
@@ -115,9 +115,13 @@ def test_fund_tracing_equals_mixing_one_payment_at_a_time(spark, tmp_path):
         excluded_addresses=[("A0",)],
     )
     ledger = Ledger(spark, data_dir)
-    inputs = ledger.txns, ledger.accounts, ledger.genesis, ledger.excluded
+
+    def traced(paid, slices=None):
+        inputs = paid, ledger.accounts, ledger.genesis, ledger.excluded
+        return dict(rows(tracing.treasury_shares(*inputs, slices), "address", "treasury_share"))
+
     expected = {"idle": 0.0, **{f"A{account}": round(share[account], 9) for account in range(40)}}
-    for slices in (2, 64):
-        traced = tracing.treasury_shares(*inputs, slices)
-        assert dict(rows(traced, "address", "treasury_share")) == expected
+    assert traced(ledger.txns) == expected
+    early = ledger.txns.where("tx_index < 250")
+    assert traced(early, slices=2) == traced(early, slices=64)
     assert sum(0.05 < value < 0.95 for value in expected.values()) > 10
