@@ -76,7 +76,11 @@ class OwnFolder(SharedPath):
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
 
-    def remove_at_exit(self) -> None:
-        """Have the folder, which must exist by now, removed when the application ends."""
+    def remove_at_exit(self) -> OwnFolder:
+        """Create the folder if need be, and have it removed when the application ends."""
+        if not self.exists():
+            self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+        return self

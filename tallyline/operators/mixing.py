@@ -32,7 +32,8 @@ def arrange_in_waves(receipts: pd.DataFrame) -> pd.DataFrame:
 
 def closing_shares(waves: pd.DataFrame, parties: pd.DataFrame) -> pd.DataFrame:
     """Take each party's ``opening`` share through the slice's receipts to its ``closing``."""
-    parties, waves = parties.sort_values("account_id"), waves.sort_values(["wave", "target", "slot"])
+    parties = parties.sort_values("account_id")
+    waves = waves.sort_values(["wave", "target", "slot"])
     slot, source, own, weight = (
         waves[name].to_numpy() for name in ("slot", "source_slot", "own_slot", "weight")
     )

@@ -48,7 +48,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def candles(parsed_pages: DataFrame) -> DataFrame:
-    """One candle per pair and time, taken whole from the greatest page and then the last element."""
+    """One candle per pair and time, taken whole from its greatest page's last element."""
     return (
         parsed_pages.where("ts IS NOT NULL")
         .groupBy("ts", "pair")

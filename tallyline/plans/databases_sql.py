@@ -38,9 +38,10 @@ GROUP BY run_no, table_name
 
 def _publications(name: str, table: str, key: str, control: str, hourly: bool = True) -> str:
     """The three rows of one table, from its state after the first run and after the second."""
-    indexed = f"FROM ({table}) WHERE ts IN (SELECT hour FROM ({INDEXED_HOURS}))" if hourly else table
+    if hourly:
+        table = f"FROM ({table}) WHERE ts IN (SELECT hour FROM ({INDEXED_HOURS}))"
     first, second = (
-        f"SELECT {key}, state, {control} AS control FROM ({over_transactions(indexed, seen)}) state"
+        f"SELECT {key}, state, {control} AS control FROM ({over_transactions(table, seen)}) state"
         for seen in (LANDED_EARLY, NOT_IGNORED)
     )
     return f"""

@@ -74,7 +74,7 @@ def ledger_archive(
 ) -> DataFrame:
     """Archive the transactions in two extracts, retry the second, and total the archive per day."""
     txns = Ledger(spark, data_dir).txns
-    folder = output_dir or str(new_folder(spark, "archive"))
+    folder = output_dir or str(new_folder(spark, "archive").remove_at_exit() / "days")
     for since, until in ((None, interrupted_at), (interrupted_at, None), (interrupted_at, None)):
         archive.archive_range(txns, folder, since, until)
     return archive.daily_totals(archive.read_archive(spark, folder))

@@ -55,7 +55,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = root.rstrip("/") if root else str(new_folder(spark, "store"))
+        self.root = root.rstrip("/") if root else str(new_folder(spark, "store").remove_at_exit())
         self._log = SharedPath(spark, f"{self.root}/_commits")
         latest = self._log.last_match("*.json")
         self._committed = _Commit.from_json(latest.read_text()) if latest else _Commit()

@@ -51,7 +51,7 @@ def test_resumed_runs_equal_one_run_and_ignore_rows_for_written_hours(spark, exa
     assert store.folders(tables.BALANCES) == folders
 
 
-def test_a_run_parses_only_new_pages_and_none_without_a_due_hour(spark, example, store, monkeypatch):
+def test_only_new_pages_are_parsed_and_none_without_a_due_hour(spark, example, store, monkeypatch):
     parsed, parse = [], replies.parse_pages
 
     def noting(pages):

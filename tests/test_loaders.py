@@ -104,8 +104,8 @@ def test_repeated_unknown_keys_and_stray_elements_cost_a_page_no_candle(spark, s
         '"x",{"timestamp":4,"close":2,"n":1,"n":2},{"timestamp":9.5}',
     ]
     pages = [page(number, f' {{"history":[{text}]}}\n') for number, text in enumerate(histories)]
-    candles = numbers(loaders.merge_pages(frame(spark, "candle_pages", pages), store), "ts", "close")
-    assert candles == [(1, 0.12345678), (2, None), (3, 0.12345678), (4, 2)]
+    candles = loaders.merge_pages(frame(spark, "candle_pages", pages), store)
+    assert numbers(candles, "ts", "close") == [(1, 0.12345678), (2, None), (3, 0.12345678), (4, 2)]
     assert store.read(tables.REJECTED_PAGES).isEmpty()
 
 

@@ -28,7 +28,7 @@ def weekend(tmp_path_factory):
             payment(1, START + DAY + 5, 1, 4, 10, (50, 10)),
             payment(2, START + 2 * DAY, 1, 4, 50, (0, 60)),
         ],
-        daily_prices=[(f"6/{15 + n}/2019", Decimal(p)) for n, p in enumerate(["0.2", "0.4", "0.3"])],
+        daily_prices=[(f"6/{n}/2019", Decimal(p)) for n, p in enumerate(["0.2", "0.4", "0.3"], 15)],
     )
 
 

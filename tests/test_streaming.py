@@ -75,7 +75,8 @@ def test_a_batch_that_is_delivered_again_counts_once(deliver, store):
 @pytest.mark.parametrize("cuts", [[], [1], [2], [3], [4], [5], [6], range(1, 7)], ids=str)
 def test_hours_and_late_rows_are_the_same_wherever_the_feed_is_cut(deliver, ledger, store, cuts):
     # Each row's time and its landing. Rows 2 and 6 land at the instant at which their hour closes.
-    timings = [(0, 10), (HOUR, 4000), (5, 4000), (6, 4001), (2 * HOUR, 8000), (7, 8000), (HOUR, 8000)]
+    timings = [(0, 10), (HOUR, 4000), (5, 4000), (6, 4001)]
+    timings += [(2 * HOUR, 8000), (7, 8000), (HOUR, 8000)]
     feed = [
         payment(number, START + ts, A, B, 1, loaded_at=moment(START + landed))
         for number, (ts, landed) in enumerate(timings)
