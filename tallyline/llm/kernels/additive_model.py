@@ -6,6 +6,7 @@ The log-odds are a sum of terms, each a lookup table over the bins of one featur
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import combinations
@@ -26,7 +27,7 @@ _RIDGE = 2.0
 
 @dataclass(frozen=True)
 class Term:
-    """A ``table`` of log-odds with an axis for each of ``features``, whose bins meet at ``cuts``."""
+    """A ``table`` of log-odds with an axis for each of ``features``, binned at ``cuts``."""
 
     features: tuple[int, ...]
     cuts: tuple[np.ndarray, ...]
@@ -69,8 +70,8 @@ class AdditiveModel:
         def promise(pair: Term) -> float:
             return _pair_tree(_histogram(pair, pair.cells(rows), labels, expected))[0]
 
-        pairs = sorted((Term.blank(pair, coarse) for pair in combinations(features, 2)), key=promise)
-        return model._boosted(pairs[::-1][:interactions], rows, labels)
+        pairs = (Term.blank(pair, coarse) for pair in combinations(features, 2))
+        return model._boosted(heapq.nlargest(interactions, pairs, key=promise), rows, labels)
 
     def log_odds(self, rows: np.ndarray) -> np.ndarray:
         """The sum of the intercept and of each term's entry for each row."""

@@ -72,7 +72,7 @@ class Grammar:
         return {name: getattr(self, name).tobytes() for name in self.__dataclass_fields__}
 
     def extract(self, start: int, stop: int) -> np.ndarray:
-        """The ids from ``start`` to ``stop``. Only rules that reach into that range are expanded."""
+        """The ids from ``start`` to ``stop``. Only rules that reach in there are expanded."""
         first = np.searchsorted(self._offsets, start, "right") - 1
         last = np.searchsorted(self._offsets, stop)
         symbols, places = self.symbols[first:last], self._offsets[first:last] - start

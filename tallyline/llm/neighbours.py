@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
@@ -77,7 +78,8 @@ class _Index:
 
     def __init__(self, vectors: DataFrame, width: int, n_rows: int, settings: SearchSettings):
         self._width, self._cell_rows = width, settings.cell_rows
-        self._projection = Projection(width, settings.dimensions, settings.confidence, settings.seed)
+        self._dimensions = settings.dimensions
+        self._projection = Projection(width, self._dimensions, settings.confidence, settings.seed)
         self._cells = self._fit(vectors, n_rows, settings.sample_rows)
         self._vectors = self._placed(vectors)
 
@@ -111,7 +113,7 @@ class _Index:
         )
         points = materialize(sample).orderBy("draw").limit(sample_rows).toArrow()["point"]
         leaf_size = math.ceil(len(points) * self._cell_rows / n_rows)
-        return KdCells(np.stack(points.to_numpy()), leaf_size)
+        return KdCells(pc.list_flatten(points).to_numpy().reshape(-1, self._dimensions), leaf_size)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         projection, cells = self._projection, self._cells

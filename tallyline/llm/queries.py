@@ -76,12 +76,9 @@ def stored_token_ids(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write all documents' ids as compressed shards, and describe each as it is read back."""
-    scratch = None if output_dir else new_folder(spark, "tokens")
-    path = output_dir or str(scratch)
+    path = output_dir or str(new_folder(spark, "tokens").remove_at_exit())
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
     write_shards(read(spark, data_dir, "documents"), path, tokenizer, END_ID)
-    if scratch:
-        scratch.remove_at_exit()
     return read_shards(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 

@@ -29,7 +29,7 @@ LEAKY = [
     f"api_key:{HEX} {HEX}apikey={ACCESS}",
     f"token=short {ACCESS[:-1]} {HEX[:23]} ſecret=madeup toKen=madeup",
     "token=token: madeupvalue",
-    f"{HEX}﻿ " * 3000,
+    f"{HEX}\ufeff " * 3000,
 ]
 
 
@@ -77,7 +77,7 @@ def test_redaction_merges_overlaps_and_keeps_everything_else(spark):
         None: None,
         "clean": "clean",
         HEX: "#",
-        f"😀 secret={HEX}﻿{ACCESS}{HEX}!": "😀 #﻿#!",
+        f"😀 secret={HEX}\ufeff{ACCESS}{HEX}!": "😀 #\ufeff#!",
         f"{key} ghp_{'x' * 36} db://user:madeup@host": "# # db#host",
     }
     found = BlobLedger(spark).findings(documents(spark, enumerate(cases)))
