@@ -33,7 +33,7 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
-    return pack_with_checksums(read(spark, data_dir, "documents"), tokenizer_dir)
+    return pack_with_checksums(read(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,12 +128,11 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_with_checksums(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of ``docs`` in sequences of 4,096 tokens, with the CRC-32 of their ids."""
+    """The pieces of ``docs`` in sequences of 4,096 tokens, each with its ids and their CRC-32."""
     pieces = pack_documents(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "curve_key"
-    )
+    place = ("doc_tokens", "sequence_id", "offset", "curve_key")
+    return pieces.select("doc_id", "start", "length", checksum, *place, "ids")
 
 
 def quality_model(docs: DataFrame, data_dir: str) -> AdditiveModel:
