@@ -48,7 +48,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row along a Hilbert curve into sequences of 4,096 tokens; one row per piece."""
+    """Pack every row along a Hilbert curve into sequences of 4,096 tokens.
+
+    The result has each piece's ids and place, which ``packing.assemble_sequences`` can join.
+    """
     return queries.pack_with_checksums(docs)
 
 
