@@ -137,7 +137,7 @@ def _position(store: Store, start: int) -> tuple[Periods, int]:
             raise ValueError(f"another job has rewritten {', '.join(foreign)} in {store.root}")
         return Periods(*noted["hours"]) or Periods(start, start), noted["run_no"]
     for table in filter(store.exists, tables.INDEX_TABLES):
-        if not store.read(table).where(F.col("ts") >= start).isEmpty():
+        if not store.read(table).where(F.col("ts") > start).isEmpty():
             raise ValueError(f"{store.root} already holds {table.name} from after the start")
     return Periods(start, start), 0
 

@@ -57,6 +57,11 @@ def listed_accounts(accounts: DataFrame, listed: DataFrame) -> DataFrame:
 def with_addresses(txns: DataFrame, accounts: DataFrame, roles: Sequence[str] = ROLES) -> DataFrame:
     """Add an address column for each role. An unknown sender drops the row; others become null."""
     resolved = txns
+    if "close" in roles and len(roles) > 1 and not fits_broadcast(accounts):
+        # Few transactions have a close account, and the others are spared that shuffle.
+        closed = with_addresses(txns.where("close_id IS NOT NULL"), accounts, ["close"])
+        resolved = closed.unionByName(txns.where("close_id IS NULL"), allowMissingColumns=True)
+        roles = [role for role in roles if role != "close"]
     for role in roles:
         names = accounts.selectExpr(f"account_id AS {role}_id", f"address AS {role}")
         how = "inner" if role == "sender" else "left"

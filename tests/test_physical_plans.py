@@ -51,7 +51,7 @@ def test_accounts_beyond_the_threshold_are_salted_instead_of_broadcast(
         plan = plan_of(payments.resolved_payments(spark, small_ledger))
     assert "Broadcast" not in plan
     assert re.search(r"hashpartitioning\(sender_id#\w+, _salt", plan)
-    assert re.search(r"hashpartitioning\(close_id#\w+, _salt", plan)
+    assert sum("IsNull(close_id)" in scan for scan in transaction_scans(plan)) == 1
 
 
 def test_the_rich_list_is_cut_down_before_both_of_its_shuffles(spark, small_ledger, plan_of):
