@@ -210,9 +210,11 @@ def _write_hours(
         carried = store.read(tables.BALANCE_TOTALS).where(F.col("ts") == hours.since)
         write_balances = store.upsert
 
-    history, _ = concurrently(
+    blocks = _blocks_in_force(ledger, store, hours)
+    history, store.cursor["last_block_ts"], _ = concurrently(
         spark,
-        lambda: materialize(_history(ledger, store, hours, opening)),
+        lambda: materialize(_history(ledger, store, hours, blocks, opening)),
+        lambda: blocks.agg(F.max("ts")).first()[0],
         lambda: _write_activity(ledger, write, hours),
     )
 
@@ -249,7 +251,9 @@ def _write_activity(ledger: Ledger, write: _Write, hours: Periods) -> None:
     concurrently(ledger.spark, *(partial(write, *entry) for entry in metrics.items()))
 
 
-def _history(ledger: Ledger, store: Store, hours: Periods, opening: DataFrame | None) -> DataFrame:
+def _history(
+    ledger: Ledger, store: Store, hours: Periods, blocks: DataFrame, opening: DataFrame | None
+) -> DataFrame:
     settings, accounts = ledger.settings, ledger.accounts
     paid = payments(ledger.txns.where(hours.contain()))
     if opening is None:
@@ -257,14 +261,13 @@ def _history(ledger: Ledger, store: Store, hours: Periods, opening: DataFrame |
         repriced = ledger.spark.tvf.explode(F.lit([settings.rewards_pool, settings.fee_sink]))
         opening = store.read(tables.BALANCES, keys=accounts.select("address").union(repriced))
     hourly = balances.hourly_balances(account_legs(paid, accounts), accounts)
-    system = balances.system_balances(_blocks_in_force(ledger, store, hours), hours, settings)
+    system = balances.system_balances(blocks, hours, settings)
     return balances.balance_history(opening, hourly, system, hours)
 
 
 def _blocks_in_force(ledger: Ledger, store: Store, hours: Periods) -> DataFrame:
-    """The blocks from the last one that the previous run used. This run's last is noted in turn."""
+    """The blocks from the last one that the previous run used."""
     blocks = ledger.blocks.where(F.col("ts") < hours.until)
     if store.cursor.get("last_block_ts") is not None:
         blocks = blocks.where(F.col("ts") >= store.cursor["last_block_ts"])
-    store.cursor["last_block_ts"] = blocks.agg(F.max("ts")).first()[0]
     return blocks
