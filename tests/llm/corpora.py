@@ -25,7 +25,8 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "x ~ y~",
     "It's 12,345 o'clock;  we'll   go\n\n\n  now ",
-    "İstanbul ΟΔΟΣ Straße e\u0301 \u0301 ﬁn 漢字かな 😀👩\u200d👩\u200d👧 \U00010d50\U0001e6c0a",
+    "İstanbul ΟΔΟΣ Straße e\u0301 \u0301 ﬁn"
+    " 漢字かな 😀👩\u200d👩\u200d👧 \U00010d50\U0001e6c0a",
     "\ufeffno\u00a0break\u2028space\x85\x1c\x00 end",
     "spelt <|endoftext|> out<|startoftext|> <s> <0x41> ▁mark",
 ]
