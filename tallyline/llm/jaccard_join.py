@@ -3,7 +3,7 @@
 If two sets must share ``overlap`` shingles, the first ``m`` of those lie within the first
 ``size - overlap + m`` of each. A longer prefix thus costs more postings, but lets the join require
 ``m`` matches before it verifies a pair. Each document picks the ``m`` with the least estimated
-cost, and a pair uses that of its larger document.
+cost, and a pair uses the smaller of its two.
 
 Equal texts enter the join once. To group near copies without listing all their pairs, documents
 are first compared only with a few heads of each posting list. The exhaustive join then covers just
@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.documents import pick, text_digest, texts
-from tallyline.llm.kernels.prefixes import MAX_MATCHES
 from tallyline.llm.shingle_sets import ordered_sets
 from tallyline.operators.graph import connected_components
 from tallyline.operators.skew import in_few_tasks, lookup
@@ -143,7 +142,7 @@ class JaccardJoin:
 
         A list's ``least_size`` is that of the entries that can be the smaller side of a pair.
         """
-        can_be_smaller = self._reaches(F.col("rest") + MAX_MATCHES - 1, 2 * F.col("size"))
+        can_be_smaller = self._reaches(F.expr("rest + matches - 1"), 2 * F.col("size"))
         lots = [F.xxhash64("node", F.lit(seed), F.lit(lot)) for lot in range(_RANDOM_HEADS + 1)]
         merits = [F.col("n_shared") / F.col("size") + lots.pop() / 2.0**90, *lots]
         kinds = range(len(merits))
@@ -191,10 +190,9 @@ class JaccardJoin:
         In each such pair, at least one side is outside its list's largest group. Those entries are
         sent to every piece of the list, so the pairs within the largest group are never formed.
         """
-        at_best = F.col("rest") + MAX_MATCHES - 1
         entries = (
             lookup(postings, lists, "shingle", spread_by="node")
-            .where(self._reaches(at_best, F.col("size") + F.col("least_size")))
+            .where(self._reaches(F.expr("rest + matches - 1"), F.expr("size + least_size")))
             .selectExpr(
                 "shingle",
                 "struct(size, node, component, matches, rest) AS entry",
@@ -207,14 +205,15 @@ class JaccardJoin:
         outsiders = entries.where("NOT is_in_largest").selectExpr(
             "shingle", "entry AS other", "explode(sequence(0, pieces - 1)) AS piece"
         )
-        common_at_best = F.expr("least(least(a.rest, b.rest) + a.matches - 1, b.size)")
+        common_at_best = F.expr("least(least(a.rest, b.rest) + matches - 1, b.size)")
         candidates = (
             dealt.join(outsiders, ["shingle", "piece"])
             .where("entry.component <> other.component")
             .where("is_in_largest OR entry.node < other.node")
             .selectExpr("greatest(entry, other) AS a", "least(entry, other) AS b")
+            .withColumn("matches", F.least("a.matches", "b.matches"))
             .where(self._reaches(common_at_best, F.expr("a.size + b.size")))
-            .selectExpr("a.node AS a", "b.node AS b", "a.matches")
+            .selectExpr("a.node AS a", "b.node AS b", "matches")
             .groupBy("a", "b", "matches")
             .agg(F.count("*").alias("found"))
             .where("found >= matches")
@@ -222,7 +221,7 @@ class JaccardJoin:
         return in_few_tasks(candidates.select("a", "b"), pairs)
 
     def _verified(self, candidates: DataFrame) -> tuple[DataFrame, int]:
-        """The candidates whose sets are similar enough, with their ``jaccard``; and their number."""
+        """The candidates that are similar enough, with their ``jaccard``; and their number."""
         candidates, n_candidates = materialize_measuring(candidates, F.count("*"))
         pairs = candidates
         for end, other in ("ab", "ba"):
@@ -235,7 +234,8 @@ class JaccardJoin:
         # A pair of sets weighs about as much as the postings of two texts.
         weight = (2 * n_candidates / max(self._n_linkable, 1) + 1) * self._n_postings
         is_link = self._reaches(F.col("common"), F.col("sizes"))
-        overlaps, n_links = materialize_measuring(in_few_tasks(overlaps, weight), F.count_if(is_link))
+        overlaps = in_few_tasks(overlaps, weight)
+        overlaps, n_links = materialize_measuring(overlaps, F.count_if(is_link))
         jaccard = F.expr("common / (sizes - common) AS jaccard")
         return overlaps.where(is_link).select("a", "b", jaccard), n_links
 

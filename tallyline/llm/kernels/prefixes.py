@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 from tallyline.llm.kernels.hashing import Words, tally_rows
+from tallyline.llm.kernels.ragged import offsets_of
 
 # The most matches that a prefix may be lengthened to require.
 MAX_MATCHES = 8
@@ -38,21 +39,22 @@ def counter_keys(shingles: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def choose_prefix(frequencies: np.ndarray, size: int, threshold: Fraction) -> tuple[int, int]:
-    """How many matches to require of a set's smaller partners, and how long its prefix must be.
+    """How many matches a set can afford to require, and how long its prefix must then be.
 
     Args:
         frequencies: In how many sets each of its shared shingles occurs, ascending. Those that
             occur nowhere else come first in the order, and are left out here and of the prefix.
         size: The number of all its shingles.
     """
-    overlap = math.ceil(threshold * size)
-    spare = len(frequencies) - overlap
-    matches = np.arange(1, min(MAX_MATCHES, overlap) + 1)
-    postings = np.cumsum(frequencies[: spare + MAX_MATCHES] - 1)[spare + matches - 1]
+    least_overlap = math.ceil(threshold * size)
+    matches = np.arange(1, min(MAX_MATCHES, least_overlap) + 1)
+
+    # Costs are estimated for partners of the same size, which need a greater overlap and are
+    # therefore met only in the first part of the prefix.
+    usual_overlap = math.ceil(2 * threshold / (1 + threshold) * size)
+    met = np.clip(len(frequencies) - usual_overlap + matches, 0, len(frequencies))
+    postings = offsets_of(frequencies[: met[-1]] - 1)[met]
     # A candidate takes up as many postings as it needs matches, in this prefix and each shorter.
     candidates = np.minimum.accumulate(postings // matches)
     chosen = int(np.argmin(postings + candidates * size * _VERIFY_COST)) + 1
-
-    # A larger partner needs a greater overlap, but may require any number of matches.
-    as_smaller = len(frequencies) - math.ceil(2 * threshold / (1 + threshold) * size) + MAX_MATCHES
-    return chosen, min(max(spare + chosen, as_smaller), len(frequencies))
+    return chosen, len(frequencies) - least_overlap + chosen
