@@ -8,6 +8,7 @@ one by one. A text that fits into a single chunk has no seam and is encoded wher
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable, Iterable
 from functools import partial
 
 import numpy as np
@@ -21,12 +22,16 @@ from tallyline.llm.tasks import Columns, map_slices
 from tallyline.operators.skew import on_all_cores
 
 _ENCODED = "doc_id long, ids binary"
-_DOCUMENT = "doc_id long, digest binary"
-_CHUNKS = f"{_DOCUMENT}, start int, text string"
+_DECODED = f"{_ENCODED}, decoded binary"
+_CHUNKS = "doc_id long, digest binary, start int, text string"
 
 
 def encode(
-    docs: DataFrame, ranks_file: str, chunk_chars: int = 32_768, overlap_chars: int = 256
+    docs: DataFrame,
+    ranks_file: str,
+    chunk_chars: int = 32_768,
+    overlap_chars: int = 256,
+    round_trip: bool = False,
 ) -> DataFrame:
     """Encode each row's text, treating the spelling of a special token as ordinary text.
 
@@ -34,14 +39,19 @@ def encode(
     longer than both. A null or empty text has no ids. Repeated rows and null ids are kept.
 
     Returns:
-        ``doc_id``, ``n_tokens`` and the ``ids`` as little-endian unsigned 32-bit integers.
+        ``doc_id``, ``n_tokens`` and the ``ids`` as little-endian unsigned 32-bit integers. A
+        ``round_trip`` adds ``decoded`` as ``decode`` would, without a second worker per task.
     """
     if chunk_chars < 1 or overlap_chars < 0:
         raise ValueError("chunk_chars must be positive and overlap_chars not negative")
     rows = on_all_cores(texts(docs), "doc_id")
     reach = chunk_chars + overlap_chars
     is_long = (F.octet_length("text") > reach) & (F.length("text") > reach)
-    short = map_slices(rows.where(~is_long), "text", partial(_encode_whole, ranks_file), _ENCODED)
+    ddl = _DECODED if round_trip else _ENCODED
+
+    def encoded(source: DataFrame, runs_of: Callable[[dict], Iterable[list[str]]]) -> DataFrame:
+        compute = partial(_encode, ranks_file, round_trip, runs_of)
+        return map_slices(source, "text", compute, f"{ddl}, copies long")
 
     # Grouping deals a text's chunks out over tasks, and folds rows that repeat both id and text.
     chunks = (
@@ -57,12 +67,14 @@ def encode(
         .withColumn("text", F.array_join("chunks.text", ""))
         .select("doc_id", "copies", "chunks.start", "chunks.lengths", "text")
     )
-    join = partial(_encode_stitched, ranks_file)
-    long = map_slices(gathered, "text", join, f"{_ENCODED}, copies long").withColumn(
-        "copies", F.explode(F.sequence(F.lit(1), "copies"))
+    short = rows.where(~is_long).selectExpr("*", "1L AS copies")
+    return (
+        encoded(short, _split_whole)
+        .unionByName(encoded(gathered, _stitched))
+        .withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
+        .withColumn("n_tokens", F.expr("octet_length(ids) DIV 4"))
+        .drop("copies")
     )
-    encoded = short.unionByName(long.drop("copies"))
-    return encoded.selectExpr("doc_id", "octet_length(ids) DIV 4 AS n_tokens", "ids")
 
 
 def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
@@ -77,12 +89,7 @@ def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
         return {"doc_id": batch["doc_id"], "ids": batch["ids"], "decoded": decoded}
 
     rows = encoded.selectExpr("bigint(doc_id) AS doc_id", "coalesce(ids, X'') AS ids")
-    return map_slices(rows, "ids", concatenate, f"{_ENCODED}, decoded binary")
-
-
-def _encode_whole(ranks_file: str, batch: pa.RecordBatch) -> Columns:
-    ids = [vocabulary(ranks_file).encode(split(text)) for text in batch["text"].to_pylist()]
-    return {"doc_id": batch["doc_id"], "ids": ids}
+    return map_slices(rows, "ids", concatenate, _DECODED)
 
 
 def _cut(step: int, reach: int, batch: pa.RecordBatch) -> Columns:
@@ -104,10 +111,22 @@ def _pretokenize(step: int, batch: pa.RecordBatch) -> Columns:
     }
 
 
-def _encode_stitched(ranks_file: str, batch: pa.RecordBatch) -> Columns:
-    ids = []
-    for row in batch.to_pylist():
-        lengths = (np.frombuffer(packed, "<u4").tolist() for packed in row["lengths"])
-        runs = stitch(row["text"], zip(row["start"], lengths))
-        ids.append(b"".join(map(vocabulary(ranks_file).encode, runs)))
-    return {"doc_id": batch["doc_id"], "ids": ids, "copies": batch["copies"]}
+def _split_whole(row: dict) -> Iterable[list[str]]:
+    return [split(row["text"])]
+
+
+def _stitched(row: dict) -> Iterable[list[str]]:
+    lengths = (np.frombuffer(packed, "<u4").tolist() for packed in row["lengths"])
+    return stitch(row["text"], zip(row["start"], lengths))
+
+
+def _encode(
+    ranks_file: str,
+    round_trip: bool,
+    runs_of: Callable[[dict], Iterable[list[str]]],
+    batch: pa.RecordBatch,
+) -> Columns:
+    tokens = vocabulary(ranks_file)
+    ids = pa.array([b"".join(map(tokens.encode, runs_of(row))) for row in batch.to_pylist()])
+    columns = {"doc_id": batch["doc_id"], "ids": ids, "copies": batch["copies"]}
+    return {**columns, "decoded": tokens.decode(ids)} if round_trip else columns

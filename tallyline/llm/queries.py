@@ -101,12 +101,8 @@ def byte_pair_round_trip(
 ) -> DataFrame:
     """Encode each document with byte-level BPE and decode it again."""
     ranks = tokenizer_file(BYTE_RANKS, tokenizer_dir)
-    encoded = byte_bpe.encode(read(spark, data_dir, "documents"), ranks)
-    return byte_bpe.decode(encoded, ranks).selectExpr(
-        "doc_id",
-        "octet_length(ids) DIV 4 AS n_tokens",
-        "sha2(ids, 256) AS ids_sha256",
-        "sha2(decoded, 256) AS decoded_sha256",
+    return byte_bpe.encode(read(spark, data_dir, "documents"), ranks, round_trip=True).selectExpr(
+        "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 
 
