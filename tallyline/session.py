@@ -19,6 +19,10 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a call site for every Column operation triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A class loader per session slows code generation, and no job here adds classes of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spark describes the whole plan anew after every adaptive stage, even with the UI off.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
