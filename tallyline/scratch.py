@@ -55,22 +55,30 @@ def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame,
     return LoopState().advance(rows, measure)
 
 
-def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
-    """Store the result of a heavy ``step``, and give back the disk space that it took to get it.
+@contextmanager
+def heavy_step(spark: SparkSession) -> Iterator[None]:
+    """Give back the disk space that the block takes to compute what it stores.
 
-    The step's own intermediate tables are removed, and Spark deletes each of its shuffles as soon
+    The block's own intermediate tables are removed, and Spark deletes each of its shuffles as soon
     as that has been used, rather than at some later garbage collection. Queries that run at the
     same time have theirs deleted as promptly, which changes no result.
     """
-    folder, usual = _table_folder(spark), spark.conf.get(_PROMPT_SHUFFLE_CLEANUP)
+    usual = spark.conf.get(_PROMPT_SHUFFLE_CLEANUP)
     spark.conf.set(_PROMPT_SHUFFLE_CLEANUP, True)
     try:
         with temporary_tables():
-            return _write_and_read(step(), folder, compression="zstd")
+            yield
     finally:
         spark.conf.set(_PROMPT_SHUFFLE_CLEANUP, usual)
 
 
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Run ``step`` as a ``heavy_step``, and keep only its result."""
+    folder = _table_folder(spark)
+    with heavy_step(spark):
+        return _write_and_read(step(), folder, compression="zstd")
+
+
 class LoopState:
     """The table that an iterative computation rewrites. Only its newest version is kept."""
 
