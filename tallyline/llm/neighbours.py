@@ -4,6 +4,9 @@ The top of the tree is fitted on a bounded sample and deals every vector into a
 the rest of the tree within its cell. A query first searches its own cell. The k-th cosine found
 there sets, by a chi-square test, how far in the projection a better one is likely to lie, and the
 query then visits only the cells within that reach. Every score is computed on the full vectors.
+
+Equal vectors tie with every query, and ties go to the smaller id. A group of copies is therefore
+indexed under its k + 1 least ids, which gives the same answers however large the group is.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from tallyline.llm.kernels.kdtree import KdCells
 from tallyline.llm.kernels.projection import CellSearch, Projection, Vectors
 from tallyline.llm.tasks import Columns, map_cogroups
-from tallyline.scratch import materialize, materialize_step
+from tallyline.scratch import materialize, materialize_measuring, materialize_step
 from tallyline.workers import supply_package
 
 _FOUND = "query_id long, vec_id long, score double"
@@ -37,7 +40,7 @@ class SearchSettings:
         confidence: The least probability with which each true neighbour is found.
         sample_rows: The most projected points that the top of the tree is fitted on.
         cell_rows: About how many vectors, and how many queries, a task holds at a time. A cell
-            with more, such as one with many equal vectors, is split into blocks.
+            with more of either is split into blocks.
         seed: Chooses the projection.
     """
 
@@ -70,35 +73,41 @@ def nearest_neighbours(
     if commonest is None:
         return spark.createDataFrame([], _RESULT)
     supply_package(spark)
-    return materialize_step(spark, lambda: _Index(vectors, *commonest, settings).search(queries, k))
+    width = commonest["width"]
+    vectors, queries = _contenders(_one_per_id(vectors, width), k), _one_per_id(queries, width)
+    return materialize_step(spark, lambda: _Index(vectors, width, settings).search(queries, k))
 
 
 class _Index:
-    """All vectors of one ``width``, each with its cell and its block within that."""
+    """Vectors of one ``width``, each with its cell."""
 
-    def __init__(self, vectors: DataFrame, width: int, n_rows: int, settings: SearchSettings):
-        self._width, self._cell_rows = width, settings.cell_rows
-        self._dimensions = settings.dimensions
+    def __init__(self, vectors: DataFrame, width: int, settings: SearchSettings):
+        self._cell_rows, self._dimensions = settings.cell_rows, settings.dimensions
         self._projection = Projection(width, self._dimensions, settings.confidence, settings.seed)
-        self._cells = self._fit(vectors, n_rows, settings.sample_rows)
-        self._vectors = self._placed(vectors)
+
+        def fit_and_place() -> DataFrame:
+            stored, n_rows = materialize_measuring(vectors, F.count("*"))
+            self._cells = self._fit(stored, n_rows, settings.sample_rows)
+            return self._placed(stored)
+
+        self._vectors = materialize_step(vectors.sparkSession, fit_and_place)
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """Search each query's own cell, and then the others that are within its reach."""
-        queries = self._placed(queries).withColumnRenamed("vec_id", "query_id")
+        queries = materialize(self._placed(queries)).withColumnRenamed("vec_id", "query_id")
         unbounded = F.lit(-math.inf)
         at_home = materialize(_best(self._visit(queries.withColumn("floor", unbounded), k), k))
         floors = at_home.where(F.col("rank") == k).select("query_id", "score")
         within_reach = partial(_cells_within_reach, self._projection, self._cells)
         reachable = F.arrow_udf(lambda vector, floor: within_reach(vector, floor), "array<int>")
-        visits = (
+        # A query is stored once with its list of cells, and repeated only on its way to them.
+        routes = materialize(
             queries.join(floors, "query_id", "left")
             .withColumn("floor", F.coalesce("score", unbounded))
-            .withColumn("other", F.explode(reachable("embedding", "floor")))
-            .where("other <> cell")
-            .selectExpr("query_id", "embedding", "floor", "other AS cell")
+            .withColumn("others", F.array_remove(reachable("embedding", "floor"), F.col("cell")))
         )
-        return _best(at_home.drop("rank").unionByName(self._visit(materialize(visits), k)), k)
+        visits = routes.selectExpr("query_id", "embedding", "floor", "explode(others) AS cell")
+        return _best(at_home.drop("rank").unionByName(self._visit(visits, k)), k)
 
     def _fit(self, vectors: DataFrame, n_rows: int, sample_rows: int) -> KdCells:
         projection = self._projection
@@ -106,8 +115,7 @@ class _Index:
             lambda vector: pa.array(list(projection.points(Vectors(vector)))), "array<double>"
         )
         sample = (
-            vectors.where(F.size("embedding") == self._width)
-            .select(F.xxhash64("vec_id", "embedding").alias("draw"), "embedding")
+            vectors.select(F.xxhash64("vec_id", "embedding").alias("draw"), "embedding")
             .where(F.col("draw") / 2.0**64 + 0.5 <= (sample_rows + 1000) / n_rows)
             .select("draw", project("embedding").alias("point"))
         )
@@ -120,12 +128,7 @@ class _Index:
         locate = F.arrow_udf(
             lambda vector: pa.array(cells.locate(projection.points(Vectors(vector)))), "int"
         )
-        return materialize(
-            rows.where(F.size("embedding") == self._width)
-            .groupBy("vec_id")
-            .agg(F.max("embedding").alias("embedding"))
-            .withColumn("cell", locate("embedding"))
-        )
+        return rows.withColumn("cell", locate("embedding"))
 
     def _visit(self, visits: DataFrame, k: int) -> DataFrame:
         """Let every block of a cell's visitors search every block of its vectors."""
@@ -157,6 +160,20 @@ def _usable(rows: DataFrame) -> DataFrame:
     return typed.where(F.col("vec_id").isNotNull() & is_finite & has_direction)
 
 
+def _one_per_id(rows: DataFrame, width: int) -> DataFrame:
+    of_width = rows.where(F.size("embedding") == width)
+    return of_width.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+
+
+def _contenders(vectors: DataFrame, k: int) -> DataFrame:
+    """Of equal vectors, the ``k`` least ids and one to stand in for a query's own.
+
+    Spark applies the ranking before the shuffle too, so no task receives a whole group.
+    """
+    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return vectors.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
+
+
 def _best(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

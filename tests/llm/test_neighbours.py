@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyline.llm import queries
+from tallyline.llm import neighbours, queries
 from tallyline.llm.kernels.kdtree import KdCells, KdTree
 from tallyline.llm.kernels.projection import CellSearch, Projection, Vectors, chi_square_quantile
 from tallyline.llm.neighbours import SearchSettings, nearest_neighbours
@@ -74,6 +74,24 @@ def test_recall_over_many_cells_with_a_third_of_the_vectors_equal(spark):
     assert [other for query, _, other, _ in found if query == 150] == [0, 3, 6, 9, 12]
 
 
+def test_a_crowd_of_copies_is_not_compared_with_itself(spark, monkeypatch):
+    values = np.random.default_rng(3).normal(size=(3000, 8))
+    values[:2000] = values[0]
+    met, visit = [], neighbours._Index._visit
+
+    def counting(index, visits, k):
+        met.append(visits.join(index._vectors, "cell").count())
+        return visit(index, visits, k)
+
+    monkeypatch.setattr(neighbours._Index, "_visit", counting)
+    table = vectors(spark, list(enumerate(values.tolist())))
+    found = nearest_neighbours(table, table.where("vec_id < 2000"), 2, SearchSettings(cell_rows=50))
+    assert sorted_rows(found, "query_id", "vec_id") == [
+        (query, other) for query in range(2000) for other in sorted({0, 1, 2} - {query})[:2]
+    ]
+    assert sum(met) < 2000 * 200
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(0, [1.0, 0.0]), (1, [3e300, 4e300]), (2, [-1e-300, 0.0]), (2, [-1e-300, 0.0])]
     broken = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0] * 3]
