@@ -2,7 +2,8 @@
 
 Texts are dealt into blocks of a few megabytes. A block sends its own counts, packed at about four
 bytes a shingle, to the buckets that add them up, and hears back only of shingles that occur in two
-texts or more. A shingle that a third of the corpus holds thus costs one entry per block.
+texts or more. A shingle that a third of the corpus holds thus costs one entry per block. Where the
+blocks are too many for one task to take an entry from each, districts of them are added up first.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ from tallyline.scratch import materialize_step
 
 BLOCK_BYTES = 3 * 2**20
 
+# The most blocks that a bucket hears from, and the most buckets that a block sends to.
+DISTRICT_BLOCKS = 2**14
+
 # Blocks are hashed to partitions, which fill evenly only if each gets several.
 _MIN_BLOCKS_PER_PARTITION = 2
 
@@ -51,12 +55,25 @@ def ordered_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     block = F.pmod(F.xxhash64("digest"), F.lit(n_blocks)).cast("int")
     blocks = distinct.withColumn("block", block).groupBy("block")
 
-    counts = map_groups(blocks, partial(_count_block, width, n_blocks), _COUNTS)
-    answers = map_groups(counts.groupBy("bucket"), _add_up_bucket, _COUNTS).where("names <> X''")
-    order = partial(_order_block, width, n_blocks, threshold)
+    n_districts = math.ceil(n_blocks / DISTRICT_BLOCKS)
+    n_buckets = math.ceil(n_blocks / n_districts)
+    counts = map_groups(blocks, partial(_count_block, width, n_buckets), _COUNTS)
+    answers = _corpus_totals(counts, n_districts).where("names <> X''")
+    order = partial(_order_block, width, n_buckets, threshold)
     return map_cogroups(blocks, answers.groupBy("block"), order, _SETS)
 
 
+def _corpus_totals(counts: DataFrame, n_districts: int) -> DataFrame:
+    """Answer the blocks' counts. A district sends on its sums as if it were one large block."""
+    if n_districts == 1:
+        return map_groups(counts.groupBy("bucket"), _add_up_bucket, _COUNTS)
+    district = F.col("block") % n_districts
+    local = counts.withColumn("district", district).groupBy("district", "bucket")
+    sums = map_groups(local, partial(_add_up_district, n_districts), f"{_COUNTS}, part int")
+    totals = map_groups(sums.groupBy("bucket", "part"), _add_up_bucket, _COUNTS)
+    return map_cogroups(local, totals.groupBy("block", "bucket"), _pass_on, _COUNTS)
+
+
 def _distinct_texts(docs: DataFrame) -> DataFrame:
     return (
         texts(docs)
@@ -80,13 +97,48 @@ def _count_block(width: int, buckets: int, block: pa.Table) -> Columns:
 
 
 def _add_up_bucket(sent: pa.Table) -> Columns:
-    """Answer each block with those of its shingles that occur twice or more, and their totals."""
     names, offsets = unpack(sent["names"], "<u4")
+    order, runs, sums = _sums_by_name(names, sent["counts"])
+    totals = np.empty(len(names), "<u4")
+    totals[order] = np.repeat(sums, np.diff(runs))
+    return _answers(sent, names, offsets, totals)
+
+
+def _add_up_district(n_parts: int, sent: pa.Table) -> Columns:
+    """One district's sums for one bucket, cut by name so that each part gathers a block's worth."""
+    names, _ = unpack(sent["names"], "<u4")
+    order, runs, sums = _sums_by_name(names, sent["counts"])
+    names = names[order[runs[:-1]]]
+    part = (names.astype(np.int64) * n_parts >> 32).astype(np.int32)
+    by_part = run_offsets(part)
+    return {
+        "block": pa.repeat(sent["district"][0], len(by_part) - 1),
+        "bucket": pa.repeat(sent["bucket"][0], len(by_part) - 1),
+        "names": pack(names, by_part),
+        "counts": pack(sums, by_part),
+        "part": part[by_part[:-1]],
+    }
+
+
+def _pass_on(sent: pa.Table, answers: pa.Table) -> Columns:
+    """Answer a district's blocks from what the district itself has been told."""
+    names, offsets = unpack(sent["names"], "<u4")
+    keys = np.uint64(sent["bucket"][0].as_py() << 32) | names
+    return _answers(sent, names, offsets, _frequencies(keys, answers).astype("<u4"))
+
+
+def _sums_by_name(
+    names: np.ndarray, counts: pa.ChunkedArray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts the names, the offsets of equal names in it, and each run's sum."""
     order = np.argsort(names)
     runs = run_offsets(names[order])
-    sums = row_sums(unpack(sent["counts"], "<u4")[0][order], runs)
-    totals = np.empty(len(names), "<u4")
-    totals[order] = np.repeat(np.minimum(sums, 2**32 - 1), np.diff(runs))
+    sums = row_sums(unpack(counts, "<u4")[0][order], runs)
+    return order, runs, np.minimum(sums, 2**32 - 1).astype("<u4")
+
+
+def _answers(sent: pa.Table, names: np.ndarray, offsets: np.ndarray, totals: np.ndarray) -> Columns:
+    """For each sender, those of its shingles that occur twice or more, and their totals."""
     frequent = np.flatnonzero(totals > 1)
     by_block = np.searchsorted(frequent, offsets)
     return {

@@ -15,6 +15,7 @@ from tallyline.llm import jaccard_join, queries
 from tallyline.llm.jaccard_join import JaccardJoin
 from tallyline.llm.kernels.prefixes import choose_prefix, shingle_sets
 from tallyline.llm.queries_sql import NEAR_COPY_GROUPS
+from tallyline.llm.shingle_sets import ordered_sets
 from tests.llm.corpora import documents, documents_sql, odd_rows, prose, tally
 from tests.support.compare import assert_same, without_broadcasts
 
@@ -69,6 +70,20 @@ def test_a_prefix_is_lengthened_only_while_that_is_cheap():
     assert choose_prefix(rare[:1], 1, threshold) == (1, 1)
 
 
+def test_counts_added_up_by_district_give_the_same_ordered_sets(spark, monkeypatch):
+    rng = random.Random(3)
+    bases = [prose(seed, 60).split() + prose(99, 20).split() for seed in range(12)]
+    texts = (edited(rng, rng.choice(bases), rng.randint(0, 3), novel=3) for _ in range(200))
+    docs = documents(spark, [*odd_rows(), *enumerate(texts, 100)])
+
+    def sets():
+        return sorted(ordered_sets(docs, 5, Fraction(3, 4)).drop("node").collect())
+
+    at_once = sets()
+    monkeypatch.setattr("tallyline.llm.shingle_sets.DISTRICT_BLOCKS", 3)
+    assert sets() == at_once and sum(row.prefix > 0 for row in at_once) > 100
+
+
 @pytest.mark.parametrize("threshold, width", [(0.75, 5), (0.5, 1)])
 def test_all_pairs_are_found_among_texts_close_to_the_threshold(
     spark, monkeypatch, threshold, width
