@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.documents import pick, text_digest, texts
 from tallyline.llm.kernels.perfect_hash import PerfectHash
-from tallyline.llm.kernels.ragged import unpack
-from tallyline.llm.tasks import Columns, map_cogroups, map_groups, write_large_rows
+from tallyline.llm.kernels.ragged import pack, unpack
+from tallyline.llm.tasks import Columns, map_cogroups, map_groups, map_slices, write_large_rows
 from tallyline.operators.skew import lookup, shuffle_partitions
 from tallyline.scratch import materialize, materialize_measuring, materialize_step
 
@@ -42,15 +42,30 @@ class DigestIndex:
     @classmethod
     def build(cls, history: DataFrame) -> DigestIndex:
         """Index the distinct texts of ``history``. Of equal texts, the largest ``doc_id`` wins."""
-        n_shards = max(shuffle_partitions(history), math.ceil(history.count() / SHARD_KEYS))
+        by_text = texts(history).groupBy(text_digest().alias("digest"))
+        return cls._of_members(by_text.agg(F.max("doc_id").alias("winner")), history.count())
+
+    @classmethod
+    def _of_members(cls, members: DataFrame, at_most: int) -> DigestIndex:
+        n_shards = max(shuffle_partitions(members), math.ceil(at_most / SHARD_KEYS))
+        by_shard = members.withColumn("shard", _shard(n_shards)).groupBy("shard")
+        return cls(materialize(map_groups(by_shard, _build_shard, _SHARD)), n_shards)
+
+    def extended(self, verdicts: DataFrame) -> DigestIndex:
+        """A new index that also holds the rows which ``find_copies`` has kept of a later batch.
+
+        It is rebuilt from the stored digests, so no text is read again. A digest that is already
+        indexed keeps its winner.
+        """
+        stored = map_slices(self.shards, "digests", _list_members, "digest binary, winner long")
+        kept = verdicts.where("kept").selectExpr("digest", "doc_id AS winner", "1 AS age")
         members = (
-            texts(history)
-            .groupBy(text_digest().alias("digest"))
-            .agg(F.max("doc_id").alias("winner"))
-            .withColumn("shard", _shard(n_shards))
+            kept.unionByName(stored.withColumn("age", F.lit(2)))
+            .groupBy("digest")
+            .agg(F.max_by("winner", "age").alias("winner"))
         )
-        shards = map_groups(members.groupBy("shard"), _build_shard, _SHARD)
-        return cls(materialize(shards), n_shards)
+        n_stored = self.shards.select(F.zeroifnull(F.sum(F.size("winners")))).first()[0]
+        return self._of_members(members, n_stored + kept.count())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DigestIndex:
@@ -179,6 +194,12 @@ def _build_shard(members: pa.Table) -> Columns:
     return {name: [value] for name, value in shard.items()}
 
 
+def _list_members(shards: pa.RecordBatch) -> Columns:
+    keys = _keys(shards["digests"])
+    digests = pack(keys.ravel(), np.arange(len(keys) + 1) * _DIGEST_WORDS)
+    return {"digest": digests, "winner": pc.list_flatten(shards["winners"])}
+
+
 def _probe_shard(probes: pa.Table, shard: pa.Table) -> Columns:
     keep_id, indexed = probes["last_id"], np.zeros(len(probes), bool)
     if len(shard) and len(probes):

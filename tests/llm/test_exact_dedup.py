@@ -67,6 +67,19 @@ def test_a_later_batch_yields_to_a_saved_history(spark, tmp_path):
     ]
 
 
+def test_an_index_grows_batch_by_batch_and_keeps_its_first_winners(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "SHARD_KEYS", 4)
+    first = documents(spark, [(1, "text 0"), (None, "without an id")])
+    second = documents(spark, [(100 + doc, f"text {doc}") for doc in range(60)])
+    third = documents(spark, [(200, "text 0"), (201, "text 7"), (202, "without an id"), (203, "z")])
+    index = DigestIndex.build(first)
+    grown = index.extended(find_copies(second, index, first))
+    assert grown.n_shards > index.n_shards
+    assert tally(find_copies(third, grown, first.union(second)), *VERDICT) == Counter(
+        [(200, 1, 1, False), (201, 107, 1, False), (202, None, 1, False), (203, 203, 1, True)]
+    )
+
+
 def test_dropping_keeps_one_whole_row_per_text(spark):
     docs = documents(spark, [(1, "a"), (2, "a"), (2, "a"), (2, "b"), (None, "c"), (None, "c")])
     kept = drop_copies(docs)
