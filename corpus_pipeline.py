@@ -3,10 +3,15 @@
 Each stage takes the session, the documents that the one before it kept, and the folder of input
 tables. All but the last return documents with the columns that they were given. Odd rows are
 treated as each stage's operator describes, and an empty table stays empty.
+
+As a script, ``corpus_pipeline.py --input CORPUS --output RESULTS`` keeps every stage's result, and
+carries on after the last finished stage when it is started again.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +22,9 @@ from tallyline.llm.exact_dedup import drop_copies
 from tallyline.llm.jaccard_join import drop_near_copies
 from tallyline.llm.quality import keep_quality
 from tallyline.llm.secret_scan import BlobLedger, redacted
+from tallyline.llm.stage_log import StageLog
 from tallyline.scratch import materialize_step
+from tallyline.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,9 +71,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, log: StageLog | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again.
+
+    With a ``log``, the results outlast the application, and finished stages are not run again.
+    """
     docs = queries.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_step(spark, partial(stage, spark, docs, sf_dir))
+    for name, stage in STAGES:
+        step = partial(stage, spark, docs, sf_dir)
+        docs = log.result(name, step) if log else materialize_step(spark, step)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's number of rows and where they lie."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="folder with documents and labels")
+    parser.add_argument("--output", required=True, help="folder for the results of all stages")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    log = StageLog(spark, options.output, options.input)
+    run(spark, options.input, log)
+    for name, _ in STAGES:
+        stage = log.finished(name)
+        print(name, stage.rows, stage.folder, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
