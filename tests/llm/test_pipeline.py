@@ -3,6 +3,8 @@
 import zlib
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tallyline.scratch import materialize
 from tests.llm.corpora import as_bytes, documents, library_ids, odd_rows, prose, tally
@@ -50,5 +52,37 @@ def test_odd_rows_without_labels_pass_through_all_stages(spark, tmp_path):
     assert tally(pieces.where("start = 0"), "doc_id") == Counter((doc,) for doc in survivors)
 
 
+def test_a_run_that_broke_off_carries_on_after_its_last_finished_stage(
+    spark, tmp_path, monkeypatch, capsys
+):
+    folder = write_corpus(spark, tmp_path / "input", [(1, "a"), (2, "b"), (3, "c")], [])
+    arguments, started = ["--input", folder, "--output", str(tmp_path / "results")], []
+
+    def keeping(condition):
+        def stage(spark, docs, data_dir):
+            started.append(condition)
+            return docs.where(condition)
+
+        return stage
+
+    def run_with(*conditions):
+        stages = list(zip(("first", "second"), map(keeping, conditions)))
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        corpus_pipeline.main(arguments)
+
+    failing = "assert_true(doc_id < 3, 'disk full') IS NULL"
+    with pytest.raises(Exception, match="disk full"):
+        run_with("doc_id > 1", failing)
+    run_with("doc_id > 1", "doc_id < 3")
+    assert started == ["doc_id > 1", failing, "doc_id < 3"]
+    first, second = (line.split("\t") for line in capsys.readouterr().out.splitlines())
+    assert (first[:2], second[:2]) == (["first", "2"], ["second", "1"])
+    assert tally(spark.read.parquet(second[2]), "doc_id", "text") == Counter([(2, "b")])
+
+    arguments[1] = write_corpus(spark, tmp_path / "other", [], [])
+    with pytest.raises(ValueError, match="holds the results for"):
+        run_with("true", "true")
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).isEmpty()
