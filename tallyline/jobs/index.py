@@ -78,7 +78,7 @@ def restate_index(ledger: Ledger, store: Store) -> DataFrame:
         hours = Periods(_complete_until(ledger, store, stored), stored.until)
         if hours:
             prices, sound = store.read(tables.HOURLY_PRICES), Periods(stored.since, hours.since)
-            opening = ledger.balances_after(sound, prices)
+            opening = materialize(ledger.balances_after(sound, prices))
             store.cursor.pop("last_block_ts", None)
             prices = prices.where(F.col("ts") > hours.since)
             _write_hours(ledger, store, store.upsert, hours, prices, last_run + 1, opening)
@@ -203,6 +203,10 @@ def _write_hours(
 
     ``opening`` is the whole balances table at ``hours.since``. Without it, the stored one is
     continued: only the balances that change are taken up, and the stored totals are carried on.
+
+    The totals need every version but only its amount, and the balances table needs a whole record
+    but only the last. Each is reduced from the legs by itself, so that transaction ids, which
+    outweigh the rest of a version, do not travel with the history, and that is never stored.
     """
     spark, settings = ledger.spark, ledger.settings
     carried, write_balances = None, store.replace
@@ -211,14 +215,18 @@ def _write_hours(
         write_balances = store.upsert
 
     blocks = _blocks_in_force(ledger, store, hours)
-    history, store.cursor["last_block_ts"], _ = concurrently(
+    system = balances.system_balances(blocks, hours, settings)
+    (legs, accounts, opened), store.cursor["last_block_ts"], _ = concurrently(
         spark,
-        lambda: materialize(_history(ledger, store, hours, blocks, opening)),
+        lambda: _movements(ledger, store, hours, opening),
         lambda: blocks.agg(F.max("ts")).first()[0],
         lambda: _write_activity(ledger, write, hours),
     )
 
     def write_valuation() -> None:
+        history = balances.balance_history(
+            opened, balances.hourly_balances(legs, accounts), system, hours
+        )
         treasury = store.read(tables.EXCLUDED_ADDRESSES)
         marked = economics.mark_excluded(balances.valued(history, prices), treasury)
         measures = {**economics.distribution_measures(settings), **economics.supply_measures()}
@@ -236,7 +244,8 @@ def _write_hours(
             lambda: write(tables.BALANCE_METRICS, economics.balance_metrics(totals)),
         )
 
-    closing = balances.closing_state(history, prices)
+    last = balances.last_legs(legs, accounts)
+    closing = balances.current_balances(opened, last, system, prices, hours)
     concurrently(spark, write_valuation, lambda: write_balances(tables.BALANCES, closing))
 
 
@@ -251,18 +260,18 @@ def _write_activity(ledger: Ledger, write: _Write, hours: Periods) -> None:
     concurrently(ledger.spark, *(partial(write, *entry) for entry in metrics.items()))
 
 
-def _history(
-    ledger: Ledger, store: Store, hours: Periods, blocks: DataFrame, opening: DataFrame | None
-) -> DataFrame:
+def _movements(
+    ledger: Ledger, store: Store, hours: Periods, opening: DataFrame | None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The legs of ``hours``, the accounts that resolve them, and the balances they start from."""
     settings, accounts = ledger.settings, ledger.accounts
     paid = payments(ledger.txns.where(hours.contain()))
     if opening is None:
         accounts = accounts_named_in(paid, accounts)
         repriced = ledger.spark.tvf.explode(F.lit([settings.rewards_pool, settings.fee_sink]))
-        opening = store.read(tables.BALANCES, keys=accounts.select("address").union(repriced))
-    hourly = balances.hourly_balances(account_legs(paid, accounts), accounts)
-    system = balances.system_balances(blocks, hours, settings)
-    return balances.balance_history(opening, hourly, system, hours)
+        changing = accounts.select("address").union(repriced)
+        opening = materialize(store.read(tables.BALANCES, keys=changing))
+    return account_legs(paid, accounts), accounts, opening
 
 
 def _blocks_in_force(ledger: Ledger, store: Store, hours: Periods) -> DataFrame:

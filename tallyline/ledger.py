@@ -142,6 +142,6 @@ class Ledger:
 
     def balances_after(self, hours: Periods, quotes: DataFrame) -> DataFrame:
         """The balances table at the end of ``hours``, which begin at genesis."""
-        latest = balances.latest_balances(self.legs(hours), self.accounts, hour_first=True)
+        last = balances.last_legs(self.legs(hours), self.accounts)
         system = self.system_balances(hours)
-        return balances.current_balances(self.genesis, latest, system, quotes, hours)
+        return balances.current_balances(self.genesis, last, system, quotes, hours)

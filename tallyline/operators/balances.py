@@ -26,25 +26,22 @@ _RECORD = ("tx_index", "ts", "txid", "balance")
 _VALUE = ("price", "realized_cap")
 
 
-def latest_balances(legs: DataFrame, accounts: DataFrame, hour_first: bool = False) -> DataFrame:
+def latest_balances(legs: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each address's last leg in ledger order, and its number of ``legs``.
 
-    With ``hour_first`` a later hour outranks a greater index, as when hours are applied one by one.
     Legs are reduced to one row per account before they meet the accounts table.
     """
-    hour = [hour_end("ts").alias("hour")] if hour_first else []
-    order = F.struct(*hour, "tx_index") if hour_first else F.col("tx_index")
 
     # One aggregate per column, as in ``hourly_balances``.
     def last(*columns: str) -> Iterator[Column]:
         return (F.max_by(column, "order").alias(column) for column in columns)
 
     return (
-        legs.withColumn("order", F.when(F.col("settles"), order))
+        legs.withColumn("order", F.when(F.col("settles"), F.col("tx_index")))
         .groupBy("account_id")
         .agg(*last("step", *_RECORD), F.count("*").alias("legs"))
         .join(accounts, "account_id")
-        .withColumn("order", F.struct(*hour, "tx_index", "step"))
+        .withColumn("order", F.struct("tx_index", "step"))
         .groupBy("address")
         .agg(*last("account_id", *_RECORD), F.sum("legs").alias("legs"))
     )
@@ -65,6 +62,16 @@ def hourly_balances(legs: DataFrame, accounts: DataFrame) -> DataFrame:
     return per_hour.join(accounts, "account_id").select("address", "valid_from", "step", *_RECORD)
 
 
+def last_legs(legs: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each account's last row of ``hourly_balances``, found without forming the earlier ones.
+
+    A later hour outranks a greater index, as when hours are applied one by one.
+    """
+    leg = F.struct(hour_end("ts").alias("valid_from"), *_RECORD, "step")
+    per_account = legs.where("settles").groupBy("account_id").agg(F.max(leg).alias("leg"))
+    return per_account.join(accounts, "account_id").select("address", "leg.*")
+
+
 def system_balances(blocks: DataFrame, hours: Periods, settings: Settings) -> DataFrame:
     """Both system addresses at every hour's end ``ts``, from the last block strictly before it."""
     block = F.struct("ts", "block_no", "rewardspool_balance", "feesink_balance")
@@ -147,18 +154,15 @@ def valued_at_own_hour(latest: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def current_balances(
-    opening: DataFrame, latest: DataFrame, system: DataFrame, prices: DataFrame, hours: Periods
+    opening: DataFrame, last: DataFrame, system: DataFrame, prices: DataFrame, hours: Periods
 ) -> DataFrame:
     """The balances table at ``hours.until``, from each address's last leg alone.
 
     Args:
-        latest: The result of ``latest_balances`` with ``hour_first`` for these hours.
+        last: The result of ``last_legs`` for these hours.
     """
-    last_legs = latest.select(
-        "address", hour_end("ts").alias("valid_from"), F.lit(0).alias("step"), *_RECORD
-    )
     last_system = system.where(F.col("ts") == hours.until)
-    return closing_state(balance_history(opening, last_legs, last_system, hours), prices)
+    return closing_state(balance_history(opening, last, last_system, hours), prices)
 
 
 def closing_state(history: DataFrame, prices: DataFrame) -> DataFrame:

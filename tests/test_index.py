@@ -1,8 +1,11 @@
 """The hourly index against figures worked out by hand, and across stops and failures."""
 
+import random
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyline import Ledger, Store
 from tallyline.jobs.index import advance_index, restate_index
@@ -11,7 +14,7 @@ from tallyline.operators import replies
 from tallyline.plans import balances, economics
 from tallyline.sinks import tables
 from tests.support.compare import assert_same, numbers, rows
-from tests.support.ledgers import land, page, payment
+from tests.support.ledgers import COIN, land, page, payment
 from tests.support.worked_example import ECONOMICS, SETTINGS, START, A, B, D, write_worked_example
 
 
@@ -87,6 +90,32 @@ def test_a_restated_and_resumed_index_equals_one_built_afresh(spark, example, st
         restate_index(ledger.with_tables(ledger_txns=ledger.txns.where("tx_index > 1")), store)
 
 
+def test_ids_of_superseded_payments_are_never_written(spark, example, store, monkeypatch):
+    # Made-up transaction ids, so long that a single one outweighs all the tables.
+    rng, id_bytes = random.Random(5), 500_000
+    written, write = [], DataFrameWriter.parquet
+
+    def superseded(tx_index, ts):
+        return payment(tx_index, ts, A, B, 1, (tx_index, 1), txid=rng.randbytes(id_bytes).hex())
+
+    def weighing(writer, path, **options):
+        write(writer, path, **options)
+        files = Path(path.removeprefix("file:")).rglob("*.parquet")
+        written.append(sum(file.stat().st_size for file in files))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", weighing)
+    last = payment(103, START + 7300, A, B, 1, (3, 4))
+    land(example, "ledger_txns", [superseded(101, START + 5), last])
+    index_until(spark, example, store, START + 10800)
+    land(example, "ledger_txns", [superseded(102, START + 6)])
+    report = restate_index(Ledger(spark, example, SETTINGS), store)
+
+    assert [late for _, late in rows(report, "ts", "late_count")] == [1, 0, 0]
+    moved = store.read(tables.BALANCES).where("tx_index > 100")
+    assert rows(moved, "txid", "balance") == [("TX103", 3 * COIN), ("TX103", 4 * COIN)]
+    assert all(written) and sum(written) < id_bytes
+
+
 @pytest.mark.parametrize("other_job", [balances.current_balances, economics.hourly_economics])
 def test_tables_from_another_moment_are_refused(spark, example, store, other_job):
     started = Store(spark)
