@@ -17,38 +17,51 @@ WAVES = "slice int, wave int, target int, slot int, source_slot int, own_slot in
 
 def arrange_in_waves(receipts: pd.DataFrame) -> pd.DataFrame:
     """Give each receipt of a slice its wave, and the slots that it reads and fills."""
-    receipts = receipts.sort_values(["tx_index", "step"])
-    accounts, numbers = np.unique(receipts[["sender_id", "account_id"]], return_inverse=True)
-    sources, targets = numbers.reshape(-1, 2).T.tolist()
-    newest_slot, newest_wave, arranged = list(range(len(accounts))), [0] * len(accounts), []
-    for slot, (source, target) in enumerate(zip(sources, targets), len(accounts)):
-        wave = max(newest_wave[target], newest_wave[source] + 1)
-        arranged += wave, target, slot, newest_slot[source], newest_slot[target]
-        newest_slot[target], newest_wave[target] = slot, wave
-    names = ("wave", "target", "slot", "source_slot", "own_slot")
-    columns = np.array(arranged, np.int32).reshape(-1, len(names)).T
-    return receipts[["slice", "weight"]].assign(**dict(zip(names, columns)))
+    order = np.lexsort((receipts["step"], receipts["tx_index"]))
+    ends = receipts["sender_id"], receipts["account_id"]
+    accounts = np.union1d(*(end.unique() for end in ends))
+    source, target = (accounts.searchsorted(end).astype(np.int32)[order] for end in ends)
+    slot = np.arange(len(accounts), len(accounts) + len(order), dtype=np.int32)
+    wave, source_slot, own_slot = _link(source, target, len(accounts))
+    columns = {name: receipts[name].to_numpy()[order] for name in ("slice", "weight")}
+    columns.update(wave=wave, target=target, slot=slot, source_slot=source_slot, own_slot=own_slot)
+    return pd.DataFrame(columns, copy=False)
 
 
 def closing_shares(waves: pd.DataFrame, parties: pd.DataFrame) -> pd.DataFrame:
     """Take each party's ``opening`` share through the slice's receipts to its ``closing``."""
-    parties = parties.sort_values("account_id")
-    waves = waves.sort_values(["wave", "target", "slot"])
-    slot, source, own, weight = (
-        waves[name].to_numpy() for name in ("slot", "source_slot", "own_slot", "weight")
+    order = np.lexsort((waves["slot"], waves["target"], waves["wave"]))
+    target, slot, source, own, weight = (
+        waves[name].to_numpy() for name in ("target", "slot", "source_slot", "own_slot", "weight")
     )
-    opens_run = waves[["wave", "target"]].diff().ne(0).any(axis=1).to_numpy()
-    shares = np.concatenate([parties["opening"], np.zeros(len(waves))])
-    for start, stop in pairwise(np.flatnonzero(np.diff(waves["wave"], prepend=0, append=0))):
-        rows = slice(start, stop)
-        kept = 1 - weight[rows]
-        inherited = np.where(opens_run[rows], kept * shares[own[rows]], 0)
+    first_slot = parties["account_id"].to_numpy().argsort().argsort()
+    shares = np.zeros(len(parties) + len(waves))
+    shares[first_slot] = parties["opening"]
+    for start, stop in pairwise(np.bincount(waves["wave"]).cumsum()):
+        rows = order[start:stop]
+        targets, kept = target[rows], 1 - weight[rows]
+        opens_run = np.concatenate([[True], targets[1:] != targets[:-1]])
+        inherited = np.where(opens_run, kept * shares[own[rows]], 0)
         gained = weight[rows] * shares[source[rows]] + inherited
-        shares[slot[rows]] = _accumulate(np.where(opens_run[rows], 0, kept), gained)
+        shares[slot[rows]] = _accumulate(np.where(opens_run, 0, kept), gained)
 
-    last_slot = np.arange(len(parties))
-    np.maximum.at(last_slot, waves["target"].to_numpy(), slot)
-    return parties.assign(closing=shares[last_slot])
+    last_slot = np.arange(len(parties), dtype=slot.dtype)
+    np.maximum.at(last_slot, target, slot)
+    return pd.DataFrame({**parties, "closing": shares[last_slot[first_slot]]}, copy=False)
+
+
+def _link(sources: np.ndarray, targets: np.ndarray, accounts: int) -> np.ndarray:
+    """For receipts in ledger order: their waves, their senders' slots and their receivers'."""
+    links = np.empty((3, len(targets)), np.int32)
+    # Views are indexed nearly as fast as lists, without keeping a Python object for every number.
+    waves, source_slots, own_slots = map(memoryview, links)
+    newest_slot = memoryview(np.arange(accounts, dtype=np.int32))
+    newest_wave = memoryview(np.zeros(accounts, np.int32))
+    for row, (source, target) in enumerate(zip(memoryview(sources), memoryview(targets))):
+        source_slots[row], own_slots[row] = newest_slot[source], newest_slot[target]
+        waves[row] = newest_wave[target] = max(newest_wave[target], newest_wave[source] + 1)
+        newest_slot[target] = accounts + row
+    return links
 
 
 def _accumulate(kept: np.ndarray, gained: np.ndarray) -> np.ndarray:

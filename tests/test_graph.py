@@ -1,12 +1,15 @@
 """Graph algorithms and fund tracing against one-edge-at-a-time versions, on awkward shapes."""
 
 import random
+import tracemalloc
 from collections import defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from tallyline import Ledger
-from tallyline.operators import graph, tracing
+from tallyline.operators import graph, mixing, tracing
 from tallyline.plans.watchlist import watchlist_expansion
 from tests.support.compare import rows
 from tests.support.ledgers import COIN, frame, genesis_row, payment, write_ledger
@@ -125,3 +128,37 @@ def test_fund_tracing_equals_mixing_one_payment_at_a_time(spark, tmp_path):
     early = ledger.txns.where("tx_index < 250")
     assert traced(early, slices=2) == traced(early, slices=64)
     assert sum(0.05 < value < 0.95 for value in expected.values()) > 10
+
+
+def with_peak_bytes(function, *frames):
+    tracemalloc.start()
+    try:
+        return function(*frames), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_slice_is_mixed_in_twice_the_memory_of_its_receipts():
+    rng, count, accounts = np.random.default_rng(3), 100_000, 20_000
+    senders = rng.permutation(count) % accounts
+    receipts = pd.DataFrame(
+        {
+            "account_id": (senders + rng.integers(1, accounts, count)) % accounts,
+            "sender_id": senders,
+            "weight": rng.random(count),
+            "tx_index": rng.permutation(count),
+            "step": np.int32(1),
+            "slice": np.int32(0),
+        }
+    )
+    share = rng.random(accounts)
+    ids = rng.permutation(accounts)
+    parties = pd.DataFrame({"account_id": ids, "opening": share[ids]})
+    for target, sender, weight, *_ in receipts.sort_values("tx_index").itertuples(index=False):
+        share[target] += weight * (share[sender] - share[target])
+
+    waves, arranging = with_peak_bytes(mixing.arrange_in_waves, receipts)
+    shuffled = waves.sample(frac=1, random_state=1, ignore_index=True)
+    closed, scanning = with_peak_bytes(mixing.closing_shares, shuffled, parties)
+    np.testing.assert_allclose(closed["closing"], share[closed["account_id"]], rtol=0, atol=1e-12)
+    assert max(arranging, scanning) < 2 * receipts.memory_usage().sum()
